@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Lookup tables hold a few ids and numbers per row, so this many rows stay near a hundred megabytes.
 BROADCAST_ROWS = 1_000_000
 SALTS = 1024
+STREAM_SALTS = 32
 
 
 def join_lookup(
@@ -32,8 +33,12 @@ def join_salted(
 ) -> DataFrame:
     """A shuffle join that spreads each key's facts over many tasks, by a hash of the columns ``spread_by``.
 
-    A lookup row is copied only to the salts that its key really has, so rare keys cost no extra rows.
+    A lookup row is copied only to the salts that its key really has, so rare keys cost no extra rows. A stream's keys
+    are not known beforehand, so there it is copied to each of a smaller number of salts.
     """
-    salted = facts.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    copies = salted.select(*on, "salt").distinct().join(lookup.hint("merge"), list(on))
+    salted = facts.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(STREAM_SALTS if facts.isStreaming else SALTS)))
+    if facts.isStreaming:
+        copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
+    else:
+        copies = salted.select(*on, "salt").distinct().join(lookup.hint("merge"), list(on))
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")

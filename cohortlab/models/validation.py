@@ -16,7 +16,7 @@ from cohortlab.functions.study import CASE, CONTROL, fold_of
 from cohortlab.models.boosting import Classifier
 from cohortlab.operators.strata import rank_per_training_split
 from cohortlab.operators.vectors import ScoredCohort
-from cohortlab.runtime import collect_bounded, map_concurrently
+from cohortlab.runtime import collect_bounded, map_concurrently, materialize
 from cohortlab.sources.catalogue import in_cluster_order
 from cohortlab.sources.training import Examples
 

@@ -187,6 +187,6 @@ def write_matrix_files(lines: DataFrame, headers: DataFrame, path: str) -> None:
 
 def read_written_matrix(spark: SparkSession, path: str) -> DataFrame:
     """What ``write_matrix_files`` wrote, with each file's parts put together again under one header."""
-    rows = spark.read.schema("line_text string, file string, part bigint").text(path, lineSep="\n")
-    rows = rows.withColumn("is_header", is_header_line()).where("part = 0 OR NOT is_header")
+    rows = spark.read.schema("line_text string, file string, part string").text(path, lineSep="\n")
+    rows = rows.withColumn("is_header", is_header_line()).where("part = '0' OR NOT is_header")
     return rows.select(F.url_decode("file").alias("source_file"), "is_header", "line_text")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.sources.study import SCHEMAS
 
@@ -19,6 +22,19 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def run_queries(
+    spark: SparkSession, queries: Iterable[Callable[[SparkSession, str], DataFrame]], folder: str
+) -> dict[str, Future[pa.Table]]:
+    """Run queries side by side. Each one's rows, or its error, wait under its name for the test that asks."""
+    with ThreadPoolExecutor(6) as pool:
+        return {query.__name__: pool.submit(lambda query: query(spark, folder).toArrow(), query) for query in queries}
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    """A small frame's rows, sorted by their text."""
+    return sorted(map(tuple, frame.collect()), key=str)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows. Doubles may differ by rounding error."""
     assert [(field.name, field.type) for field in actual.schema] == [
