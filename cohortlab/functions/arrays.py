@@ -30,10 +30,10 @@ def computed_once(value: Column) -> Column:
 
 def total(values: Column | str) -> Column:
     """The sum of the elements that are not null; null if there are none."""
-    return F.aggregate(values, F.lit(None).cast("double"), add_present)
+    return F.aggregate(values, F.lit(None).cast("double"), _add_present)
 
 
-def add_present(left: Column, right: Column) -> Column:
+def _add_present(left: Column, right: Column) -> Column:
     """The sum of whichever of the two are not null."""
     return F.coalesce(left + right, left, right)
 
@@ -48,54 +48,25 @@ def zero_filled(values: Column | str) -> Column:
     return F.transform(values, lambda value: F.coalesce(value, F.lit(0.0)))
 
 
-def running_totals(values: Column | str) -> Column:
-    """Element i is the sum of the first i doubles."""
-    return F.aggregate(
-        values,
-        F.array().cast("array<double>"),
-        lambda sums, value: F.array_append(sums, add_present(F.try_element_at(sums, F.lit(-1)), value)),
-    )
+def running_totals(values: Column, length: int) -> Column:
+    """Element i is the sum of the first i of ``length`` doubles. Each pass doubles the span that is summed."""
+
+    def add_shifted(span: int) -> Callable[[Column], Column]:
+        return lambda sums: F.transform(sums, lambda value, at: value + F.coalesce(F.get(sums, at - span), F.lit(0.0)))
+
+    for power in range(max(length - 1, 0).bit_length()):
+        values = bind(values, add_shifted(2**power))
+    return values
 
 
 def scatter(places: Column, values: Column, width: Column) -> Column:
     """An array of ``width`` elements with each value at its place and null elsewhere. Places rise from 1."""
     gaps = F.zip_with(F.array_append(places, width + 1), F.array_prepend(places, 0), lambda at, last: at - last - 1)
     pieces = F.zip_with(gaps, values, lambda gap, value: F.concat(F.array_repeat(F.lit(None), gap), F.array(value)))
-    return F.slice(F.flatten(pieces), 1, width)
+    return F.when(F.size(places) == width, values).otherwise(F.slice(F.flatten(pieces), 1, width))
 
 
 def collect_scattered(place: Column | str, value: Column | str, width: Column) -> Column:
     """Aggregate rows with distinct places from 1 to ``width`` into one array, with null at the other places."""
     entries = F.sort_array(F.collect_list(F.named_struct(F.lit("place"), place, F.lit("value"), value)))
     return scatter(entries["place"], entries["value"], width)
-
-
-def map_runs(keys: Column, body: Callable[[Column, Column], Column]) -> Column:
-    """``body(offset, length)`` for each run of equal neighbours in an array without nulls."""
-    same = F.zip_with(keys, F.array_prepend(keys, F.lit(None)), lambda key, last: key.eqNullSafe(last))
-    bounds = F.array_compact(F.transform(same, lambda continues, offset: F.when(~continues, offset)))
-    return bind(
-        bounds,
-        lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda end, run: body(at[run], end - at[run])),
-    )
-
-
-def percentiles(values: Column) -> Column:
-    """Each number's ascending position among the numbers, divided by their count.
-
-    Equal numbers share their mean position, and nulls stay where they are.
-    """
-    placed = F.transform(values, lambda value, offset: F.struct(value.alias("value"), (offset + 1).alias("place")))
-    ascending = F.sort_array(F.filter(placed, lambda entry: entry["value"].isNotNull()))
-
-    def with_shares(entries: Column) -> Column:
-        def run_shares(offset: Column, length: Column) -> Column:
-            return F.array_repeat((offset + (length + 1) / 2) / F.size(entries), length)
-
-        shares = F.flatten(map_runs(entries["value"], run_shares))
-        return F.zip_with(entries["place"], shares, lambda at, share: F.struct(at.alias("place"), share.alias("share")))
-
-    def in_place(entries: Column) -> Column:
-        return scatter(entries["place"], entries["share"], F.coalesce(F.array_max(entries["place"]), F.lit(0)))
-
-    return bind(F.sort_array(bind(ascending, with_shares)), in_place)

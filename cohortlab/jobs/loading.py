@@ -16,18 +16,7 @@ from cohortlab.sources.records import READINGS_SCHEMA, RecordSource, read_record
 from cohortlab.sources.store import Store, Table
 from cohortlab.sources.training import TrainingFiles
 
-OBSERVATION_TABLES = {
-    "files": Table("source_file string", key=("source_file",)),
-    "observations": Table(
-        "source_file string, line_no bigint, field_no int, patient_id string, diagnosis string, label int, "
-        "gene_id string, expr_value double",
-        restated_by="files",
-    ),
-    "quarantine": Table(
-        "source_file string, line_no bigint, field_no int, problem string, gene_id string, rejected_text string",
-        restated_by="files",
-    ),
-}
+_PLACE = "source_file string, line_no bigint, field_no int"
 
 
 def _write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -41,25 +30,38 @@ def ingest_labeled_matrix(spark: SparkSession, matrix: LineSource, store: str) -
     Bad cells and the lines of files without a header go to its ``quarantine``. Loading a file of the same name again
     replaces all its rows in both.
     """
-    labeled = Matrix.read(spark, matrix)
-    bad_cells = labeled.bad_cells().selectExpr(
+    return _ingest_matrix(Matrix.read(spark, matrix), store, "patient_id string, diagnosis string, label int")
+
+
+def ingest_unlabeled_matrix(spark: SparkSession, matrix: LineSource, store: str) -> Store:
+    """Load matrix files without a diagnosis into a store, in the same way as labeled ones."""
+    return _ingest_matrix(Matrix.read(spark, matrix, labeled=False), store, "patient_id string")
+
+
+def _ingest_matrix(matrix: Matrix, path: str, patient_columns: str) -> Store:
+    tables = {
+        "files": Table("source_file string", key=("source_file",)),
+        "observations": Table(f"{_PLACE}, {patient_columns}, gene_id string, expr_value double", restated_by="files"),
+        "quarantine": Table(f"{_PLACE}, problem string, gene_id string, rejected_text string", restated_by="files"),
+    }
+    bad_cells = matrix.bad_cells().selectExpr(
         "source_file", "line_no", "field_no", "'bad_cell' AS problem", "gene_id", "cell_text AS rejected_text"
     )
-    orphans = labeled.with_header(labeled.lines, "left_anti").selectExpr(
+    orphans = matrix.with_header(matrix.lines, "left_anti").selectExpr(
         "source_file", "line_no", "0", "'no_header'", "string(NULL)", "line_text"
     )
-    tables = Store(spark, store, OBSERVATION_TABLES)
-    tables.commit(
+    store = Store(matrix.lines.sparkSession, path, tables)
+    store.commit(
         "load",
-        files=labeled.lines.select("source_file").distinct(),
-        observations=labeled.numbers(labeled.patient_lines),
+        files=matrix.lines.select("source_file").distinct(),
+        observations=matrix.numbers(matrix.patient_lines),
         quarantine=bad_cells.union(orphans),
     )
-    return tables
+    return store
 
 
 def ingest_catalogue(spark: SparkSession, catalogue: LineSource, output: str) -> DataFrame:
-    """Write the table ``membership`` and, with the lines that are not well formed, ``quarantine``. Returns the first."""
+    """Write and return the table ``membership``. Lines that are not well formed go to ``quarantine``."""
     require_absent(spark, output)
     clusters = Catalogue.read(spark, catalogue)
     with in_background(spark, lambda: clusters.malformed_lines.write.parquet(f"{output}/quarantine")):
@@ -67,7 +69,7 @@ def ingest_catalogue(spark: SparkSession, catalogue: LineSource, output: str) ->
 
 
 def ingest_training_files(spark: SparkSession, training: LineSource, output: str) -> DataFrame:
-    """Write the table ``vectors`` and, with the invalid lines, ``quarantine``. Returns the first.
+    """Write and return the table ``vectors``. Invalid lines go to ``quarantine``.
 
     All ``features`` have one width, with 0 where a line omits an index; ``is_listed`` tells those from written zeros.
     """
@@ -86,7 +88,8 @@ def ingest_training_files(spark: SparkSession, training: LineSource, output: str
 def write_cluster_scores(spark: SparkSession, matrix: LineSource, catalogue: LineSource, output: str) -> DataFrame:
     """Write and return the table of every case's and control's score per cluster."""
     require_absent(spark, output)
-    return _write_table(score_clusters(Matrix.read(spark, matrix), Catalogue.read(spark, catalogue), counted=True), output)
+    scores = score_clusters(Matrix.read(spark, matrix), Catalogue.read(spark, catalogue), counted=True)
+    return _write_table(scores, output)
 
 
 def write_matrix_rejects(spark: SparkSession, labeled: LineSource, unlabeled: LineSource, output: str) -> DataFrame:

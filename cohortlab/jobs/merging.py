@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlab.errors import require_whole_number
 from cohortlab.functions.arrays import total
 from cohortlab.functions.study import Classes, utc_month
-from cohortlab.joins import join_lookup, join_salted
+from cohortlab.joins import join_lookup
 from cohortlab.operators.scoring import Scorer, cluster_sets
 from cohortlab.operators.strata import rank_as_of_months
 from cohortlab.runtime import materialize, small_table
@@ -79,12 +79,12 @@ def files_by_arrival(lines: DataFrame, n_deliveries: int) -> list[DataFrame]:
     ]
 
 
-def _newer_than_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The place of each patient's current line, unless the store already holds that line or a later one."""
-    offered = lines.selectExpr("patient_id", f"{LINE_VERSION} AS version", "false AS is_stored")
-    versions = offered.union(stored.selectExpr("patient_id", LINE_VERSION, "true"))
-    winners = versions.groupBy("patient_id").agg(F.expr("max(struct(version, is_stored)) AS winner"))
-    return winners.where("NOT winner.is_stored").select("winner.version.source_file", "winner.version.line_no")
+def _winning_lines(lines: DataFrame, candidates: DataFrame, tables: Store, table: str) -> DataFrame:
+    """Each patient's current line among the candidates, unless the table already holds that line or a later one."""
+    offered = materialize(candidates.groupBy("patient_id").agg(F.expr(f"max({LINE_VERSION}) AS version")))
+    stored = tables.find(table, offered.select("patient_id")).selectExpr("patient_id", f"{LINE_VERSION} AS stored")
+    newer = offered.join(stored, "patient_id", "left").where("stored IS NULL OR version > stored")
+    return lines.join(newer.select("version.*").hint("merge"), ["source_file", "line_no"], "left_semi")
 
 
 def merge_profiles(spark: SparkSession, matrix: LineSource, store: str) -> DataFrame:
@@ -94,8 +94,8 @@ def merge_profiles(spark: SparkSession, matrix: LineSource, store: str) -> DataF
     are parsed and written.
     """
     files, tables = Matrix.read(spark, matrix), Store(spark, store, PROFILE_TABLES)
-    winners = _newer_than_stored(files.with_header(files.patient_lines, "left_semi"), tables.read("profiles"))
-    lines = files.with_header(files.patient_lines.join(winners.hint("merge"), ["source_file", "line_no"], "left_semi"))
+    readable = files.with_header(files.patient_lines, "left_semi")
+    lines = files.with_header(_winning_lines(files.patient_lines, readable, tables, "profiles"))
     numbers = F.filter(F.arrays_zip("genes", numbers_by_field().alias("value")), lambda cell: cell["value"].isNotNull())
     profiles = lines.withColumn("numbers", numbers).withColumns(
         {
@@ -119,28 +119,26 @@ class DiagnosisRegister:
     def add_patients(self, matrix: LineSource) -> None:
         """Register the patients of labeled lines, with or without a header."""
         lines = Matrix.read(self._tables.spark, matrix).patient_lines.withColumnRenamed("diagnosis", "file_diagnosis")
-        winners = _newer_than_stored(lines, self._tables.read("patients"))
-        self._tables.commit("patients", patients=lines.join(winners.hint("merge"), ["source_file", "line_no"], "left_semi"))
+        self._tables.commit("patients", patients=_winning_lines(lines, lines, self._tables, "patients"))
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply assessments, each ``update_id`` once. Unusable ones and those of unknown patients are quarantined.
 
         A quarantined assessment is judged again whenever it is delivered again.
         """
-        applied = self._tables.read("updates").where("problem IS NULL")
+        tables, n_updates = self._tables, delivery.count()
+        applied = tables.find("updates", delivery.select("update_id"), n_updates).where("problem IS NULL")
         fresh = delivery.distinct().join(applied, "update_id", "left_anti")
-        known = self._tables.read("patients").selectExpr("patient_id", "true AS is_known")
-        problem = F.coalesce(update_problem(), F.expr("if(is_known, NULL, 'unknown_patient')"))
-        judged = join_salted(fresh, known, ["patient_id"], spread_by=["update_id"], how="left")
+        known = tables.find("patients", delivery.select("patient_id"), n_updates).select("patient_id", "line_no")
+        judged = join_lookup(fresh, known, ["patient_id"], max_rows=n_updates, spread_by=["update_id"], how="left")
+        problem = F.coalesce(update_problem(), F.expr("if(line_no IS NULL, 'unknown_patient', NULL)"))
         judged = materialize(judged.withColumn("problem", problem))
 
-        usable = judged.where("problem IS NULL").selectExpr("*", "1L AS n_updates", "true AS is_new")
-        merged = self._tables.read("assessments").unionByName(usable, allowMissingColumns=True).groupBy("patient_id")
-        merged = merged.agg(
-            latest_assessment().alias("latest"), F.expr("sum(n_updates) AS n_updates"), F.expr("bool_or(is_new) AS is_new")
-        )
-        assessments = merged.where("is_new").select("patient_id", "latest.*", "n_updates")
-        self._tables.commit("updates", updates=judged, assessments=assessments)
+        usable = judged.where("problem IS NULL").withColumn("n_updates", F.lit(1))
+        earlier = tables.find("assessments", usable.select("patient_id"), n_updates)
+        merged = earlier.union(usable.select(*earlier.columns)).groupBy("patient_id")
+        merged = merged.agg(latest_assessment().alias("latest"), F.expr("sum(n_updates) AS n_updates"))
+        tables.commit("updates", updates=judged, assessments=merged.select("patient_id", "latest.*", "n_updates"))
 
     def quarantine(self) -> DataFrame:
         """The assessments that are not applied, each with its ``problem``."""
@@ -182,26 +180,23 @@ def apply_catalogue_release(spark: SparkSession, matrix: LineSource, catalogue:
     """
     release, tables = Catalogue.read(spark, catalogue), Store(spark, store, SCORE_TABLES)
     withdrawn = tables.read("membership").selectExpr("cluster_id", "gene_id", "-times_listed AS change")
-    net = withdrawn.union(release.listings.selectExpr("*", "1")).groupBy("cluster_id", "gene_id").sum("change")
-    changed = materialize(net.where("`sum(change)` != 0").select("cluster_id").distinct())
+    net = withdrawn.union(release.listings.selectExpr("*", "1")).groupBy("cluster_id", "gene_id")
+    changed = materialize(net.agg(F.expr("sum(change) AS net")).where("net != 0").select("cluster_id").distinct())
     n_changed = changed.count()
 
     def of_changed_clusters(name: str) -> DataFrame:
         scores = tables.read("scores").selectExpr("cluster_id", "patient_id", "label", f"score AS {name}")
-        return join_lookup(scores, changed, ["cluster_id"], max_rows=n_changed, spread_by=["patient_id"], how="left_semi")
+        on = ["cluster_id"]
+        return join_lookup(scores, changed, on, max_rows=n_changed, spread_by=["patient_id"], how="left_semi")
 
     before = of_changed_clusters("old_score")
     if n_changed:
         scores = Scorer(Matrix.read(spark, matrix), cluster_sets(release).among(changed)).scores(counted=True)
         tables.commit("release", membership=release.membership, rescored=changed, scores=scores)
-    return before.join(of_changed_clusters("new_score"), ["cluster_id", "patient_id", "label"], "full").selectExpr(
-        "cluster_id",
-        "patient_id",
-        "label",
-        "CASE WHEN old_score IS NULL THEN 'insert' WHEN new_score IS NULL THEN 'delete' ELSE 'update' END AS change_kind",
-        "old_score",
-        "new_score",
-    )
+    key = ["cluster_id", "patient_id", "label"]
+    kind = "CASE WHEN old_score IS NULL THEN 'insert' WHEN new_score IS NULL THEN 'delete' ELSE 'update' END"
+    changes = before.join(of_changed_clusters("new_score"), key, "full")
+    return changes.selectExpr(*key, f"{kind} AS change_kind", "old_score", "new_score")
 
 
 def extend_ranking_history(
@@ -219,7 +214,8 @@ def extend_ranking_history(
     """
     labeled, tables = Matrix.read(spark, matrix), Store(spark, store, HISTORY_TABLES)
     received = labeled.lines.select(utc_month("received_at").alias("as_of_month")).distinct()
-    months = sorted(row.as_of_month for row in received.join(tables.read("months"), "as_of_month", "left_anti").collect())
+    unstored = received.join(tables.read("months"), "as_of_month", "left_anti")
+    months = sorted(row.as_of_month for row in unstored.collect())
     missing = [month for month in months if through_month is None or month <= through_month]
     if missing:
         tables.commit(

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 from contextlib import AbstractContextManager
-
-from pyspark.sql import functions as F
+from functools import partial
 
 from cohortlab.operators.audits import matrix_rejects
 from cohortlab.runtime import in_background
@@ -23,18 +22,15 @@ def report_files_without_header(matrix: Matrix) -> None:
 
 def report_bad_cells(matrix: Matrix) -> None:
     """Log how many cells are neither numbers nor empty."""
-    n_cells, first = matrix.bad_cells().agg(F.expr("count(*)"), F.expr("min(struct(source_file, line_no, field_no, cell_text))")).first()
+    earliest = "min(struct(source_file, line_no, field_no, cell_text))"
+    n_cells, first = matrix.bad_cells().selectExpr("count(*)", earliest).first()
     if n_cells:
         log.warning("skipped %d bad %s cells, the first in %s line %d field %d: %r", n_cells, matrix.kind, *first)
 
 
 def reporting_problems(matrix: Matrix, rejects: str | None = None) -> AbstractContextManager[None]:
     """While the block runs, log bad cells and files without a header. ``rejects`` gets a table of every problem."""
-
-    def report() -> None:
-        report_files_without_header(matrix)
-        report_bad_cells(matrix)
-        if rejects is not None:
-            matrix_rejects(matrix).write.parquet(rejects)
-
-    return in_background(matrix.lines.sparkSession, report)
+    actions = [partial(report_files_without_header, matrix), partial(report_bad_cells, matrix)]
+    if rejects is not None:
+        actions.append(lambda: matrix_rejects(matrix).write.parquet(rejects))
+    return in_background(matrix.lines.sparkSession, *actions)

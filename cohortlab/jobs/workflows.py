@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlab.errors import NotEnoughData, require_whole_number
 from cohortlab.filesystem import require_absent
@@ -64,7 +63,8 @@ def rank_train_diagnose(
     """
     require_whole_number("k", k, 1)
     require_whole_number("the number of trees", n_trees, 1)
-    inputs = [source if isinstance(source, str) else sorted(source.inputFiles()) for source in (labeled, unlabeled, catalogue)]
+    sources = (labeled, unlabeled, catalogue)
+    inputs = [source if isinstance(source, str) else sorted(source.inputFiles()) for source in sources]
     stages = Stages(spark, output, {"inputs": inputs, "k": k, "n_trees": n_trees})
     known, clusters = cache(lambda: read_lines(spark, labeled)), cache(lambda: read_lines(spark, catalogue))
 

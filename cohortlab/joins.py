@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 # Lookup tables hold a few ids and numbers per row, so this many rows stay near a hundred megabytes.
 BROADCAST_ROWS = 1_000_000
 SALTS = 1024
-STREAM_SALTS = 32
+
+
+def can_broadcast(max_rows: int) -> bool:
+    """Whether a narrow table of at most this many rows may be sent to every executor."""
+    return max_rows <= BROADCAST_ROWS
 
 
 def join_lookup(
@@ -23,22 +27,27 @@ def join_lookup(
     how: str = "inner",
 ) -> DataFrame:
     """Join a narrow table that is known to have at most ``max_rows`` rows: broadcast if it is small, else salted."""
-    if max_rows <= BROADCAST_ROWS:
+    if can_broadcast(max_rows):
         return facts.join(F.broadcast(lookup), list(on), how)
     return join_salted(facts, lookup, on, spread_by=spread_by, how=how)
 
 
+def fan_out(
+    values: DataFrame, edges: DataFrame, on: Sequence[str], *, max_rows: int, spread_by: Sequence[str]
+) -> DataFrame:
+    """Join one value per key to at most ``max_rows`` edges: the edges are broadcast if they are few, else salted."""
+    if can_broadcast(max_rows):
+        return values.join(F.broadcast(edges), list(on))
+    return join_salted(edges, values, on, spread_by=spread_by)
+
+
 def join_salted(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A shuffle join that spreads each key's facts over many tasks, by a hash of the columns ``spread_by``.
 
-    A lookup row is copied only to the salts that its key really has, so rare keys cost no extra rows. A stream's keys
-    are not known beforehand, so there it is copied to each of a smaller number of salts.
+    A lookup row is copied only to the salts that its key really has, so rare keys cost no extra rows.
     """
-    salted = facts.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(STREAM_SALTS if facts.isStreaming else SALTS)))
-    if facts.isStreaming:
-        copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
-    else:
-        copies = salted.select(*on, "salt").distinct().join(lookup.hint("merge"), list(on))
+    salted = facts.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    copies = salted.select(*on, "salt").distinct().join(lookup.hint("merge"), list(on))
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from cohortlab.functions.arrays import collect_scattered, zero_filled
 from cohortlab.functions.statistics import NEGLIGIBLE, ROUNDING_NOISE
 from cohortlab.functions.study import CASE, CONTROL, other_folds
+from cohortlab.joins import join_lookup
 from cohortlab.models.fitting import VECTOR, WEIGHT, fitting_rows
 from cohortlab.models.validation import require_filled_folds
 from cohortlab.operators.ranking import moments, pool
 from cohortlab.operators.vectors import Spreads, unfold
-from cohortlab.joins import join_lookup
 from cohortlab.runtime import materialize, small_table
 from cohortlab.sources.training import Examples
 
@@ -43,7 +43,8 @@ def nearest_centroid_predictions(folded: Examples, n_folds: int) -> DataFrame:
     )
 
     def distance(label: int) -> str:
-        squares = f"zip_with(features, centroids[{label}], (x, c) -> if(c.std < {NEGLIGIBLE}, 0D, pow((x - c.mean) / c.std, 2)))"
+        square = f"if(c.std < {NEGLIGIBLE}, 0D, pow((x - c.mean) / c.std, 2))"
+        squares = f"zip_with(features, centroids[{label}], (x, c) -> {square})"
         return f"coalesce(aggregate({squares}, 0D, (a, b) -> a + b), double('inf'))"
 
     measured = join_lookup(examples, centroids, ["fold"], max_rows=n_folds * width, spread_by=examples.columns)

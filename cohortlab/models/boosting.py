@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import filesystem
 from cohortlab.errors import InvalidArgument, SlotMismatch, require_whole_number
+from cohortlab.functions.arrays import computed_once
 from cohortlab.functions.study import DEFAULT_SEED
 from cohortlab.models.fitting import VECTOR, WEIGHT, as_vector, fitting_rows
 from cohortlab.sources.catalogue import Slots
@@ -72,9 +73,10 @@ class Classifier:
             raise SlotMismatch(f"the model was not trained on cluster {min(set(slots) - set(self.slots))}")
 
     def predict(self, vectors: DataFrame) -> DataFrame:
-        """Add ``case_probability`` and ``prediction``, 1.0 for a case and 0.0 for a control, to rows of ``features``."""
+        """Add ``case_probability`` and ``prediction`` (1.0 for a case, else 0.0) to rows of ``features``."""
         scored = self.model.transform(vectors.select("*", as_vector()))
-        scored = scored.select(*vectors.columns, vector_to_array("probability")[1].alias("case_probability"))
+        probability = computed_once(vector_to_array("probability")[1]).alias("case_probability")
+        scored = scored.select(*vectors.columns, probability)
         return scored.withColumn("prediction", F.expr("double(case_probability > 0.5)"))
 
     def with_leaves(self, vectors: DataFrame) -> DataFrame:

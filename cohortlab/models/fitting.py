@@ -38,7 +38,8 @@ def fitting_rows(examples: Examples) -> DataFrame:
         raise NotEnoughData("there are no examples to train on")
     n_values = n_examples * max(examples.width, 1)
     parallelism = examples.frame.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(parallelism, math.ceil(n_values / MIN_VALUES_PER_TASK)), math.ceil(n_values / MAX_VALUES_PER_TASK))
+    n_tasks = min(parallelism, math.ceil(n_values / MIN_VALUES_PER_TASK))
+    n_tasks = max(n_tasks, math.ceil(n_values / MAX_VALUES_PER_TASK))
     distinct = examples.frame.groupBy("label", zero_filled("features").alias("features")).count()
     # Single precision hides the last bits, which vary with the order in which a score's terms were added.
     placed = distinct.withColumn("place", F.expr("xxhash64(label, CAST(features AS array<float>))"))

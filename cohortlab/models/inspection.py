@@ -68,7 +68,8 @@ def trees_of(spark: SparkSession, classifier: Classifier) -> list[Tree]:
         if row.leftChild < 0:
             yield node_no, Node(None, None, row.prediction, n_examples)
             return
-        yield node_no, Node(row.split.featureIndex + 1, row.split.leftCategoriesOrThreshold[0], row.prediction, n_examples)
+        feature_no, threshold = row.split.featureIndex + 1, row.split.leftCategoriesOrThreshold[0]
+        yield node_no, Node(feature_no, threshold, row.prediction, n_examples)
         yield from walk(rows, rows[row.leftChild], 2 * node_no)
         yield from walk(rows, rows[row.rightChild], 2 * node_no + 1)
 
@@ -96,8 +97,8 @@ def slot_importance(spark: SparkSession, classifier: Classifier) -> DataFrame:
 
 
 def _with_tree_outputs(classifier: Classifier, trees: list[Tree], vectors: DataFrame) -> DataFrame:
-    by_leaf = constant([[tree.weight * tree.nodes[leaf].value for leaf in tree.leaves] for tree in trees], "array<array<double>>")
-    outputs = F.zip_with("leaves", by_leaf, lambda leaf, tree: tree[leaf])
+    by_leaf = [[tree.weight * tree.nodes[leaf].value for leaf in tree.leaves] for tree in trees]
+    outputs = F.zip_with("leaves", constant(by_leaf, "array<array<double>>"), lambda leaf, tree: tree[leaf])
     return classifier.with_leaves(vectors).withColumn("outputs", outputs)
 
 
@@ -105,7 +106,7 @@ def boosting_curve(classifier: Classifier, examples: DataFrame) -> DataFrame:
     """The error of the first ``n_trees`` trees on the training rows and on the ``held_out`` rows, from one pass."""
     trees = trees_of(examples.sparkSession, classifier)
     margins = _with_tree_outputs(classifier, trees, examples).select(
-        "label", "held_out", F.posexplode_outer(running_totals("outputs")).alias("offset", "margin")
+        "label", "held_out", F.posexplode_outer(running_totals(F.col("outputs"), len(trees))).alias("offset", "margin")
     )
     curve = margins.groupBy(F.expr("offset + 1 AS n_trees")).agg(
         F.expr("count_if(NOT held_out) AS n_train"),
@@ -147,7 +148,7 @@ def explain_predictions(classifier: Classifier, vectors: DataFrame) -> DataFrame
         "cluster_id",
         "features[slot - 1] AS score",
         "contribution",
-        "CASE WHEN contribution > 0 THEN 'case' WHEN contribution < 0 THEN 'control' ELSE 'neither' END AS pushes_towards",
+        "CASE signum(contribution) WHEN 1 THEN 'case' WHEN -1 THEN 'control' ELSE 'neither' END AS pushes_towards",
         "baseline",
         "log_odds",
         "case_probability",

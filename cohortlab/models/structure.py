@@ -50,9 +50,8 @@ def subtypes(examples: Examples, n_subtypes: int, seed: int = DEFAULT_SEED) -> D
     )
     sizes = grouped.groupBy("group").agg(F.expr("count(*) AS size"), F.expr("min(patient_id) AS first_patient"))
     numbered = sizes.selectExpr("group", "row_number() OVER (ORDER BY size DESC, first_patient) AS subtype")
-    described = join_lookup(
-        grouped, centres.join(numbered, "group"), ["group"], max_rows=n_subtypes * examples.width, spread_by=["patient_id"]
-    )
+    groups = centres.join(numbered, "group")
+    described = join_lookup(grouped, groups, ["group"], max_rows=n_subtypes * examples.width, spread_by=["patient_id"])
     distance = "sqrt(aggregate(zip_with(features, centre, (x, c) -> pow(x - c, 2)), 0D, (a, b) -> a + b))"
     return described.selectExpr("patient_id", "subtype", f"round({distance}, {COMPARED_DECIMALS}) AS distance")
 
@@ -75,9 +74,10 @@ def principal_components(examples: Examples, n_components: int) -> DataFrame:
         for component, (variance, axis) in enumerate(zip(variances, axes.T, strict=True), start=1)
         if variance > total_variance * NEGLIGIBLE
     ]
-    per_component = F.inline(constant(components, "array<struct<component: int, variance_share: double, axis: array<double>>>"))
+    described = constant(components, "array<struct<component: int, variance_share: double, axis: array<double>>>")
     coordinate = F.expr("aggregate(zip_with(features, axis, (x, w) -> x * w), 0D, (a, b) -> a + b)")
-    return standardized.frame.select("*", per_component).withColumn("coordinate", coordinate).drop("features", "axis")
+    rows = standardized.frame.select("*", F.inline(described))
+    return rows.withColumn("coordinate", coordinate).drop("features", "axis")
 
 
 def _decompose_directly(centred: Examples, n_components: int) -> tuple[np.ndarray, np.ndarray, float]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortlab.errors import EmptyFold, NotEnoughData, require_whole_number
 from cohortlab.functions.study import CASE, CONTROL, fold_of
 from cohortlab.models.boosting import Classifier
-from cohortlab.operators.strata import rank_per_training_split
+from cohortlab.operators.strata import fold_moments, rank_per_training_split
 from cohortlab.operators.vectors import ScoredCohort
 from cohortlab.runtime import collect_bounded, map_concurrently, materialize
 from cohortlab.sources.catalogue import in_cluster_order
@@ -69,9 +69,9 @@ def held_out_predictions(folded: Examples, n_folds: int, n_trees: int) -> DataFr
 def nested_predictions(cohort: ScoredCohort, k: int, n_folds: int, n_trees: int) -> DataFrame:
     """Held-out predictions for which only the other folds' patients choose the best ``k`` clusters and train."""
     require_whole_number("the number of folds", n_folds, 2)
-    scores = cohort.scores(fold=fold_of("patient_id", n_folds))
-    require_filled_folds(scores, n_folds)
-    chosen = rank_per_training_split(scores, n_folds, k).select("fold", "cluster_id").collect()
+    per_fold = fold_moments(cohort.scores(fold=fold_of("patient_id", n_folds)))
+    require_filled_folds(per_fold, n_folds)
+    chosen = rank_per_training_split(per_fold, n_folds, k).select("fold", "cluster_id").collect()
     if not chosen:
         raise NotEnoughData("no training split has a cluster with a t-score")
 
@@ -81,7 +81,7 @@ def nested_predictions(cohort: ScoredCohort, k: int, n_folds: int, n_trees: int)
         classifier = Classifier.train(folded.where(F.expr(f"fold != {fold}")), n_trees)
         return classifier.predict(folded.frame.where(f"fold = {fold}"))
 
-    return _predict_splits(scores.sparkSession, predict, sorted({row.fold for row in chosen}))
+    return _predict_splits(per_fold.sparkSession, predict, sorted({row.fold for row in chosen}))
 
 
 def unseen_site_predictions(examples: Examples, n_trees: int) -> DataFrame:
@@ -150,7 +150,9 @@ def threshold_sweep(predictions: DataFrame) -> DataFrame:
     highest = "size(filter(sequence(1, 100), pct -> case_probability >= pct / 100)) AS threshold_pct"
     thresholds = predictions.sparkSession.range(101, numPartitions=1).selectExpr("int(id)", "int(NULL)")
     reached = predictions.selectExpr(highest, "label").union(thresholds).groupBy("threshold_pct")
-    counts = reached.agg(F.expr(f"count_if(label = {CASE}) AS cases"), F.expr(f"count_if(label = {CONTROL}) AS controls"))
+    counts = reached.agg(
+        F.expr(f"count_if(label = {CASE}) AS cases"), F.expr(f"count_if(label = {CONTROL}) AS controls")
+    )
     return counts.selectExpr(
         "threshold_pct",
         "sum(cases) OVER () AS n_cases",

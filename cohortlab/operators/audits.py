@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.arrays import computed_once, constant, count_present, total
+from cohortlab.functions.arrays import constant
 from cohortlab.functions.statistics import NEGLIGIBLE, mean, population_variance
 from cohortlab.functions.study import CASE
 from cohortlab.joins import join_lookup
@@ -13,7 +13,6 @@ from cohortlab.operators.distributions import exact_medians
 from cohortlab.runtime import materialize
 from cohortlab.sources.catalogue import Catalogue, Slots
 from cohortlab.sources.matrix import Matrix, is_header_line, numbers_by_field
-from cohortlab.sources.training import TrainingFiles
 
 # Makes the median absolute deviation comparable to a standard deviation, and the usual limit for the resulting
 # z-score (Iglewicz and Hoaglin, 1993).
@@ -26,6 +25,14 @@ def _surplus_fields() -> Column:
     return F.expr("octet_length(line_text) - octet_length(replace(line_text, ',', '')) + 1 - size(genes) AS surplus")
 
 
+def _cell_counts() -> list[Column]:
+    return [
+        F.expr("count(expr_value) AS n_numbers"),
+        F.expr("count_if(cell_text = '') AS n_empty"),
+        F.expr("count_if(cell_text != '' AND expr_value IS NULL) AS n_bad"),
+    ]
+
+
 def audit_matrix_files(matrix: Matrix) -> DataFrame:
     """One row per file: its lines, headers and genes, its ragged lines, and its number, empty and bad cells."""
     lines = matrix.lines.select("source_file", "line_text", is_header_line().alias("is_header"))
@@ -36,23 +43,12 @@ def audit_matrix_files(matrix: Matrix) -> DataFrame:
         "int(NOT is_header AND substring_index(line_text, ',', 1) != '') AS n_patient_lines",
     )
     gene_counts = matrix.headers.selectExpr("source_file", "size(array_distinct(array_compact(genes))) AS n_genes")
-    cell_texts = "array_compact(zip_with(split(line_text, ','), genes, (text, gene) -> if(gene IS NULL, NULL, text)))"
-    parsed = matrix.with_header(matrix.patient_lines).select(
-        "source_file",
-        _surplus_fields(),
-        F.expr(cell_texts).alias("cells"),
-        count_present(numbers_by_field()).alias("n_numbers"),
-    )
-    cell_counts = parsed.selectExpr(
-        "source_file",
-        "int(surplus < 0) AS n_short",
-        "int(surplus > 0) AS n_long",
-        "n_numbers",
-        "size(cells) - size(array_remove(cells, '')) AS n_empty",
-        "size(array_remove(cells, '')) - n_numbers AS n_bad",
-    )
-    counts = line_counts.unionByName(gene_counts, allowMissingColumns=True)
-    counts = counts.unionByName(cell_counts, allowMissingColumns=True)
+    ragged = matrix.with_header(matrix.patient_lines).select("source_file", _surplus_fields())
+    ragged_counts = ragged.selectExpr("source_file", "int(surplus < 0) AS n_short", "int(surplus > 0) AS n_long")
+    cell_counts = matrix.cells(matrix.patient_lines).groupBy("source_file").agg(*_cell_counts())
+    counts = line_counts
+    for more in (gene_counts, ragged_counts, cell_counts):
+        counts = counts.unionByName(more, allowMissingColumns=True)
     totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts.columns[1:]]
     return counts.groupBy("source_file").agg(*totals).select(F.lit(matrix.kind).alias("kind"), "*")
 
@@ -110,16 +106,21 @@ def audit_catalogue(catalogue: Catalogue, matrix: Matrix) -> DataFrame:
     )
 
 
-def audit_training_files(training: TrainingFiles) -> DataFrame:
-    """One row per file: its kinds of lines, its cases, and the vectors that end early or skip an index."""
-    return training.parsed.groupBy("source_file").agg(
-        F.expr("count_if(status = 'valid') AS n_valid"),
-        F.expr("count_if(status = 'ignored') AS n_ignored"),
-        F.expr("count_if(status = 'invalid') AS n_invalid"),
-        F.expr(f"count_if(label = {CASE}) AS n_cases"),
+def audit_training_files(parsed: DataFrame) -> DataFrame:
+    """One row per file of parsed lines: its kinds of lines, its cases, and vectors that end early or skip an index."""
+    is_gapped = F.expr("array_size(indexes) < last_index AS is_gapped")
+    shapes = materialize(parsed.groupBy("source_file", "status", "label", "last_index", is_gapped).count())
+    width = shapes.selectExpr("coalesce(max(last_index), 0)").first()[0]
+
+    def lines_where(condition: str, name: str) -> Column:
+        return F.expr(f"sum(if({condition}, count, 0)) AS {name}")
+
+    return shapes.groupBy("source_file").agg(
+        *(lines_where(f"status = '{status}'", f"n_{status}") for status in ("valid", "ignored", "invalid")),
+        lines_where(f"label = {CASE}", "n_cases"),
         F.expr("coalesce(max(last_index), 0) AS max_index"),
-        F.expr(f"count_if(last_index < {training.width}) AS n_narrow"),
-        F.expr("count_if(array_size(indexes) < last_index) AS n_gapped"),
+        lines_where(f"last_index < {width}", "n_narrow"),
+        lines_where("is_gapped", "n_gapped"),
     )
 
 
@@ -128,9 +129,7 @@ def gene_quality(matrix: Matrix) -> DataFrame:
     genes = matrix.gene_columns.groupBy("gene_id").agg(F.expr("count(DISTINCT source_file) AS n_files"))
     cells = matrix.cells(matrix.patient_lines).groupBy("gene_id")
     profile = cells.agg(
-        F.expr("count(expr_value) AS n_numbers"),
-        F.expr("count_if(cell_text = '') AS n_empty"),
-        F.expr("count_if(cell_text != '' AND expr_value IS NULL) AS n_bad"),
+        *_cell_counts(),
         mean("expr_value").alias("value_mean"),
         F.sqrt(population_variance("expr_value")).alias("value_std"),
         F.expr("min(expr_value) AS value_min"),
@@ -141,15 +140,8 @@ def gene_quality(matrix: Matrix) -> DataFrame:
 
 def line_means(matrix: Matrix) -> DataFrame:
     """The ``line_mean`` of every patient line that has a number."""
-    numbers = computed_once(F.array_compact(numbers_by_field())).alias("numbers")
-    lines = matrix.with_header(matrix.patient_lines).select("source_file", "line_no", "patient_id", numbers)
-    return lines.where("size(numbers) > 0").select(
-        F.lit(matrix.kind).alias("kind"),
-        "source_file",
-        "line_no",
-        "patient_id",
-        (total("numbers") / F.size("numbers")).alias("line_mean"),
-    )
+    lines = matrix.numbers(matrix.patient_lines).groupBy("source_file", "line_no", "patient_id")
+    return lines.agg(F.expr("avg(expr_value) AS line_mean")).select(F.lit(matrix.kind).alias("kind"), "*")
 
 
 def outlier_profiles(means: DataFrame, limit: float = ROBUST_Z_LIMIT) -> DataFrame:
@@ -181,27 +173,21 @@ def selection_coverage(matrix: Matrix, catalogue: Catalogue, slots: Slots) -> Da
     place = ["source_file", "cluster_id"]
     sizes = members.groupBy("cluster_id").agg(F.expr("count(*) AS n_genes"))
     in_header = lookup(matrix.gene_columns, members, "gene_id").groupBy(*place)
-    measured = (
-        lookup(_measured_genes(matrix), members, "gene_id", "line_no")
-        .groupBy(*place, "line_no")
-        .agg(F.expr("count(*) AS n_measured"))
-    )
+    in_header = in_header.agg(F.expr("count(DISTINCT gene_id) AS n_in_header"))
+    measured = lookup(_measured_genes(matrix), members, "gene_id", "line_no").groupBy(*place, "line_no").count()
     scored = lookup(measured, sizes, "cluster_id", "line_no").groupBy(*place)
+    scored = scored.agg(F.expr("count(*) AS n_scored"), F.expr("count_if(count = n_genes) AS n_complete"))
     line_counts = matrix.patient_lines.groupBy("source_file").agg(F.expr("count(*) AS n_lines"))
     files = matrix.headers.select("source_file").join(line_counts, "source_file", "left")
-    return (
-        lookup(files.withColumn("cluster_id", F.explode(cluster_ids)), sizes, "cluster_id")
-        .join(in_header.agg(F.expr("count(DISTINCT gene_id) AS n_in_header")), place, "left")
-        .join(scored.agg(F.expr("count(*) AS n_scored"), F.expr("count_if(n_measured = n_genes) AS n_complete")), place, "left")
-        .fillna(0)
-        .selectExpr(
-            *place,
-            "n_genes",
-            "n_in_header",
-            "n_complete",
-            "n_scored - n_complete AS n_partial",
-            "n_lines - n_scored AS n_unscored",
-        )
+    expected = lookup(files.withColumn("cluster_id", F.explode(cluster_ids)), sizes, "cluster_id")
+    counts = expected.join(in_header, place, "left").join(scored, place, "left").fillna(0)
+    return counts.selectExpr(
+        *place,
+        "n_genes",
+        "n_in_header",
+        "n_complete",
+        "n_scored - n_complete AS n_partial",
+        "n_lines - n_scored AS n_unscored",
     )
 
 

@@ -52,7 +52,7 @@ def score_quantiles(scores: DataFrame, percentiles: Sequence[int] = REPORTED_PER
 
 
 def _tally(scores: DataFrame, is_first: str, *more: str) -> DataFrame:
-    """Per cluster and distinct rounded ``level``: its ``span``, and the scores of the two sides, ``n_a`` and ``n_b``."""
+    """Per cluster and distinct rounded ``level``: its ``span``, and each side's count, ``n_a`` and ``n_b``."""
     levels = scores.selectExpr("cluster_id", "score", f"{is_first} AS is_a", f"round(score, {SCORE_DECIMALS}) AS level")
     counts = levels.groupBy("cluster_id", "level").agg(
         F.expr("count_if(is_a) AS n_a"), F.expr("count_if(NOT is_a) AS n_b"), *map(F.expr, more)
@@ -91,7 +91,8 @@ def feature_drift(clusters: DataFrame, train_scores: DataFrame, new_scores: Data
     sides = train_scores.selectExpr("cluster_id", "score", "true AS is_train").union(
         new_scores.selectExpr("cluster_id", "score", "false")
     )
-    levels = materialize(_tally(sides, "is_train", "sum(if(is_a, score, 0)) AS sum_a", "sum(if(is_a, 0, score)) AS sum_b"))
+    totals = ("sum(if(is_a, score, 0)) AS sum_a", "sum(if(is_a, 0, score)) AS sum_b")
+    levels = materialize(_tally(sides, "is_train", *totals))
     spans = (
         levels.groupBy("cluster_id", "span")
         .agg(F.expr("sum(n_a) AS n_a"), F.expr("sum(n_b) AS n_b"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.statistics import hypergeometric_tail, strength
 from cohortlab.functions.study import CASE, CONTROL
-from cohortlab.joins import join_lookup
+from cohortlab.joins import can_broadcast, fan_out, join_lookup
 from cohortlab.operators.ranking import moments, rank, side_by_side, t_scores
 from cohortlab.operators.scoring import Scorer, numbering, score_clusters, single_genes
 from cohortlab.runtime import collect_bounded, concurrently, materialize
@@ -21,7 +21,7 @@ ENRICHMENT_HITS = 50
 MAX_CORE_GENES = 5
 PROPAGATION_STEPS = 20
 RESTART_SHARE = 0.5
-STEPS_PER_CHECKPOINT = 2
+STEPS_PER_CHECKPOINT = 5
 
 
 def gene_t_scores(matrix: Matrix, min_class_size: int = MIN_CLASS_SIZE) -> DataFrame:
@@ -70,7 +70,7 @@ def core_genes(matrix: Matrix, catalogue: Catalogue, max_genes: int = MAX_CORE_G
     vectors, members = concurrently(
         matrix.lines.sparkSession,
         lambda: materialize(Scorer(matrix, genes).vectors(gene_ids)),
-        lambda: materialize(members.selectExpr("cluster_id", "gene_id", "gene_no", "monotonically_increasing_id() AS trial")),
+        lambda: materialize(members.withColumn("trial", F.monotonically_increasing_id())),
     )
     n_members = members.count()
     values = vectors.selectExpr("*", "posexplode_outer(features) AS (gene_no, candidate)")
@@ -91,8 +91,9 @@ def core_genes(matrix: Matrix, catalogue: Catalogue, max_genes: int = MAX_CORE_G
         steps.append(best.selectExpr("cluster_id", f"{step_no} AS step_no", "gene_id", "t_score"))
         if step_no == max_genes or best.isEmpty():
             break
-        cores = best.select("cluster_id", strength("t_score").alias("to_beat"), *chosen, F.expr(f"gene_no AS chosen_{step_no}"))
-        trials = members.join(cores, "cluster_id").where(f"gene_no NOT IN ({', '.join([*chosen, f'chosen_{step_no}'])})")
+        cores = best.select("cluster_id", strength("t_score").alias("to_beat"), *chosen, "gene_no")
+        trials = members.join(cores.withColumnRenamed("gene_no", f"chosen_{step_no}"), "cluster_id")
+        trials = trials.where(f"gene_no NOT IN ({', '.join([*chosen, f'chosen_{step_no}'])})")
     return reduce(DataFrame.union, steps)
 
 
@@ -111,15 +112,17 @@ def propagate(gene_contrasts: DataFrame, catalogue: Catalogue, n_steps: int = PR
     genes = genes.select("gene_id", "n_clusters", (F.col("evidence") / total).alias("start_weight"))
     sizes = members.groupBy("cluster_id").agg(F.expr("count(*) AS n_genes"))
     edges = materialize(members.join(genes, "gene_id").join(sizes, "cluster_id"))
+    # Broadcast edges are shared by all steps of one plan. A salted join reads its input twice, so it gets one step.
+    steps_per_plan = STEPS_PER_CHECKPOINT if can_broadcast(n_members) else 1
 
-    weights = genes.selectExpr("gene_id", "start_weight AS weight")
+    weights = genes.selectExpr("gene_id", "start_weight", "start_weight AS final_weight")
     for step_no in range(1, n_steps + 1):
-        sent = join_lookup(edges, weights, ["gene_id"], max_rows=n_members, spread_by=["cluster_id"])
-        pooled = sent.groupBy("cluster_id").agg(F.expr("sum(weight / n_clusters) AS pooled"))
-        returned = join_lookup(edges, pooled, ["cluster_id"], max_rows=n_members, spread_by=["gene_id"])
-        weights = returned.groupBy("gene_id").agg(
-            F.expr(f"{RESTART_SHARE}D * max(start_weight) + {1 - RESTART_SHARE}D * sum(pooled / n_genes) AS weight")
+        sent = fan_out(weights.drop("start_weight"), edges, ["gene_id"], max_rows=n_members, spread_by=["cluster_id"])
+        pooled = sent.groupBy("cluster_id").agg(F.expr("sum(final_weight / n_clusters) AS pooled"))
+        returned = fan_out(pooled, edges, ["cluster_id"], max_rows=n_members, spread_by=["gene_id"])
+        weights = returned.groupBy("gene_id", "start_weight").agg(
+            F.expr(f"{RESTART_SHARE}D * start_weight + {1 - RESTART_SHARE}D * sum(pooled / n_genes) AS final_weight")
         )
-        if step_no % STEPS_PER_CHECKPOINT == 0:
+        if step_no % steps_per_plan == 0:
             weights = materialize(weights)
-    return genes.join(weights, "gene_id").selectExpr("gene_id", "start_weight", "weight AS final_weight")
+    return weights

@@ -1,4 +1,4 @@
-"""The two matrix products that Spark has no built-in for, each applied to the Arrow batches of one task."""
+"""The few array computations that Spark has no quick built-in for, each applied to the Arrow batches of one task."""
 
 from __future__ import annotations
 
@@ -111,6 +111,19 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts + lengths - lengths.cumsum(), lengths) + np.arange(lengths.sum())
 
 
+def percentiles(lines: pa.Array) -> pa.Array:
+    """Each double's ascending position among those of its array, divided by their count. Ties share their mean."""
+    values = lines.flatten().to_numpy(zero_copy_only=False)
+    bounds = np.append(0, lines.value_lengths().to_numpy().cumsum())
+    shares = np.empty(len(values))
+    for start, end in itertools.pairwise(bounds):
+        line = values[start:end]
+        ascending = np.sort(line[~np.isnan(line)])
+        positions = (ascending.searchsorted(line, "left") + 1 + ascending.searchsorted(line, "right")) / 2
+        shares[start:end] = positions / max(len(ascending), 1)
+    return pa.ListArray.from_arrays(bounds, pa.array(shares, mask=np.isnan(values)))
+
+
 def sum_products(
     batches: Iterable[pa.RecordBatch], powers: Mapping[str, tuple[int, int]], upper_only: bool
 ) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ def matrix_files(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     A cell sums the patient's readings of its gene. Readings whose ids or diagnosis would break the format are left
     out. Lines are dealt to files by a hash, and their order inside a file is arbitrary.
     """
-    usable = usable_readings(readings, "patient_id", F.expr("coalesce(diagnosis, '') AS diagnosis"), "gene_id", "expr_value")
+    usable = usable_readings(readings.fillna("", ["diagnosis"]), "patient_id", "diagnosis", "gene_id", "expr_value")
     writable = usable.where(f"patient_id NOT IN ('', '{HEADER_MARK}') AND gene_id != ''")
     writable = writable.where(~F.concat("patient_id", "diagnosis", "gene_id").rlike(r"[,\r\n]"))
     cells = materialize(writable.groupBy("patient_id", "diagnosis", "gene_id").agg(F.expr("sum(expr_value) AS total")))

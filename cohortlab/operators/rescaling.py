@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlab.functions.arrays import collect_scattered, percentiles
+from cohortlab.functions.arrays import collect_scattered
 from cohortlab.functions.statistics import NEGLIGIBLE
+from cohortlab.operators import kernels
 from cohortlab.operators.ranking import moments
 from cohortlab.operators.scoring import Rescaling
 from cohortlab.sources.matrix import Matrix, numbers_by_field
@@ -20,7 +21,8 @@ def standardized_within_file(matrix: Matrix) -> Rescaling:
     gene = ["source_file", "gene_id"]
     spreads = moments(matrix.numbers(matrix.patient_lines), gene, "expr_value")
     by_field = collect_scattered("field_no", F.expr("struct(mean, sqrt(variance) AS std)"), F.max("field_no"))
-    per_file = matrix.gene_columns.join(spreads.hint("merge"), gene).groupBy("source_file").agg(by_field.alias("spreads"))
+    columns = matrix.gene_columns.join(spreads.hint("merge"), gene)
+    per_file = columns.groupBy("source_file").agg(by_field.alias("spreads"))
 
     def z_score(number: Column, spread: Column) -> Column:
         varying = F.when(spread["std"] >= NEGLIGIBLE, (number - spread["mean"]) / spread["std"])
@@ -32,4 +34,4 @@ def standardized_within_file(matrix: Matrix) -> Rescaling:
 
 def percentiles_within_line(matrix: Matrix) -> Rescaling:
     """Each number as its percentile among its line's numbers, so that a profile's level or unit does not matter."""
-    return Rescaling(matrix.headers, percentiles(numbers_by_field()))
+    return Rescaling(matrix.headers, F.arrow_udf(kernels.percentiles, "array<double>")(numbers_by_field()))

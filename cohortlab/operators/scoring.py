@@ -91,15 +91,15 @@ class Rescaling:
     values: Column
 
 
-def join_scores(values: DataFrame, sets: GeneSets, subject: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """The ``score`` and ``n_values`` of rows with ``gene_id`` and ``expr_value``, in a batch or a stream."""
-    totals = (F.expr("sum(expr_value) AS score"), F.expr("count(*) AS n_values"))
-    return sets.attach(values, spread_by).groupBy(*subject, sets.key).agg(*totals)
+def join_scores(values: DataFrame, sets: GeneSets, subject: Sequence[str] = ("patient_id", "label")) -> DataFrame:
+    """The ``score`` and ``n_values`` per subject and set, from rows with a ``gene_id`` and an ``expr_value``.
 
-
-def reading_scores(readings: DataFrame, sets: GeneSets) -> DataFrame:
-    """One row per patient, class and set with a labeled reading."""
-    return join_scores(readings, sets, ["patient_id", "label"], ["reading_id"])
+    Values are summed per subject and gene first, which leaves even a dominant subject with one row per gene. Those
+    rows are brought together before the join multiplies them, so what the join makes needs no shuffle.
+    """
+    per_gene = values.groupBy(*subject, "gene_id").agg(F.expr("sum(expr_value) AS total"), F.expr("count(*) AS n"))
+    terms = sets.attach(per_gene.repartition(*subject), spread_by=subject)
+    return terms.groupBy(*subject, sets.key).agg(F.expr("sum(total) AS score"), F.expr("sum(n) AS n_values"))
 
 
 class Scorer:
@@ -174,7 +174,7 @@ class Scorer:
     def _by_join(self, sets: GeneSets, columns: Sequence[str]) -> DataFrame:
         headed = join_per_file(self._lines, self._headers, block_of("line_no"))
         values = under_genes(headed, self._rescaling.values if self._rescaling else numbers_by_field(), "expr_value")
-        return join_scores(values, sets, columns, ["source_file", "line_no"])
+        return join_scores(values, sets, columns)
 
     def _split_lines(self) -> tuple[DataFrame, DataFrame | None]:
         """The lines under their headers: those that are their subject's only one, and the others if there can be any.

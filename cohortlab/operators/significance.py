@@ -128,7 +128,8 @@ def _case_cutoffs(subjects: DataFrame, n_draws: int, seed: int) -> list[int | No
 
 def _resampled_contrasts(examples: Examples, centres: list[float], weights: Column, n_draws: int) -> DataFrame:
     """The t-scores per ``draw`` and ``offset``. ``weights`` lists a subject's weights as a case, then as a control."""
-    rows = examples.frame.select("patient_id", weights.cast("array<double>").alias("left"), centred(centres).alias("right"))
+    sides = {"left": weights.cast("array<double>"), "right": centred(centres)}
+    rows = examples.frame.withColumns(sides).drop("features")
     sums = product_sums(rows, 2 * n_draws, examples.width, {"n": (1, 0), "total": (1, 1), "squares": (1, 2)})
     class_moments = sums.where("n > 0").select(
         F.expr(f"left_no % {n_draws} AS draw"),

@@ -33,7 +33,7 @@ def rank_per_diagnosis(
     lines = matrix.patient_lines.where(is_control | F.col("diagnosis").isin(*diagnoses))
     lines = lines.withColumn("stratum", F.when(~is_control, F.col("diagnosis")))
     scores = Scorer(matrix, sets, lines=lines, subject=["patient_id", "stratum"]).scores()
-    compared_in = F.when(F.expr("stratum IS NULL"), constant(list(diagnoses), "array<string>")).otherwise(F.array("stratum"))
+    compared_in = F.when(F.expr("stratum IS NULL"), F.lit(list(diagnoses))).otherwise(F.array("stratum"))
     sides = moments(scores, ["cluster_id", "stratum"]).select(
         "*", F.expr(f"if(stratum IS NULL, {CONTROL}, {CASE}) AS label"), F.explode(compared_in).alias("diagnosis")
     )
@@ -43,15 +43,15 @@ def rank_per_diagnosis(
 def contrasts_per(matrix: Matrix, sets: GeneSets, column: str) -> DataFrame:
     """The t-scores of each value of a line column, such as file or site, from its own lines alone. Nulls drop."""
     lines = matrix.subject_lines.where(f"{column} IS NOT NULL")
-    return t_scores(Scorer(matrix, sets, lines=lines, subject=[column, *matrix.subject]).scores(), [column, "cluster_id"])
+    scores = Scorer(matrix, sets, lines=lines, subject=[column, *matrix.subject]).scores()
+    return t_scores(scores, [column, "cluster_id"])
 
 
 def meta_analysis(site_contrasts: DataFrame) -> DataFrame:
     """Combine the sites' differences per cluster with inverse-variance weights; ``heterogeneity`` is Cochran's Q."""
-    weighted = site_contrasts.withColumn("weight", F.expr("1 / squared_error")).selectExpr(
-        "*",
-        "sum(weight * difference) OVER (PARTITION BY cluster_id) / sum(weight) OVER (PARTITION BY cluster_id) AS pooled",
-    )
+    cluster = Window.partitionBy("cluster_id")
+    pooled = F.expr("sum(weight * difference)").over(cluster) / F.sum("weight").over(cluster)
+    weighted = site_contrasts.withColumn("weight", F.expr("1 / squared_error")).withColumn("pooled", pooled)
     return weighted.groupBy("cluster_id").agg(
         F.expr("int(count(*)) AS n_sites"),
         F.expr(f"int(count_if(difference > {NEGLIGIBLE})) AS n_positive"),
@@ -61,12 +61,16 @@ def meta_analysis(site_contrasts: DataFrame) -> DataFrame:
     )
 
 
-def rank_per_training_split(scores: DataFrame, n_folds: int, k: int) -> DataFrame:
-    """For each ``fold`` of the scores, the best ``k`` clusters among the patients outside it.
+def fold_moments(scores: DataFrame) -> DataFrame:
+    """The materialized moments of scores per ``fold``, cluster and class."""
+    return materialize(moments(scores, ["fold", "cluster_id", "label"]))
+
+
+def rank_per_training_split(per_fold: DataFrame, n_folds: int, k: int) -> DataFrame:
+    """For each fold of ``fold_moments``, the best ``k`` clusters among the patients outside it.
 
     ``held_out_t`` is the cluster's t inside the fold, and ``n_folds`` the number of folds that choose it.
     """
-    per_fold = materialize(moments(scores, ["fold", "cluster_id", "label"]))
     outside = per_fold.withColumn("fold", F.explode(other_folds("fold", n_folds)))
     chosen = rank(contrast(pool(outside, ["fold", "cluster_id", "label"]), ["fold", "cluster_id"]), k, within=["fold"])
     inside = contrast(per_fold, ["fold", "cluster_id"]).selectExpr("fold", "cluster_id", "t_score AS held_out_t")
@@ -117,7 +121,8 @@ def rerank_after_updates(matrix: Matrix, sets: GeneSets, updates: DataFrame, k:
     scores = Scorer(matrix, sets, lines=lines, subject=["version", *matrix.subject]).scores()
     parts = moments(scores, ["version", "cluster_id", "label"])
     parts = parts.withColumn("version", F.expr("explode(if(version = 'both', array('old', 'new'), array(version)))"))
-    ranked = rank(contrast(pool(parts, ["version", "cluster_id", "label"]), ["version", "cluster_id"]), within=["version"])
+    keys = ["version", "cluster_id"]
+    ranked = rank(contrast(pool(parts, [*keys, "label"]), keys), within=["version"])
     moves = ranked.groupBy("cluster_id").agg(
         F.expr("max(if(version = 'new', rank_no, NULL)) AS rank_no"),
         F.expr("max(if(version = 'new', t_score, NULL)) AS t_score"),

@@ -15,7 +15,7 @@ from cohortlab.plans.common_sql import (
     utc,
 )
 
-_LATEST_LINE = "row_number() OVER (PARTITION BY patient_id ORDER BY received_at DESC, source_file DESC, line_no DESC) = 1"
+_LATEST_LINE = "row_number() OVER (PARTITION BY patient_id ORDER BY (received_at, source_file, line_no) DESC) = 1"
 _ASSESSMENTS = """
 assessments AS (
     SELECT patient_id, update_id, diagnosis AS assessed, count(*) OVER (PARTITION BY patient_id) AS n_updates
@@ -56,7 +56,8 @@ changed AS (
     UNION (SELECT * FROM revised_listings EXCEPT ALL SELECT * FROM listings)
 )
 SELECT cluster_id, patient_id, label,
-    CASE WHEN scores.score IS NULL THEN 'insert' WHEN revised.score IS NULL THEN 'delete' ELSE 'update' END AS change_kind,
+    CASE WHEN scores.score IS NULL THEN 'insert' WHEN revised.score IS NULL THEN 'delete'
+         ELSE 'update' END AS change_kind,
     scores.score AS old_score, revised.score AS new_score
 FROM scores FULL JOIN revised USING (cluster_id, patient_id, label) WHERE cluster_id IN (SELECT cluster_id FROM changed)
 """

@@ -4,7 +4,8 @@ from cohortlab.plans.common_sql import CATALOGUE, LABELED, RANKED, SCORED, contr
 
 _RANKED_GENES = f"""
 gene_scores AS (
-    SELECT patient_id, label, gene_id, sum(expr_value) AS score FROM labeled_numbers WHERE label IS NOT NULL GROUP BY ALL
+    SELECT patient_id, label, gene_id, sum(expr_value) AS score
+    FROM labeled_numbers WHERE label IS NOT NULL GROUP BY ALL
 ),
 {contrasts("gene_contrasts", "gene_scores", "gene_id")},
 ranked_genes AS (

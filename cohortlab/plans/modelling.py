@@ -50,7 +50,8 @@ def diagnose_patients(spark: SparkSession, folder: str) -> DataFrame:
     study = Study(spark, folder)
     model, catalogue, selection = study.output("model"), study.catalogue.lines, study.selection()
     workflows.train_on_selection(spark, study.labeled.lines, catalogue, selection, model)
-    return steps.diagnose_patients(spark, model, study.unlabeled.lines, catalogue, selection, study.output("predictions"))
+    output = study.output("predictions")
+    return steps.diagnose_patients(spark, model, study.unlabeled.lines, catalogue, selection, output)
 
 
 def cross_validate_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +119,9 @@ def compare_model_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return workflows.compare_model_sizes(spark, study.labeled.lines, study.catalogue.lines, study.output("models"))
 
 
-@empty_without_data("n_trees int, n_train bigint, n_test bigint, train_error double, test_error double, is_best boolean")
+@empty_without_data(
+    "n_trees int, n_train bigint, n_test bigint, train_error double, test_error double, is_best boolean"
+)
 def boosting_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Training and held-out error after each of 50 trees, to choose their number. Fold 0 is held out."""
     folded = _folded_examples(spark, folder)

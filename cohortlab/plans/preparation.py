@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import zero_filled
-from cohortlab.functions.study import DEFAULT_FOLDS
+from cohortlab.functions.study import DEFAULT_FOLDS, fold_of
 from cohortlab.jobs import loading, steps
-from cohortlab.models.validation import training_splits, with_folds
+from cohortlab.models.validation import training_splits
 from cohortlab.operators import cohorts
 from cohortlab.operators.scoring import numbering
 from cohortlab.operators.vectors import unfold, vectors_per_selection
 from cohortlab.sources.matrix import Matrix, read_written_matrix
 from cohortlab.sources.study import Study
-from cohortlab.sources.training import TrainingFiles, read_slots
+from cohortlab.sources.training import parse_training_lines, read_slots
 
 
 def ingest_labeled_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +22,19 @@ def ingest_labeled_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return loading.ingest_labeled_matrix(spark, study.labeled.lines, study.output("store")).read("observations")
 
 
+def ingest_unlabeled_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The matrices of the patients to diagnose loaded into one long table, a row per number cell."""
+    study = Study(spark, folder)
+    return loading.ingest_unlabeled_matrix(spark, study.unlabeled.lines, study.output("store")).read("observations")
+
+
+def matrix_gene_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which gene stands in which field of every matrix file, by that file's own header."""
+    study = Study(spark, folder)
+    labeled = study.labeled.gene_columns.selectExpr("'labeled' AS kind", "*")
+    return labeled.union(study.unlabeled.gene_columns.selectExpr("'unlabeled'", "*"))
+
+
 def cluster_membership(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue loaded into a table of which genes belong to which cluster, and how often they are listed."""
     study = Study(spark, folder)
@@ -76,8 +88,8 @@ def ingest_training_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Each training example's fold, and its place in each of the three cross-validation splits."""
-    examples = TrainingFiles.read(spark, Study(spark, folder).table("training_lines")).examples
-    splits = training_splits(with_folds(examples, "line_text", DEFAULT_FOLDS).frame, DEFAULT_FOLDS)
+    valid = parse_training_lines(Study(spark, folder).table("training_lines")).where("status = 'valid'")
+    splits = training_splits(valid.withColumn("fold", fold_of("line_text")), DEFAULT_FOLDS)
     return splits.select("source_file", "line_no", "round_no", "label", "fold", "held_out")
 
 
@@ -87,12 +99,10 @@ def fill_missing_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _export(study: Study, *, keep_diagnosis: bool) -> DataFrame:
-    paths = {cohort: study.output(cohort) for cohort in ("case", "control")}
-    steps.export_cohorts(study.spark, study.labeled.lines, paths["case"], paths["control"], keep_diagnosis=keep_diagnosis)
-    cases, controls = (
-        read_written_matrix(study.spark, path).select(F.lit(cohort).alias("cohort"), "*") for cohort, path in paths.items()
-    )
-    return cases.union(controls)
+    spark, cases, controls = study.spark, study.output("case"), study.output("control")
+    steps.export_cohorts(spark, study.labeled.lines, cases, controls, keep_diagnosis=keep_diagnosis)
+    case_lines = read_written_matrix(spark, cases).selectExpr("'case' AS cohort", "*")
+    return case_lines.union(read_written_matrix(spark, controls).selectExpr("'control'", "*"))
 
 
 def export_cohorts(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,16 @@ WITH {LABELED}
 SELECT source_file, line_no, field_no, patient_id, diagnosis, label, gene_id, expr_value FROM labeled_numbers
 """
 
+INGEST_UNLABELED_MATRIX = f"""
+WITH {UNLABELED}
+SELECT source_file, line_no, field_no, patient_id, gene_id, expr_value FROM unlabeled_numbers
+"""
+
+MATRIX_GENE_COLUMNS = f"""
+WITH {LABELED}, {UNLABELED}
+SELECT 'labeled' AS kind, * FROM labeled_columns UNION ALL SELECT 'unlabeled', * FROM unlabeled_columns
+"""
+
 CLUSTER_MEMBERSHIP = f"""
 WITH {CATALOGUE}
 SELECT cluster_id, gene_id, count(*)::int AS times_listed FROM listings GROUP BY ALL

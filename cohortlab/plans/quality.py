@@ -9,7 +9,7 @@ from cohortlab.operators import audits, cohorts, distributions, readings
 from cohortlab.operators.scoring import Scorer, cluster_sets
 from cohortlab.runtime import materialize
 from cohortlab.sources.study import Study
-from cohortlab.sources.training import TrainingFiles
+from cohortlab.sources.training import parse_training_lines
 
 
 def audit_matrix_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def audit_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_training_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every training file's invalid lines, class balance, and short vectors whose features may have shifted."""
-    return audits.audit_training_files(TrainingFiles.read(spark, Study(spark, folder).table("training_lines")))
+    return audits.audit_training_files(parse_training_lines(Study(spark, folder).table("training_lines")))
 
 
 def cohort_census(spark: SparkSession, folder: str) -> DataFrame:

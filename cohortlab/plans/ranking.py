@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.functions.study import DEFAULT_FOLDS, fold_of
 from cohortlab.jobs import steps
 from cohortlab.operators import distributions, ranking, rescaling, significance, strata
-from cohortlab.functions.study import DEFAULT_FOLDS, fold_of
-from cohortlab.operators.scoring import Rescaling, Scorer, cluster_sets, reading_scores, score_clusters
+from cohortlab.operators.scoring import Rescaling, Scorer, cluster_sets, join_scores, score_clusters
 from cohortlab.operators.vectors import ScoredCohort
 from cohortlab.plans.empty import empty_without_data
 from cohortlab.sources.records import class_readings
@@ -27,7 +27,7 @@ def _scores(study: Study) -> DataFrame:
 
 
 def _assay_contrasts(study: Study) -> DataFrame:
-    return ranking.t_scores(reading_scores(class_readings(study.table("gene_readings")), cluster_sets(study.catalogue)))
+    return ranking.t_scores(join_scores(class_readings(study.table("gene_readings")), cluster_sets(study.catalogue)))
 
 
 def _rank_rescaled(study: Study, scale: Rescaling) -> DataFrame:
@@ -73,7 +73,7 @@ def rank_clusters_per_fold(spark: SparkSession, folder: str) -> DataFrame:
     study = Study(spark, folder)
     lines = study.labeled.subject_lines.withColumn("fold", fold_of("patient_id"))
     scorer = Scorer(study.labeled, cluster_sets(study.catalogue), lines=lines, subject=["fold", *study.labeled.subject])
-    best = strata.rank_per_training_split(scorer.scores(), DEFAULT_FOLDS, MODEL_SIZE)
+    best = strata.rank_per_training_split(strata.fold_moments(scorer.scores()), DEFAULT_FOLDS, MODEL_SIZE)
     return best.select("fold", "rank_no", "cluster_id", "t_score", "held_out_t", "n_folds")
 
 

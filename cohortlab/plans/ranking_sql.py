@@ -54,7 +54,9 @@ FROM ranked LEFT JOIN held_out USING (fold, cluster_id) WHERE rank_no <= 100
 
 SITE_META_ANALYSIS = f"""
 WITH {LABELED}, {CATALOGUE}, {scores(strata="site,")}, {contrasts(keys="site, cluster_id")},
-sites AS (SELECT cluster_id, case_mean - control_mean AS d, 1 / squared_error AS w FROM contrasts WHERE site IS NOT NULL),
+sites AS (
+    SELECT cluster_id, case_mean - control_mean AS d, 1 / squared_error AS w FROM contrasts WHERE site IS NOT NULL
+),
 pooled AS (SELECT cluster_id, sum(w * d) / sum(w) AS pooled_diff FROM sites GROUP BY ALL)
 SELECT cluster_id, count(*)::int AS n_sites, (count(*) FILTER (d > 1e-9))::int AS n_positive, pooled_diff,
     pooled_diff * sqrt(sum(w)) AS z_score, sum(w * pow(d - pooled_diff, 2)) AS heterogeneity

@@ -66,6 +66,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal an input that has too few splits over all cores. An input with enough is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *by)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that describes a model or a header, such as its features. Too many are refused, not cut."""
     rows = frame.limit(limit + 1).collect()
@@ -94,9 +100,10 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
 
 
 @contextmanager
-def in_background(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
-    """Run a Spark action beside the block, and wait for it at the block's end."""
-    with ThreadPoolExecutor(1) as pool:
-        future = pool.submit(inheritable_thread_target(spark)(action))
+def in_background(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
+    """Run Spark actions beside the block, and wait for them at the block's end."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         yield
-        future.result()
+        for future in futures:
+            future.result()

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlab.functions.arrays import computed_once
 from cohortlab.functions.study import Classes
 from cohortlab.functions.text import PLAIN_NUMBER, first_field, number_sql, second_field
 from cohortlab.sources.lines import LineSource, read_lines
@@ -25,6 +26,9 @@ LANES = 4096
 # A written matrix is cut into parts that cover this many input lines.
 PART_LINES = 100_000
 
+# Most lines hold nothing but plain numbers and empty fields after the id, which one search over the line shows.
+_HAS_UNUSUAL_FIELD = rf"line_text RLIKE r',(?!(?:{PLAIN_NUMBER})?+(?:,|\z))'"
+
 
 def is_header_line() -> Column:
     """Whether ``line_text`` is a header line."""
@@ -38,14 +42,11 @@ def block_of(line_no: str) -> Column:
 
 def numbers_by_field() -> Column:
     """One element per field of a line under its header's ``genes``: the number if it is a number cell, else null."""
-    cell = f"if(gene IS NULL, NULL, {number_sql('text')})"
-    return F.expr(f"zip_with(split(line_text, ','), genes, (text, gene) -> {cell})")
 
+    def parsed_by(number: str) -> str:
+        return f"zip_with(split(line_text, ','), genes, (text, gene) -> if(gene != '' AND text != '', {number}, NULL))"
 
-def has_number() -> Column:
-    """Whether a line under its header's ``genes`` has a number cell. Parsing stops at the first one."""
-    is_number = f"cell.genes IS NOT NULL AND {number_sql('cell.`0`')} IS NOT NULL"
-    return F.expr(f"exists(arrays_zip(split(line_text, ','), genes), cell -> {is_number})")
+    return F.expr(f"if({_HAS_UNUSUAL_FIELD}, {parsed_by(number_sql('text'))}, {parsed_by('double(text)')})")
 
 
 @dataclass(frozen=True)
@@ -126,16 +127,15 @@ class Matrix:
     def cells(self, lines: DataFrame) -> DataFrame:
         """One row per cell of some patient lines: ``field_no``, ``gene_id``, ``cell_text`` and ``expr_value``."""
         cells = under_genes(self.with_header(lines), F.split("line_text", ","), "cell_text")
-        return cells.withColumn("expr_value", F.expr(number_sql("cell_text")))
+        return cells.withColumn("expr_value", computed_once(F.expr(number_sql("cell_text"))))
 
     def numbers(self, lines: DataFrame) -> DataFrame:
         """One row per number cell of some patient lines: ``field_no``, ``gene_id`` and ``expr_value``."""
-        return under_genes(self.with_header(lines), numbers_by_field(), "expr_value")
+        return self.cells(lines).where("cell_text != '' AND expr_value IS NOT NULL").drop("cell_text")
 
     def bad_cells(self) -> DataFrame:
         """The cells that are neither numbers nor empty. Only lines with an unusual field are shuffled and split."""
-        unusual = F.col("line_text").rlike(rf",(?!(?:{PLAIN_NUMBER})?+(?:,|\z))")
-        cells = self.cells(self.patient_lines.where(unusual))
+        cells = self.cells(self.patient_lines.where(_HAS_UNUSUAL_FIELD))
         return cells.where("cell_text != '' AND expr_value IS NULL").drop("expr_value")
 
 
@@ -165,28 +165,28 @@ def join_per_file(rows: DataFrame, per_file: DataFrame, block: Column, how: str
 def write_matrix_files(lines: DataFrame, headers: DataFrame, path: str) -> None:
     """Write a line table of patient lines as text files that each start with their ``header_text``.
 
-    The files lie in ``file=<source_file>/part=<n>/``. Part 0 exists for every header, even if no patient follows.
-    Only a file of more than ``PART_LINES`` lines has further parts, which are written in parallel and are each a
-    complete matrix. Lines of files without a header are left out.
+    Every header gives a file in ``file=<source_file>/``, even if no patient follows. Only a file of more than
+    ``PART_LINES`` lines goes on in ``file=<source_file>@<n>/``; those parts are written in parallel and each start
+    with the header too. Lines of files without a header are left out.
     """
     body = lines.selectExpr("source_file", f"line_no div {PART_LINES} AS part", "line_no", "line_text")
     parts = body.select("source_file", "part").union(headers.selectExpr("source_file", "0L AS part")).distinct()
     heads = parts.join(headers.hint("merge"), "source_file").selectExpr(
         "source_file", "part", "bigint(NULL) AS line_no", "header_text AS line_text"
     )
-    header_first = Window.partitionBy("file", "part").orderBy(F.asc_nulls_first("line_no"))
+    header_first = Window.partitionBy("file").orderBy(F.asc_nulls_first("line_no"))
     rows = (
         heads.unionByName(body)
-        .withColumn("file", F.url_encode("source_file"))
+        .withColumn("file", F.expr("concat_ws('@', url_encode(source_file), nullif(part, 0))"))
         .withColumn("has_header", F.first("line_no").over(header_first).isNull())
         .where("has_header")
-        .sortWithinPartitions("file", "part", "line_no")
+        .sortWithinPartitions("file", "line_no")
     )
-    rows.select("file", "part", "line_text").write.partitionBy("file", "part").text(path)
+    rows.select("file", "line_text").write.partitionBy("file").text(path)
 
 
 def read_written_matrix(spark: SparkSession, path: str) -> DataFrame:
     """What ``write_matrix_files`` wrote, with each file's parts put together again under one header."""
-    rows = spark.read.schema("line_text string, file string, part string").text(path, lineSep="\n")
-    rows = rows.withColumn("is_header", is_header_line()).where("part = '0' OR NOT is_header")
-    return rows.select(F.url_decode("file").alias("source_file"), "is_header", "line_text")
+    rows = spark.read.schema("line_text string, file string").text(path, lineSep="\n")
+    rows = rows.withColumn("is_header", is_header_line()).where("NOT (is_header AND contains(file, '@'))")
+    return rows.selectExpr("url_decode(substring_index(file, '@', 1)) AS source_file", "is_header", "line_text")

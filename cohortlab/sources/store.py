@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,15 +28,22 @@ _COMPACTION = "compaction"
 class Table:
     """A stored table's columns and how its batches combine. By default they are appended.
 
-    With a ``key``, a row replaces the earlier row of that key. With ``restated_by``, a key that a batch writes to that
-    other table voids all earlier rows of this one that have the key. A ``snapshot`` is replaced whole.
+    With a ``key``, a row replaces the earlier row of that key or, if the table is ``additive``, is added to it. With
+    ``restated_by``, a key that a batch writes to that other table voids all earlier rows of this one that have the
+    key. A ``snapshot`` is replaced whole.
     """
 
     schema: str
     key: tuple[str, ...] = ()
+    additive: bool = False
     restated_by: str | None = None
     snapshot: bool = False
 
+    @property
+    def columns(self) -> list[str]:
+        """The column names."""
+        return StructType.fromDDL(self.schema).names
+
 
 @dataclass(frozen=True)
 class Store:
@@ -69,39 +76,36 @@ class Store:
             filesystem.write_json(self.spark, f"{self.path}/definitions/{batch}.json", declared)
 
         def write(table: str) -> None:
-            columns = StructType.fromDDL(self.tables[table].schema).names
-            frames[table].selectExpr(*columns).write.parquet(f"{self.path}/{table}/batch={batch}")
+            frames[table].selectExpr(*self.tables[table].columns).write.parquet(f"{self.path}/{table}/batch={batch}")
 
         map_concurrently(self.spark, write, frames)
         filesystem.create_file(self.spark, f"{self.path}/commits/{batch}.{batch_name}")
 
     def read(self, table: str) -> DataFrame:
         """A table's current rows. The frame keeps showing these rows after later commits."""
-        definition = self.tables[table]
         batches = self._batches(table)
-        rows = self._rows(table, batches[-1:] if definition.snapshot else batches)
-        if definition.key and len(batches) > 1:
-            newest_first = Window.partitionBy(*definition.key).orderBy(F.desc("batch"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
-        if definition.restated_by and batches:
-            rows = self._without_restated(rows, definition.restated_by, after=batches[0])
-        return rows.drop("batch")
+        return self._current(table, self._rows(table, batches), batches)
 
-    def find(self, table: str, wanted: DataFrame) -> DataFrame:
-        """The rows of an appended table that match a row of the materialized frame ``wanted`` in its columns.
+    def find(self, table: str, wanted: DataFrame, n_wanted: int | None = None) -> DataFrame:
+        """The current rows that match a row of ``wanted`` in its columns, which must be part of any key.
 
-        A scan of just those columns picks the batches to read, so new keys cost no scan of the wide columns.
+        ``wanted`` is counted unless its size is given. If it is small, the table is scanned but not shuffled. In a
+        table without a key, a scan of just those columns first picks the batches that are worth reading.
         """
         batches = self._batches(table)
-        n_wanted = wanted.count() if batches else 0
+        if batches and n_wanted is None:
+            n_wanted = wanted.count()
 
         def matching(among: Sequence[str]) -> DataFrame:
+            if not (among and n_wanted):
+                return self._rows(table, [])
             rows = self._rows(table, among, "_metadata.row_index")
-            return join_lookup(rows, wanted, wanted.columns, max_rows=n_wanted, spread_by=["row_index"], how="left_semi")
+            on = wanted.columns
+            return join_lookup(rows, wanted, on, max_rows=n_wanted, spread_by=["row_index"], how="left_semi")
 
-        holding = [row.batch for row in matching(batches).select("batch").distinct().collect()] if n_wanted else []
-        found = matching(holding) if holding else self._rows(table, [])
-        return found.selectExpr(*StructType.fromDDL(self.tables[table].schema).names)
+        if len(batches) > 1 and not self.tables[table].key:
+            batches = sorted(row.batch for row in matching(batches).select("batch").distinct().collect())
+        return self._current(table, matching(batches), batches)
 
     def compact(self) -> None:
         """Write the current rows as one batch. Readers skip all earlier batches, which may then be archived."""
@@ -115,7 +119,8 @@ class Store:
         commits = self._commits()
         start = max((place for place, (_, name) in enumerate(commits) if name == _COMPACTION), default=0)
         written = set(filesystem.list_names(self.spark, f"{self.path}/{table}"))
-        return [batch for batch, _ in commits[start:] if f"batch={batch}" in written]
+        batches = [batch for batch, _ in commits[start:] if f"batch={batch}" in written]
+        return batches[-1:] if self.tables[table].snapshot else batches
 
     def _rows(self, table: str, batches: Sequence[str], *more: str) -> DataFrame:
         schema = f"{self.tables[table].schema}, batch string"
@@ -125,6 +130,16 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", folder)
         return reader.parquet(*(f"{folder}/batch={batch}" for batch in batches)).select("*", *more)
 
+    def _current(self, table: str, rows: DataFrame, batches: Sequence[str]) -> DataFrame:
+        definition = self.tables[table]
+        if definition.key and len(batches) > 1:
+            merge = "sum({0}) AS {0}" if definition.additive else "max_by({0}, batch) AS {0}"
+            values = [F.expr(merge.format(name)) for name in definition.columns if name not in definition.key]
+            rows = rows.groupBy(*definition.key).agg(F.expr("max(batch) AS batch"), *values)
+        if definition.restated_by and batches:
+            rows = self._without_restated(rows, definition.restated_by, after=batches[0])
+        return rows.selectExpr(*definition.columns)
+
     def _without_restated(self, rows: DataFrame, table: str, after: str) -> DataFrame:
         later = [batch for batch in self._batches(table) if batch > after]
         if not later:
@@ -132,4 +147,4 @@ class Store:
         key, restated = self.tables[table].key, self._rows(table, later)
         since = restated.groupBy(*key).agg(F.expr("max(batch) AS since"))
         dated = join_lookup(rows, since, key, max_rows=restated.count(), spread_by=rows.columns, how="left")
-        return dated.where("since IS NULL OR batch >= since").select(*rows.columns)
+        return dated.where("since IS NULL OR batch >= since")

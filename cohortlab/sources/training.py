@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlab import filesystem
 from cohortlab.functions.arrays import computed_once, scatter, zero_filled
 from cohortlab.functions.text import matches_sql, number_sql
-from cohortlab.runtime import materialize
+from cohortlab.runtime import materialize, spread
 from cohortlab.sources.catalogue import Slots
 from cohortlab.sources.lines import LINE_COLUMNS, LineSource, read_lines, write_lines
 
@@ -42,6 +42,7 @@ def parse_training_lines(lines: DataFrame) -> DataFrame:
     index = f"if({matches_sql('token', '[0-9]{1,6}:[^:]*+')}, try_cast(substring_index(token, ':', 1) AS int), NULL)"
     value = number_sql("substring_index(token, ':', -1)")
     pairs = f"transform(slice(tokens, 2, size(tokens)), token -> struct({index} AS index, {value} AS value))"
+    lines = spread(lines, "source_file", "line_no")
     parsed = lines.selectExpr(*LINE_COLUMNS, "array_remove(split(line_text, ' '), '') AS tokens").select(
         *LINE_COLUMNS,
         F.expr("size(tokens) = 0 OR startswith(get(tokens, 0), '#') AS is_ignored"),
@@ -74,16 +75,16 @@ class TrainingFiles:
     def read(cls, spark: SparkSession, source: LineSource, rejects: str | None = None) -> TrainingFiles:
         """Parse text files or a line table and report invalid lines; ``rejects`` gets a table of them."""
         parsed = materialize(parse_training_lines(read_lines(spark, source)))
-        summary = parsed.selectExpr(
-            "coalesce(max(last_index), 0) AS width",
-            "count_if(status = 'invalid') AS n_invalid",
-            "min(if(status = 'invalid', struct(source_file, line_no), NULL)) AS example",
+        width, n_invalid, first_invalid = parsed.selectExpr(
+            "coalesce(max(last_index), 0)",
+            "count_if(status = 'invalid')",
+            "min(if(status = 'invalid', struct(source_file, line_no), NULL))",
         ).first()
-        if summary.n_invalid:
-            log.warning("skipped %d invalid training lines, the first in %s line %d", summary.n_invalid, *summary.example)
+        if n_invalid:
+            log.warning("skipped %d invalid training lines, the first in %s line %d", n_invalid, *first_invalid)
         if rejects is not None:
             parsed.where("status = 'invalid'").select(*LINE_COLUMNS).write.parquet(rejects)
-        return cls(parsed, summary.width)
+        return cls(parsed, width)
 
     @property
     def examples(self) -> Examples:

@@ -7,7 +7,7 @@ its store, and whenever a file gets a new header, it works through that file's e
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,12 +52,13 @@ class Arrival:
     def __init__(self, store: Store, batch: DataFrame, *, labeled: bool) -> None:
         self._store = store
         self._labeled = labeled
-        self._known_headers = store.read("headers")
         self.new_lines = Matrix(batch, labeled).subject_lines.select(*LINE_COLUMNS, "patient_id")
-        offered = batch.where(is_header_line()).selectExpr(*LINE_COLUMNS, "true AS is_new")
-        first = offered.union(self._known_headers.selectExpr("*", "false")).groupBy("source_file")
-        first = first.agg(F.expr("min(struct(line_no, is_new, line_text)) AS header")).select("source_file", "header.*")
-        self.new_headers = materialize(first.where("is_new").select(*LINE_COLUMNS))
+        first_header = F.min(F.when(is_header_line(), F.struct("line_no", "line_text")))
+        files = materialize(batch.groupBy("source_file").agg(first_header.alias("header")))
+        self._old_headers = store.find("headers", files.select("source_file"))
+        displaces = "header IS NOT NULL AND (line_no IS NULL OR header.line_no < line_no)"
+        compared = files.join(self._old_headers, "source_file", "left")
+        self.new_headers = compared.where(displaces).select("source_file", "header.*")
 
     @property
     def received(self) -> dict[str, DataFrame]:
@@ -70,7 +71,7 @@ class Arrival:
 
     def unread(self) -> Matrix:
         """The lines that have not been read under their current header: the new ones, and those with a new header."""
-        return self._under(self._known_headers.union(self.new_headers), self._unread_lines)
+        return self._matrix(self._unread_lines, self._old_headers, self.new_headers)
 
     @cached_property
     def patients(self) -> DataFrame:
@@ -78,19 +79,20 @@ class Arrival:
         return materialize(self._unread_lines.select("patient_id").distinct())
 
     @cached_property
-    def _history(self) -> DataFrame:
-        return materialize(self._store.find("lines", self.patients))
+    def _history(self) -> list[DataFrame]:
+        lines = materialize(self._store.find("lines", self.patients))
+        return [] if lines.isEmpty() else [lines, self._store.find("headers", lines.select("source_file"))]
 
     def before(self) -> Matrix | None:
         """All lines of those patients as they were read before this arrival; None if they are all new."""
-        return None if self._history.isEmpty() else self._under(self._known_headers, self._history)
+        return self._matrix(*self._history) if self._history else None
 
     def after(self) -> Matrix:
         """All lines of those patients as they are to be read now."""
-        return self._under(self._known_headers.union(self.new_headers), self._history.union(self.new_lines))
+        return self._matrix(*self._history, self.new_lines, self._old_headers, self.new_headers)
 
-    def _under(self, headers: DataFrame, lines: DataFrame) -> Matrix:
-        return Matrix(lines.select(*LINE_COLUMNS).union(headers), self._labeled)
+    def _matrix(self, *parts: DataFrame) -> Matrix:
+        return Matrix(reduce(DataFrame.union, (part.select(*LINE_COLUMNS) for part in parts)), self._labeled)
 
 
 def stream_matrix_ingest(
@@ -102,7 +104,8 @@ def stream_matrix_ingest(
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
         arrival = Arrival(tables, batch, labeled=False)
         unread = arrival.unread()
-        return arrival.received | {"observations": unread.numbers(unread.patient_lines), "quarantine": unread.bad_cells()}
+        observations = unread.numbers(unread.patient_lines)
+        return arrival.received | {"observations": observations, "quarantine": unread.bad_cells()}
 
     return start(open_stream(spark, lines, LINES_SCHEMA), tables, changes, interval)
 

@@ -1,11 +1,12 @@
-"""Streams of assay readings. Spark's state drops second deliveries and holds the running totals."""
+"""Streams of assay readings. Spark's state drops second deliveries, however late they come."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 from cohortlab.operators.readings import daily_gene_quality
-from cohortlab.operators.scoring import cluster_sets, reading_scores
+from cohortlab.operators.scoring import cluster_sets, join_scores
+from cohortlab.runtime import materialize
 from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.lines import LineSource
 from cohortlab.sources.records import READINGS_SCHEMA, class_readings
@@ -17,6 +18,7 @@ READING_SCORE_TABLES = {
     "scores": Table(
         "patient_id string, label int, cluster_id string, score double, n_values bigint",
         key=("patient_id", "label", "cluster_id"),
+        additive=True,
     ),
 }
 DAILY_QUALITY_TABLES = {
@@ -30,10 +32,13 @@ DAILY_QUALITY_TABLES = {
 def stream_cluster_scores(
     spark: SparkSession, readings: StreamSource, catalogue: LineSource, store: str, *, interval: str | None = None
 ) -> StreamingJob:
-    """Upsert each patient's changed cluster ``scores`` as readings arrive."""
-    arriving = open_stream(spark, readings, READINGS_SCHEMA)
-    scores = reading_scores(class_readings(arriving), cluster_sets(Catalogue.read(spark, catalogue)))
-    return start(scores, Store(spark, store, READING_SCORE_TABLES), lambda changed: {"scores": changed}, interval)
+    """Upsert each patient's changed cluster ``scores`` as readings arrive.
+
+    A micro-batch's sums are inserted, or added to the stored score, so Spark keeps no second copy of the scores.
+    """
+    arriving = class_readings(open_stream(spark, readings, READINGS_SCHEMA))
+    sets, tables = cluster_sets(Catalogue.read(spark, catalogue)), Store(spark, store, READING_SCORE_TABLES)
+    return start(arriving, tables, lambda batch: {"scores": join_scores(materialize(batch), sets)}, interval)
 
 
 def stream_daily_gene_quality(
