@@ -20,7 +20,8 @@ def table(statement: str, folder: str) -> pd.DataFrame:
 
 def scores(folder: str) -> pd.DataFrame:
     """A row per patient and class, a column per cluster, and NaN where there is no score."""
-    return table(preparation_sql.CLUSTER_SCORES, folder).set_index(["patient_id", "label", "cluster_id"]).score.unstack()
+    rows = table(preparation_sql.CLUSTER_SCORES, folder)
+    return rows.set_index(["patient_id", "label", "cluster_id"]).score.unstack()
 
 
 def new_scores(folder: str) -> pd.DataFrame:
@@ -32,7 +33,8 @@ def new_scores(folder: str) -> pd.DataFrame:
 def examples(folder: str) -> pd.DataFrame:
     """A row per valid training line, indexed by its place, text, fold and label, and a column per feature."""
     rows = table(f"WITH {TRAINING} SELECT * FROM features JOIN training_lines USING (source_file, line_no)", folder)
-    return rows.set_index(["source_file", "line_no", "line_text", "fold", "label", "feature_no"]).feature_value.unstack()
+    rows = rows.set_index(["source_file", "line_no", "line_text", "fold", "label", "feature_no"])
+    return rows.feature_value.unstack()
 
 
 def gene_sets(folder: str) -> dict[str, set[str]]:

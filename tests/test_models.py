@@ -217,7 +217,8 @@ def test_elimination_halves_the_selection_three_times(answer, odd_study):
     assert set(rows.index) == set(brute_force.slots(odd_study, "broad.csv"))
     assert [(rows.rounds_survived >= halving).sum() for halving in range(4)] == [22, 11, 6, 3]
     assert rows.last_importance[rows.rounds_survived >= 2].sum() == pytest.approx(1)
-    assert rows.last_importance[rows.rounds_survived == 3].min() >= rows.last_importance[rows.rounds_survived == 2].max()
+    by_fate = rows.groupby("rounds_survived").last_importance
+    assert by_fate.min()[3] >= by_fate.max()[2]
     assert rows.last_importance["401"] == rows.last_importance["500"] == 0
 
 
