@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab import filesystem
@@ -17,6 +18,7 @@ from cohortlab.jobs import loading, merging, steps, workflows
 from cohortlab.models.validation import Validation
 from cohortlab.plans import arrivals, genes, modelling, preparation, quality, ranking
 from cohortlab.runtime import build_session
+from cohortlab.sources.lines import read_text_lines
 from cohortlab.sources.store import Store
 from cohortlab.streaming import matrices, readings
 from cohortlab.streaming.sink import StreamingJob
@@ -95,6 +97,7 @@ PARAMETER_HELP = {
     "store": "folder of the tables to keep current",
     "rejects": "folder to write a table of every unreadable line and cell to",
     "k": "number of clusters",
+    "threshold": "keep only clusters whose absolute t-score is above this",
     "n_trees": "number of boosted trees",
     "n_folds": "number of folds",
     "n_halvings": "how often the selection is halved",
@@ -105,7 +108,8 @@ PARAMETER_HELP = {
     "single_file": "write one file, however large",
     "keep_diagnosis": "keep the diagnosis field",
 }
-_CONVERTERS = {"int": int, "float": float}
+_CONVERTERS = {"int": int, "float": float, "float | None": float}
+_MATRIX_PARAMETERS = {"matrix", "labeled", "unlabeled"}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -118,9 +122,11 @@ def build_parser() -> argparse.ArgumentParser:
             job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
         )
         command.set_defaults(job=job)
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name in PARAMETER_HELP:
-                _add_argument(command, parameter)
+        parameters = inspect.signature(job).parameters
+        for name in filter(PARAMETER_HELP.get, parameters):
+            _add_argument(command, parameters[name])
+        if _MATRIX_PARAMETERS.intersection(parameters):
+            command.add_argument("--one-header", action="store_true", help="a matrix's text files are parts of one")
     return parser
 
 
@@ -136,19 +142,27 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=convert, default=parameter.default, help=text + default)
 
 
+def _run(job: Callable[..., Any], one_header: bool = False, **arguments: Any) -> None:
+    spark = SparkSession.getActiveSession() or build_session()
+    if one_header:
+        for name in filter(arguments.get, _MATRIX_PARAMETERS):
+            arguments[name] = read_text_lines(spark, arguments[name], as_one_file=True)
+    result = job(spark, **arguments)
+    if isinstance(result, StreamingJob):
+        result.wait()
+    elif isinstance(result, Validation):
+        print(result)
+    elif isinstance(result, DataFrame) and "accuracy" in result.columns:
+        result.show()
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if the job refuses its input, and 2 if the command line is wrong."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        result = arguments.pop("job")(SparkSession.getActiveSession() or build_session(), **arguments)
-    except CohortLabError as reason:
+        _run(**arguments)
+    except (CohortLabError, AnalysisException) as reason:
         print(f"cohortlab: {reason}", file=sys.stderr)
         return 1
-    if isinstance(result, StreamingJob):
-        result.wait()
-    elif isinstance(result, Validation):
-        print(result)
-    elif isinstance(result, DataFrame) and "accuracy" in result.columns:
-        result.show()
     return 0

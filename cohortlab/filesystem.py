@@ -45,7 +45,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The listing crosses over from the JVM as one text, "{folder/a,folder/b}", and not in two calls per entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(entry[:-1] for entry in listing.split(f"{system.makeQualified(location)}/")[1:])
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
@@ -66,7 +69,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file, or None if there is no such file."""
     system, location = _resolve(spark, path)
-    if not system.exists(location):
+    if not (system.isDirectory(location.getParent()) and system.exists(location)):
         return None
     stream = system.open(location)
     try:

@@ -38,6 +38,11 @@ def _add_present(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
+def add_arrays(left: str, right: str) -> Column:
+    """The sums of two equally long arrays' elements that are not null. Either array may be null."""
+    return F.coalesce(F.zip_with(left, right, _add_present), left, right)
+
+
 def count_present(values: Column | str) -> Column:
     """The number of elements that are not null."""
     return F.size(F.array_compact(values))

@@ -9,9 +9,9 @@ from cohortlab.operators import audits
 from cohortlab.operators.readings import matrix_files
 from cohortlab.operators.scoring import score_clusters
 from cohortlab.runtime import in_background
-from cohortlab.sources.catalogue import Catalogue
+from cohortlab.sources.catalogue import Catalogue, CatalogueSource
 from cohortlab.sources.lines import LineSource
-from cohortlab.sources.matrix import Matrix, write_matrix_files
+from cohortlab.sources.matrix import Matrix, MatrixSource, write_matrix_files
 from cohortlab.sources.records import READINGS_SCHEMA, RecordSource, read_records
 from cohortlab.sources.store import Store, Table
 from cohortlab.sources.training import TrainingFiles
@@ -24,7 +24,7 @@ def _write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def ingest_labeled_matrix(spark: SparkSession, matrix: LineSource, store: str) -> Store:
+def ingest_labeled_matrix(spark: SparkSession, matrix: MatrixSource, store: str) -> Store:
     """Load matrix files into a store's long table of ``observations``, one row per number cell.
 
     Bad cells and the lines of files without a header go to its ``quarantine``. Loading a file of the same name again
@@ -33,7 +33,7 @@ def ingest_labeled_matrix(spark: SparkSession, matrix: LineSource, store: str) -
     return _ingest_matrix(Matrix.read(spark, matrix), store, "patient_id string, diagnosis string, label int")
 
 
-def ingest_unlabeled_matrix(spark: SparkSession, matrix: LineSource, store: str) -> Store:
+def ingest_unlabeled_matrix(spark: SparkSession, matrix: MatrixSource, store: str) -> Store:
     """Load matrix files without a diagnosis into a store, in the same way as labeled ones."""
     return _ingest_matrix(Matrix.read(spark, matrix, labeled=False), store, "patient_id string")
 
@@ -60,7 +60,7 @@ def _ingest_matrix(matrix: Matrix, path: str, patient_columns: str) -> Store:
     return store
 
 
-def ingest_catalogue(spark: SparkSession, catalogue: LineSource, output: str) -> DataFrame:
+def ingest_catalogue(spark: SparkSession, catalogue: CatalogueSource, output: str) -> DataFrame:
     """Write and return the table ``membership``. Lines that are not well formed go to ``quarantine``."""
     require_absent(spark, output)
     clusters = Catalogue.read(spark, catalogue)
@@ -85,14 +85,16 @@ def ingest_training_files(spark: SparkSession, training: LineSource, output: str
     return _write_table(vectors, f"{output}/vectors")
 
 
-def write_cluster_scores(spark: SparkSession, matrix: LineSource, catalogue: LineSource, output: str) -> DataFrame:
+def write_cluster_scores(
+    spark: SparkSession, matrix: MatrixSource, catalogue: CatalogueSource, output: str
+) -> DataFrame:
     """Write and return the table of every case's and control's score per cluster."""
     require_absent(spark, output)
     scores = score_clusters(Matrix.read(spark, matrix), Catalogue.read(spark, catalogue), counted=True)
     return _write_table(scores, output)
 
 
-def write_matrix_rejects(spark: SparkSession, labeled: LineSource, unlabeled: LineSource, output: str) -> DataFrame:
+def write_matrix_rejects(spark: SparkSession, labeled: MatrixSource, unlabeled: MatrixSource, output: str) -> DataFrame:
     """Write and return a quarantine table of every matrix line and cell that its sender has to fix."""
     require_absent(spark, output)
     rejects = audits.matrix_rejects(Matrix.read(spark, labeled))

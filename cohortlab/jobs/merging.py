@@ -14,9 +14,8 @@ from cohortlab.joins import join_lookup
 from cohortlab.operators.scoring import Scorer, cluster_sets
 from cohortlab.operators.strata import rank_as_of_months
 from cohortlab.runtime import materialize, small_table
-from cohortlab.sources.catalogue import Catalogue
-from cohortlab.sources.lines import LineSource
-from cohortlab.sources.matrix import Matrix, numbers_by_field
+from cohortlab.sources.catalogue import Catalogue, CatalogueSource
+from cohortlab.sources.matrix import Matrix, MatrixSource, numbers_by_field
 from cohortlab.sources.records import UPDATES_SCHEMA, RecordSource, latest_assessment, read_records, update_problem
 from cohortlab.sources.store import Store, Table
 
@@ -87,7 +86,7 @@ def _winning_lines(lines: DataFrame, candidates: DataFrame, tables: Store, table
     return lines.join(newer.select("version.*").hint("merge"), ["source_file", "line_no"], "left_semi")
 
 
-def merge_profiles(spark: SparkSession, matrix: LineSource, store: str) -> DataFrame:
+def merge_profiles(spark: SparkSession, matrix: MatrixSource, store: str) -> DataFrame:
     """Merge whole matrix files into a table with one profile per patient, and return that table.
 
     A patient's latest line replaces earlier ones whole, whatever the order of the deliveries. Only the winning lines
@@ -116,7 +115,7 @@ class DiagnosisRegister:
         self._tables = Store(spark, store, DIAGNOSIS_TABLES)
         self._classes = classes
 
-    def add_patients(self, matrix: LineSource) -> None:
+    def add_patients(self, matrix: MatrixSource) -> None:
         """Register the patients of labeled lines, with or without a header."""
         lines = Matrix.read(self._tables.spark, matrix).patient_lines.withColumnRenamed("diagnosis", "file_diagnosis")
         self._tables.commit("patients", patients=_winning_lines(lines, lines, self._tables, "patients"))
@@ -159,7 +158,7 @@ class DiagnosisRegister:
 
 
 def merge_diagnosis_updates(
-    spark: SparkSession, updates: RecordSource, store: str, *, matrix: LineSource | None = None
+    spark: SparkSession, updates: RecordSource, store: str, *, matrix: MatrixSource | None = None
 ) -> DataFrame:
     """Merge one delivery of assessments into a register of current diagnoses, and return those.
 
@@ -172,7 +171,9 @@ def merge_diagnosis_updates(
     return register.current()
 
 
-def apply_catalogue_release(spark: SparkSession, matrix: LineSource, catalogue: LineSource, store: str) -> DataFrame:
+def apply_catalogue_release(
+    spark: SparkSession, matrix: MatrixSource, catalogue: CatalogueSource, store: str
+) -> DataFrame:
     """Bring a store's ``scores`` of one matrix in line with a full catalogue release, and return what changed.
 
     The store remembers the membership that it was scored with, and only clusters whose genes differ are scored again.
@@ -201,8 +202,8 @@ def apply_catalogue_release(spark: SparkSession, matrix: LineSource, catalogue:
 
 def extend_ranking_history(
     spark: SparkSession,
-    matrix: LineSource,
-    catalogue: LineSource,
+    matrix: MatrixSource,
+    catalogue: CatalogueSource,
     store: str,
     *,
     k: int = 20,

@@ -17,13 +17,13 @@ from cohortlab.jobs.problems import report_files_without_header, reporting_probl
 from cohortlab.models.boosting import Classifier
 from cohortlab.models.validation import Validation, held_out_predictions, with_folds
 from cohortlab.operators.cohorts import cohort_files
-from cohortlab.operators.ranking import rank, t_scores
+from cohortlab.operators.ranking import above_threshold, rank, t_scores
 from cohortlab.operators.scoring import score_clusters
 from cohortlab.operators.vectors import build_vectors, vector_summary
 from cohortlab.runtime import concurrently, materialize
-from cohortlab.sources.catalogue import Catalogue
+from cohortlab.sources.catalogue import Catalogue, CatalogueSource
 from cohortlab.sources.lines import LineSource, read_lines
-from cohortlab.sources.matrix import Matrix, write_matrix_files
+from cohortlab.sources.matrix import Matrix, MatrixSource, write_matrix_files
 from cohortlab.sources.reports import write_predictions, write_ranking
 from cohortlab.sources.training import TrainingFiles, read_slots, write_training_file
 
@@ -32,18 +32,19 @@ NOTHING_TO_RANK = "no cluster has a t-score: each one lacks scores in a class, o
 
 def rank_clusters(
     spark: SparkSession,
-    matrix: LineSource,
-    catalogue: LineSource,
+    matrix: MatrixSource,
+    catalogue: CatalogueSource,
     k: int,
     output: str,
     *,
+    threshold: float | None = None,
     timed: bool = False,
     rejects: str | None = None,
 ) -> DataFrame:
     """Write a report of the ``k`` clusters that best separate cases from controls, and return them.
 
-    The report is one file. If ``timed``, its first line is the seconds that the ranking took. If no cluster has a
-    t-score, nothing is written and ``NotEnoughData`` says why.
+    With a ``threshold``, only clusters whose absolute t is above it are kept. The report is one file; if ``timed``,
+    its first line is the seconds that the ranking took. If no cluster has a t-score, the job refuses and writes none.
     """
     require_whole_number("k", k, 0)
     require_absent(spark, output, rejects)
@@ -54,15 +55,15 @@ def rank_clusters(
         elapsed_seconds = time.monotonic() - started
     if best.isEmpty():
         raise NotEnoughData(NOTHING_TO_RANK)
-    ranking = best.where(f"rank_no <= {k}")
+    ranking = (best if threshold is None else above_threshold(best, threshold)).where(f"rank_no <= {k}")
     write_ranking(ranking, output, elapsed_seconds if timed else None)
     return ranking
 
 
 def build_training_set(
     spark: SparkSession,
-    matrix: LineSource,
-    catalogue: LineSource,
+    matrix: MatrixSource,
+    catalogue: CatalogueSource,
     selection: LineSource,
     output: str,
     *,
@@ -98,8 +99,8 @@ def train_model(
 def diagnose_patients(
     spark: SparkSession,
     model: str,
-    matrix: LineSource,
-    catalogue: LineSource,
+    matrix: MatrixSource,
+    catalogue: CatalogueSource,
     selection: LineSource,
     output: str,
     *,
@@ -142,7 +143,7 @@ def cross_validate_model(
 
 
 def export_cohorts(
-    spark: SparkSession, matrix: LineSource, case_output: str, control_output: str, *, keep_diagnosis: bool = False
+    spark: SparkSession, matrix: MatrixSource, case_output: str, control_output: str, *, keep_diagnosis: bool = False
 ) -> None:
     """Split labeled matrices into case files and control files, each starting with its header.
 

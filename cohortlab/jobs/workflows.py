@@ -23,9 +23,9 @@ from cohortlab.operators.ranking import rank, t_scores
 from cohortlab.operators.scoring import score_clusters
 from cohortlab.operators.vectors import ScoredCohort, build_vectors
 from cohortlab.runtime import concurrently, in_background, map_concurrently, materialize
-from cohortlab.sources.catalogue import Catalogue, Slots, slots_of, write_selection
+from cohortlab.sources.catalogue import Catalogue, CatalogueSource, Slots, slots_of, write_selection
 from cohortlab.sources.lines import LineSource, read_lines
-from cohortlab.sources.matrix import Matrix
+from cohortlab.sources.matrix import Matrix, MatrixSource
 from cohortlab.sources.reports import write_ranking
 from cohortlab.sources.training import Examples, write_training_file
 
@@ -48,9 +48,9 @@ class WorkflowOutputs:
 
 def rank_train_diagnose(
     spark: SparkSession,
-    labeled: LineSource,
-    unlabeled: LineSource,
-    catalogue: LineSource,
+    labeled: MatrixSource,
+    unlabeled: MatrixSource,
+    catalogue: CatalogueSource,
     output: str,
     *,
     k: int = 100,
@@ -63,10 +63,10 @@ def rank_train_diagnose(
     """
     require_whole_number("k", k, 1)
     require_whole_number("the number of trees", n_trees, 1)
-    sources = (labeled, unlabeled, catalogue)
-    inputs = [source if isinstance(source, str) else sorted(source.inputFiles()) for source in sources]
+    inputs = [_origin(source) for source in (labeled, unlabeled, catalogue)]
     stages = Stages(spark, output, {"inputs": inputs, "k": k, "n_trees": n_trees})
-    known, clusters = cache(lambda: read_lines(spark, labeled)), cache(lambda: read_lines(spark, catalogue))
+    # An input is opened once, and only if an unfinished stage needs it.
+    known, clusters = cache(lambda: Matrix.read(spark, labeled)), cache(lambda: Catalogue.read(spark, catalogue))
 
     ranking = stages.run("ranking", lambda path: steps.rank_clusters(spark, known(), clusters(), k, path))
     training = stages.run("training", lambda path: steps.build_training_set(spark, known(), clusters(), ranking, path))
@@ -79,8 +79,14 @@ def rank_train_diagnose(
     return WorkflowOutputs(ranking, training, model, predictions, spark.read.parquet(f"{predictions}/_table/rows"))
 
 
+def _origin(source: MatrixSource | CatalogueSource) -> list[str]:
+    if isinstance(source, str):
+        return [source]
+    return sorted((source if isinstance(source, DataFrame) else source.lines).inputFiles())
+
+
 def _selected_examples(
-    spark: SparkSession, matrix: LineSource, catalogue: LineSource, selection: LineSource
+    spark: SparkSession, matrix: MatrixSource, catalogue: CatalogueSource, selection: LineSource
 ) -> tuple[Slots, Examples]:
     labeled, clusters = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue)
     with reporting_problems(labeled):
@@ -88,7 +94,7 @@ def _selected_examples(
         return slots, Examples(materialize(build_vectors(labeled, clusters, slots)), len(slots))
 
 
-def _scored_cohort(spark: SparkSession, matrix: LineSource, catalogue: LineSource) -> ScoredCohort:
+def _scored_cohort(spark: SparkSession, matrix: MatrixSource, catalogue: CatalogueSource) -> ScoredCohort:
     labeled = Matrix.read(spark, matrix)
     with reporting_problems(labeled):
         return ScoredCohort(labeled, Catalogue.read(spark, catalogue))
@@ -106,8 +112,8 @@ def best_clusters(scores: DataFrame, k: int) -> tuple[DataFrame, Slots]:
 
 def train_on_selection(
     spark: SparkSession,
-    matrix: LineSource,
-    catalogue: LineSource,
+    matrix: MatrixSource,
+    catalogue: CatalogueSource,
     selection: LineSource,
     output: str,
     *,
@@ -121,8 +127,8 @@ def train_on_selection(
 
 def rank_and_cross_validate(
     spark: SparkSession,
-    matrix: LineSource,
-    catalogue: LineSource,
+    matrix: MatrixSource,
+    catalogue: CatalogueSource,
     output: str,
     *,
     k: int = 153,
@@ -147,8 +153,8 @@ def rank_and_cross_validate(
 
 def nested_cross_validation(
     spark: SparkSession,
-    matrix: LineSource,
-    catalogue: LineSource,
+    matrix: MatrixSource,
+    catalogue: CatalogueSource,
     *,
     k: int = 100,
     n_folds: int = DEFAULT_FOLDS,
@@ -160,8 +166,8 @@ def nested_cross_validation(
 
 def verify_model_on_cohorts(
     spark: SparkSession,
-    matrix: LineSource,
-    catalogue: LineSource,
+    matrix: MatrixSource,
+    catalogue: CatalogueSource,
     selection: LineSource,
     output: str,
     *,
@@ -172,9 +178,9 @@ def verify_model_on_cohorts(
     Trains and saves a model, exports each class without its diagnosis, and diagnoses the exported files.
     """
     require_absent(spark, output)
-    lines, clusters, named = (read_lines(spark, source) for source in (matrix, catalogue, selection))
-    with in_background(spark, lambda: steps.export_cohorts(spark, lines, f"{output}/case", f"{output}/control")):
-        train_on_selection(spark, lines, clusters, named, f"{output}/model", n_trees=n_trees)
+    known, clusters, named = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue), read_lines(spark, selection)
+    with in_background(spark, lambda: steps.export_cohorts(spark, known, f"{output}/case", f"{output}/control")):
+        train_on_selection(spark, known, clusters, named, f"{output}/model", n_trees=n_trees)
 
     def diagnose(cohort: str, label: int) -> DataFrame:
         predictions = steps.diagnose_patients(
@@ -188,8 +194,8 @@ def verify_model_on_cohorts(
 
 def compare_model_sizes(
     spark: SparkSession,
-    matrix: LineSource,
-    catalogue: LineSource,
+    matrix: MatrixSource,
+    catalogue: CatalogueSource,
     output: str,
     *,
     sizes: Sequence[tuple[int, int]] = STANDARD_SIZES,
@@ -223,7 +229,12 @@ def compare_model_sizes(
 
 
 def select_nonredundant_clusters(
-    spark: SparkSession, matrix: LineSource, catalogue: LineSource, output: str, *, min_jaccard: float = MIN_JACCARD
+    spark: SparkSession,
+    matrix: MatrixSource,
+    catalogue: CatalogueSource,
+    output: str,
+    *,
+    min_jaccard: float = MIN_JACCARD,
 ) -> DataFrame:
     """Write a selection of the ranked clusters that overlap no stronger kept one. Returns every cluster's verdict."""
     require_absent(spark, output)
@@ -241,8 +252,8 @@ def select_nonredundant_clusters(
 
 def select_by_elimination(
     spark: SparkSession,
-    matrix: LineSource,
-    catalogue: LineSource,
+    matrix: MatrixSource,
+    catalogue: CatalogueSource,
     selection: LineSource,
     output: str,
     *,

@@ -25,14 +25,19 @@ BOOSTING = {"lossType": "logistic", "maxDepth": 3, "stepSize": 0.1, "maxBins": 3
 
 # Written last, so a model whose saving was cut short is never loaded.
 SAVED_MARKER = "_SAVED"
+RDD_API_MODEL = "org.apache.spark.mllib.tree.model.GradientBoostedTreesModel"
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model and, if known, the clusters behind its features."""
+    """A fitted model and, if known, the clusters behind its features.
+
+    Unless it ``knows_width``, its number of features is only the last one that its trees use.
+    """
 
     model: GBTClassificationModel
     slots: Slots | None = None
+    knows_width: bool = True
 
     @classmethod
     def train(cls, examples: Examples, n_trees: int = DEFAULT_TREES, slots: Slots | None = None) -> Classifier:
@@ -43,10 +48,13 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
-        """Load a model that ``save`` wrote completely."""
-        if not filesystem.exists(spark, f"{path}/{SAVED_MARKER}"):
-            raise InvalidArgument(f"{path} holds no completely saved model")
-        return cls(GBTClassificationModel.read().session(spark).load(path), read_slots(spark, path))
+        """Load a model that ``save`` wrote completely, or one saved through MLlib's older RDD-based API."""
+        if filesystem.exists(spark, f"{path}/{SAVED_MARKER}"):
+            return cls(GBTClassificationModel.read().session(spark).load(path), read_slots(spark, path))
+        metadata = f"{path}/metadata"
+        if filesystem.exists(spark, metadata) and RDD_API_MODEL in str(spark.read.text(metadata).first()):
+            return cls(_convert_rdd_api_model(spark, path), knows_width=False)
+        raise InvalidArgument(f"{path} holds no completely saved model")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model into a new folder, in MLlib's format, with its slots beside it."""
@@ -67,7 +75,7 @@ class Classifier:
 
     def require_slots(self, slots: Slots) -> None:
         """Refuse slots other than the model's. A model that does not know its slots can only check their number."""
-        if len(slots) != self.n_features:
+        if len(slots) < self.n_features or (self.knows_width and len(slots) > self.n_features):
             raise SlotMismatch(f"the selection has {len(slots)} clusters, the model {self.n_features} features")
         if self.slots is not None and slots != self.slots:
             raise SlotMismatch(f"the model was not trained on cluster {min(set(slots) - set(self.slots))}")
@@ -84,3 +92,13 @@ class Classifier:
         model = self.model.copy().setLeafCol("leaves")
         routed = model.transform(vectors.select("*", as_vector()))
         return routed.select(*vectors.columns, vector_to_array("leaves").cast("array<int>").alias("leaves"))
+
+
+def _convert_rdd_api_model(spark: SparkSession, path: str) -> GBTClassificationModel:
+    """MLlib can convert such a model for use on DataFrames, but PySpark has no wrapper for that."""
+    width = spark.read.parquet(f"{path}/data").selectExpr("coalesce(max(split.feature), 0) + 1").first()[0]
+    jvm = spark._jvm
+    saved = getattr(jvm, RDD_API_MODEL).load(spark._jsc.sc(), path)
+    companion = getattr(getattr(jvm, "org.apache.spark.ml.classification.GBTClassificationModel$"), "MODULE$")
+    converted = companion.fromOld(saved, None, jvm.PythonUtils.toScalaMap({}), width, 2)
+    return GBTClassificationModel(converted).setFeaturesCol(VECTOR)

@@ -83,17 +83,23 @@ def rank(
 ) -> DataFrame:
     """Add ``rank_no`` from 1 by absolute t, ties in cluster order, and keep the best ``k`` if given.
 
-    The window orders one row per cluster or gene.
+    What is sorted together is at most one row per cluster or gene, and for a plain top k just those k rows.
     """
-    order = (strength("t_score").desc(), cluster_order() if tie_break is None else tie_break)
+    order = (-strength("t_score"), cluster_order() if tie_break is None else tie_break)
     if k is not None:
         require_whole_number("k", k, 0)
         if not within and k <= HEAP_ROWS:
-            contrasts = contrasts.orderBy(*order).limit(k)
+            return _top(contrasts, k, order)
     ranked = contrasts.withColumn("rank_no", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
     return ranked if k is None else ranked.where(f"rank_no <= {k}")
 
 
+def _top(rows: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct(*order, F.expr("struct(*) AS row"))))
+    best = rows.orderBy(*order).limit(k).agg(entries.alias("entries"))
+    return best.selectExpr("posexplode(entries) AS (offset, entry)").selectExpr("entry.row.*", "offset + 1 AS rank_no")
+
+
 def above_threshold(contrasts: DataFrame, threshold: float) -> DataFrame:
     """The groups whose absolute t is strictly above a threshold."""
     return contrasts.where(strength("t_score") > threshold)

@@ -38,17 +38,14 @@ def permutation_test(cohort: ScoredCohort, n_shuffles: int = DEFAULT_RESAMPLES,
     """
     require_whole_number("the number of shuffles", n_shuffles, 1)
     slots, examples = cohort.complete()
-    (observed, centres), cutoffs = concurrently(
+    (observed, centres), is_case = concurrently(
         examples.frame.sparkSession,
         lambda: _observe(examples),
-        lambda: _case_cutoffs(examples.frame, n_shuffles, seed),
+        lambda: shuffled_cases(examples.frame, n_shuffles, seed),
     )
-    is_case = F.transform(constant(cutoffs, "array<bigint>"), lambda cutoff, draw: _lot(seed, draw) <= cutoff)
     weights = bind(is_case, lambda cases: F.concat(cases, F.transform(cases, lambda case: ~case)))
-    shuffled = _resampled_contrasts(examples, centres, weights, n_shuffles).selectExpr(
-        "draw", "offset", "abs(t_score) AS chance_t"
-    )
-    shuffled = materialize(shuffled)
+    shuffled = _resampled_contrasts(examples, centres, weights, n_shuffles)
+    shuffled = materialize(shuffled.selectExpr("draw", "offset", "abs(t_score) AS chance_t"))
     strongest = [row[1] for row in shuffled.groupBy("draw").max("chance_t").collect()]
     by_cluster = shuffled.groupBy("offset").agg(F.expr("collect_list(chance_t) AS chance_ts"))
 
@@ -103,11 +100,12 @@ def _observe(examples: Examples) -> tuple[DataFrame, list[float]]:
     return contrast(class_moments, ["offset"]), [means.get(offset, 0.0) for offset in range(examples.width)]
 
 
-def _case_cutoffs(subjects: DataFrame, n_draws: int, seed: int) -> list[int | None]:
-    """Per draw, the lot up to which subjects become cases, such that the number of cases stays exactly the same.
+def shuffled_cases(subjects: DataFrame, n_draws: int, seed: int) -> Column:
+    """For a subject's row, whether it is a case in each of ``n_draws`` uniform shuffles of the classes.
 
-    A histogram of the lots' leading bits finds the bin that holds the cutoff, and only that bin is sorted. Both have
-    about as many entries as the square root of the number of subjects.
+    The subjects with the lowest lots become the cases, exactly as many as there really are. A histogram of the lots'
+    leading bits finds the bin that holds the cutoff, and only that bin is sorted. Both have about as many entries as
+    the square root of the number of subjects.
     """
     n_subjects, n_cases = subjects.selectExpr("count(*)", f"count_if(label = {CASE})").first()
     lots = subjects.selectExpr("patient_id", "label", f"explode(sequence(0, {n_draws - 1})) AS draw")
@@ -123,7 +121,8 @@ def _case_cutoffs(subjects: DataFrame, n_draws: int, seed: int) -> list[int | No
     placed = lots.join(F.broadcast(cut_bins), ["draw", "bin"])
     placed = placed.selectExpr("*", "row_number() OVER (PARTITION BY draw ORDER BY lot) AS place")
     cutoffs = dict(placed.where("place = wanted").select("draw", "lot").collect())
-    return [cutoffs.get(draw) for draw in range(n_draws)]
+    by_draw = constant([cutoffs.get(draw) for draw in range(n_draws)], "array<bigint>")
+    return F.transform(by_draw, lambda cutoff, draw: _lot(seed, draw) <= cutoff)
 
 
 def _resampled_contrasts(examples: Examples, centres: list[float], weights: Column, n_draws: int) -> DataFrame:

@@ -38,6 +38,11 @@ def unfold(vectors: DataFrame) -> DataFrame:
     return rows.where("score IS NOT NULL").drop("features")
 
 
+def slot_scores(vectors: DataFrame, slots: Slots) -> DataFrame:
+    """``unfold`` with each feature's ``cluster_id``."""
+    return unfold(vectors).join(numbering(vectors, slots, "cluster_id", "offset"), "offset")
+
+
 def narrowed(vectors: DataFrame, slots: Slots, kept: Slots) -> Examples:
     """Vectors on ``slots`` cut down to some of them."""
     offset_of = {cluster_id: offset for offset, cluster_id in enumerate(slots)}
@@ -60,8 +65,7 @@ class ScoredCohort:
         """One row per patient, class and cluster with a ``score``, plus further columns made from the subject."""
         if self._kept is None:
             return self._scorer.scores().withColumns(per_subject)
-        names = numbering(self._kept, self._kept_slots, "cluster_id", "offset")
-        return unfold(self._kept.withColumns(per_subject)).join(names, "offset").drop("offset")
+        return slot_scores(self._kept.withColumns(per_subject), self._kept_slots).drop("offset")
 
     def complete(self) -> tuple[Slots, Examples]:
         """All clusters as slots, and the vector of every subject that has any score."""

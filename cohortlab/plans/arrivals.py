@@ -29,7 +29,7 @@ def merge_diagnosis_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's current diagnosis, after the clinical assessments are merged delivery by delivery."""
     study = Study(spark, folder)
     register = merging.DiagnosisRegister(spark, study.output("store"))
-    register.add_patients(study.labeled.lines)
+    register.add_patients(study.labeled)
     for delivery in merging.by_arrival(study.table("diagnosis_updates"), DELIVERIES):
         register.merge(delivery)
     return register.current()
@@ -45,15 +45,15 @@ def rerank_after_diagnosis_updates(spark: SparkSession, folder: str) -> DataFram
 def refresh_scores_for_revised_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts, updates and deletes that bring the stored scores from the old catalogue to the revised one."""
     study = Study(spark, folder)
-    lines, store = study.labeled.lines, study.output("store")
-    merging.apply_catalogue_release(spark, lines, study.catalogue.lines, store)
-    return merging.apply_catalogue_release(spark, lines, study.table("revised_cluster_lines"), store)
+    store = study.output("store")
+    merging.apply_catalogue_release(spark, study.labeled, study.catalogue, store)
+    return merging.apply_catalogue_release(spark, study.labeled, study.table("revised_cluster_lines"), store)
 
 
 def monthly_ranking_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history of the best 20 clusters as of the end of each month."""
     study = Study(spark, folder)
-    inputs = (study.labeled.lines, study.catalogue.lines)
+    inputs = (study.labeled, study.catalogue)
     return merging.extend_ranking_history(spark, *inputs, study.output("store"), k=SHORTLIST_SIZE)
 
 
@@ -68,7 +68,7 @@ def stream_cluster_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The report of the best 20 clusters, after the labeled lines are read as a stream."""
     study = Study(spark, folder)
     lines = study.path("labeled_lines")
-    job = matrices.stream_cluster_ranking(spark, lines, study.catalogue.lines, study.output("store"), k=SHORTLIST_SIZE)
+    job = matrices.stream_cluster_ranking(spark, lines, study.catalogue, study.output("store"), k=SHORTLIST_SIZE)
     return job.wait().read("report")
 
 
@@ -76,8 +76,8 @@ def stream_cluster_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def stream_diagnose_patients(spark: SparkSession, folder: str) -> DataFrame:
     """The predictions of the main selection's saved model, after the unlabeled lines are read as a stream."""
     study = Study(spark, folder)
-    model, catalogue = study.output("model"), study.catalogue.lines
-    workflows.train_on_selection(spark, study.labeled.lines, catalogue, study.selection(), model)
+    model, catalogue = study.output("model"), study.catalogue
+    workflows.train_on_selection(spark, study.labeled, catalogue, study.selection(), model)
     lines = study.path("unlabeled_lines")
     job = matrices.stream_diagnose_patients(spark, model, lines, catalogue, study.output("store"))
     return job.wait().read("predictions")
@@ -87,7 +87,7 @@ def stream_cluster_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every assay patient's cluster scores, after the readings are read as a stream."""
     study = Study(spark, folder)
     arriving = study.path("gene_readings")
-    job = readings.stream_cluster_scores(spark, arriving, study.catalogue.lines, study.output("store"))
+    job = readings.stream_cluster_scores(spark, arriving, study.catalogue, study.output("store"))
     return job.wait().read("scores")
 
 

@@ -48,10 +48,10 @@ def train_model(spark: SparkSession, folder: str) -> DataFrame:
 def diagnose_patients(spark: SparkSession, folder: str) -> DataFrame:
     """The unlabeled patients, diagnosed by a saved model of the main selection."""
     study = Study(spark, folder)
-    model, catalogue, selection = study.output("model"), study.catalogue.lines, study.selection()
-    workflows.train_on_selection(spark, study.labeled.lines, catalogue, selection, model)
+    model, catalogue, selection = study.output("model"), study.catalogue, study.selection()
+    workflows.train_on_selection(spark, study.labeled, catalogue, selection, model)
     output = study.output("predictions")
-    return steps.diagnose_patients(spark, model, study.unlabeled.lines, catalogue, selection, output)
+    return steps.diagnose_patients(spark, model, study.unlabeled, catalogue, selection, output)
 
 
 def cross_validate_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +65,7 @@ def cross_validate_model(spark: SparkSession, folder: str) -> DataFrame:
 def rank_train_diagnose(spark: SparkSession, folder: str) -> DataFrame:
     """The whole workflow: the unlabeled patients, diagnosed by a model of the best 100 clusters."""
     study = Study(spark, folder)
-    inputs = (study.labeled.lines, study.unlabeled.lines, study.catalogue.lines)
+    inputs = (study.labeled, study.unlabeled, study.catalogue)
     return workflows.rank_train_diagnose(spark, *inputs, study.output("workflow"), k=MODEL_SIZE).table
 
 
@@ -73,14 +73,14 @@ def rank_and_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Each fold's accuracy on the 153 clusters that rank best on all patients, which is an optimistic estimate."""
     study = Study(spark, folder)
     output = study.output("workflow")
-    return workflows.rank_and_cross_validate(spark, study.labeled.lines, study.catalogue.lines, output).per_fold
+    return workflows.rank_and_cross_validate(spark, study.labeled, study.catalogue, output).per_fold
 
 
 @empty_without_data(f"cohort string, {PREDICTIONS_SCHEMA}, is_right boolean")
 def verify_model_on_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """The known cases and controls, exported without their diagnosis and diagnosed from those files."""
     study = Study(spark, folder)
-    inputs = (study.labeled.lines, study.catalogue.lines, study.selection())
+    inputs = (study.labeled, study.catalogue, study.selection())
     return workflows.verify_model_on_cohorts(spark, *inputs, study.output("check"))
 
 
@@ -94,7 +94,7 @@ def held_out_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def nested_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient, predicted by a model whose 100 clusters were also chosen without them."""
     study = Study(spark, folder)
-    result = workflows.nested_cross_validation(spark, study.labeled.lines, study.catalogue.lines, k=MODEL_SIZE)
+    result = workflows.nested_cross_validation(spark, study.labeled, study.catalogue, k=MODEL_SIZE)
     return result.predictions.select("*", *vector_summary())
 
 
@@ -116,7 +116,7 @@ def leave_one_site_out_validation(spark: SparkSession, folder: str) -> DataFrame
 def compare_model_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The accuracy of the five standard models, from one cluster to 400, on the same held-out patients."""
     study = Study(spark, folder)
-    return workflows.compare_model_sizes(spark, study.labeled.lines, study.catalogue.lines, study.output("models"))
+    return workflows.compare_model_sizes(spark, study.labeled, study.catalogue, study.output("models"))
 
 
 @empty_without_data(
@@ -166,7 +166,7 @@ def cluster_importance(spark: SparkSession, folder: str) -> DataFrame:
 def recursive_cluster_elimination(spark: SparkSession, folder: str) -> DataFrame:
     """The broad selection, halved three times by retraining; the survivors become a selection."""
     study = Study(spark, folder)
-    inputs = (study.labeled.lines, study.catalogue.lines, study.selection(BROAD_SELECTION))
+    inputs = (study.labeled, study.catalogue, study.selection(BROAD_SELECTION))
     return workflows.select_by_elimination(spark, *inputs, study.output("selection"))
 
 

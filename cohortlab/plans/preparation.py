@@ -9,8 +9,7 @@ from cohortlab.functions.study import DEFAULT_FOLDS, fold_of
 from cohortlab.jobs import loading, steps
 from cohortlab.models.validation import training_splits
 from cohortlab.operators import cohorts
-from cohortlab.operators.scoring import numbering
-from cohortlab.operators.vectors import unfold, vectors_per_selection
+from cohortlab.operators.vectors import slot_scores, unfold, vectors_per_selection
 from cohortlab.sources.matrix import Matrix, read_written_matrix
 from cohortlab.sources.study import Study
 from cohortlab.sources.training import parse_training_lines, read_slots
@@ -19,13 +18,13 @@ from cohortlab.sources.training import parse_training_lines, read_slots
 def ingest_labeled_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The labeled matrices loaded into one long table, a row per number cell."""
     study = Study(spark, folder)
-    return loading.ingest_labeled_matrix(spark, study.labeled.lines, study.output("store")).read("observations")
+    return loading.ingest_labeled_matrix(spark, study.labeled, study.output("store")).read("observations")
 
 
 def ingest_unlabeled_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The matrices of the patients to diagnose loaded into one long table, a row per number cell."""
     study = Study(spark, folder)
-    return loading.ingest_unlabeled_matrix(spark, study.unlabeled.lines, study.output("store")).read("observations")
+    return loading.ingest_unlabeled_matrix(spark, study.unlabeled, study.output("store")).read("observations")
 
 
 def matrix_gene_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +37,7 @@ def matrix_gene_columns(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_membership(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue loaded into a table of which genes belong to which cluster, and how often they are listed."""
     study = Study(spark, folder)
-    return loading.ingest_catalogue(spark, study.catalogue.lines, study.output("catalogue"))
+    return loading.ingest_catalogue(spark, study.catalogue, study.output("catalogue"))
 
 
 def selected_cluster_genes(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,16 +52,15 @@ def selected_cluster_genes(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The written table of every case's and control's score per cluster."""
     study = Study(spark, folder)
-    return loading.write_cluster_scores(spark, study.labeled.lines, study.catalogue.lines, study.output("scores"))
+    return loading.write_cluster_scores(spark, study.labeled, study.catalogue, study.output("scores"))
 
 
 def build_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """The examples written to the training file for the main selection, a row per example and slot."""
     study = Study(spark, folder)
     output = study.output("training")
-    vectors = steps.build_training_set(spark, study.labeled.lines, study.catalogue.lines, study.selection(), output)
-    names = numbering(vectors, read_slots(spark, output), "cluster_id", "offset")
-    cells = unfold(vectors.withColumn("features", zero_filled("features"))).join(names, "offset")
+    vectors = steps.build_training_set(spark, study.labeled, study.catalogue, study.selection(), output)
+    cells = slot_scores(vectors.withColumn("features", zero_filled("features")), read_slots(spark, output))
     return cells.selectExpr("patient_id", "label", "offset + 1 AS slot", "cluster_id", "score")
 
 
@@ -100,7 +98,7 @@ def fill_missing_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
 
 def _export(study: Study, *, keep_diagnosis: bool) -> DataFrame:
     spark, cases, controls = study.spark, study.output("case"), study.output("control")
-    steps.export_cohorts(spark, study.labeled.lines, cases, controls, keep_diagnosis=keep_diagnosis)
+    steps.export_cohorts(spark, study.labeled, cases, controls, keep_diagnosis=keep_diagnosis)
     case_lines = read_written_matrix(spark, cases).selectExpr("'case' AS cohort", "*")
     return case_lines.union(read_written_matrix(spark, controls).selectExpr("'control'", "*"))
 

@@ -21,7 +21,7 @@ def audit_matrix_files(spark: SparkSession, folder: str) -> DataFrame:
 def matrix_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table of every matrix line and cell that cannot be read, with its place and the reason."""
     study = Study(spark, folder)
-    return loading.write_matrix_rejects(spark, study.labeled.lines, study.unlabeled.lines, study.output("quarantine"))
+    return loading.write_matrix_rejects(spark, study.labeled, study.unlabeled, study.output("quarantine"))
 
 
 def audit_catalogue(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ def _rank_rescaled(study: Study, scale: Rescaling) -> DataFrame:
 def rank_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The 200 clusters with the largest absolute t-score, as written to the ranking report."""
     study = Study(spark, folder)
-    return steps.rank_clusters(spark, study.labeled.lines, study.catalogue.lines, REPORT_SIZE, study.output("ranking"))
+    return steps.rank_clusters(spark, study.labeled, study.catalogue, REPORT_SIZE, study.output("ranking"))
 
 
 def clusters_above_threshold(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # A matrix line is few bytes but much work, so even small shuffle partitions deserve their own task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A matrix line can be 100 kB long, so the default of 4,096 rows would make very large batches.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Spark removes each of its checkpoints once nothing uses it, which a long-running stream depends on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -36,9 +36,9 @@ class Catalogue:
     organism: str = DEFAULT_ORGANISM
 
     @classmethod
-    def read(cls, spark: SparkSession, source: LineSource) -> Catalogue:
-        """Open text files or a line table."""
-        return cls(read_lines(spark, source))
+    def read(cls, spark: SparkSession, source: CatalogueSource) -> Catalogue:
+        """Open text files or a line table. A catalogue that is already open, perhaps for another organism, is kept."""
+        return source if isinstance(source, Catalogue) else cls(read_lines(spark, source))
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -115,6 +115,9 @@ class Catalogue:
         return self.usable_entries.groupBy("cluster_id").agg(F.expr(genes))
 
 
+CatalogueSource = LineSource | Catalogue
+
+
 def in_cluster_order(cluster_ids: Iterable[str]) -> Slots:
     """Order ids as ``cluster_order`` does."""
     return tuple(sorted(cluster_ids, key=lambda cluster_id: (int(cluster_id), cluster_id)))

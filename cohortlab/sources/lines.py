@@ -27,12 +27,14 @@ def read_lines(spark: SparkSession, source: LineSource) -> DataFrame:
     return read_text_lines(spark, source)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, *, as_one_file: bool = False) -> DataFrame:
     """Number the lines of text files without bringing any file into one task.
 
     Each input split numbers its own rows, and a table with one row per split gives the offsets. The scan is
     materialized first, because a second scan may cut the files differently once the cluster has changed size.
-    ``source_file`` is the file's path below the folder that was asked for.
+
+    ``source_file`` is the file's path below the folder that was asked for. With ``as_one_file``, the files follow each
+    other by name and all go by the first one's, which suits a matrix that was cut into parts with a single header.
     """
     prefix_length = len(filesystem.enclosing_folder(spark, path)) + 1
     rows = materialize(
@@ -43,15 +45,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split_start"))
+    in_order = Window.orderBy("uri", "split_start") if as_one_file else Window.partitionBy("uri").orderBy("split_start")
     splits = materialize(
         rows.groupBy("uri", "split_start")
         .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id"))
         .select(
             "uri",
             "split_start",
-            F.substr(_path_of(F.col("uri")), F.lit(prefix_length + 1)).alias("source_file"),
-            (lines_so_far - F.col("last_row_id")).alias("shift"),
+            F.substr(_path_of(F.first("uri").over(in_order)), F.lit(prefix_length + 1)).alias("source_file"),
+            (F.sum("n_lines").over(in_order) - F.col("last_row_id")).alias("shift"),
         )
     )
     placed = join_lookup(rows, splits, ["uri", "split_start"], max_rows=splits.count(), spread_by=["split_start"])

@@ -13,15 +13,18 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlab.errors import InvalidArgument
+from cohortlab.filesystem import list_names
 from cohortlab.functions.arrays import computed_once
 from cohortlab.functions.study import Classes
 from cohortlab.functions.text import PLAIN_NUMBER, first_field, number_sql, second_field
+from cohortlab.runtime import small_table
 from cohortlab.sources.lines import LineSource, read_lines
 
 HEADER_MARK = "PATIENT_ID"
 
 # A file's lines meet its header in blocks, dealt over at most this many lanes, so no file falls to one task.
-BLOCK_LINES = 128
+BLOCK_LINES = 32
 LANES = 4096
 # A written matrix is cut into parts that cover this many input lines.
 PART_LINES = 100_000
@@ -58,9 +61,13 @@ class Matrix:
     classes: Classes = Classes()
 
     @classmethod
-    def read(cls, spark: SparkSession, source: LineSource, *, labeled: bool = True) -> Matrix:
-        """Open text files or a line table."""
-        return cls(read_lines(spark, source), labeled)
+    def read(cls, spark: SparkSession, source: MatrixSource, *, labeled: bool = True) -> Matrix:
+        """Open text files or a line table. A matrix that is already open, perhaps with other classes, is kept."""
+        if not isinstance(source, Matrix):
+            return cls(read_lines(spark, source), labeled)
+        if source.labeled != labeled:
+            raise InvalidArgument(f"this job cannot use a matrix that is {source.kind}")
+        return source
 
     @property
     def kind(self) -> str:
@@ -139,6 +146,9 @@ class Matrix:
         return cells.where("cell_text != '' AND expr_value IS NULL").drop("expr_value")
 
 
+MatrixSource = LineSource | Matrix
+
+
 def under_genes(headed: DataFrame, values: Column, name: str) -> DataFrame:
     """Unpivot lines under their header to ``field_no``, ``gene_id`` and the field's element of ``values``."""
     cells = by_field(headed, values, name).withColumn("gene_id", F.try_element_at("genes", "field_no"))
@@ -187,6 +197,8 @@ def write_matrix_files(lines: DataFrame, headers: DataFrame, path: str) -> None:
 
 def read_written_matrix(spark: SparkSession, path: str) -> DataFrame:
     """What ``write_matrix_files`` wrote, with each file's parts put together again under one header."""
-    rows = spark.read.schema("line_text string, file string").text(path, lineSep="\n")
+    schema = "line_text string, file string"
+    has_files = any(name.startswith("file=") for name in list_names(spark, path))
+    rows = spark.read.schema(schema).text(path, lineSep="\n") if has_files else small_table(spark, [], schema)
     rows = rows.withColumn("is_header", is_header_line()).where("NOT (is_header AND contains(file, '@'))")
     return rows.selectExpr("url_decode(substring_index(file, '@', 1)) AS source_file", "is_header", "line_text")

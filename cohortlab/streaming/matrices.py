@@ -1,14 +1,7 @@
-"""Streams of matrix lines.
-
-A line means nothing without its file's header, which may come weeks later. Even a header that has come is displaced
-if a header line from higher up in the file follows. So each job keeps the lines and headers that it has received in
-its store, and whenever a file gets a new header, it works through that file's earlier lines again.
-"""
+"""Streams of matrix lines. Lines count whether they come before or after their file's header."""
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,96 +9,43 @@ from cohortlab.errors import SlotMismatch, require_whole_number
 from cohortlab.jobs.steps import predict_patients
 from cohortlab.models.boosting import Classifier
 from cohortlab.operators.ranking import contrast, moments, pool, rank
-from cohortlab.operators.scoring import Scorer, cluster_sets
+from cohortlab.operators.scoring import cluster_sets
+from cohortlab.operators.vectors import slot_scores
 from cohortlab.runtime import materialize
-from cohortlab.sources.catalogue import Catalogue
-from cohortlab.sources.lines import LINE_COLUMNS, LINES_SCHEMA, LineSource
-from cohortlab.sources.matrix import Matrix, is_header_line
+from cohortlab.sources.catalogue import Catalogue, CatalogueSource, Slots, slots_of
+from cohortlab.sources.lines import LINES_SCHEMA
 from cohortlab.sources.reports import PREDICTIONS_SCHEMA, RANKING_SCHEMA
 from cohortlab.sources.store import Store, Table
+from cohortlab.sources.training import read_slots, write_slots
+from cohortlab.streaming.arrival import RECEIVED_TABLES, Arrival, vector_tables
 from cohortlab.streaming.sink import StreamingJob, start
 from cohortlab.streaming.source import StreamSource, open_stream
 
-_RECEIVED = {
-    "lines": Table(f"{LINES_SCHEMA}, patient_id string"),
-    "headers": Table(LINES_SCHEMA, key=("source_file",)),
-}
 _CELL = "source_file string, line_no bigint, field_no int, patient_id string, gene_id string"
 
-INGEST_TABLES = _RECEIVED | {
+INGEST_TABLES = RECEIVED_TABLES | {
     "observations": Table(f"{_CELL}, expr_value double", restated_by="headers"),
     "quarantine": Table(f"{_CELL}, cell_text string", restated_by="headers"),
 }
-RANKING_TABLES = _RECEIVED | {
+RANKING_TABLES = vector_tables("patient_id string, label int") | {
     "moments": Table("cluster_id string, label int, n bigint, mean double, variance double"),
     "report": Table(RANKING_SCHEMA, snapshot=True),
 }
-PREDICTION_TABLES = _RECEIVED | {
-    "revised": Table("patient_id string", key=("patient_id",)),
+PREDICTION_TABLES = vector_tables("patient_id string") | {
     "predictions": Table(PREDICTIONS_SCHEMA, restated_by="revised"),
 }
 
 
-class Arrival:
-    """What one micro-batch of lines adds to those that a store has received."""
-
-    def __init__(self, store: Store, batch: DataFrame, *, labeled: bool) -> None:
-        self._store = store
-        self._labeled = labeled
-        self.new_lines = Matrix(batch, labeled).subject_lines.select(*LINE_COLUMNS, "patient_id")
-        first_header = F.min(F.when(is_header_line(), F.struct("line_no", "line_text")))
-        files = materialize(batch.groupBy("source_file").agg(first_header.alias("header")))
-        self._old_headers = store.find("headers", files.select("source_file"))
-        displaces = "header IS NOT NULL AND (line_no IS NULL OR header.line_no < line_no)"
-        compared = files.join(self._old_headers, "source_file", "left")
-        self.new_headers = compared.where(displaces).select("source_file", "header.*")
-
-    @property
-    def received(self) -> dict[str, DataFrame]:
-        """The rows that record this arrival."""
-        return {"lines": self.new_lines, "headers": self.new_headers}
-
-    @cached_property
-    def _unread_lines(self) -> DataFrame:
-        return self.new_lines.union(self._store.find("lines", self.new_headers.select("source_file")))
-
-    def unread(self) -> Matrix:
-        """The lines that have not been read under their current header: the new ones, and those with a new header."""
-        return self._matrix(self._unread_lines, self._old_headers, self.new_headers)
-
-    @cached_property
-    def patients(self) -> DataFrame:
-        """The ``patient_id`` of everyone whose scores may change."""
-        return materialize(self._unread_lines.select("patient_id").distinct())
-
-    @cached_property
-    def _history(self) -> list[DataFrame]:
-        lines = materialize(self._store.find("lines", self.patients))
-        return [] if lines.isEmpty() else [lines, self._store.find("headers", lines.select("source_file"))]
-
-    def before(self) -> Matrix | None:
-        """All lines of those patients as they were read before this arrival; None if they are all new."""
-        return self._matrix(*self._history) if self._history else None
-
-    def after(self) -> Matrix:
-        """All lines of those patients as they are to be read now."""
-        return self._matrix(*self._history, self.new_lines, self._old_headers, self.new_headers)
-
-    def _matrix(self, *parts: DataFrame) -> Matrix:
-        return Matrix(reduce(DataFrame.union, (part.select(*LINE_COLUMNS) for part in parts)), self._labeled)
-
-
 def stream_matrix_ingest(
     spark: SparkSession, lines: StreamSource, store: str, *, interval: str | None = None
 ) -> StreamingJob:
-    """Load unlabeled lines into ``observations``, one row per number cell, and their bad cells into ``quarantine``."""
+    """Load arriving unlabeled lines into ``observations``, a row per number cell, and bad cells into ``quarantine``."""
     tables = Store(spark, store, INGEST_TABLES)
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
         arrival = Arrival(tables, batch, labeled=False)
         unread = arrival.unread()
-        observations = unread.numbers(unread.patient_lines)
-        return arrival.received | {"observations": observations, "quarantine": unread.bad_cells()}
+        return arrival.rows | {"observations": unread.numbers(unread.patient_lines), "quarantine": unread.bad_cells()}
 
     return start(open_stream(spark, lines, LINES_SCHEMA), tables, changes, interval)
 
@@ -113,7 +53,7 @@ def stream_matrix_ingest(
 def stream_cluster_ranking(
     spark: SparkSession,
     lines: StreamSource,
-    catalogue: LineSource,
+    catalogue: CatalogueSource,
     store: str,
     *,
     k: int = 20,
@@ -121,22 +61,22 @@ def stream_cluster_ranking(
 ) -> StreamingJob:
     """Replace the ``report`` of the best ``k`` clusters as labeled lines arrive.
 
-    Only the patients that a micro-batch touches are scored. The moments of their former scores are taken out of the
-    stored ones, and those of their new scores put in.
+    Only the patients that a micro-batch touches are looked at. The moments of their former scores are taken out of
+    the stored ones, and those of their new scores put in.
     """
     require_whole_number("k", k, 0)
-    tables = Store(spark, store, RANKING_TABLES)
-    sets = cluster_sets(Catalogue.read(spark, catalogue))
+    clusters, tables = Catalogue.read(spark, catalogue), Store(spark, store, RANKING_TABLES)
+    sets, slots = cluster_sets(clusters), slots_of(clusters.clusters)
+    _pin_slots(tables, slots)
     keys = ["cluster_id", "label"]
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
         arrival = Arrival(tables, batch, labeled=True)
-        difference = moments(Scorer(arrival.after(), sets).scores(), keys)
-        if before := arrival.before():
-            difference = difference.union(moments(Scorer(before, sets).scores(), keys).withColumn("n", F.expr("-n")))
-        difference = materialize(difference)
+        revision = arrival.revise(sets, slots)
+        taken_out = moments(slot_scores(revision.before, slots), keys).withColumn("n", F.expr("-n"))
+        difference = materialize(moments(slot_scores(revision.after, slots), keys).union(taken_out))
         report = rank(contrast(pool(tables.read("moments").union(difference), keys), ["cluster_id"]), k)
-        return arrival.received | {"moments": difference, "report": report}
+        return arrival.rows | revision.rows | {"moments": difference, "report": report}
 
     return start(open_stream(spark, lines, LINES_SCHEMA), tables, changes, interval)
 
@@ -145,7 +85,7 @@ def stream_diagnose_patients(
     spark: SparkSession,
     model: str,
     lines: StreamSource,
-    catalogue: LineSource,
+    catalogue: CatalogueSource,
     store: str,
     *,
     interval: str | None = None,
@@ -154,12 +94,21 @@ def stream_diagnose_patients(
     classifier = Classifier.load(spark, model)
     if classifier.slots is None:
         raise SlotMismatch(f"the model in {model} does not record which clusters it was trained on")
-    tables = Store(spark, store, PREDICTION_TABLES)
-    sets = cluster_sets(Catalogue.read(spark, catalogue))
+    sets, tables = cluster_sets(Catalogue.read(spark, catalogue)), Store(spark, store, PREDICTION_TABLES)
+    _pin_slots(tables, classifier.slots)
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
         arrival = Arrival(tables, batch, labeled=False)
-        predictions = predict_patients(classifier, Scorer(arrival.after(), sets).vectors(classifier.slots))
-        return arrival.received | {"revised": arrival.patients, "predictions": predictions}
+        revision = arrival.revise(sets, classifier.slots)
+        return arrival.rows | revision.rows | {"predictions": predict_patients(classifier, revision.after)}
 
     return start(open_stream(spark, lines, LINES_SCHEMA), tables, changes, interval)
+
+
+def _pin_slots(tables: Store, slots: Slots) -> None:
+    """Record what the store's vectors stand for, and refuse to resume with other clusters."""
+    pinned = read_slots(tables.spark, tables.path)
+    if pinned is None:
+        write_slots(tables.spark, tables.path, slots)
+    elif pinned != slots:
+        raise SlotMismatch(f"{tables.path} holds scores of other clusters; start a new store")

@@ -7,8 +7,7 @@ from pyspark.sql import SparkSession
 from cohortlab.operators.readings import daily_gene_quality
 from cohortlab.operators.scoring import cluster_sets, join_scores
 from cohortlab.runtime import materialize
-from cohortlab.sources.catalogue import Catalogue
-from cohortlab.sources.lines import LineSource
+from cohortlab.sources.catalogue import Catalogue, CatalogueSource
 from cohortlab.sources.records import READINGS_SCHEMA, class_readings
 from cohortlab.sources.store import Store, Table
 from cohortlab.streaming.sink import StreamingJob, start
@@ -30,7 +29,7 @@ DAILY_QUALITY_TABLES = {
 
 
 def stream_cluster_scores(
-    spark: SparkSession, readings: StreamSource, catalogue: LineSource, store: str, *, interval: str | None = None
+    spark: SparkSession, readings: StreamSource, catalogue: CatalogueSource, store: str, *, interval: str | None = None
 ) -> StreamingJob:
     """Upsert each patient's changed cluster ``scores`` as readings arrive.
 

@@ -1,10 +1,12 @@
 """Merges and streams end in the same state however their input is cut, ordered, repeated or interrupted."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortlab.errors import SlotMismatch
 from cohortlab.jobs import loading, merging, steps, workflows
 from cohortlab.plans import arrivals_sql, preparation_sql
 from cohortlab.plans.common_sql import LABELED, UNLABELED, catalogue, scores
@@ -77,10 +79,26 @@ def test_streamed_observations(spark, study, store, stream_roughly):
     assert_states(tables.read("quarantine"), bad_cells, study)
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, store):
+    write_table(tmp_path / "inbox" / "0.parquet", LINES_SCHEMA, [("f", 1, "p,7")])
+    job = matrices.stream_matrix_ingest(spark, str(tmp_path / "inbox"), store, interval="100 milliseconds")
+    try:
+        job.query.processAllAvailable()
+        assert job.store.read("observations").isEmpty()
+        write_table(tmp_path / "1.parquet", LINES_SCHEMA, [("f", 2, "PATIENT_ID,101")])
+        (tmp_path / "inbox" / "1.parquet").hardlink_to(tmp_path / "1.parquet")
+        job.query.processAllAvailable()
+        assert rows_of(job.store.read("observations")) == [("f", 1, 2, "p", "101", 7.0)]
+    finally:
+        job.query.stop()
+
+
 def test_streamed_ranking(spark, study, store, stream_roughly):
-    clusters = study.catalogue.lines
-    tables = stream_roughly("labeled_lines", lambda inbox: matrices.stream_cluster_ranking(spark, inbox, clusters, store))
+    job = partial(matrices.stream_cluster_ranking, spark, catalogue=study.catalogue, store=store)
+    tables = stream_roughly("labeled_lines", job)
     assert_states(tables.read("report"), arrivals_sql.STREAM_CLUSTER_RANKING, study)
+    with pytest.raises(SlotMismatch):
+        job(study.path("labeled_lines"), catalogue=study.table("revised_cluster_lines"))
 
 
 def test_streamed_diagnoses(spark, study, store, stream_roughly):
@@ -89,13 +107,14 @@ def test_streamed_diagnoses(spark, study, store, stream_roughly):
     tables = stream_roughly(
         "unlabeled_lines", lambda inbox: matrices.stream_diagnose_patients(spark, model, inbox, clusters, store)
     )
-    at_once = steps.diagnose_patients(spark, model, study.unlabeled.lines, clusters, study.selection(), study.output("out"))
+    at_once = steps.diagnose_patients(spark, model, study.unlabeled, clusters, study.selection(), study.output("out"))
     assert_same_rows(tables.read("predictions").toArrow(), at_once.toArrow())
 
 
 def test_a_prediction_is_withdrawn_if_the_true_header_leaves_no_score(spark, tmp_path, store):
     model, inbox, clusters = str(tmp_path / "model"), tmp_path / "inbox", line_table(spark, CATALOGUE)
-    workflows.train_on_selection(spark, line_table(spark, MATRIX), clusters, line_table(spark, SELECTION), model, n_trees=1)
+    matrix, selection = line_table(spark, MATRIX), line_table(spark, SELECTION)
+    workflows.train_on_selection(spark, matrix, clusters, selection, model, n_trees=1)
     deliveries = ([("f", 2, "p,7"), ("f", 3, "PATIENT_ID,101")], [("f", 1, "PATIENT_ID,106")])
     for n_expected, rows in zip((1, 0), deliveries, strict=True):
         write_table(inbox / f"{n_expected}.parquet", LINES_SCHEMA, rows)
@@ -105,8 +124,8 @@ def test_a_prediction_is_withdrawn_if_the_true_header_leaves_no_score(spark, tmp
 
 
 def test_streamed_scores(spark, study, store, stream_roughly):
-    clusters = study.catalogue.lines
-    tables = stream_roughly("gene_readings", lambda inbox: readings.stream_cluster_scores(spark, inbox, clusters, store))
+    job = partial(readings.stream_cluster_scores, spark, catalogue=study.catalogue, store=store)
+    tables = stream_roughly("gene_readings", job)
     assert_states(tables.read("scores"), arrivals_sql.STREAM_CLUSTER_SCORES, study)
 
 

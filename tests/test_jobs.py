@@ -5,9 +5,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.mllib.regression import LabeledPoint
+from pyspark.mllib.tree import GradientBoostedTrees
 
 from cohortlab import cli
 from cohortlab.errors import InvalidArgument
+from cohortlab.functions.study import Classes
 from cohortlab.jobs import loading, steps, workflows
 from cohortlab.models.boosting import Classifier
 from cohortlab.models.validation import Validation
@@ -47,6 +50,21 @@ def test_ranking_report_lists_the_best_first_after_the_elapsed_time(run, inputs)
     assert list(map(float, lines[0].split(",")[1:])) == pytest.approx([4.743416, 8, 3, 1.632993, 0.816497], abs=1e-6)
 
 
+def test_parts_of_one_matrix_can_share_a_header(run, inputs):
+    (inputs / "parts").mkdir()
+    for number, lines in enumerate([MATRIX.split("\n")[:3], MATRIX.split("\n")[3:]]):
+        (inputs / "parts" / f"part-{number}").write_text("\n".join(lines))
+    assert run("rank-clusters @parts @catalogue 9 @report --one-header --threshold 3.9") == 0
+    assert [line[:8] for line in written_lines(inputs / "report")[0]] == ["2,4.7434", "10,3.933", "11,3.933"]
+
+
+def test_a_job_takes_other_classes_and_organisms(spark, inputs):
+    swapped = Matrix(line_table(spark, MATRIX), classes=Classes(case_codes=("1",), control_codes=("4", "5")))
+    mice = Catalogue(line_table(spark, CATALOGUE), organism="Mouse")
+    [best] = steps.rank_clusters(spark, swapped, mice, 5, str(inputs / "report")).collect()
+    assert (best.cluster_id, best.case_mean) == ("15", pytest.approx(31 / 3))
+
+
 def test_ranking_reports_what_it_skips(spark, run, inputs, caplog):
     (inputs / "matrix-dirty").write_text("PATIENT_ID,dx,101\np,4,NA\n")
     (inputs / "matrix-headless").write_text("q,1,5\n")
@@ -74,6 +92,7 @@ def test_no_report_is_written_if_nothing_has_a_t_score(run, inputs, capsys):
         ("cross-validate-model @svm 1 3", "number of folds"),
         ("cross-validate-model @svm 50 3", "hold no example"),
         ("diagnose-patients @matrix @new @catalogue @selection @out", "no completely saved model"),
+        ("rank-clusters @nowhere @catalogue 1 @out", "PATH_NOT_FOUND"),
         ("run-query unheard_of @ @out", "there is no query"),
     ],
 )
@@ -107,7 +126,8 @@ def test_from_training_file_to_diagnosis(spark, run, inputs, capsys):
     assert Classifier.load(spark, str(inputs / "model")).slots == ("2", "9", "10")
 
     assert run("diagnose-patients @model @new @catalogue @selection @diagnoses --single-file") == 0
-    assert [sorted(lines) for lines in written_lines(inputs / "diagnoses")] == [["like a case,1.0", "like;a control,0.0"]]
+    [lines] = written_lines(inputs / "diagnoses")
+    assert sorted(lines) == ["like a case,1.0", "like;a control,0.0"]
 
     for other, reason in {"2\n9\n11": "not trained on cluster 11", "2\n9": "has 2 clusters"}.items():
         (inputs / "other").write_text(other)
@@ -115,6 +135,13 @@ def test_from_training_file_to_diagnosis(spark, run, inputs, capsys):
         assert reason in capsys.readouterr().err
 
 
+def test_a_model_saved_through_the_rdd_api_diagnoses_too(spark, run, inputs):
+    points = spark.sparkContext.parallelize([LabeledPoint(0, [2, 0, 0]), LabeledPoint(1, [8, 0, 0])], 1)
+    GradientBoostedTrees.trainClassifier(points, {}, numIterations=2).save(spark.sparkContext, str(inputs / "model"))
+    assert run("diagnose-patients @model @new @catalogue @selection @diagnoses") == 0
+    assert sorted(sum(written_lines(inputs / "diagnoses"), [])) == ["like a case,1.0", "like;a control,0.0"]
+
+
 def test_cross_validation_prints_accuracy_and_pooled_counts(run, capsys):
     assert run("cross-validate-model @svm 4 3") == 0
     assert capsys.readouterr().out == "accuracy 1.000000, tp 30, tn 30, fp 0, fn 0\n"
@@ -146,8 +173,8 @@ def test_a_long_file_is_exported_in_parts_that_score_like_the_input(spark, run,
     parts = written_lines(inputs / "out")
     assert len(parts) == 5 and {lines[0] for lines in parts} == {MATRIX.split("\n")[0]}
     catalogue = Catalogue.read(spark, str(inputs / "catalogue"))
-    exported, original = (score_clusters(Matrix.read(spark, str(inputs / name)), catalogue) for name in ("out", "matrix"))
-    assert rows_of(exported) == rows_of(original)
+    exported, original = (Matrix.read(spark, str(inputs / name)) for name in ("out", "matrix"))
+    assert rows_of(score_clusters(exported, catalogue)) == rows_of(score_clusters(original, catalogue))
 
 
 def test_filling_diagnoses_twice_changes_nothing(spark):

@@ -131,7 +131,8 @@ def test_swapping_classes_negates_t_and_rescaling_keeps_it(scores):
 
 
 def test_equal_scores_have_no_variance_at_all(spark):
-    equal = spark.range(0, 999, 1, 7).selectExpr("'1' AS cluster_id", "int(id % 2) AS label", "123456789012.1D AS score")
+    rows = spark.range(999, numPartitions=7)
+    equal = rows.selectExpr("'1' AS cluster_id", "int(id % 2) AS label", "123456789012.1D AS score")
     assert {row.score_variance for row in class_statistics(equal).collect()} == {0.0}
     assert t_scores(equal).isEmpty()
 

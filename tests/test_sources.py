@@ -39,7 +39,7 @@ def store(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_splits(spark, tmp_path, tiny_splits):
-    files = {"long.csv": [f"line {n}," + "x" * (n % 90) for n in range(200)], "sub dir/a+b%20.csv": ["", "é", "z" * 2000]}
+    files = {"long.csv": [f"{n}," + "x" * (n % 90) for n in range(200)], "sub dir/a+b%20.csv": ["", "é", "z" * 2000]}
     for name, lines in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
