@@ -30,17 +30,18 @@ def read_lines(spark: SparkSession, source: LineSource) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str, *, as_one_file: bool = False) -> DataFrame:
     """Number the lines of text files without bringing any file into one task.
 
-    Each input split numbers its own rows, and a table with one row per split gives the offsets. The scan is
-    materialized first, because a second scan may cut the files differently once the cluster has changed size.
+    Each input split numbers its own rows, and a table with one row per split gives the offsets. A line counts as
+    ``received_at`` the time when its file was last changed.
 
     ``source_file`` is the file's path below the folder that was asked for. With ``as_one_file``, the files follow each
     other by name and all go by the first one's, which suits a matrix that was cut into parts with a single header.
     """
     prefix_length = len(filesystem.enclosing_folder(spark, path)) + 1
-    rows = materialize(
+    rows = _with_fixed_splits(
         spark.read.text(path, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line_text"),
         )
@@ -57,7 +58,16 @@ def read_text_lines(spark: SparkSession, path: str, *, as_one_file: bool = False
         )
     )
     placed = join_lookup(rows, splits, ["uri", "split_start"], max_rows=splits.count(), spread_by=["split_start"])
-    return placed.selectExpr("source_file", "row_id + shift AS line_no", "line_text")
+    return placed.selectExpr("source_file", "row_id + shift AS line_no", "line_text", "received_at")
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The scan, planned once and for all, so that every use and every retry of it gives each row the same id.
+
+    Left to itself, Spark would cut the files anew for each use, and differently once the cluster has changed size.
+    """
+    session = scan.sparkSession
+    return DataFrame(session._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), session)
 
 
 def _path_of(uri: Column) -> Column:

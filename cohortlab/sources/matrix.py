@@ -27,7 +27,7 @@ HEADER_MARK = "PATIENT_ID"
 BLOCK_LINES = 32
 LANES = 4096
 # A written matrix is cut into parts that cover this many input lines.
-PART_LINES = 100_000
+PART_LINES = 10_000
 
 # Most lines hold nothing but plain numbers and empty fields after the id, which one search over the line shows.
 _HAS_UNUSUAL_FIELD = rf"line_text RLIKE r',(?!(?:{PLAIN_NUMBER})?+(?:,|\z))'"
@@ -43,6 +43,10 @@ def block_of(line_no: str) -> Column:
     return F.expr(f"{line_no} div {BLOCK_LINES}")
 
 
+def _lane_of(block: Column) -> Column:
+    return F.pmod(F.hash(block), F.lit(LANES))
+
+
 def numbers_by_field() -> Column:
     """One element per field of a line under its header's ``genes``: the number if it is a number cell, else null."""
 
@@ -107,7 +111,7 @@ class Matrix:
         """
         marked = self.lines.select(
             "source_file",
-            F.pmod(block_of("line_no"), F.lit(LANES)).alias("lane"),
+            _lane_of(block_of("line_no")).alias("lane"),
             F.when(is_header_line(), F.struct("line_no", "line_text")).alias("header"),
         )
         files = marked.groupBy("source_file").agg(
@@ -157,8 +161,9 @@ def under_genes(headed: DataFrame, values: Column, name: str) -> DataFrame:
 
 def by_field(frame: DataFrame, values: Column, name: str) -> DataFrame:
     """One row per element that is not null, as column ``name`` beside its ``field_no`` from 1."""
-    placed = frame.select("*", F.posexplode_outer(values).alias("field_no", name))
-    return placed.where(f"{name} IS NOT NULL").withColumn("field_no", F.expr("field_no + 1"))
+    # A lambda inside the generator would keep it out of generated code, where the row's other arrays are not copied.
+    placed = frame.withColumn("elements", values).selectExpr("*", f"posexplode_outer(elements) AS (offset, {name})")
+    return placed.where(f"{name} IS NOT NULL").selectExpr(*frame.columns, "offset + 1 AS field_no", name)
 
 
 def join_per_file(rows: DataFrame, per_file: DataFrame, block: Column, how: str = "inner") -> DataFrame:
@@ -168,7 +173,7 @@ def join_per_file(rows: DataFrame, per_file: DataFrame, block: Column, how: str
     of their file, which spreads a dominant file over thousands of tasks and costs a small file one copy.
     """
     copies = per_file.withColumn("lane", F.explode_outer("lanes")).drop("lanes")
-    laned = rows.withColumn("lane", F.pmod(block, F.lit(LANES)))
+    laned = rows.withColumn("lane", _lane_of(block))
     return laned.join(copies.hint("merge"), ["source_file", "lane"], how).drop("lane")
 
 

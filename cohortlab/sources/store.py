@@ -74,6 +74,8 @@ class Store:
         if not n_earlier:
             declared = {name: asdict(table) for name, table in self.tables.items()}
             filesystem.write_json(self.spark, f"{self.path}/definitions/{batch}.json", declared)
+        elif Store.open(self.spark, self.path).tables != self.tables:
+            raise InvalidArgument(f"{self.path} is the store of another kind of job")
 
         def write(table: str) -> None:
             frames[table].selectExpr(*self.tables[table].columns).write.parquet(f"{self.path}/{table}/batch={batch}")

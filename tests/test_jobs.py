@@ -1,5 +1,6 @@
 """The jobs from text files to text files, mostly through the command line."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from cohortlab.sources import matrix as matrix_files
 from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.lines import LINE_COLUMNS
 from cohortlab.sources.matrix import Matrix
+from cohortlab.sources.store import Store
 from tests.comparison import rows_of
 from tests.studies import CATALOGUE, MATRIX, SELECTION, line_table, written_lines
 
@@ -233,6 +235,16 @@ def test_malformed_catalogue_lines_are_quarantined(spark, inputs):
         loading.ingest_catalogue(spark, str(inputs / "catalogue"), output)
 
 
+def test_the_newer_text_file_gives_a_patients_profile(spark, run, inputs):
+    (inputs / "older").write_text("PATIENT_ID,dx,101\na1,1,99\nz,1,5")
+    os.utime(inputs / "older", (1e9, 1e9))
+    assert run("merge-profiles @matrix @store") == run("merge-profiles @older @store") == 0
+    assert run("compact-store @store") == 0
+    profiles = Store.open(spark, str(inputs / "store")).read("profiles")
+    totals = dict(profiles.select("patient_id", "value_total").collect())
+    assert (len(totals), totals["a1"], totals["z"]) == (10, 25, 5)
+
+
 def test_any_query_runs_from_the_command_line(spark, run, inputs, odd_study):
     assert run(f"run-query cohort_census {odd_study} @census") == 0
     assert "n_patients" in spark.read.parquet(str(inputs / "census")).columns

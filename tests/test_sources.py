@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument
 from cohortlab.runtime import small_table
-from cohortlab.sources.lines import read_lines
+from cohortlab.sources.lines import LINE_COLUMNS, read_lines
 from cohortlab.sources.store import Store, Table
 from cohortlab.sources.training import TrainingFiles
 from tests.comparison import rows_of
@@ -38,20 +38,31 @@ def store(spark, tmp_path):
     return store
 
 
+def lines_of(spark, path):
+    return sorted(rows_of(read_lines(spark, str(path)).select(*LINE_COLUMNS)))
+
+
 def test_lines_are_numbered_across_splits(spark, tmp_path, tiny_splits):
     files = {"long.csv": [f"{n}," + "x" * (n % 90) for n in range(200)], "sub dir/a+b%20.csv": ["", "é", "z" * 2000]}
     for name, lines in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
-    assert sorted(rows_of(read_lines(spark, str(tmp_path)))) == numbered(files)
+    assert lines_of(spark, tmp_path) == numbered(files)
+
+
+def test_line_numbers_hold_when_spark_would_now_cut_other_splits(spark, tmp_path, tiny_splits):
+    (tmp_path / "a.csv").write_text("".join(f"{n}\n" for n in range(1, 1001)))
+    lines = read_lines(spark, str(tmp_path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1100")
+    assert lines.where("string(line_no) = line_text").count() == 1000
 
 
 def test_a_file_a_glob_and_compressed_or_windows_text_all_read(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfPATIENT_ID,dx\r\np,1\r\n")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"q,4\n"))
     (tmp_path / "notes.md").write_text("no matrix")
-    assert rows_of(read_lines(spark, str(tmp_path / "a.csv"))) == [("a.csv", 1, "PATIENT_ID,dx"), ("a.csv", 2, "p,1")]
-    assert rows_of(read_lines(spark, f"file://{tmp_path}/*.csv*"))[2:] == [("b.csv.gz", 1, "q,4")]
+    assert lines_of(spark, tmp_path / "a.csv") == [("a.csv", 1, "PATIENT_ID,dx"), ("a.csv", 2, "p,1")]
+    assert lines_of(spark, f"file://{tmp_path}/*.csv*")[2:] == [("b.csv.gz", 1, "q,4")]
 
 
 def test_training_lines_become_vectors_of_one_width(spark, tmp_path, caplog):
@@ -102,6 +113,11 @@ def test_a_failed_commit_shows_nothing(spark, store):
     assert len(rows_of(store.read("keyed"))) == 3 and len(rows_of(store.read("added"))) == 4
 
 
+def test_a_store_of_other_tables_is_refused(spark, store):
+    with pytest.raises(InvalidArgument):
+        Store(spark, store.path, {"keyed": Table(PAIRS)}).commit("third")
+
+
 def test_a_folder_without_commits_is_no_store(spark, tmp_path):
     with pytest.raises(InvalidArgument):
         Store.open(spark, str(tmp_path))
