@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -40,15 +41,21 @@ def enclosing_folder(spark: SparkSession, path: str) -> str:
     return location.toUri().getPath().rstrip("/")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder is missing."""
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path with the greatest name among those that match a glob; None if there are none."""
+    system, location = _resolve(spark, pattern)
+    sorted_matches = system.globStatus(location)
+    return sorted_matches[-1].getPath().toString() if sorted_matches else None
+
+
+def has_subfolder(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds another. The listing stops at the first, however many there are."""
     system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    # The listing crosses over from the JVM as one text, "{folder/a,folder/b}", and not in two calls per entry.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return sorted(entry[:-1] for entry in listing.split(f"{system.makeQualified(location)}/")[1:])
+    entries = system.listLocatedStatus(location)
+    while entries.hasNext():
+        if entries.next().isDirectory():
+            return True
+    return False
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
@@ -62,8 +69,14 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small new JSON file."""
-    create_file(spark, path, json.dumps(content))
+    """Write a small new JSON file. It gets its name only once it is complete, so no reader sees half of it."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    create_file(spark, draft, json.dumps(content))
+    require_absent(spark, path)
+    system, location = _resolve(spark, path)
+    if not system.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"could not create {path}")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ COMPARED_DECIMALS = 9
 # What is left of a sum of doubles below this share of its terms' magnitude is rounding error.
 ROUNDING_NOISE = 1e-13
 
+# The moments of some values: their number, their mean and their population variance.
+MOMENTS = ("n", "mean", "variance")
+
 # The cumulative Poisson distribution with mean 1, up to where the rest is below the precision of a double.
 _POISSON_STEPS = list(itertools.accumulate(math.exp(-1) / math.factorial(count) for count in range(18)))
 
@@ -29,6 +33,23 @@ def population_variance(value: Column | str) -> Column:
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
 
 
+def moments_of(value: Column | str) -> list[Column]:
+    """The aggregates that give the ``MOMENTS`` of a group."""
+    return [F.count(value).alias("n"), mean(value).alias("mean"), population_variance(value).alias("variance")]
+
+
+def merged_moments(first: Sequence[Column], second: Sequence[Column]) -> list[Column]:
+    """The ``MOMENTS`` of two disjoint groups together (Chan, Golub and LeVeque, 1979). One may be empty or null."""
+    (n_a, mean_a, variance_a), (n_b, mean_b, variance_b) = first, second
+    gap, share_a, share_b = mean_b - mean_a, F.try_divide(n_a, n_a + n_b), F.try_divide(n_b, n_a + n_b)
+    variance = share_a * variance_a + share_b * variance_b + share_a * share_b * gap * gap
+    return [
+        F.coalesce(n_a + n_b, n_a, n_b).alias("n"),
+        F.coalesce(mean_a + share_b * gap, mean_a, mean_b).alias("mean"),
+        F.coalesce(variance, variance_a, variance_b).alias("variance"),
+    ]
+
+
 def above_noise(difference: Column, magnitude: Column) -> Column:
     """A difference that cannot be negative, or 0 where only the rounding error of its terms is left."""
     return F.when(difference > magnitude * ROUNDING_NOISE, difference).otherwise(0.0)

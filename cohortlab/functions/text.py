@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The first field of a matrix's header line.
+HEADER_MARK = "PATIENT_ID"
+
 # Every spelling of a number. Spark's own cast also takes "3.5f", "0x1p3", "NaN" and "inf", which are not numbers here.
-NUMBER = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *"
+UNPADDED_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+NUMBER = rf" *{UNPADDED_NUMBER} *"
 # The usual spelling. It is quick to match and too short to overflow a double.
 PLAIN_NUMBER = r"-?+[0-9]{1,100}+\.?+[0-9]{0,100}+"
 
@@ -31,6 +35,21 @@ def without_second_field(line: Column | str) -> Column:
     return F.regexp_replace(line, r"\A([^,]*+),[^,]*+", "$1")
 
 
+def count_fields(line: str) -> Column:
+    """The number of fields, without splitting the line."""
+    return F.expr(f"octet_length({line}) - octet_length(replace({line}, ',', '')) + 1")
+
+
+def is_header_line() -> Column:
+    """Whether ``line_text`` is a matrix's header line."""
+    return first_field("line_text") == HEADER_MARK
+
+
+def is_patient_line() -> Column:
+    """Whether ``line_text`` is a matrix's patient line."""
+    return ~first_field("line_text").isin("", HEADER_MARK)
+
+
 def is_finite_sql(value: str) -> str:
     """SQL that is false for NaN and the infinities, and null for null."""
     return f"abs({value}) < double('inf')"

@@ -11,7 +11,7 @@ from cohortlab.operators.scoring import score_clusters
 from cohortlab.runtime import in_background
 from cohortlab.sources.catalogue import Catalogue, CatalogueSource
 from cohortlab.sources.lines import LineSource
-from cohortlab.sources.matrix import Matrix, MatrixSource, write_matrix_files
+from cohortlab.sources.matrix import Matrix, MatrixSource
 from cohortlab.sources.records import READINGS_SCHEMA, RecordSource, read_records
 from cohortlab.sources.store import Store, Table
 from cohortlab.sources.training import TrainingFiles
@@ -47,13 +47,13 @@ def _ingest_matrix(matrix: Matrix, path: str, patient_columns: str) -> Store:
     bad_cells = matrix.bad_cells().selectExpr(
         "source_file", "line_no", "field_no", "'bad_cell' AS problem", "gene_id", "cell_text AS rejected_text"
     )
-    orphans = matrix.with_header(matrix.lines, "left_anti").selectExpr(
+    orphans = matrix.lines_without_header().selectExpr(
         "source_file", "line_no", "0", "'no_header'", "string(NULL)", "line_text"
     )
     store = Store(matrix.lines.sparkSession, path, tables)
     store.commit(
         "load",
-        files=matrix.lines.select("source_file").distinct(),
+        files=matrix.outline.rows.select("source_file").distinct(),
         observations=matrix.numbers(matrix.patient_lines),
         quarantine=bad_cells.union(orphans),
     )
@@ -104,4 +104,4 @@ def write_matrix_rejects(spark: SparkSession, labeled: MatrixSource, unlabeled:
 def readings_to_matrix(spark: SparkSession, readings: RecordSource, output: str) -> None:
     """Write long-form readings as labeled matrix files that every other job can read."""
     require_absent(spark, output)
-    write_matrix_files(*matrix_files(read_records(spark, readings, READINGS_SCHEMA)), output)
+    matrix_files(read_records(spark, readings, READINGS_SCHEMA)).write(output)

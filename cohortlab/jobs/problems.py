@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 def report_files_without_header(matrix: Matrix) -> None:
     """Log how many files have no header."""
-    n_files, first = matrix.files_without_header.selectExpr("count(*)", "min(source_file)").first()
+    n_files, first = matrix.outline.files_without_header.selectExpr("count(*)", "min(source_file)").first()
     if n_files:
         log.warning("skipped %d %s files without a header, the first being %s", n_files, matrix.kind, first)
 

@@ -32,12 +32,11 @@ class Stages:
 
     def run(self, name: str, write: Callable[[str], object]) -> str:
         """The folder of the finished stage, after calling ``write`` with a new one if there was none."""
-        taken = filesystem.list_names(self._spark, self._root)
         marker = f"{FINISHED_MARKER}-{self._history.hexdigest()[:16]}"
         for attempt in itertools.count(1):
             folder_name = name if attempt == 1 else f"{name}.{attempt}"
             folder = f"{self._root}/{folder_name}"
-            if folder_name not in taken:
+            if not filesystem.exists(self._spark, folder):
                 write(folder)
                 filesystem.create_file(self._spark, f"{folder}/{marker}")
                 break

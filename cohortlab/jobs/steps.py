@@ -17,13 +17,13 @@ from cohortlab.jobs.problems import report_files_without_header, reporting_probl
 from cohortlab.models.boosting import Classifier
 from cohortlab.models.validation import Validation, held_out_predictions, with_folds
 from cohortlab.operators.cohorts import cohort_files
-from cohortlab.operators.ranking import above_threshold, rank, t_scores
-from cohortlab.operators.scoring import score_clusters
+from cohortlab.operators.ranking import above_threshold, rank
+from cohortlab.operators.scoring import cluster_t_scores
 from cohortlab.operators.vectors import build_vectors, vector_summary
 from cohortlab.runtime import concurrently, materialize
 from cohortlab.sources.catalogue import Catalogue, CatalogueSource
 from cohortlab.sources.lines import LineSource, read_lines
-from cohortlab.sources.matrix import Matrix, MatrixSource, write_matrix_files
+from cohortlab.sources.matrix import Matrix, MatrixSource
 from cohortlab.sources.reports import write_predictions, write_ranking
 from cohortlab.sources.training import TrainingFiles, read_slots, write_training_file
 
@@ -51,7 +51,7 @@ def rank_clusters(
     started = time.monotonic()
     labeled = Matrix.read(spark, matrix)
     with reporting_problems(labeled, rejects):
-        best = materialize(rank(t_scores(score_clusters(labeled, Catalogue.read(spark, catalogue))), max(k, 1)))
+        best = materialize(rank(cluster_t_scores(labeled, Catalogue.read(spark, catalogue)), max(k, 1)))
         elapsed_seconds = time.monotonic() - started
     if best.isEmpty():
         raise NotEnoughData(NOTHING_TO_RANK)
@@ -153,7 +153,7 @@ def export_cohorts(
     labeled = Matrix.read(spark, matrix)
     concurrently(
         spark,
-        lambda: write_matrix_files(*cohort_files(labeled, CASE, keep_diagnosis=keep_diagnosis), case_output),
-        lambda: write_matrix_files(*cohort_files(labeled, CONTROL, keep_diagnosis=keep_diagnosis), control_output),
+        lambda: cohort_files(labeled, CASE, keep_diagnosis=keep_diagnosis).write(case_output),
+        lambda: cohort_files(labeled, CONTROL, keep_diagnosis=keep_diagnosis).write(control_output),
         lambda: report_files_without_header(labeled),
     )

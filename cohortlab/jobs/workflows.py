@@ -19,9 +19,9 @@ from cohortlab.models.boosting import DEFAULT_TREES, VALIDATION_TREES, Classifie
 from cohortlab.models.inspection import eliminate_clusters
 from cohortlab.models.validation import Validation, held_out_predictions, nested_predictions, with_folds
 from cohortlab.operators.overlap import MIN_JACCARD, Overlaps
-from cohortlab.operators.ranking import rank, t_scores
-from cohortlab.operators.scoring import score_clusters
-from cohortlab.operators.vectors import ScoredCohort, build_vectors
+from cohortlab.operators.ranking import rank
+from cohortlab.operators.scoring import Scorer, cluster_sets, cluster_t_scores
+from cohortlab.operators.vectors import narrowed, stored_examples
 from cohortlab.runtime import concurrently, in_background, map_concurrently, materialize
 from cohortlab.sources.catalogue import Catalogue, CatalogueSource, Slots, slots_of, write_selection
 from cohortlab.sources.lines import LineSource, read_lines
@@ -91,19 +91,13 @@ def _selected_examples(
     labeled, clusters = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue)
     with reporting_problems(labeled):
         slots = clusters.slots(read_lines(spark, selection))
-        return slots, Examples(materialize(build_vectors(labeled, clusters, slots)), len(slots))
+        return slots, stored_examples(labeled, clusters, slots)
 
 
-def _scored_cohort(spark: SparkSession, matrix: MatrixSource, catalogue: CatalogueSource) -> ScoredCohort:
-    labeled = Matrix.read(spark, matrix)
-    with reporting_problems(labeled):
-        return ScoredCohort(labeled, Catalogue.read(spark, catalogue))
-
-
-def best_clusters(scores: DataFrame, k: int) -> tuple[DataFrame, Slots]:
+def best_clusters(contrasts: DataFrame, k: int) -> tuple[DataFrame, Slots]:
     """The materialized ranking of the best ``k`` clusters, and those clusters as slots."""
     require_whole_number("k", k, 1)
-    ranking = materialize(rank(t_scores(scores), k))
+    ranking = materialize(rank(contrasts, k))
     slots = slots_of(ranking)
     if not slots:
         raise NotEnoughData(steps.NOTHING_TO_RANK)
@@ -137,9 +131,10 @@ def rank_and_cross_validate(
 ) -> Validation:
     """Write the ranking and the training file of the best ``k`` clusters, and cross-validate a classifier on them."""
     require_absent(spark, output)
-    cohort = _scored_cohort(spark, matrix, catalogue)
-    ranking, slots = best_clusters(cohort.scores(), k)
-    folded = with_folds(cohort.examples(slots), "patient_id", n_folds)
+    labeled, clusters = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue)
+    with reporting_problems(labeled):
+        ranking, slots = best_clusters(cluster_t_scores(labeled, clusters), k)
+        folded = with_folds(stored_examples(labeled, clusters, slots), "patient_id", n_folds)
 
     def write_files() -> None:
         write_ranking(ranking, f"{output}/ranking")
@@ -161,7 +156,9 @@ def nested_cross_validation(
     n_trees: int = VALIDATION_TREES,
 ) -> Validation:
     """Measure accuracy without selection bias, by choosing the best ``k`` clusters inside every training split."""
-    return Validation.report(nested_predictions(_scored_cohort(spark, matrix, catalogue), k, n_folds, n_trees))
+    labeled, clusters = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue)
+    with reporting_problems(labeled):
+        return Validation.report(nested_predictions(labeled, clusters, k, n_folds, n_trees))
 
 
 def verify_model_on_cohorts(
@@ -205,9 +202,12 @@ def compare_model_sizes(
     Each size's ranking report and model go to ``<clusters>_clusters_<trees>_trees``.
     """
     require_absent(spark, output)
-    cohort = _scored_cohort(spark, matrix, catalogue)
+    labeled, clusters = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue)
     held_out = fold_of("patient_id") == 0
-    ranking, _ = best_clusters(cohort.scores(held_out=held_out).where("NOT held_out"), max(k for k, _ in sizes))
+    with reporting_problems(labeled):
+        contrasts = Scorer(labeled, cluster_sets(clusters), lines=labeled.subject_lines.where(~held_out)).t_scores()
+        ranking, widest = best_clusters(contrasts, max(n_clusters for n_clusters, _ in sizes))
+        vectors = stored_examples(labeled, clusters, widest, keep_unscored=True).frame
 
     def evaluate(size: tuple[int, int]) -> DataFrame:
         n_clusters, n_trees = size
@@ -215,7 +215,7 @@ def compare_model_sizes(
         best = ranking.where(f"rank_no <= {n_clusters}")
         write_ranking(best, f"{folder}/ranking")
         slots = slots_of(best)
-        examples = cohort.examples(slots, keep_unscored=True)
+        examples = narrowed(vectors, widest, slots)
         classifier = Classifier.train(examples.where(~held_out), n_trees, slots)
         classifier.save(spark, f"{folder}/model")
         return classifier.predict(examples.frame.where(held_out)).selectExpr(
@@ -242,7 +242,7 @@ def select_nonredundant_clusters(
     with reporting_problems(labeled):
         ranking, overlaps = concurrently(
             spark,
-            lambda: materialize(rank(t_scores(score_clusters(labeled, clusters)))),
+            lambda: rank(cluster_t_scores(labeled, clusters)),
             lambda: Overlaps(clusters, min_jaccard),
         )
     verdicts = materialize(overlaps.thin(ranking))

@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.runtime import small_table
+
 # Lookup tables hold a few ids and numbers per row, so this many rows stay near a hundred megabytes.
 BROADCAST_ROWS = 1_000_000
+# Tables with texts or arrays of any length are measured in bytes instead.
+BROADCAST_BYTES = 256 * 2**20
 SALTS = 1024
 
 
@@ -17,6 +21,16 @@ def can_broadcast(max_rows: int) -> bool:
     return max_rows <= BROADCAST_ROWS
 
 
+def can_broadcast_bytes(max_bytes: int) -> bool:
+    """Whether a table of at most this many bytes may be sent to every executor."""
+    return max_bytes <= BROADCAST_BYTES
+
+
+def numbering(like: DataFrame, ids: Sequence[str], key: str, number: str) -> DataFrame:
+    """A broadcast table of ids that were already checked and collected, each with its number from 0."""
+    return F.broadcast(small_table(like.sparkSession, enumerate(ids), f"{number} int, {key} string"))
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,

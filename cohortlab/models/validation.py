@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from cohortlab.errors import EmptyFold, NotEnoughData, require_whole_number
 from cohortlab.functions.study import CASE, CONTROL, fold_of
 from cohortlab.models.boosting import Classifier
+from cohortlab.operators.scoring import cluster_sets
 from cohortlab.operators.strata import fold_moments, rank_per_training_split
-from cohortlab.operators.vectors import ScoredCohort
+from cohortlab.operators.vectors import has_a_score, narrowed, stored_examples
 from cohortlab.runtime import collect_bounded, map_concurrently, materialize
-from cohortlab.sources.catalogue import in_cluster_order
+from cohortlab.sources.catalogue import Catalogue, in_cluster_order
+from cohortlab.sources.matrix import Matrix
 from cohortlab.sources.training import Examples
 
 log = logging.getLogger(__name__)
@@ -66,18 +68,20 @@ def held_out_predictions(folded: Examples, n_folds: int, n_trees: int) -> DataFr
     return _predict_splits(folded.frame.sparkSession, predict, range(n_folds))
 
 
-def nested_predictions(cohort: ScoredCohort, k: int, n_folds: int, n_trees: int) -> DataFrame:
+def nested_predictions(matrix: Matrix, catalogue: Catalogue, k: int, n_folds: int, n_trees: int) -> DataFrame:
     """Held-out predictions for which only the other folds' patients choose the best ``k`` clusters and train."""
     require_whole_number("the number of folds", n_folds, 2)
-    per_fold = fold_moments(cohort.scores(fold=fold_of("patient_id", n_folds)))
+    per_fold = fold_moments(matrix, cluster_sets(catalogue), n_folds)
     require_filled_folds(per_fold, n_folds)
     chosen = rank_per_training_split(per_fold, n_folds, k).select("fold", "cluster_id").collect()
     if not chosen:
         raise NotEnoughData("no training split has a cluster with a t-score")
+    ever_chosen = in_cluster_order({row.cluster_id for row in chosen})
+    vectors = stored_examples(matrix, catalogue, ever_chosen).frame
 
     def predict(fold: int) -> DataFrame:
         slots = in_cluster_order(row.cluster_id for row in chosen if row.fold == fold)
-        folded = with_folds(cohort.examples(slots), "patient_id", n_folds)
+        folded = with_folds(narrowed(vectors, ever_chosen, slots).where(has_a_score()), "patient_id", n_folds)
         classifier = Classifier.train(folded.where(F.expr(f"fold != {fold}")), n_trees)
         return classifier.predict(folded.frame.where(f"fold = {fold}"))
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from cohortlab.functions.arrays import constant
 from cohortlab.functions.statistics import NEGLIGIBLE, mean, population_variance
 from cohortlab.functions.study import CASE
+from cohortlab.functions.text import count_fields, is_header_line
 from cohortlab.joins import join_lookup
 from cohortlab.operators.distributions import exact_medians
 from cohortlab.runtime import materialize
 from cohortlab.sources.catalogue import Catalogue, Slots
-from cohortlab.sources.matrix import Matrix, is_header_line, numbers_by_field
+from cohortlab.sources.matrix import Matrix, numbers_by_field
 
 # Makes the median absolute deviation comparable to a standard deviation, and the usual limit for the resulting
 # z-score (Iglewicz and Hoaglin, 1993).
@@ -20,11 +21,6 @@ ROBUST_Z_FACTOR = 0.6745
 ROBUST_Z_LIMIT = 3.5
 
 
-def _surplus_fields() -> Column:
-    """How many more fields a line has than its header."""
-    return F.expr("octet_length(line_text) - octet_length(replace(line_text, ',', '')) + 1 - size(genes) AS surplus")
-
-
 def _cell_counts() -> list[Column]:
     return [
         F.expr("count(expr_value) AS n_numbers"),
@@ -35,16 +31,15 @@ def _cell_counts() -> list[Column]:
 
 def audit_matrix_files(matrix: Matrix) -> DataFrame:
     """One row per file: its lines, headers and genes, its ragged lines, and its number, empty and bad cells."""
-    lines = matrix.lines.select("source_file", "line_text", is_header_line().alias("is_header"))
-    line_counts = lines.selectExpr(
-        "source_file",
-        "1 AS n_lines",
-        "int(is_header) AS n_headers",
-        "int(NOT is_header AND substring_index(line_text, ',', 1) != '') AS n_patient_lines",
+    line_counts = matrix.outline.rows.groupBy("source_file").agg(
+        F.count("*").alias("n_lines"),
+        F.count("header_text").alias("n_headers"),
+        F.count("patient_hash").alias("n_patient_lines"),
     )
     gene_counts = matrix.headers.selectExpr("source_file", "size(array_distinct(array_compact(genes))) AS n_genes")
-    ragged = matrix.with_header(matrix.patient_lines).select("source_file", _surplus_fields())
-    ragged_counts = ragged.selectExpr("source_file", "int(surplus < 0) AS n_short", "int(surplus > 0) AS n_long")
+    ragged_counts = _line_problems(matrix).selectExpr(
+        "source_file", "int(problem = 'short') AS n_short", "int(problem = 'long') AS n_long"
+    )
     cell_counts = matrix.cells(matrix.patient_lines).groupBy("source_file").agg(*_cell_counts())
     counts = line_counts
     for more in (gene_counts, ragged_counts, cell_counts):
@@ -55,26 +50,32 @@ def audit_matrix_files(matrix: Matrix) -> DataFrame:
 
 def matrix_rejects(matrix: Matrix) -> DataFrame:
     """Every line and cell that cannot be read as delivered. Problems of a whole line have ``field_no`` 0."""
-    problem = """
-        CASE WHEN line_text = '' THEN NULL
-             WHEN startswith(line_text, ',') THEN 'no_patient_id'
-             WHEN is_header THEN if(line_text = header_text, NULL, 'other_header')
-             WHEN header_text IS NULL THEN 'no_header'
-             WHEN surplus < 0 THEN 'short'
-             WHEN surplus > 0 THEN 'long' END AS problem
-    """
-    lines = (
-        matrix.with_header(matrix.lines, "left")
-        .select("*", is_header_line().alias("is_header"), _surplus_fields())
-        .selectExpr("source_file", "line_no", "0 AS field_no", problem)
-        .where("problem IS NOT NULL")
-    )
+    lines = _line_problems(matrix).selectExpr("source_file", "line_no", "0 AS field_no", "problem")
     cells = matrix.bad_cells().selectExpr(
         "source_file", "line_no", "field_no", "'bad_cell' AS problem", "gene_id", "cell_text"
     )
     return lines.unionByName(cells, allowMissingColumns=True).select(F.lit(matrix.kind).alias("kind"), "*")
 
 
+def _line_problems(matrix: Matrix) -> DataFrame:
+    """The lines that have a ``problem`` as a whole. Only a line's shape is joined to its header, not its text."""
+    shapes = matrix.lines.where("line_text != ''").select(
+        "source_file",
+        "line_no",
+        F.col("line_text").startswith(",").alias("lacks_id"),
+        F.when(is_header_line(), F.col("line_text")).alias("own_header"),
+        count_fields("line_text").alias("n_fields"),
+    )
+    problem = """
+        CASE WHEN lacks_id THEN 'no_patient_id'
+             WHEN own_header IS NOT NULL THEN if(own_header = header_text, NULL, 'other_header')
+             WHEN header_text IS NULL THEN 'no_header'
+             WHEN n_fields < size(genes) THEN 'short'
+             WHEN n_fields > size(genes) THEN 'long' END AS problem
+    """
+    return matrix.with_header(shapes, "left").selectExpr("source_file", "line_no", problem).where("problem IS NOT NULL")
+
+
 def audit_catalogue(catalogue: Catalogue, matrix: Matrix) -> DataFrame:
     """Each catalogue line, judged alone: whether it can be scored, and how many of its genes the matrix measures."""
     entries = catalogue.entries

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.study import CASE, CONTROL, MISSING_DIAGNOSIS
 from cohortlab.functions.text import without_second_field
-from cohortlab.sources.lines import LINE_COLUMNS
 from cohortlab.sources.matrix import Matrix
+from cohortlab.sources.matrix_files import MatrixFiles
 
 
-def cohort_files(matrix: Matrix, label: int, *, keep_diagnosis: bool) -> tuple[DataFrame, DataFrame]:
-    """The patient lines of one class and every file's ``header_text``. All text but the diagnosis stays as it is."""
-    lines = matrix.patient_lines.where(f"label = {label}").select(*LINE_COLUMNS)
-    headers = matrix.headers.select("source_file", "header_text")
+def cohort_files(matrix: Matrix, label: int, *, keep_diagnosis: bool) -> MatrixFiles:
+    """Every file cut down to the patient lines of one class. All text but the diagnosis stays as it is."""
+    files = MatrixFiles.of(matrix, matrix.patient_lines.where(F.col("label") == label))
     if keep_diagnosis:
-        return lines, headers
-    return (
-        lines.withColumn("line_text", without_second_field("line_text")),
-        headers.withColumn("header_text", without_second_field("header_text")),
+        return files
+    return MatrixFiles(
+        files.lines.withColumn("line_text", without_second_field("line_text")),
+        files.headers.withColumn("header_text", without_second_field("header_text")),
     )
 
 

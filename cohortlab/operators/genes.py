@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.statistics import hypergeometric_tail, strength
 from cohortlab.functions.study import CASE, CONTROL
-from cohortlab.joins import can_broadcast, fan_out, join_lookup
-from cohortlab.operators.ranking import moments, rank, side_by_side, t_scores
-from cohortlab.operators.scoring import Scorer, numbering, score_clusters, single_genes
+from cohortlab.joins import can_broadcast, fan_out, join_lookup, numbering
+from cohortlab.operators.ranking import rank, rank_within, side_by_side, t_scores
+from cohortlab.operators.scoring import Scorer, cluster_sets, single_genes
 from cohortlab.runtime import collect_bounded, concurrently, materialize
 from cohortlab.sources.catalogue import MAX_SLOTS, Catalogue
 from cohortlab.sources.matrix import Matrix
@@ -26,7 +26,7 @@ STEPS_PER_CHECKPOINT = 5
 
 def gene_t_scores(matrix: Matrix, min_class_size: int = MIN_CLASS_SIZE) -> DataFrame:
     """The t-score of every gene that enough patients of both classes have a number for."""
-    contrasts = t_scores(Scorer(matrix, single_genes(matrix.gene_columns)).scores(), ["gene_id"])
+    contrasts = Scorer(matrix, single_genes(matrix.gene_columns)).t_scores()
     return contrasts.where(f"least(case_n, control_n) >= {min_class_size}")
 
 
@@ -37,23 +37,24 @@ def rank_genes(matrix: Matrix) -> DataFrame:
 
 def gene_contributions(matrix: Matrix, catalogue: Catalogue) -> DataFrame:
     """Each gene's part of its cluster's difference of class means. A cluster's parts add up to that difference."""
-    sizes = side_by_side(moments(score_clusters(matrix, catalogue), ["cluster_id", "label"]), ["cluster_id"])
-    numbers = matrix.numbers(matrix.subject_lines).groupBy("gene_id")
-    totals = numbers.agg(
-        F.expr(f"sum(if(label = {CASE}, expr_value, 0)) AS case_total"),
-        F.expr(f"sum(if(label = {CONTROL}, expr_value, 0)) AS control_total"),
+    sizes = side_by_side(Scorer(matrix, cluster_sets(catalogue)).moments(), ["cluster_id"])
+    per_gene = Scorer(matrix, single_genes(catalogue.listings)).moments().groupBy("gene_id")
+    totals = per_gene.agg(
+        F.expr(f"sum(if(label = {CASE}, n * mean, 0)) AS case_total"),
+        F.expr(f"sum(if(label = {CONTROL}, n * mean, 0)) AS control_total"),
     )
     contribution = "coalesce(times_listed * (case_total / case_n - control_total / control_n), 0D) AS contribution"
     members = catalogue.membership.join(sizes, "cluster_id").join(totals, "gene_id", "left")
     return members.selectExpr("cluster_id", "gene_id", "times_listed", contribution)
 
 
-def enrichment(ranked_genes: DataFrame, catalogue: Catalogue, n_hits: int = ENRICHMENT_HITS) -> DataFrame:
+def enrichment(gene_contrasts: DataFrame, catalogue: Catalogue, n_hits: int = ENRICHMENT_HITS) -> DataFrame:
     """For each cluster, the exact chance of holding at least as many of the ``n_hits`` best genes by a random draw."""
-    universe = materialize(ranked_genes.select("gene_id", "rank_no"))
+    universe = materialize(gene_contrasts.select("gene_id", "t_score"))
     n_universe = universe.count()
-    counts = catalogue.membership.join(universe, "gene_id").groupBy("cluster_id")
-    counts = counts.agg(F.expr("int(count(*)) AS n_genes"), F.expr(f"int(count_if(rank_no <= {n_hits})) AS n_hits"))
+    hits = rank(universe, n_hits, tie_break=F.col("gene_id")).select("gene_id", "rank_no")
+    counts = catalogue.membership.join(universe.join(hits, "gene_id", "left"), "gene_id").groupBy("cluster_id")
+    counts = counts.agg(F.expr("int(count(*)) AS n_genes"), F.expr("int(count(rank_no)) AS n_hits"))
     chance = hypergeometric_tail(F.col("n_hits"), F.col("n_genes"), min(n_hits, n_universe), n_universe)
     return counts.withColumn("p_value", chance)
 
@@ -64,7 +65,7 @@ def core_genes(matrix: Matrix, catalogue: Catalogue, max_genes: int = MAX_CORE_G
     All clusters step together. The matrix is read once, into a vector of gene sums per subject; each step is one pass
     over those vectors that shuffles only moments.
     """
-    genes = single_genes(catalogue.listings).among(matrix.gene_columns)
+    genes = single_genes(catalogue.listings).among(matrix.gene_columns.select("gene_id").distinct())
     gene_ids = genes.ids or sorted(row.gene_id for row in collect_bounded(genes.members, MAX_SLOTS, "listed genes"))
     members = catalogue.membership.join(numbering(matrix.lines, gene_ids, "gene_id", "gene_no"), "gene_id")
     vectors, members = concurrently(
@@ -86,7 +87,7 @@ def core_genes(matrix: Matrix, catalogue: Catalogue, max_genes: int = MAX_CORE_G
             .selectExpr("trial", "label", " + ".join(f"coalesce({term}, 0D)" for term in terms) + " AS score")
         )
         tried = t_scores(scores, ["trial"]).join(trials, "trial").where(strength("t_score") > F.col("to_beat"))
-        best = rank(tried, 1, within=["cluster_id"], tie_break=F.col("gene_id"))
+        best = rank_within(tried, "cluster_id", 1, tie_break=F.col("gene_id"))
         best = materialize(best.select("cluster_id", "gene_id", "gene_no", "t_score", *chosen))
         steps.append(best.selectExpr("cluster_id", f"{step_no} AS step_no", "gene_id", "t_score"))
         if step_no == max_genes or best.isEmpty():

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.errors import require_whole_number
-from cohortlab.functions.statistics import NEGLIGIBLE, above_noise, mean, population_variance, strength
+from cohortlab.functions.statistics import NEGLIGIBLE, above_noise, moments_of, strength
 from cohortlab.functions.study import CASE, CONTROL, cluster_order
 from cohortlab.functions.text import is_finite_sql
+from cohortlab.operators.ordering import SortedTable
 
 # Up to this k, each task keeps its own best k rows in a heap, and only those are merged.
 HEAP_ROWS = 100_000
@@ -22,9 +23,7 @@ HEAP_ROWS = 100_000
 
 def moments(rows: DataFrame, keys: Sequence[str | Column], value: str = "score") -> DataFrame:
     """The moments of ``value`` per group."""
-    return rows.groupBy(*keys).agg(
-        F.count(value).alias("n"), mean(value).alias("mean"), population_variance(value).alias("variance")
-    )
+    return rows.groupBy(*keys).agg(*moments_of(value))
 
 
 def pool(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,22 +77,28 @@ def t_scores(scores: DataFrame, keys: Sequence[str] = ("cluster_id",)) -> DataFr
     return contrast(moments(scores, [*keys, "label"]), keys)
 
 
-def rank(
-    contrasts: DataFrame, k: int | None = None, *, within: Sequence[str] = (), tie_break: Column | None = None
-) -> DataFrame:
-    """Add ``rank_no`` from 1 by absolute t, ties in cluster order, and keep the best ``k`` if given.
-
-    What is sorted together is at most one row per cluster or gene, and for a plain top k just those k rows.
-    """
-    order = (-strength("t_score"), cluster_order() if tie_break is None else tie_break)
+def rank(contrasts: DataFrame, k: int | None = None, *, tie_break: Column | None = None) -> DataFrame:
+    """Add ``rank_no`` from 1 by absolute t, ties in cluster order, and keep the best ``k`` if given."""
+    order = _best_first(tie_break)
     if k is not None:
         require_whole_number("k", k, 0)
-        if not within and k <= HEAP_ROWS:
+        if k <= HEAP_ROWS:
             return _top(contrasts, k, order)
-    ranked = contrasts.withColumn("rank_no", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+    ranked = SortedTable(contrasts, order).rows.selectExpr(*contrasts.columns, "int(position) AS rank_no")
     return ranked if k is None else ranked.where(f"rank_no <= {k}")
 
 
+def rank_within(contrasts: DataFrame, group: str, k: int, *, tie_break: Column | None = None) -> DataFrame:
+    """``rank`` for each value of the column ``group`` on its own. Spark cuts to ``k`` rows before the shuffle too."""
+    require_whole_number("k", k, 0)
+    rank_no = F.row_number().over(Window.partitionBy(group).orderBy(*_best_first(tie_break)))
+    return contrasts.withColumn("rank_no", rank_no).where(f"rank_no <= {k}")
+
+
+def _best_first(tie_break: Column | None) -> list[Column]:
+    return [-strength("t_score"), cluster_order() if tie_break is None else tie_break]
+
+
 def _top(rows: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct(*order, F.expr("struct(*) AS row"))))
     best = rows.orderBy(*order).limit(k).agg(entries.alias("entries"))
@@ -105,9 +110,9 @@ def above_threshold(contrasts: DataFrame, threshold: float) -> DataFrame:
     return contrasts.where(strength("t_score") > threshold)
 
 
-def class_statistics(scores: DataFrame) -> DataFrame:
+def class_statistics(class_moments: DataFrame) -> DataFrame:
     """Count, total, mean and spread of each cluster's scores in each class that has any."""
-    return moments(scores, ["cluster_id", "label"]).selectExpr(
+    return class_moments.selectExpr(
         "cluster_id",
         "label",
         "n",

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import collect_scattered
 from cohortlab.functions.study import MICROSECONDS_PER_DAY, utc_date, utc_month
-from cohortlab.functions.text import is_finite_sql
-from cohortlab.operators.scoring import numbering
+from cohortlab.functions.text import HEADER_MARK, is_finite_sql
+from cohortlab.joins import numbering
 from cohortlab.runtime import collect_bounded, concurrently, materialize
 from cohortlab.sources.catalogue import MAX_SLOTS, Catalogue
-from cohortlab.sources.matrix import HEADER_MARK
+from cohortlab.sources.matrix_files import MatrixFiles
 from cohortlab.sources.records import once_per_reading, usable_readings
 
 DIAGNOSIS_HEADING = "DIAGNOSIS"
@@ -23,11 +23,11 @@ FIELDS_PER_FILE = 8_000_000
 SKETCH_BITS = 14
 
 
-def matrix_files(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pivot readings to labeled matrix files: a line table with one line per patient and diagnosis, and the headers.
+def matrix_files(readings: DataFrame) -> MatrixFiles:
+    """Pivot readings to labeled matrix files with one line per patient and diagnosis.
 
     A cell sums the patient's readings of its gene. Readings whose ids or diagnosis would break the format are left
-    out. Lines are dealt to files by a hash, and their order inside a file is arbitrary.
+    out. Lines are assigned to files by a hash, and their order inside a file is arbitrary.
     """
     usable = usable_readings(readings.fillna("", ["diagnosis"]), "patient_id", "diagnosis", "gene_id", "expr_value")
     writable = usable.where(f"patient_id NOT IN ('', '{HEADER_MARK}') AND gene_id != ''")
@@ -53,9 +53,10 @@ def matrix_files(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     headers = cells.sparkSession.range(n_files, numPartitions=1).select(
         F.expr("concat('readings_', id, '.csv') AS source_file"),
+        F.expr("0L AS part"),
         F.lit(",".join([HEADER_MARK, DIAGNOSIS_HEADING, *gene_ids])).alias("header_text"),
     )
-    return lines, headers
+    return MatrixFiles(lines, headers)
 
 
 def patients_per_cluster(readings: DataFrame, catalogue: Catalogue) -> DataFrame:

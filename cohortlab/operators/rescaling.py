@@ -10,6 +10,7 @@ from cohortlab.functions.statistics import NEGLIGIBLE
 from cohortlab.operators import kernels
 from cohortlab.operators.ranking import moments
 from cohortlab.operators.scoring import Rescaling
+from cohortlab.runtime import materialize
 from cohortlab.sources.matrix import Matrix, numbers_by_field
 
 
@@ -28,7 +29,7 @@ def standardized_within_file(matrix: Matrix) -> Rescaling:
         varying = F.when(spread["std"] >= NEGLIGIBLE, (number - spread["mean"]) / spread["std"])
         return varying.when(number.isNotNull(), 0.0)
 
-    headers = matrix.headers.join(per_file.hint("merge"), "source_file")
+    headers = materialize(matrix.headers.join(per_file.hint("merge"), "source_file"))
     return Rescaling(headers, F.zip_with(numbers_by_field(), "spreads", z_score))
 
 

@@ -6,8 +6,8 @@ score. Repeats add again, be it a gene listed twice, a gene twice in a header or
 By definition a score is a join of values to sets on the gene, and a sum per subject and set (``join_scores``).
 Long-form readings are scored that way, and so are matrices when the sets are too many to broadcast. But the join
 turns one matrix line into thousands of rows and shuffles hundreds of sums for it. So if the sets are small enough,
-each line is multiplied by them inside its task. Most subjects have one line, whose sums are then final and never
-shuffled. Only subjects with several lines go through a grouping, which combines them before its shuffle.
+each line is multiplied by them inside its task. Most patients have one line, whose sums are then final and never
+shuffled. Only the sums of returning patients go through a grouping, which combines them before its shuffle.
 """
 
 from __future__ import annotations
@@ -22,10 +22,15 @@ from pyspark.sql import functions as F
 
 from cohortlab import joins
 from cohortlab.functions.arrays import collect_scattered
-from cohortlab.operators import kernels
-from cohortlab.runtime import small_table
+from cohortlab.functions.statistics import MOMENTS, merged_moments, moments_of
+from cohortlab.joins import numbering
+from cohortlab.operators import kernels, ranking
+from cohortlab.runtime import concurrently, locked_cached_property
 from cohortlab.sources.catalogue import Catalogue
-from cohortlab.sources.matrix import Matrix, block_of, join_per_file, numbers_by_field, under_genes
+from cohortlab.sources.matrix import Matrix, under_genes
+
+# The id of a set that lists all genes, which is not that of any cluster or gene.
+ALL_GENES = ""
 
 _KERNEL_TYPES = {
     "dense_sums": "array<double>",
@@ -36,11 +41,6 @@ _KERNEL_TYPES = {
 }
 
 
-def numbering(like: DataFrame, ids: Sequence[str], key: str, number: str) -> DataFrame:
-    """A broadcast table of ids that were already checked and collected, each with its number from 0."""
-    return F.broadcast(small_table(like.sparkSession, enumerate(ids), f"{number} int, {key} string"))
-
-
 @dataclass(frozen=True)
 class GeneSets:
     """What to score: ``members`` pairs the text column ``key`` with a ``gene_id``, once per time it counts."""
@@ -48,11 +48,11 @@ class GeneSets:
     members: DataFrame
     key: str = "cluster_id"
 
-    @cached_property
+    @locked_cached_property
     def broadcastable(self) -> pa.Table | None:
         """The members as ``set_id`` and ``gene_id``, or None if they are too many to send to every task."""
         head = self.members.selectExpr(f"{self.key} AS set_id", "gene_id").limit(joins.BROADCAST_ROWS + 1).toArrow()
-        return head if len(head) <= joins.BROADCAST_ROWS else None
+        return head if joins.can_broadcast(len(head)) else None
 
     @cached_property
     def ids(self) -> list[str] | None:
@@ -63,6 +63,11 @@ class GeneSets:
         """The sets whose key occurs in ``wanted``."""
         return GeneSets(self.members.join(wanted, self.key, "left_semi"), self.key)
 
+    def with_all_genes(self) -> GeneSets:
+        """These sets and ``ALL_GENES``, in which a subject has a score just if it has one in any of them."""
+        genes = self.members.select(F.lit(ALL_GENES).alias(self.key), "gene_id").distinct()
+        return GeneSets(self.members.select(*genes.columns).union(genes), self.key)
+
     def attach(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Repeat each row for every time that a set lists its ``gene_id``. ``spread_by`` splits a dominant gene."""
         if self.broadcastable is None:
@@ -84,7 +89,8 @@ def single_genes(genes: DataFrame) -> GeneSets:
 class Rescaling:
     """Score ``values``, a double per field, in place of a line's numbers.
 
-    They may use the columns of ``headers``, which is the matrix's table of that name with anything joined to it.
+    They may use the columns of ``headers``, which is the matrix's table of that name, perhaps with statistics of
+    each field joined to it.
     """
 
     headers: DataFrame
@@ -97,13 +103,18 @@ def join_scores(values: DataFrame, sets: GeneSets, subject: Sequence[str] = ("pa
     Values are summed per subject and gene first, which leaves even a dominant subject with one row per gene. Those
     rows are brought together before the join multiplies them, so what the join makes needs no shuffle.
     """
-    per_gene = values.groupBy(*subject, "gene_id").agg(F.expr("sum(expr_value) AS total"), F.expr("count(*) AS n"))
+    per_gene = values.groupBy(*subject, "gene_id").agg(F.sum("expr_value").alias("total"), F.count("*").alias("n"))
     terms = sets.attach(per_gene.repartition(*subject), spread_by=subject)
-    return terms.groupBy(*subject, sets.key).agg(F.expr("sum(total) AS score"), F.expr("sum(n) AS n_values"))
+    return terms.groupBy(*subject, sets.key).agg(F.sum("total").alias("score"), F.sum("n").alias("n_values"))
 
 
 class Scorer:
-    """Scores some lines of a matrix per subject: by default the cases and controls, per patient and class."""
+    """Scores the lines of a matrix on some sets of genes.
+
+    ``lines`` are some of the matrix's patient lines, by default its cases and controls, and may have further columns.
+    Lines that agree in the columns ``subject`` add up to one score. By default those are the patient and the class;
+    a subject without ``patient_id`` must be a single line.
+    """
 
     def __init__(
         self,
@@ -118,33 +129,53 @@ class Scorer:
         self._sets = sets
         self._lines = matrix.subject_lines if lines is None else lines
         self._subject = list(subject or matrix.subject)
+        self._strata = [column for column in self._subject if column != "patient_id"]
         self._rescaling = rescaling
+        self._outline, members = concurrently(
+            matrix.lines.sparkSession, lambda: matrix.outline, lambda: sets.broadcastable
+        )
+        self._sets_fit_in_tasks = members is not None
         self._headers = rescaling.headers if rescaling else matrix.headers
 
     def scores(self, *, counted: bool = False) -> DataFrame:
         """One row per subject and set with a number: its ``score`` and, if ``counted``, its terms as ``n_values``."""
         measures = ["score", "n_values"] if counted else ["score"]
-        if self._sets.broadcastable is None:
-            return self._by_join(self._sets, self._subject).select(*self._subject, self._sets.key, *measures)
-        index = self._index(self._sets, self._sets.ids)
-        single, repeated = self._split_lines()
-        scores = self._line_scores(single, self._subject, index, measures)
-        if repeated is not None:
-            scores = scores.union(self._added_scores(repeated, self._subject, index, measures))
-        return self._named(scores).select(*self._subject, self._sets.key, *measures)
+        if self._sets_fit_in_tasks:
+            single, returning = self._split_scores(self._subject, measures)
+            scores = self._named(single.union(returning))
+        else:
+            scores = self._by_join(self._sets, self._subject)
+        return scores.select(*self._subject, self._sets.key, *measures)
 
     def scores_by(self, column: str) -> tuple[DataFrame, DataFrame]:
         """Scores per subject, set and value of a further column: of subjects known to have one line, and the rest."""
         columns = [*self._subject, column]
-        if self._sets.broadcastable is None:
-            scores = self._by_join(self._sets, columns).drop("n_values")
-            return scores.limit(0), scores
-        index = self._index(self._sets, self._sets.ids)
-        single, repeated = self._split_lines()
-        return (
-            self._named(self._line_scores(single, columns, index, ["score"])),
-            self._named(self._added_scores(repeated, columns, index, ["score"])),
-        )
+        if self._sets_fit_in_tasks:
+            single, returning = self._split_scores(columns, ["score"])
+            return self._named(single), self._named(returning)
+        scores = self._by_join(self._sets, columns).drop("n_values")
+        return scores.limit(0), scores
+
+    def moments(self) -> DataFrame:
+        """The moments of the scores per set and stratum, that is per value of the subject's other columns.
+
+        One grouping serves both kinds of lines, so the matrix is read once: it takes the moments of all patients
+        with one line together, and the total of each returning patient. A second one adds those totals in.
+        """
+        if not self._sets_fit_in_tasks:
+            return ranking.moments(self.scores(), [self._sets.key, *self._strata])
+        keys = ["set_no", *self._strata]
+        lines = self._headed_lines().withColumn("returning_id", F.expr("if(is_returning, patient_id, '')"))
+        sums = self._line_scores(lines, [*self._strata, "returning_id"], self._whole_index, ["score"])
+        groups = sums.groupBy(*keys, "returning_id").agg(F.sum("score").alias("total"), *moments_of("score"))
+        single = [F.expr(f"max(if(returning_id = '', {name}, NULL))") for name in MOMENTS]
+        returning = moments_of(F.expr("if(returning_id != '', total, NULL)"))
+        return self._named(groups.groupBy(*keys).agg(*merged_moments(single, returning)))
+
+    def t_scores(self) -> DataFrame:
+        """The ``contrast`` of cases and controls per set, within each stratum other than the class."""
+        within = [column for column in self._strata if column != "label"]
+        return ranking.contrast(self.moments(), [*within, self._sets.key])
 
     def vectors(self, set_ids: Sequence[str], *, averaged: bool = False) -> DataFrame:
         """One row per subject with a score in any of the sets: its ``features`` in their order, null if unscored.
@@ -158,56 +189,48 @@ class Scorer:
             return scores.groupBy(*self._subject).agg(features.alias("features"))
 
         sets = self._sets
-        if sets.broadcastable is None:
+        if not self._sets_fit_in_tasks:
             wanted = numbering(self._lines, set_ids, sets.key, "set_no")
             sets = sets.among(wanted)
             if sets.broadcastable is None:
                 return gather(self._by_join(sets, self._subject).join(wanted, sets.key))
-        index = self._index(sets, set_ids)
-        single, repeated = self._split_lines()
+        index = kernels.index_sets(sets.broadcastable, set_ids, self._matrix.leading_fields)
+        single, returning = self._split_lines()
         vectors = self._multiply(single, self._subject, index, ["dense_means" if averaged else "dense_sums"])
-        vectors = vectors.toDF(*self._subject, "features")
-        if repeated is None:
-            return vectors
-        return vectors.union(gather(self._added_scores(repeated, self._subject, index, measures)))
+        added = gather(self._added_scores(returning, self._subject, index, measures))
+        return vectors.toDF(*added.columns).union(added)
 
     def _by_join(self, sets: GeneSets, columns: Sequence[str]) -> DataFrame:
-        headed = join_per_file(self._lines, self._headers, block_of("line_no"))
-        values = under_genes(headed, self._rescaling.values if self._rescaling else numbers_by_field(), "expr_value")
-        return join_scores(values, sets, columns)
+        if self._rescaling is None:
+            return join_scores(self._matrix.numbers(self._lines), sets, columns)
+        headed = self._outline.join_per_file(self._lines, self._headers)
+        return join_scores(under_genes(headed, self._rescaling.values, "expr_value"), sets, columns)
 
-    def _split_lines(self) -> tuple[DataFrame, DataFrame | None]:
-        """The lines under their headers: those that are their subject's only one, and the others if there can be any.
+    @cached_property
+    def _whole_index(self) -> kernels.SetIndex:
+        return kernels.index_sets(self._sets.broadcastable, self._sets.ids, self._matrix.leading_fields)
 
-        Both halves read one shuffle of the lines, by block. Subjects are counted by a hash; if two collide, both
-        merely join the second half.
-        """
-        if {"source_file", "line_no"} <= set(self._subject):
-            return join_per_file(self._lines, self._headers, block_of("line_no")), None
-        placed = self._lines.withColumns({"block": block_of("line_no"), "subject_hash": F.xxhash64(*self._subject)})
-        only_lines = (
-            placed.groupBy("subject_hash")
-            .agg(F.expr("count(*) AS n_lines"), F.expr("min(struct(source_file, block)) AS place"))
-            .where("n_lines = 1")
-            .select("place.*", "subject_hash")
-        )
-        blocks = (
-            self._matrix.lines.select("source_file", block_of("line_no").alias("block"))
-            .unionByName(only_lines, allowMissingColumns=True)
-            .groupBy("source_file", "block")
-            .agg(F.expr("collect_list(subject_hash) AS single_subjects"))
-        )
-        blocks = join_per_file(blocks, self._headers, F.expr("block"))
-        headed = placed.join(blocks.hint("merge"), ["source_file", "block"])
-        is_single = "array_contains(single_subjects, subject_hash)"
-        return headed.where(is_single), headed.where(f"NOT {is_single}")
+    def _headed_lines(self) -> DataFrame:
+        if "patient_id" in self._subject:
+            return self._outline.join_and_mark_returning(self._lines, self._headers)
+        return self._outline.join_per_file(self._lines, self._headers).withColumn("is_returning", F.lit(False))
 
-    def _index(self, sets: GeneSets, set_ids: Sequence[str]) -> kernels.SetIndex:
-        return kernels.index_sets(sets.broadcastable, set_ids, self._matrix.leading_fields)
+    def _split_lines(self) -> tuple[DataFrame, DataFrame]:
+        """The lines that are their patient's only one, and the others. If lines are shuffled, both share that."""
+        lines = self._headed_lines()
+        return lines.where("NOT is_returning"), lines.where("is_returning")
+
+    def _split_scores(self, columns: Sequence[str], measures: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        single, returning = self._split_lines()
+        return (
+            self._line_scores(single, columns, self._whole_index, measures),
+            self._added_scores(returning, columns, self._whole_index, measures),
+        )
 
     def _multiply(
         self, headed: DataFrame, columns: Sequence[str], index: kernels.SetIndex, outputs: list[str]
     ) -> DataFrame:
+        """One row per line with a sum: its ``columns`` and the arrays that ``kernels.sum_sets`` gives."""
         values = self._rescaling.values if self._rescaling else F.col("line_text")
         lines = headed.select(*columns, "header_text", values.alias("values"))
         types = [*lines.dtypes[: len(columns)], *((name, _KERNEL_TYPES[name]) for name in outputs)]
@@ -217,6 +240,7 @@ class Scorer:
     def _line_scores(
         self, headed: DataFrame, columns: Sequence[str], index: kernels.SetIndex, measures: Sequence[str]
     ) -> DataFrame:
+        """One row per line and ``set_no`` with a number."""
         arrays = {name: {"score": "sums", "n_values": "counts"}[name] for name in measures}
         summed = self._multiply(headed, columns, index, ["set_nos", *arrays.values()])
         unfolded = summed.selectExpr("*", "posexplode_outer(set_nos) AS (at, set_no)")
@@ -225,13 +249,19 @@ class Scorer:
     def _added_scores(
         self, headed: DataFrame, columns: Sequence[str], index: kernels.SetIndex, measures: Sequence[str]
     ) -> DataFrame:
+        """``_line_scores``, added up over the lines that agree in ``columns``."""
         parts = self._line_scores(headed, columns, index, measures)
-        return parts.groupBy(*columns, "set_no").agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+        return parts.groupBy(*columns, "set_no").agg(*(F.sum(name).alias(name) for name in measures))
 
-    def _named(self, scores: DataFrame) -> DataFrame:
-        return scores.join(numbering(scores, self._sets.ids, self._sets.key, "set_no"), "set_no").drop("set_no")
+    def _named(self, rows: DataFrame) -> DataFrame:
+        return rows.join(numbering(rows, self._sets.ids, self._sets.key, "set_no"), "set_no").drop("set_no")
 
 
 def score_clusters(matrix: Matrix, catalogue: Catalogue, *, counted: bool = False) -> DataFrame:
     """Every subject's ``score`` in every cluster in which it has a number."""
     return Scorer(matrix, cluster_sets(catalogue)).scores(counted=counted)
+
+
+def cluster_t_scores(matrix: Matrix, catalogue: Catalogue) -> DataFrame:
+    """Every cluster that has a t-score, with the class moments behind it."""
+    return Scorer(matrix, cluster_sets(catalogue)).t_scores()

@@ -13,11 +13,13 @@ from cohortlab.errors import require_whole_number
 from cohortlab.functions.arrays import bind, constant
 from cohortlab.functions.statistics import NEGLIGIBLE, poisson_draw, two_sided_normal_tail, variance_from_sums
 from cohortlab.functions.study import CASE, CONTROL, DEFAULT_SEED
+from cohortlab.joins import numbering
+from cohortlab.operators.ordering import SortedTable
 from cohortlab.operators.products import product_sums
-from cohortlab.operators.ranking import contrast, moments, rank
-from cohortlab.operators.scoring import numbering
-from cohortlab.operators.vectors import ScoredCohort, centred, unfold
+from cohortlab.operators.ranking import contrast, moments, rank, rank_within
+from cohortlab.operators.vectors import centred, unfold
 from cohortlab.runtime import concurrently, materialize
+from cohortlab.sources.catalogue import Slots
 from cohortlab.sources.training import Examples
 
 DEFAULT_RESAMPLES = 200
@@ -27,17 +29,19 @@ SMALLEST_P_VALUE = 1e-300
 def false_discovery(contrasts: DataFrame) -> DataFrame:
     """Add each t's two-sided normal ``p_value`` and its ``q_value`` (Benjamini and Hochberg, 1995)."""
     tested = contrasts.withColumn("p_value", F.greatest(two_sided_normal_tail("t_score"), F.lit(SMALLEST_P_VALUE)))
-    stepped = tested.selectExpr("*", "p_value / cume_dist() OVER (ORDER BY p_value) AS step")
-    return stepped.selectExpr("*", "min(step) OVER (ORDER BY p_value DESC) AS q_value").drop("step")
+    ascending = SortedTable(tested, ["p_value", "cluster_id"])
+    q_value = ascending.least_from_here_on(F.col("p_value") * ascending.size / F.col("position"))
+    return ascending.rows.select(*tested.columns, q_value.alias("q_value"))
 
 
-def permutation_test(cohort: ScoredCohort, n_shuffles: int = DEFAULT_RESAMPLES, seed: int = DEFAULT_SEED) -> DataFrame:
+def permutation_test(
+    slots: Slots, examples: Examples, n_shuffles: int = DEFAULT_RESAMPLES, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """How often shuffled classes reach each cluster's absolute t.
 
     ``p_value`` compares with the same cluster, ``family_p_value`` with each shuffle's strongest cluster.
     """
     require_whole_number("the number of shuffles", n_shuffles, 1)
-    slots, examples = cohort.complete()
     (observed, centres), is_case = concurrently(
         examples.frame.sparkSession,
         lambda: _observe(examples),
@@ -66,20 +70,19 @@ def permutation_test(cohort: ScoredCohort, n_shuffles: int = DEFAULT_RESAMPLES,
 
 
 def bootstrap_top_share(
-    cohort: ScoredCohort, k: int, n_resamples: int = DEFAULT_RESAMPLES, seed: int = DEFAULT_SEED
+    slots: Slots, examples: Examples, k: int, n_resamples: int = DEFAULT_RESAMPLES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each ranked cluster's ``top_share``: the share of resamples in which it is among the best ``k``.
 
     A subject enters a resample a Poisson(1) number of times, so each class keeps its size on average.
     """
     require_whole_number("the number of resamples", n_resamples, 1)
-    slots, examples = cohort.complete()
     observed, centres = _observe(examples)
     lots = F.transform(F.sequence(F.lit(0), F.lit(n_resamples - 1)), lambda draw: _lot(seed, draw))
     copies, absent = F.transform(lots, poisson_draw), F.array_repeat(F.lit(0), n_resamples)
     weights = F.when(F.col("label") == CASE, F.concat(copies, absent)).otherwise(F.concat(absent, copies))
     resampled = _resampled_contrasts(examples, centres, weights, n_resamples)
-    wins = rank(resampled, k, within=["draw"], tie_break=F.col("offset")).groupBy("offset").count()
+    wins = rank_within(resampled, "draw", k, tie_break=F.col("offset")).groupBy("offset").count()
     return (
         rank(observed, tie_break=F.col("offset"))
         .join(wins, "offset", "left")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import constant
 from cohortlab.functions.statistics import COMPARED_DECIMALS, NEGLIGIBLE
-from cohortlab.functions.study import CASE, CONTROL, other_folds, utc_month
+from cohortlab.functions.study import CASE, CONTROL, fold_of, other_folds, utc_month
 from cohortlab.joins import join_lookup
-from cohortlab.operators.ranking import contrast, moments, pool, rank, t_scores
+from cohortlab.operators.ranking import contrast, moments, pool, rank, rank_within
 from cohortlab.operators.scoring import GeneSets, Scorer
 from cohortlab.runtime import materialize
 from cohortlab.sources.lines import LINE_COLUMNS
@@ -32,19 +32,18 @@ def rank_per_diagnosis(
     is_control = F.expr(f"label <=> {CONTROL}")
     lines = matrix.patient_lines.where(is_control | F.col("diagnosis").isin(*diagnoses))
     lines = lines.withColumn("stratum", F.when(~is_control, F.col("diagnosis")))
-    scores = Scorer(matrix, sets, lines=lines, subject=["patient_id", "stratum"]).scores()
+    per_stratum = Scorer(matrix, sets, lines=lines, subject=["patient_id", "stratum"]).moments()
     compared_in = F.when(F.expr("stratum IS NULL"), F.lit(list(diagnoses))).otherwise(F.array("stratum"))
-    sides = moments(scores, ["cluster_id", "stratum"]).select(
+    sides = per_stratum.select(
         "*", F.expr(f"if(stratum IS NULL, {CONTROL}, {CASE}) AS label"), F.explode(compared_in).alias("diagnosis")
     )
-    return rank(contrast(sides, ["diagnosis", "cluster_id"]), k, within=["diagnosis"])
+    return rank_within(contrast(sides, ["diagnosis", "cluster_id"]), "diagnosis", k)
 
 
 def contrasts_per(matrix: Matrix, sets: GeneSets, column: str) -> DataFrame:
     """The t-scores of each value of a line column, such as file or site, from its own lines alone. Nulls drop."""
     lines = matrix.subject_lines.where(f"{column} IS NOT NULL")
-    scores = Scorer(matrix, sets, lines=lines, subject=[column, *matrix.subject]).scores()
-    return t_scores(scores, [column, "cluster_id"])
+    return Scorer(matrix, sets, lines=lines, subject=[column, *matrix.subject]).t_scores()
 
 
 def meta_analysis(site_contrasts: DataFrame) -> DataFrame:
@@ -61,9 +60,10 @@ def meta_analysis(site_contrasts: DataFrame) -> DataFrame:
     )
 
 
-def fold_moments(scores: DataFrame) -> DataFrame:
-    """The materialized moments of scores per ``fold``, cluster and class."""
-    return materialize(moments(scores, ["fold", "cluster_id", "label"]))
+def fold_moments(matrix: Matrix, sets: GeneSets, n_folds: int) -> DataFrame:
+    """The materialized moments of the scores per cluster, class and ``fold`` of the patient."""
+    lines = matrix.subject_lines.withColumn("fold", fold_of("patient_id", n_folds))
+    return materialize(Scorer(matrix, sets, lines=lines, subject=["fold", *matrix.subject]).moments())
 
 
 def rank_per_training_split(per_fold: DataFrame, n_folds: int, k: int) -> DataFrame:
@@ -72,7 +72,7 @@ def rank_per_training_split(per_fold: DataFrame, n_folds: int, k: int) -> DataFr
     ``held_out_t`` is the cluster's t inside the fold, and ``n_folds`` the number of folds that choose it.
     """
     outside = per_fold.withColumn("fold", F.explode(other_folds("fold", n_folds)))
-    chosen = rank(contrast(pool(outside, ["fold", "cluster_id", "label"]), ["fold", "cluster_id"]), k, within=["fold"])
+    chosen = rank_within(contrast(pool(outside, ["fold", "cluster_id", "label"]), ["fold", "cluster_id"]), "fold", k)
     inside = contrast(per_fold, ["fold", "cluster_id"]).selectExpr("fold", "cluster_id", "t_score AS held_out_t")
     return chosen.join(inside, ["fold", "cluster_id"], "left").selectExpr(
         "*", "int(count(*) OVER (PARTITION BY cluster_id)) AS n_folds"
@@ -93,7 +93,7 @@ def rank_as_of_months(matrix: Matrix, sets: GeneSets, months: Sequence[str], k:
     covering = periods.withColumn("as_of_month", F.explode(constant(list(months), "array<string>")))
     covering = covering.where("month <= as_of_month AND (until IS NULL OR as_of_month < until)")
     keys = ["as_of_month", "cluster_id"]
-    return rank(contrast(pool(covering, [*keys, "label"]), keys), k, within=["as_of_month"])
+    return rank_within(contrast(pool(covering, [*keys, "label"]), keys), "as_of_month", k)
 
 
 def rerank_after_updates(matrix: Matrix, sets: GeneSets, updates: DataFrame, k: int) -> DataFrame:
@@ -118,18 +118,15 @@ def rerank_after_updates(matrix: Matrix, sets: GeneSets, updates: DataFrame, k:
         .selectExpr(*LINE_COLUMNS, "patient_id", f"{versions} AS (version, label)")
         .where("label IS NOT NULL")
     )
-    scores = Scorer(matrix, sets, lines=lines, subject=["version", *matrix.subject]).scores()
-    parts = moments(scores, ["version", "cluster_id", "label"])
+    parts = Scorer(matrix, sets, lines=lines, subject=["version", *matrix.subject]).moments()
     parts = parts.withColumn("version", F.expr("explode(if(version = 'both', array('old', 'new'), array(version)))"))
     keys = ["version", "cluster_id"]
-    ranked = rank(contrast(pool(parts, [*keys, "label"]), keys), within=["version"])
-    moves = ranked.groupBy("cluster_id").agg(
-        F.expr("max(if(version = 'new', rank_no, NULL)) AS rank_no"),
-        F.expr("max(if(version = 'new', t_score, NULL)) AS t_score"),
-        F.expr("max(if(version = 'old', rank_no, NULL)) AS old_rank_no"),
-        F.expr("max(if(version = 'old', t_score, NULL)) AS old_t_score"),
+    contrasts = materialize(contrast(pool(parts, [*keys, "label"]), keys).select(*keys, "t_score"))
+    new = rank(contrasts.where("version = 'new'"), k)
+    old = rank(contrasts.where("version = 'old'")).selectExpr(
+        "cluster_id", "rank_no AS old_rank_no", "t_score AS old_t_score"
     )
-    return moves.where(f"rank_no <= {k}").select("rank_no", "cluster_id", "t_score", "old_rank_no", "old_t_score")
+    return new.join(old, "cluster_id", "left").select("rank_no", "cluster_id", "t_score", "old_rank_no", "old_t_score")
 
 
 def replication(ranking: DataFrame, assay_contrasts: DataFrame) -> DataFrame:

@@ -10,23 +10,41 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import bind, collect_scattered, computed_once, constant, count_present, total
 from cohortlab.functions.statistics import NEGLIGIBLE
-from cohortlab.joins import join_lookup
+from cohortlab.joins import join_lookup, numbering
 from cohortlab.operators.ranking import moments
-from cohortlab.operators.scoring import Scorer, cluster_sets, numbering
+from cohortlab.operators.scoring import ALL_GENES, Scorer, cluster_sets
 from cohortlab.runtime import materialize
-from cohortlab.sources.catalogue import Catalogue, Slots, in_cluster_order, slots_of
+from cohortlab.sources.catalogue import Catalogue, Slots, slots_of
 from cohortlab.sources.matrix import Matrix
 from cohortlab.sources.training import Examples
 
-# Up to this many clusters, keeping every subject's full vector is cheaper than scoring the matrix a second time.
-KEPT_WIDTH = 4096
-
 
 def build_vectors(matrix: Matrix, catalogue: Catalogue, slots: Slots) -> DataFrame:
     """One row per subject with a score in any slot. An unscored slot is null, so later slots never shift."""
     return Scorer(matrix, cluster_sets(catalogue)).vectors(slots)
 
 
+def stored_examples(matrix: Matrix, catalogue: Catalogue, slots: Slots, *, keep_unscored: bool = False) -> Examples:
+    """``build_vectors``, materialized. With ``keep_unscored``, subjects scored only in other clusters stay."""
+    if keep_unscored:
+        vectors = Scorer(matrix, cluster_sets(catalogue).with_all_genes()).vectors([*slots, ALL_GENES])
+        vectors = vectors.withColumn("features", F.slice("features", 1, len(slots)))
+    else:
+        vectors = build_vectors(matrix, catalogue, slots)
+    return Examples(materialize(vectors), len(slots))
+
+
+def examples_on_all_clusters(matrix: Matrix, catalogue: Catalogue) -> tuple[Slots, Examples]:
+    """All clusters as slots, and the materialized vector of every subject that has any score."""
+    slots = slots_of(catalogue.clusters)
+    return slots, stored_examples(matrix, catalogue, slots)
+
+
+def has_a_score() -> Column:
+    """Whether any of a row's ``features`` is not null."""
+    return F.array_max("features").isNotNull()
+
+
 def vector_summary() -> list[Column]:
     """``scored_slots`` and ``score_total`` of a row's ``features``."""
     return [count_present("features").alias("scored_slots"), total("features").alias("score_total")]
@@ -51,42 +69,6 @@ def narrowed(vectors: DataFrame, slots: Slots, kept: Slots) -> Examples:
     return Examples(vectors.withColumn("features", computed_once(picked)), len(kept))
 
 
-class ScoredCohort:
-    """A labeled matrix scored on a whole catalogue, for work that first ranks clusters and then uses the best."""
-
-    def __init__(self, matrix: Matrix, catalogue: Catalogue) -> None:
-        sets = cluster_sets(catalogue)
-        self._catalogue = catalogue
-        self._scorer = Scorer(matrix, sets)
-        self._kept_slots = in_cluster_order(sets.ids) if sets.ids is not None and len(sets.ids) <= KEPT_WIDTH else None
-        self._kept = None if self._kept_slots is None else materialize(self._scorer.vectors(self._kept_slots))
-
-    def scores(self, **per_subject: Column) -> DataFrame:
-        """One row per patient, class and cluster with a ``score``, plus further columns made from the subject."""
-        if self._kept is None:
-            return self._scorer.scores().withColumns(per_subject)
-        return slot_scores(self._kept.withColumns(per_subject), self._kept_slots).drop("offset")
-
-    def complete(self) -> tuple[Slots, Examples]:
-        """All clusters as slots, and the vector of every subject that has any score."""
-        if self._kept is not None:
-            return self._kept_slots, Examples(self._kept, len(self._kept_slots))
-        slots = slots_of(self._catalogue.clusters)
-        return slots, self.examples(slots)
-
-    def examples(self, slots: Slots, *, keep_unscored: bool = False) -> Examples:
-        """The vectors on some slots. With ``keep_unscored``, subjects scored only in other clusters stay."""
-        if self._kept is None:
-            vectors = self._scorer.vectors(slots)
-            if keep_unscored:
-                subjects = self._scorer.scores().select("patient_id", "label").distinct()
-                features = F.expr(f"coalesce(features, array_repeat(double(NULL), {len(slots)}))")
-                vectors = subjects.join(vectors, ["patient_id", "label"], "left").withColumn("features", features)
-            return Examples(materialize(vectors), len(slots))
-        examples = narrowed(self._kept, self._kept_slots, slots)
-        return examples if keep_unscored else examples.where(F.expr("array_max(features) IS NOT NULL"))
-
-
 @dataclass(frozen=True)
 class Spreads:
     """The mean and population standard deviation of each feature."""

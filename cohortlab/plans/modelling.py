@@ -9,8 +9,8 @@ from cohortlab.functions.study import CASE, DEFAULT_FOLDS
 from cohortlab.jobs import steps, workflows
 from cohortlab.models import baselines, inspection, structure, validation
 from cohortlab.models.boosting import DEFAULT_TREES, VALIDATION_TREES, Classifier
-from cohortlab.operators.scoring import Scorer, cluster_sets
-from cohortlab.operators.vectors import ScoredCohort, build_vectors, vector_summary
+from cohortlab.operators.scoring import Scorer, cluster_sets, cluster_t_scores
+from cohortlab.operators.vectors import build_vectors, examples_on_all_clusters, stored_examples, vector_summary
 from cohortlab.plans.empty import empty_without_data
 from cohortlab.plans.ranking import MODEL_SIZE
 from cohortlab.runtime import materialize
@@ -156,9 +156,8 @@ def model_split_rules(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the best 100 clusters the trained model really uses, beside their t-scores."""
     study = Study(spark, folder)
-    cohort = ScoredCohort(study.labeled, study.catalogue)
-    ranking, slots = workflows.best_clusters(cohort.scores(), MODEL_SIZE)
-    classifier = Classifier.train(cohort.examples(slots), DEFAULT_TREES, slots)
+    ranking, slots = workflows.best_clusters(cluster_t_scores(study.labeled, study.catalogue), MODEL_SIZE)
+    classifier = Classifier.train(stored_examples(study.labeled, study.catalogue, slots), DEFAULT_TREES, slots)
     return ranking.join(inspection.slot_importance(spark, classifier), "cluster_id")
 
 
@@ -178,8 +177,7 @@ def explain_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
     """For each diagnosed patient, how far every cluster of the main selection pushed towards case or control."""
     study = Study(spark, folder)
     slots = study.catalogue.slots(study.selection())
-    examples = Examples(materialize(build_vectors(study.labeled, study.catalogue, slots)), len(slots))
-    classifier = Classifier.train(examples, DEFAULT_TREES, slots)
+    classifier = Classifier.train(stored_examples(study.labeled, study.catalogue, slots), DEFAULT_TREES, slots)
     return inspection.explain_predictions(classifier, build_vectors(study.unlabeled, study.catalogue, slots))
 
 
@@ -196,5 +194,5 @@ def case_subtypes(spark: SparkSession, folder: str) -> DataFrame:
 def score_components(spark: SparkSession, folder: str) -> DataFrame:
     """The patients on the three main axes of variation over all cluster scores."""
     study = Study(spark, folder)
-    _, examples = ScoredCohort(study.labeled, study.catalogue).complete()
+    _, examples = examples_on_all_clusters(study.labeled, study.catalogue)
     return structure.principal_components(examples, N_COMPONENTS)

@@ -10,7 +10,8 @@ from cohortlab.jobs import loading, steps
 from cohortlab.models.validation import training_splits
 from cohortlab.operators import cohorts
 from cohortlab.operators.vectors import slot_scores, unfold, vectors_per_selection
-from cohortlab.sources.matrix import Matrix, read_written_matrix
+from cohortlab.sources.matrix import Matrix
+from cohortlab.sources.matrix_files import read_written_matrix
 from cohortlab.sources.study import Study
 from cohortlab.sources.training import parse_training_lines, read_slots
 

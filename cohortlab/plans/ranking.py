@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.functions.study import DEFAULT_FOLDS, fold_of
+from cohortlab.functions.study import DEFAULT_FOLDS
 from cohortlab.jobs import steps
 from cohortlab.operators import distributions, ranking, rescaling, significance, strata
-from cohortlab.operators.scoring import Rescaling, Scorer, cluster_sets, join_scores, score_clusters
-from cohortlab.operators.vectors import ScoredCohort
+from cohortlab.operators.scoring import Rescaling, Scorer, cluster_sets, cluster_t_scores, join_scores, score_clusters
+from cohortlab.operators.vectors import examples_on_all_clusters
 from cohortlab.plans.empty import empty_without_data
 from cohortlab.sources.records import class_readings
 from cohortlab.sources.reports import RANKING_FIELDS, RANKING_SCHEMA
@@ -26,14 +26,17 @@ def _scores(study: Study) -> DataFrame:
     return score_clusters(study.labeled, study.catalogue)
 
 
+def _contrasts(study: Study) -> DataFrame:
+    return cluster_t_scores(study.labeled, study.catalogue)
+
+
 def _assay_contrasts(study: Study) -> DataFrame:
     return ranking.t_scores(join_scores(class_readings(study.table("gene_readings")), cluster_sets(study.catalogue)))
 
 
 def _rank_rescaled(study: Study, scale: Rescaling) -> DataFrame:
-    scores = Scorer(study.labeled, cluster_sets(study.catalogue), rescaling=scale).scores()
-    best = ranking.rank(ranking.t_scores(scores), REPORT_SIZE)
-    return best.select("rank_no", "cluster_id", "t_score", "case_mean", "control_mean")
+    contrasts = Scorer(study.labeled, cluster_sets(study.catalogue), rescaling=scale).t_scores()
+    return ranking.rank(contrasts, REPORT_SIZE).select("rank_no", "cluster_id", "t_score", "case_mean", "control_mean")
 
 
 @empty_without_data(RANKING_SCHEMA)
@@ -45,13 +48,14 @@ def rank_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def clusters_above_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Every cluster whose absolute t-score is above 3.5."""
-    strong = ranking.above_threshold(ranking.t_scores(_scores(Study(spark, folder))), T_THRESHOLD)
+    strong = ranking.above_threshold(_contrasts(Study(spark, folder)), T_THRESHOLD)
     return strong.select("cluster_id", "t_score", "case_n", "control_n")
 
 
 def class_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Count, total, mean and spread of every cluster's scores, for cases and for controls."""
-    return ranking.class_statistics(_scores(Study(spark, folder)))
+    study = Study(spark, folder)
+    return ranking.class_statistics(Scorer(study.labeled, cluster_sets(study.catalogue)).moments())
 
 
 def rank_diagnosis_contrasts(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,15 +69,14 @@ def rank_clusters_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """The best 20 clusters of every matrix file on its own."""
     study = Study(spark, folder)
     contrasts = strata.contrasts_per(study.labeled, cluster_sets(study.catalogue), "source_file")
-    return ranking.rank(contrasts, SHORTLIST_SIZE, within=["source_file"]).select("source_file", *_SHORTLIST)
+    return ranking.rank_within(contrasts, "source_file", SHORTLIST_SIZE).select("source_file", *_SHORTLIST)
 
 
 def rank_clusters_per_fold(spark: SparkSession, folder: str) -> DataFrame:
     """The best 100 clusters of each cross-validation training split, with their t among the held-out patients."""
     study = Study(spark, folder)
-    lines = study.labeled.subject_lines.withColumn("fold", fold_of("patient_id"))
-    scorer = Scorer(study.labeled, cluster_sets(study.catalogue), lines=lines, subject=["fold", *study.labeled.subject])
-    best = strata.rank_per_training_split(strata.fold_moments(scorer.scores()), DEFAULT_FOLDS, MODEL_SIZE)
+    per_fold = strata.fold_moments(study.labeled, cluster_sets(study.catalogue), DEFAULT_FOLDS)
+    best = strata.rank_per_training_split(per_fold, DEFAULT_FOLDS, MODEL_SIZE)
     return best.select("fold", "rank_no", "cluster_id", "t_score", "held_out_t", "n_folds")
 
 
@@ -104,7 +107,7 @@ def rank_clusters_from_readings(spark: SparkSession, folder: str) -> DataFrame:
 def replicate_ranking_on_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every cluster ranked on the matrices, with its t among the independent assay patients."""
     study = Study(spark, folder)
-    paired = strata.replication(ranking.rank(ranking.t_scores(_scores(study))), _assay_contrasts(study))
+    paired = strata.replication(ranking.rank(_contrasts(study)), _assay_contrasts(study))
     return paired.select("rank_no", "cluster_id", "t_score", "assay_t", "same_direction")
 
 
@@ -120,17 +123,17 @@ def score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_false_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Every cluster's p-value and false discovery rate, to choose the number of clusters on evidence."""
-    tested = significance.false_discovery(ranking.t_scores(_scores(Study(spark, folder))))
+    tested = significance.false_discovery(_contrasts(Study(spark, folder)))
     return tested.select("cluster_id", "t_score", "p_value", "q_value")
 
 
 def permutation_significance(spark: SparkSession, folder: str) -> DataFrame:
     """How often 200 shuffles of the classes reach each cluster's t, alone and across the whole catalogue."""
     study = Study(spark, folder)
-    return significance.permutation_test(ScoredCohort(study.labeled, study.catalogue))
+    return significance.permutation_test(*examples_on_all_clusters(study.labeled, study.catalogue))
 
 
 def bootstrap_selection_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """How often each cluster makes the top 20 in 200 resamples of the patients."""
     study = Study(spark, folder)
-    return significance.bootstrap_top_share(ScoredCohort(study.labeled, study.catalogue), SHORTLIST_SIZE)
+    return significance.bootstrap_top_share(*examples_on_all_clusters(study.labeled, study.catalogue), SHORTLIST_SIZE)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
+from functools import cached_property, partial
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,12 +27,16 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
+# Spark's default batch and partition sizes assume short rows, but a matrix line can be 100 kB long.
+BATCH_SIZES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Small batches reuse their buffers, and let the JVM and its Python worker work at the same time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # A compressed line is few bytes but much work, so even small shuffle partitions deserve their own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    # A matrix line is few bytes but much work, so even small shuffle partitions deserve their own task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # A matrix line can be 100 kB long, so the default of 4,096 rows would make very large batches.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Spark removes each of its checkpoints once nothing uses it, which a long-running stream depends on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down the building of plans.
@@ -40,7 +46,17 @@ SESSION_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. They give the same results on any other session."""
-    return SparkSession.builder.appName("cohortlab").config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName("cohortlab").config(map=SESSION_SETTINGS | dict(settings or {})).getOrCreate()
+    set_defaults(spark, BATCH_SIZES)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves unset, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,9 +87,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal an input that has too few splits over all cores. An input with enough is left as it is."""
+    """Repartition an input whose splits would leave most cores idle. Any other input is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *by)
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *by)
+
+
+def row_in_partition() -> Column:
+    """A row's number from 1 within its partition, which Spark keeps in the lower 33 bits of a generated id."""
+    return F.monotonically_increasing_id() % 2**33 + 1
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -91,6 +112,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+class locked_cached_property(cached_property):
+    """A cached property that runs Spark jobs. Threads that ask at the same time wait for a single computation."""
+
+    def __get__(self, instance: object, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -10,55 +10,29 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument
-from cohortlab.filesystem import list_names
 from cohortlab.functions.arrays import computed_once
 from cohortlab.functions.study import Classes
-from cohortlab.functions.text import PLAIN_NUMBER, first_field, number_sql, second_field
-from cohortlab.runtime import small_table
+from cohortlab.functions.text import PLAIN_NUMBER, first_field, is_patient_line, number_sql, second_field
+from cohortlab.joins import join_lookup
+from cohortlab.runtime import locked_cached_property, materialize
 from cohortlab.sources.lines import LineSource, read_lines
+from cohortlab.sources.outline import Outline
 
-HEADER_MARK = "PATIENT_ID"
-
-# A file's lines meet its header in blocks, dealt over at most this many lanes, so no file falls to one task.
-BLOCK_LINES = 32
-LANES = 4096
-# A written matrix is cut into parts that cover this many input lines.
-PART_LINES = 10_000
-
-# Most lines hold nothing but plain numbers and empty fields after the id, which one search over the line shows.
+# Most lines hold nothing but plain numbers and empty fields after the id. One search over the line shows that, and
+# its cells then need no check of their own.
 _HAS_UNUSUAL_FIELD = rf"line_text RLIKE r',(?!(?:{PLAIN_NUMBER})?+(?:,|\z))'"
 
 
-def is_header_line() -> Column:
-    """Whether ``line_text`` is a header line."""
-    return F.expr(f"line_text = '{HEADER_MARK}' OR startswith(line_text, '{HEADER_MARK},')")
-
-
-def block_of(line_no: str) -> Column:
-    """The block of consecutive lines that holds a line."""
-    return F.expr(f"{line_no} div {BLOCK_LINES}")
-
-
-def _lane_of(block: Column) -> Column:
-    return F.pmod(F.hash(block), F.lit(LANES))
-
-
-def numbers_by_field() -> Column:
-    """One element per field of a line under its header's ``genes``: the number if it is a number cell, else null."""
-
-    def parsed_by(number: str) -> str:
-        return f"zip_with(split(line_text, ','), genes, (text, gene) -> if(gene != '' AND text != '', {number}, NULL))"
-
-    return F.expr(f"if({_HAS_UNUSUAL_FIELD}, {parsed_by(number_sql('text'))}, {parsed_by('double(text)')})")
-
-
 @dataclass(frozen=True)
 class Matrix:
-    """A line table of matrix files, with or without the diagnosis field. All members are lazy."""
+    """A line table of matrix files, with or without the diagnosis field.
+
+    The first member that needs a header scans the lines for their ``outline``; all later ones share it.
+    """
 
     lines: DataFrame
     labeled: bool = True
@@ -91,8 +65,7 @@ class Matrix:
     @cached_property
     def patient_lines(self) -> DataFrame:
         """The patient lines with ``patient_id`` and, if labeled, ``diagnosis`` (empty if absent) and ``label``."""
-        lines = self.lines.withColumn("patient_id", first_field("line_text"))
-        lines = lines.where(f"patient_id NOT IN ('', '{HEADER_MARK}')")
+        lines = self.lines.where(is_patient_line()).withColumn("patient_id", first_field("line_text"))
         if not self.labeled:
             return lines
         diagnosis = second_field("line_text")
@@ -103,107 +76,70 @@ class Matrix:
         """The lines that are scored by default: those of cases and controls, or all if there is no diagnosis."""
         return self.patient_lines.where("label IS NOT NULL") if self.labeled else self.patient_lines
 
+    @locked_cached_property
+    def outline(self) -> Outline:
+        """The files' headers and returning patients, from one scan."""
+        return Outline(self.lines)
+
     @cached_property
     def headers(self) -> DataFrame:
-        """One row per file with a header: ``header_text``, ``genes`` and the ``lanes`` that its lines use.
-
-        ``genes`` has one element per header field, null where the field names no gene.
-        """
-        marked = self.lines.select(
-            "source_file",
-            _lane_of(block_of("line_no")).alias("lane"),
-            F.when(is_header_line(), F.struct("line_no", "line_text")).alias("header"),
-        )
-        files = marked.groupBy("source_file").agg(
-            F.expr("min(header).line_text AS header_text"), F.expr("sort_array(collect_set(lane)) AS lanes")
-        )
+        """One row per file with a header: its ``header_text``, and ``genes`` with each field's gene id or null."""
         genes = f"transform(split(header_text, ','), (id, i) -> if(i >= {self.leading_fields} AND id != '', id, NULL))"
-        return files.where("header_text IS NOT NULL").withColumn("genes", F.expr(genes))
+        return self.outline.headers.withColumn("genes", F.expr(genes))
 
     @cached_property
     def gene_columns(self) -> DataFrame:
         """One row per gene id in a header: ``source_file``, ``field_no`` (from 1) and ``gene_id``."""
-        return by_field(self.headers.select("source_file", "genes"), F.col("genes"), "gene_id").drop("genes")
-
-    @property
-    def files_without_header(self) -> DataFrame:
-        """The ``source_file`` of each file whose lines cannot be read, because nothing names their genes."""
-        files = self.lines.groupBy("source_file").agg(F.bool_or(is_header_line()).alias("has_header"))
-        return files.where("NOT has_header").select("source_file")
+        return _by_field(self.headers.select("source_file", "genes"), F.col("genes"), "gene_id").drop("genes")
 
     def with_header(self, lines: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``header_text`` and ``genes`` to some of this matrix's lines."""
-        return join_per_file(lines, self.headers, block_of("line_no"), how)
+        return self.outline.join_per_file(lines, self.headers, how)
 
     def cells(self, lines: DataFrame) -> DataFrame:
         """One row per cell of some patient lines: ``field_no``, ``gene_id``, ``cell_text`` and ``expr_value``."""
-        cells = under_genes(self.with_header(lines), F.split("line_text", ","), "cell_text")
-        return cells.withColumn("expr_value", computed_once(F.expr(number_sql("cell_text"))))
+        headed = self.with_header(lines).withColumn("is_unusual", F.expr(_HAS_UNUSUAL_FIELD))
+        value = F.expr(f"if(is_unusual, {number_sql('cell_text')}, double(nullif(cell_text, '')))")
+        cells = under_genes(headed, F.split("line_text", ","), "cell_text")
+        return cells.withColumn("expr_value", computed_once(value)).drop("is_unusual")
 
     def numbers(self, lines: DataFrame) -> DataFrame:
         """One row per number cell of some patient lines: ``field_no``, ``gene_id`` and ``expr_value``."""
         return self.cells(lines).where("cell_text != '' AND expr_value IS NOT NULL").drop("cell_text")
 
     def bad_cells(self) -> DataFrame:
-        """The cells that are neither numbers nor empty. Only lines with an unusual field are shuffled and split."""
+        """The cells that are neither numbers nor empty. Only lines with an unusual field are joined and split."""
         cells = self.cells(self.patient_lines.where(_HAS_UNUSUAL_FIELD))
         return cells.where("cell_text != '' AND expr_value IS NULL").drop("expr_value")
 
+    def lines_without_header(self) -> DataFrame:
+        """The lines of the files that have no header."""
+        files = materialize(self.outline.files_without_header)
+        return join_lookup(
+            self.lines, files, ["source_file"], max_rows=files.count(), spread_by=["line_no"], how="left_semi"
+        )
+
 
 MatrixSource = LineSource | Matrix
 
 
+def numbers_by_field() -> Column:
+    """One element per field of a line under its header's ``genes``: the number if it is a number cell, else null."""
+
+    def parsed_by(number: str) -> str:
+        return f"zip_with(split(line_text, ','), genes, (text, gene) -> if(gene != '' AND text != '', {number}, NULL))"
+
+    return F.expr(f"if({_HAS_UNUSUAL_FIELD}, {parsed_by(number_sql('text'))}, {parsed_by('double(text)')})")
+
+
 def under_genes(headed: DataFrame, values: Column, name: str) -> DataFrame:
     """Unpivot lines under their header to ``field_no``, ``gene_id`` and the field's element of ``values``."""
-    cells = by_field(headed, values, name).withColumn("gene_id", F.try_element_at("genes", "field_no"))
+    cells = _by_field(headed, values, name).withColumn("gene_id", F.try_element_at("genes", "field_no"))
     return cells.where("gene_id IS NOT NULL").drop("line_text", "header_text", "genes")
 
 
-def by_field(frame: DataFrame, values: Column, name: str) -> DataFrame:
+def _by_field(frame: DataFrame, values: Column, name: str) -> DataFrame:
     """One row per element that is not null, as column ``name`` beside its ``field_no`` from 1."""
     # A lambda inside the generator would keep it out of generated code, where the row's other arrays are not copied.
     placed = frame.withColumn("elements", values).selectExpr("*", f"posexplode_outer(elements) AS (offset, {name})")
     return placed.where(f"{name} IS NOT NULL").selectExpr(*frame.columns, "offset + 1 AS field_no", name)
-
-
-def join_per_file(rows: DataFrame, per_file: DataFrame, block: Column, how: str = "inner") -> DataFrame:
-    """Join rows to a table of ``source_file``, ``lanes`` and facts about the file.
-
-    That table grows with the number of files, so it is shuffled and not broadcast. Its rows are copied to each lane
-    of their file, which spreads a dominant file over thousands of tasks and costs a small file one copy.
-    """
-    copies = per_file.withColumn("lane", F.explode_outer("lanes")).drop("lanes")
-    laned = rows.withColumn("lane", _lane_of(block))
-    return laned.join(copies.hint("merge"), ["source_file", "lane"], how).drop("lane")
-
-
-def write_matrix_files(lines: DataFrame, headers: DataFrame, path: str) -> None:
-    """Write a line table of patient lines as text files that each start with their ``header_text``.
-
-    Every header gives a file in ``file=<source_file>/``, even if no patient follows. Only a file of more than
-    ``PART_LINES`` lines goes on in ``file=<source_file>@<n>/``; those parts are written in parallel and each start
-    with the header too. Lines of files without a header are left out.
-    """
-    body = lines.selectExpr("source_file", f"line_no div {PART_LINES} AS part", "line_no", "line_text")
-    parts = body.select("source_file", "part").union(headers.selectExpr("source_file", "0L AS part")).distinct()
-    heads = parts.join(headers.hint("merge"), "source_file").selectExpr(
-        "source_file", "part", "bigint(NULL) AS line_no", "header_text AS line_text"
-    )
-    header_first = Window.partitionBy("file").orderBy(F.asc_nulls_first("line_no"))
-    rows = (
-        heads.unionByName(body)
-        .withColumn("file", F.expr("concat_ws('@', url_encode(source_file), nullif(part, 0))"))
-        .withColumn("has_header", F.first("line_no").over(header_first).isNull())
-        .where("has_header")
-        .sortWithinPartitions("file", "line_no")
-    )
-    rows.select("file", "line_text").write.partitionBy("file").text(path)
-
-
-def read_written_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """What ``write_matrix_files`` wrote, with each file's parts put together again under one header."""
-    schema = "line_text string, file string"
-    has_files = any(name.startswith("file=") for name in list_names(spark, path))
-    rows = spark.read.schema(schema).text(path, lineSep="\n") if has_files else small_table(spark, [], schema)
-    rows = rows.withColumn("is_header", is_header_line()).where("NOT (is_header AND contains(file, '@'))")
-    return rows.selectExpr("url_decode(substring_index(file, '@', 1)) AS source_file", "is_header", "line_text")

@@ -1,16 +1,16 @@
-"""Parquet tables that change over time, on any file system and without a table format's libraries.
+"""Parquet tables that merges and streams keep current, on any file system and without a table format's libraries.
 
-A store is a folder of related tables. Each change is a batch: its rows go into new subfolders, and one empty marker
-file then makes them visible together. A job that stops earlier leaves no trace in what readers see. Nothing is ever
-overwritten or deleted, so a batch costs only its own rows; readers drop what later batches replace. A store has one
-writer at a time.
+A store is a folder of related tables. A change writes its rows into new ``batch=...`` subfolders, and then a small
+manifest that lists the folders to read. So a change appears in all tables at once or not at all, and costs only its
+own rows. Nothing is overwritten or deleted; readers drop what later batches replace. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,6 @@ from cohortlab.errors import InvalidArgument
 from cohortlab.joins import join_lookup
 from cohortlab.runtime import map_concurrently, small_table
 
-_COMPACTION = "compaction"
-
 
 @dataclass(frozen=True)
 class Table:
@@ -39,12 +37,34 @@ class Table:
     restated_by: str | None = None
     snapshot: bool = False
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The column names."""
         return StructType.fromDDL(self.schema).names
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """A store after ``version`` commits: the name of its ``last_change``, and each table's batches, oldest first."""
+
+    version: int
+    last_change: str | None
+    tables: dict[str, Table]
+    batches: dict[str, list[str]]
+
+    @classmethod
+    def latest(cls, spark: SparkSession, store: str) -> _Manifest | None:
+        path = filesystem.last_match(spark, f"{store}/manifests/*.json")
+        if path is None:
+            return None
+        saved = filesystem.read_json(spark, path)
+        tables = {name: Table(**table | {"key": tuple(table["key"])}) for name, table in saved["tables"].items()}
+        return cls(**saved | {"tables": tables})
+
+    def publish(self, spark: SparkSession, store: str) -> None:
+        filesystem.write_json(spark, f"{store}/manifests/{self.version:010d}.json", asdict(self))
+
+
 @dataclass(frozen=True)
 class Store:
     """The named ``tables`` under ``path``."""
@@ -55,38 +75,30 @@ class Store:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:
-        """An existing store, with the tables that it declared at its first commit."""
-        commits = cls(spark, path, {})._commits()
-        if not commits:
+        """An existing store, with the tables that its manifest declares."""
+        manifest = _Manifest.latest(spark, path)
+        if manifest is None:
             raise InvalidArgument(f"{path} holds no store")
-        declared = filesystem.read_json(spark, f"{path}/definitions/{commits[0][0]}.json")
-        tables = {name: Table(**(table | {"key": tuple(table["key"])})) for name, table in declared.items()}
-        return cls(spark, path, tables)
+        return cls(spark, path, manifest.tables)
 
-    def holds(self, batch_name: str) -> bool:
-        """Whether a batch of this name was committed."""
-        return any(name == batch_name for _, name in self._commits())
+    @property
+    def last_change(self) -> str | None:
+        """The name under which the latest change was committed."""
+        return self._manifest().last_change
 
-    def commit(self, batch_name: str, **frames: DataFrame) -> None:
+    def commit(self, change: str, **frames: DataFrame) -> None:
         """Write rows to some of the tables, all or nothing."""
-        n_earlier = len(self._commits())
-        batch = f"{n_earlier:010d}-{uuid.uuid4().hex}"
-        if not n_earlier:
-            declared = {name: asdict(table) for name, table in self.tables.items()}
-            filesystem.write_json(self.spark, f"{self.path}/definitions/{batch}.json", declared)
-        elif Store.open(self.spark, self.path).tables != self.tables:
-            raise InvalidArgument(f"{self.path} is the store of another kind of job")
-
-        def write(table: str) -> None:
-            frames[table].selectExpr(*self.tables[table].columns).write.parquet(f"{self.path}/{table}/batch={batch}")
+        self._write(replace(self._manifest(), last_change=change), frames)
 
-        map_concurrently(self.spark, write, frames)
-        filesystem.create_file(self.spark, f"{self.path}/commits/{batch}.{batch_name}")
+    def compact(self) -> None:
+        """Write the current rows as one batch. Readers skip all earlier batches, which may then be archived."""
+        emptied = replace(self._manifest(), batches={table: [] for table in self.tables})
+        self._write(emptied, {table: self.read(table) for table in self.tables})
 
     def read(self, table: str) -> DataFrame:
         """A table's current rows. The frame keeps showing these rows after later commits."""
-        batches = self._batches(table)
-        return self._current(table, self._rows(table, batches), batches)
+        batches = self._manifest().batches
+        return self._current(table, self._rows(table, batches[table]), batches)
 
     def find(self, table: str, wanted: DataFrame, n_wanted: int | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted`` in its columns, which must be part of any key.
@@ -94,8 +106,8 @@ class Store:
         ``wanted`` is counted unless its size is given. If it is small, the table is scanned but not shuffled. In a
         table without a key, a scan of just those columns first picks the batches that are worth reading.
         """
-        batches = self._batches(table)
-        if batches and n_wanted is None:
+        batches = self._manifest().batches
+        if batches[table] and n_wanted is None:
             n_wanted = wanted.count()
 
         def matching(among: Sequence[str]) -> DataFrame:
@@ -105,24 +117,28 @@ class Store:
             on = wanted.columns
             return join_lookup(rows, wanted, on, max_rows=n_wanted, spread_by=["row_index"], how="left_semi")
 
-        if len(batches) > 1 and not self.tables[table].key:
-            batches = sorted(row.batch for row in matching(batches).select("batch").distinct().collect())
-        return self._current(table, matching(batches), batches)
+        if len(batches[table]) > 1 and not self.tables[table].key:
+            batches[table] = sorted(row.batch for row in matching(batches[table]).select("batch").distinct().collect())
+        return self._current(table, matching(batches[table]), batches)
 
-    def compact(self) -> None:
-        """Write the current rows as one batch. Readers skip all earlier batches, which may then be archived."""
-        self.commit(_COMPACTION, **{table: self.read(table) for table in self.tables})
+    def _manifest(self) -> _Manifest:
+        manifest = _Manifest.latest(self.spark, self.path)
+        if manifest is None:
+            return _Manifest(0, None, dict(self.tables), {table: [] for table in self.tables})
+        if manifest.tables != self.tables:
+            raise InvalidArgument(f"{self.path} is the store of another kind of job")
+        return manifest
+
+    def _write(self, base: _Manifest, frames: Mapping[str, DataFrame]) -> None:
+        # The random part keeps a retry apart from what a stopped attempt left behind.
+        batch = f"{base.version + 1:010d}-{uuid.uuid4().hex}"
 
-    def _commits(self) -> list[tuple[str, str]]:
-        markers = filesystem.list_names(self.spark, f"{self.path}/commits")
-        return [(batch, name) for batch, _, name in (marker.partition(".") for marker in markers)]
+        def write(table: str) -> None:
+            frames[table].selectExpr(*self.tables[table].columns).write.parquet(f"{self.path}/{table}/batch={batch}")
 
-    def _batches(self, table: str) -> list[str]:
-        commits = self._commits()
-        start = max((place for place, (_, name) in enumerate(commits) if name == _COMPACTION), default=0)
-        written = set(filesystem.list_names(self.spark, f"{self.path}/{table}"))
-        batches = [batch for batch, _ in commits[start:] if f"batch={batch}" in written]
-        return batches[-1:] if self.tables[table].snapshot else batches
+        map_concurrently(self.spark, write, frames)
+        extended = {table: [*base.batches[table], batch] for table in frames}
+        replace(base, version=base.version + 1, batches=base.batches | extended).publish(self.spark, self.path)
 
     def _rows(self, table: str, batches: Sequence[str], *more: str) -> DataFrame:
         schema = f"{self.tables[table].schema}, batch string"
@@ -132,21 +148,19 @@ class Store:
         reader = self.spark.read.schema(schema).option("basePath", folder)
         return reader.parquet(*(f"{folder}/batch={batch}" for batch in batches)).select("*", *more)
 
-    def _current(self, table: str, rows: DataFrame, batches: Sequence[str]) -> DataFrame:
+    def _current(self, table: str, rows: DataFrame, batches: Mapping[str, Sequence[str]]) -> DataFrame:
         definition = self.tables[table]
-        if definition.key and len(batches) > 1:
+        if definition.key and len(batches[table]) > 1:
             merge = "sum({0}) AS {0}" if definition.additive else "max_by({0}, batch) AS {0}"
             values = [F.expr(merge.format(name)) for name in definition.columns if name not in definition.key]
             rows = rows.groupBy(*definition.key).agg(F.expr("max(batch) AS batch"), *values)
-        if definition.restated_by and batches:
-            rows = self._without_restated(rows, definition.restated_by, after=batches[0])
+        if definition.restated_by and batches[table]:
+            later = [batch for batch in batches[definition.restated_by] if batch > batches[table][0]]
+            rows = self._without_restated(rows, definition.restated_by, later) if later else rows
         return rows.selectExpr(*definition.columns)
 
-    def _without_restated(self, rows: DataFrame, table: str, after: str) -> DataFrame:
-        later = [batch for batch in self._batches(table) if batch > after]
-        if not later:
-            return rows
-        key, restated = self.tables[table].key, self._rows(table, later)
+    def _without_restated(self, rows: DataFrame, table: str, batches: Sequence[str]) -> DataFrame:
+        key, restated = self.tables[table].key, self._rows(table, batches)
         since = restated.groupBy(*key).agg(F.expr("max(batch) AS since"))
         dated = join_lookup(rows, since, key, max_rows=restated.count(), spread_by=rows.columns, how="left")
         return dated.where("since IS NULL OR batch >= since")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import filesystem
 from cohortlab.functions.arrays import computed_once, scatter, zero_filled
-from cohortlab.functions.text import matches_sql, number_sql
+from cohortlab.functions.text import UNPADDED_NUMBER, is_finite_sql, matches_sql
 from cohortlab.runtime import materialize, spread
 from cohortlab.sources.catalogue import Slots
 from cohortlab.sources.lines import LINE_COLUMNS, LineSource, read_lines, write_lines
@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 # Names the cluster behind each feature, beside a training file or a model. Spark's readers skip it.
 SLOTS_FILE = "_slots.json"
 
+# A label and its ``index:number`` pairs. The repetition is possessive, so that a line of any length can be matched.
+_WELL_FORMED_LINE = rf" *{UNPADDED_NUMBER}(?: +[0-9]{{1,6}}:{UNPADDED_NUMBER})*+ *"
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -39,28 +42,28 @@ def parse_training_lines(lines: DataFrame) -> DataFrame:
     Blank lines and comments are ``ignored``. A line is ``valid`` if its label is a number equal to 0 or 1 and its
     other tokens are ``index:number`` with indexes that rise from 1 or more. Any other line is ``invalid``.
     """
-    index = f"if({matches_sql('token', '[0-9]{1,6}:[^:]*+')}, try_cast(substring_index(token, ':', 1) AS int), NULL)"
-    value = number_sql("substring_index(token, ':', -1)")
-    pairs = f"transform(slice(tokens, 2, size(tokens)), token -> struct({index} AS index, {value} AS value))"
-    lines = spread(lines, "source_file", "line_no")
-    parsed = lines.selectExpr(*LINE_COLUMNS, "array_remove(split(line_text, ' '), '') AS tokens").select(
-        *LINE_COLUMNS,
-        F.expr("size(tokens) = 0 OR startswith(get(tokens, 0), '#') AS is_ignored"),
-        F.expr(f"{number_sql('get(tokens, 0)')} AS label"),
-        computed_once(F.expr(pairs)).alias("pairs"),
-    )
-    is_valid = """
-        label IN (0, 1)
-        AND forall(pairs, pair -> pair.index > 0 AND pair.value IS NOT NULL)
-        AND pairs.index = array_distinct(sort_array(pairs.index))
+    numbers = f"""
+        CASE WHEN {matches_sql("line_text", _WELL_FORMED_LINE)} THEN struct(
+            double(substring_index(ltrim(line_text), ' ', 1)) AS label,
+            CAST(regexp_extract_all(line_text, ' ([0-9]++):') AS array<int>) AS indexes,
+            CAST(regexp_extract_all(line_text, ':([^ ]++)') AS array<double>) AS values
+        ) END
+    """
+    is_valid = f"""
+        numbers.label IN (0, 1)
+        AND NOT array_contains(numbers.indexes, 0)
+        AND numbers.indexes = array_distinct(sort_array(numbers.indexes))
+        AND {is_finite_sql("greatest(array_max(numbers.values), -array_min(numbers.values), 0)")}
     """
+    is_ignored = "left(ltrim(line_text), 1) IN ('', '#')"
+    parsed = spread(lines, "source_file", "line_no").withColumn("numbers", computed_once(F.expr(numbers)))
     return parsed.withColumn("is_valid", F.expr(is_valid)).selectExpr(
         *LINE_COLUMNS,
-        "CASE WHEN is_ignored THEN 'ignored' WHEN is_valid THEN 'valid' ELSE 'invalid' END AS status",
-        "if(is_valid, int(label), NULL) AS label",
-        "if(is_valid, pairs.index, NULL) AS indexes",
-        "if(is_valid, pairs.value, NULL) AS values",
-        "if(is_valid, coalesce(array_max(pairs.index), 0), NULL) AS last_index",
+        f"CASE WHEN is_valid THEN 'valid' WHEN {is_ignored} THEN 'ignored' ELSE 'invalid' END AS status",
+        "if(is_valid, int(numbers.label), NULL) AS label",
+        "if(is_valid, numbers.indexes, NULL) AS indexes",
+        "if(is_valid, numbers.values, NULL) AS values",
+        "if(is_valid, coalesce(array_max(numbers.indexes), 0), NULL) AS last_index",
     )
 
 

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import add_arrays
+from cohortlab.functions.text import is_header_line
 from cohortlab.joins import join_lookup
 from cohortlab.operators.scoring import GeneSets, Scorer
 from cohortlab.runtime import materialize
 from cohortlab.sources.catalogue import Slots
 from cohortlab.sources.lines import LINE_COLUMNS, LINES_SCHEMA
-from cohortlab.sources.matrix import Matrix, is_header_line
+from cohortlab.sources.matrix import Matrix
 from cohortlab.sources.store import Store, Table
 
 RECEIVED_TABLES = {
@@ -59,7 +60,8 @@ class Arrival:
         self._new_lines = self._batch.subject_lines.select(*LINE_COLUMNS, "patient_id")
         first_header = F.min(F.when(is_header_line(), F.struct("line_no", "line_text")))
         files = materialize(batch.groupBy("source_file").agg(first_header.alias("header")))
-        self._old_headers = store.find("headers", files.select("source_file"))
+        self._n_files = files.count()
+        self._old_headers = store.find("headers", files.select("source_file"), self._n_files)
         comes_first = "header IS NOT NULL AND (line_no IS NULL OR header.line_no < line_no)"
         changed = files.join(self._old_headers, "source_file", "left").where(comes_first)
         self._new_headers = changed.select("source_file", "header.*")
@@ -71,6 +73,15 @@ class Arrival:
         """The rows that record this arrival in the store."""
         return {"lines": self._new_lines, "headers": self._new_headers}
 
+    @property
+    def unsettled_rows(self) -> dict[str, DataFrame]:
+        """``rows`` without the lines of files that start with their header, which no other can displace."""
+        settled = self._old_headers.union(self._new_headers).where("line_no = 1").select("source_file")
+        lines = join_lookup(
+            self._new_lines, settled, ["source_file"], max_rows=self._n_files, spread_by=["line_no"], how="left_anti"
+        )
+        return {"lines": lines, "headers": self._new_headers}
+
     def unread(self) -> Matrix:
         """The lines not yet read under their current header: the new ones, and earlier ones with a new header."""
         return self._with_new_lines(self._reopened)

@@ -45,7 +45,8 @@ def stream_matrix_ingest(
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
         arrival = Arrival(tables, batch, labeled=False)
         unread = arrival.unread()
-        return arrival.rows | {"observations": unread.numbers(unread.patient_lines), "quarantine": unread.bad_cells()}
+        cells = {"observations": unread.numbers(unread.patient_lines), "quarantine": unread.bad_cells()}
+        return arrival.unsettled_rows | cells
 
     return start(open_stream(spark, lines, LINES_SCHEMA), tables, changes, interval)
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlab.runtime import set_defaults
 from cohortlab.sources.store import Store
 
 # No record is ever too late, so state is never evicted and has to live on disk. A session's own choices come first.
@@ -49,7 +50,7 @@ def start(
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         name = f"micro-batch-{batch_id}"
-        if store.holds(name):
+        if store.last_change == name:
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
         else:
@@ -64,9 +65,7 @@ def start(
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set what the session leaves unset, just while a query starts and takes its own copy of the settings."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    unset = set_defaults(spark, settings)
     try:
         yield
     finally:

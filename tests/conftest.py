@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from cohortlab import joins
 from cohortlab.runtime import build_session
+from cohortlab.sources import outline
 from tests import studies
 
 
@@ -43,7 +44,15 @@ def odd_study(tmp_path_factory: pytest.TempPathFactory) -> str:
     return studies.write_study(tmp_path_factory.mktemp("odd"), studies.odd_tables())
 
 
+@pytest.fixture
+def huge_matrix(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Take a matrix's headers and returning patients for too many to broadcast, while the catalogue still fits."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(outline, "can_broadcast", lambda max_rows: False)
+
+
 @pytest.fixture
 def nothing_broadcast(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make every size check fail, so that the ways meant for huge lookup tables run."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)

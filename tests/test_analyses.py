@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from cohortlab.models import structure
-from cohortlab.operators import products, vectors
+from cohortlab.operators import products
 from cohortlab.plans import genes, genes_sql, modelling, preparation_sql, quality, ranking
 from cohortlab.plans.common_sql import CATALOGUE, READINGS, utc
 from tests import brute_force
@@ -82,7 +82,6 @@ def test_bootstrap_shares_are_near_their_chances(answer, scores):
 
 def test_ways_for_very_wide_catalogues_give_the_same_rows(spark, odd_study, results, monkeypatch):
     monkeypatch.setattr(products, "TILE", 32)
-    monkeypatch.setattr(vectors, "KEPT_WIDTH", 0)
     monkeypatch.setattr(structure, "DIRECT_WIDTH", 0)
     for name, result in run_queries(spark, MATRIX_PRODUCTS, odd_study).items():
         assert_same_rows(result.result(), results[name].result())

@@ -37,11 +37,11 @@ def stream_roughly(tmp_path, monkeypatch):
     monkeypatch.setattr(source, "FILES_PER_MICRO_BATCH", 1)
     commit = Store.commit
 
-    def stop_before(self, batch_name, **frames):
+    def stop_before(self, change, **frames):
         raise InterruptedError
 
-    def stop_after(self, batch_name, **frames):
-        commit(self, batch_name, **frames)
+    def stop_after(self, change, **frames):
+        commit(self, change, **frames)
         raise InterruptedError
 
     def feed(table, start_job):
@@ -58,7 +58,7 @@ def stream_roughly(tmp_path, monkeypatch):
                     patch.setattr(Store, "commit", stop)
                     start_job(str(tmp_path / "inbox")).wait()
             tables = start_job(str(tmp_path / "inbox")).wait()
-        assert tables.holds("micro-batch-2")
+        assert tables.last_change == "micro-batch-2"
         return tables
 
     return feed
@@ -77,6 +77,7 @@ def test_streamed_observations(spark, study, store, stream_roughly):
     """
     assert_states(tables.read("observations"), arrivals_sql.STREAM_MATRIX_INGEST, study)
     assert_states(tables.read("quarantine"), bad_cells, study)
+    assert {row.source_file for row in tables.read("lines").collect()} == {"headless.csv", "last.csv", "two heads.csv"}
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, store):

@@ -18,7 +18,7 @@ from cohortlab.models.validation import Validation
 from cohortlab.operators.cohorts import fill_missing_diagnosis
 from cohortlab.operators.scoring import score_clusters
 from cohortlab.runtime import small_table
-from cohortlab.sources import matrix as matrix_files
+from cohortlab.sources import matrix_files
 from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.lines import LINE_COLUMNS
 from cohortlab.sources.matrix import Matrix

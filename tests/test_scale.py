@@ -12,10 +12,14 @@ from cohortlab.errors import InvalidArgument
 from cohortlab.joins import join_lookup
 from cohortlab.operators.distributions import exact_medians
 from cohortlab.operators.graphs import connected_components, greedy_exclusions
+from cohortlab.operators.ordering import SortedTable
+from cohortlab.operators.scoring import cluster_t_scores
 from cohortlab.operators.significance import shuffled_cases
 from cohortlab.plans import quality, ranking
 from cohortlab.runtime import scratch_folder, shared_folder, small_table
+from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.matrix import Matrix
+from tests.studies import CATALOGUE, line_table
 
 
 @pytest.fixture
@@ -28,10 +32,11 @@ def fixed_partitions(spark):
 
 @pytest.fixture
 def executed_plan(capsys):
-    def explain(frame):
+    def explain(frame, mode="simple"):
         frame.collect()
-        frame.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+        frame.explain(mode)
+        plan = capsys.readouterr().out
+        return plan.split("== Initial Plan ==")[0] if mode == "simple" else plan
 
     return explain
 
@@ -41,9 +46,26 @@ def largest_task_share(frame):
     return max(sizes) / sum(sizes)
 
 
-def test_ranking_shuffles_its_lines_once_and_no_cells(spark, sample_study, executed_plan):
-    plan = executed_plan(ranking.clusters_above_threshold(spark, sample_study))
-    assert re.search(r"ReusedExchange \[[^\]]*line_text", plan)
+def shuffles_of(plan, column):
+    """How many exchanges of a formatted plan carry a column."""
+    return len(re.findall(rf"^\(\d+\) ShuffleQueryStage\nOutput .*\b{column}#", plan, re.MULTILINE))
+
+
+def test_ranking_shuffles_no_line_while_the_headers_are_small(spark, executed_plan):
+    lines = spark.range(1, 4000, numPartitions=spark.sparkContext.defaultParallelism).selectExpr(
+        "'only.csv' AS source_file",
+        "id AS line_no",
+        "if(id = 7, 'PATIENT_ID,dx,101', concat_ws(',', id % 3000, 1 + id % 2 * 3, id)) AS line_text",
+    )
+    plan = executed_plan(cluster_t_scores(Matrix(lines), Catalogue(line_table(spark, CATALOGUE))), "formatted")
+    assert shuffles_of(plan, "line_text") == shuffles_of(plan, "gene_id") == 0
+
+
+@pytest.mark.parametrize("query", [ranking.clusters_above_threshold, ranking.score_quantiles])
+def test_a_huge_matrix_is_shuffled_once_and_its_cells_never(spark, sample_study, executed_plan, huge_matrix, query):
+    plan = executed_plan(query(spark, sample_study), "formatted")
+    n_reused = len(re.findall(r"ReusedExchange \[Reuses.*\nOutput .*\bline_text#", plan))
+    assert shuffles_of(plan, "line_text") - n_reused == 1
     assert not re.search(r"hashpartitioning\([^)]*gene_id|Cartesian|NestedLoop|BatchEvalPython", plan)
 
 
@@ -58,12 +80,25 @@ def test_a_cell_is_parsed_once(spark, sample_study, executed_plan):
     assert sum("try_cast(cell_text" in operator for operator in plan.splitlines()) == 1
 
 
-def test_a_dominant_file_is_spread_over_the_tasks(spark, fixed_partitions):
-    lines = spark.range(1, 40_000).selectExpr(
+@pytest.mark.parametrize("way", ["spark", "huge_matrix"])
+def test_a_dominant_file_and_patient_are_spread_over_the_tasks(request, spark, fixed_partitions, way):
+    request.getfixturevalue(way)
+    lines = spark.range(1, 40_000, numPartitions=1).selectExpr(
         "'only.csv' AS source_file", "id AS line_no", "if(id = 777, 'PATIENT_ID,dx,g', 'QC-POOL,1,2') AS line_text"
     )
     matrix = Matrix(lines)
     assert largest_task_share(matrix.numbers(matrix.patient_lines)) < 0.2
+    assert largest_task_share(matrix.outline.join_and_mark_returning(matrix.patient_lines, matrix.headers)) < 0.2
+
+
+def test_a_table_is_numbered_across_partitions_however_many_rows_tie(spark, fixed_partitions):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, id, 0) AS key", "double(id * 7919 % 4001 + id) AS value")
+    table = SortedTable(rows, ["key", "id"])
+    found = table.rows.withColumn("least", table.least_from_here_on(F.col("value"))).toPandas()
+    found = found.sort_values(["key", "id"])
+    assert table.size == 3000 and list(found.position) == list(range(1, 3001))
+    assert list(found.least) == list(found.value[::-1].cummin()[::-1])
+    assert largest_task_share(table.rows) < 0.2
 
 
 def test_a_dominant_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, fixed_partitions):

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument
 from cohortlab.operators.ranking import above_threshold, class_statistics, moments, pool, rank, t_scores
-from cohortlab.operators.scoring import score_clusters
-from cohortlab.operators.vectors import ScoredCohort, build_vectors
+from cohortlab.operators.scoring import Scorer, cluster_sets, score_clusters
+from cohortlab.operators.vectors import build_vectors, stored_examples
 from cohortlab.runtime import materialize, small_table
 from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.matrix import Matrix
 from cohortlab.sources.reports import RANKING_FIELDS
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.studies import BAD_CELLS, CATALOGUE, MATRIX, NUMBER_SPELLINGS, SELECTION, line_table
 
 SCORES = {
@@ -26,15 +26,14 @@ SCORES = {
 }
 
 
-@pytest.fixture(params=["multiplied", "joined"])
-def either_way(request):
-    """Score by the in-task product, then by the join that takes over for a huge catalogue."""
-    if request.param == "joined":
-        request.getfixturevalue("nothing_broadcast")
+@pytest.fixture(params=["spark", "huge_matrix", "nothing_broadcast"])
+def every_way(request):
+    """Score with everything broadcast, then with shuffled lines, then by the join that serves a huge catalogue."""
+    request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def score(spark, either_way):
+def score(spark, every_way):
     def by_cluster(matrix, catalogue=CATALOGUE):
         scores = {}
         for row in score_clusters(Matrix(line_table(spark, matrix)), Catalogue(line_table(spark, catalogue))).collect():
@@ -78,7 +77,7 @@ def test_a_matrix_may_have_more_columns_than_a_dataframe(score):
     assert score(f"PATIENT_ID,dx,{genes}\np,1,{genes}", "1,x,Human,x,5;20999") == {"1": {"p": 21_004}}
 
 
-def test_a_missing_score_shifts_no_slot(spark, either_way):
+def test_a_missing_score_shifts_no_slot(spark, every_way):
     matrix, catalogue = Matrix(line_table(spark, MATRIX)), Catalogue(line_table(spark, CATALOGUE))
     slots = catalogue.slots(line_table(spark, SELECTION))
     vectors = {row.patient_id: row.features for row in build_vectors(matrix, catalogue, slots).collect()}
@@ -86,15 +85,24 @@ def test_a_missing_score_shifts_no_slot(spark, either_way):
     assert vectors["a3"] == [8, None, 8] and vectors["n3"] == [3, 13, 0]
 
 
-def test_patients_without_any_selected_score_drop_unless_kept(spark, either_way):
-    cohort = ScoredCohort(Matrix(line_table(spark, MATRIX)), Catalogue(line_table(spark, CATALOGUE)))
-    assert rows_of(cohort.examples(("13", "16")).frame) == [("a1", 1, [2, None]), ("a2", 1, [4, None])]
-    assert rows_of(cohort.examples(("13", "16"), keep_unscored=True).frame)[2:4] == [
+def test_patients_without_any_selected_score_drop_unless_kept(spark, every_way):
+    inputs = (Matrix(line_table(spark, MATRIX)), Catalogue(line_table(spark, CATALOGUE)), ("13", "16"))
+    assert rows_of(stored_examples(*inputs).frame) == [("a1", 1, [2, None]), ("a2", 1, [4, None])]
+    assert rows_of(stored_examples(*inputs, keep_unscored=True).frame)[2:4] == [
         ("a3", 1, [None, None]),
         ("n1", 0, [None, None]),
     ]
 
 
+def test_moments_in_one_pass_are_those_of_the_scores(spark, every_way):
+    # All cases return, some controls do, and a1 comes back in the other class as well.
+    later = "PATIENT_ID,dx,103,101\na1,4,5,\na2,4,1,2\na3,5,,7\nn1,1,2,2\na1,1,9,9"
+    matrix = Matrix(line_table(spark, {"first.csv": MATRIX, "later.csv": later}))
+    scorer = Scorer(matrix, cluster_sets(Catalogue(line_table(spark, CATALOGUE))))
+    expected = moments(scorer.scores(), ["cluster_id", "label"])
+    assert_same_rows(scorer.moments().select(*expected.columns).toArrow(), expected.toArrow())
+
+
 def test_ranking_uses_population_variances_and_breaks_ties_in_cluster_order(scores):
     ranking = rank(t_scores(scores)).orderBy("rank_no").select(*RANKING_FIELDS).collect()
     assert [(row[0], *(round(value, 6) for value in row[1:])) for row in ranking] == [
@@ -133,7 +141,7 @@ def test_swapping_classes_negates_t_and_rescaling_keeps_it(scores):
 def test_equal_scores_have_no_variance_at_all(spark):
     rows = spark.range(999, numPartitions=7)
     equal = rows.selectExpr("'1' AS cluster_id", "int(id % 2) AS label", "123456789012.1D AS score")
-    assert {row.score_variance for row in class_statistics(equal).collect()} == {0.0}
+    assert {row.score_variance for row in class_statistics(moments(equal, ["cluster_id", "label"])).collect()} == {0.0}
     assert t_scores(equal).isEmpty()
 
 

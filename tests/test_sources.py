@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument
-from cohortlab.runtime import small_table
+from cohortlab.runtime import map_concurrently, small_table
 from cohortlab.sources.lines import LINE_COLUMNS, read_lines
 from cohortlab.sources.store import Store, Table
 from cohortlab.sources.training import TrainingFiles
@@ -84,7 +84,7 @@ def test_batches_combine_as_their_table_declares_and_compaction_keeps_that(spark
     assert {table: rows_of(store.read(table)) for table in TABLES} == expected
     reopened = Store.open(spark, store.path)
     reopened.compact()
-    assert reopened.tables == TABLES and reopened.holds("first")
+    assert reopened.tables == TABLES and reopened.last_change == "second"
     assert {table: rows_of(store.read(table)) for table in TABLES} == expected
     assert len({path.rsplit("/", 2)[1] for path in store.read("keyed").inputFiles()}) == 1
 
@@ -108,11 +108,23 @@ def test_a_failed_commit_shows_nothing(spark, store):
     good = small_table(spark, [("z", 9)], PAIRS)
     with pytest.raises(Exception, match="stopped"):
         store.commit("third", keyed=good, appended=good.withColumn("n", F.raise_error("stopped").cast("bigint")))
-    assert not store.holds("third") and len(rows_of(store.read("keyed"))) == 3
+    assert store.last_change == "second" and len(rows_of(store.read("keyed"))) == 3
     store.commit("third", added=good)
     assert len(rows_of(store.read("keyed"))) == 3 and len(rows_of(store.read("added"))) == 4
 
 
+def test_of_two_writers_at_once_the_later_is_refused(spark, store, monkeypatch):
+    def write_and_be_overtaken(*arguments):
+        monkeypatch.undo()
+        map_concurrently(*arguments)
+        store.commit("quick", appended=small_table(spark, [("quick", 1)], PAIRS))
+
+    monkeypatch.setattr("cohortlab.sources.store.map_concurrently", write_and_be_overtaken)
+    with pytest.raises(InvalidArgument):
+        store.commit("slow", appended=small_table(spark, [("slow", 1)], PAIRS))
+    assert rows_of(store.read("appended"))[4:] == [("quick", 1)]
+
+
 def test_a_store_of_other_tables_is_refused(spark, store):
     with pytest.raises(InvalidArgument):
         Store(spark, store.path, {"keyed": Table(PAIRS)}).commit("third")
