@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -14,22 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab import filesystem
 from cohortlab.errors import CohortLabError, InvalidArgument
+from cohortlab.functions.study import Classes
 from cohortlab.jobs import loading, merging, steps, workflows
 from cohortlab.models.validation import Validation
-from cohortlab.plans import arrivals, genes, modelling, preparation, quality, ranking
+from cohortlab.plans.registry import QUERIES
 from cohortlab.runtime import build_session
-from cohortlab.sources.lines import read_text_lines
+from cohortlab.sources.catalogue import DEFAULT_ORGANISM, Catalogue
+from cohortlab.sources.lines import read_lines, read_text_lines
+from cohortlab.sources.matrix import Matrix
 from cohortlab.sources.store import Store
 from cohortlab.streaming import matrices, readings
 from cohortlab.streaming.sink import StreamingJob
 
-QUERIES = {
-    name: query
-    for module in (preparation, ranking, modelling, genes, quality, arrivals)
-    for name, query in vars(module).items()
-    if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def run_query(spark: SparkSession, name: str, study: str, output: str) -> None:
     """Run one of the ready-made queries on a study folder and write its result as a Parquet table."""
@@ -60,6 +56,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     workflows.select_nonredundant_clusters,
     workflows.select_by_elimination,
     loading.ingest_labeled_matrix,
+    loading.ingest_unlabeled_matrix,
     loading.ingest_catalogue,
     loading.ingest_training_files,
     loading.write_cluster_scores,
@@ -79,9 +76,8 @@ JOBS: tuple[Callable[..., Any], ...] = (
 )
 
 PARAMETER_HELP = {
-    "matrix": "expression matrix files",
-    "labeled": "matrix files with a diagnosis",
-    "unlabeled": "matrix files without a diagnosis",
+    "matrix": "expression matrix files with a diagnosis",
+    "unlabeled": "expression matrix files without a diagnosis",
     "catalogue": "gene cluster catalogue",
     "selection": "file whose lines start with the ids of the clusters to use, such as a ranking report",
     "training": "training files in LibSVM format",
@@ -106,10 +102,10 @@ PARAMETER_HELP = {
     "interval": 'keep running and look for new files this often, such as "5 minutes"',
     "timed": "start the report with a line of elapsed seconds",
     "single_file": "write one file, however large",
+    "text": "what arrives is whole matrix files in text form",
     "keep_diagnosis": "keep the diagnosis field",
 }
 _CONVERTERS = {"int": int, "float": float, "float | None": float}
-_MATRIX_PARAMETERS = {"matrix", "labeled", "unlabeled"}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -125,8 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(job).parameters
         for name in filter(PARAMETER_HELP.get, parameters):
             _add_argument(command, parameters[name])
-        if _MATRIX_PARAMETERS.intersection(parameters):
-            command.add_argument("--one-header", action="store_true", help="a matrix's text files are parts of one")
+        _add_input_options(command, parameters)
     return parser
 
 
@@ -142,12 +137,41 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=convert, default=parameter.default, help=text + default)
 
 
-def _run(job: Callable[..., Any], one_header: bool = False, **arguments: Any) -> None:
-    spark = SparkSession.getActiveSession() or build_session()
+def _add_input_options(command: argparse.ArgumentParser, parameters: Container[str]) -> None:
+    if "matrix" in parameters or "unlabeled" in parameters:
+        command.add_argument("--one-header", action="store_true", help="a matrix's text files are parts of one")
+    if "matrix" in parameters:
+        for option, codes in (("--case-codes", Classes.case_codes), ("--control-codes", Classes.control_codes)):
+            text = f"the diagnoses of this class (default {' '.join(codes)})"
+            command.add_argument(option, nargs="+", default=codes, metavar="CODE", help=text)
+    if "catalogue" in parameters:
+        text = f"use the clusters of this organism (default {DEFAULT_ORGANISM})"
+        command.add_argument("--organism", default=DEFAULT_ORGANISM, help=text)
+
+
+def _apply_input_options(
+    spark: SparkSession,
+    one_header: bool = False,
+    case_codes: Sequence[str] = Classes.case_codes,
+    control_codes: Sequence[str] = Classes.control_codes,
+    organism: str = DEFAULT_ORGANISM,
+    **arguments: Any,
+) -> dict[str, Any]:
+    """The job's own arguments. An input that has to be read in another way than the default is opened here."""
     if one_header:
-        for name in filter(arguments.get, _MATRIX_PARAMETERS):
+        for name in filter(arguments.get, ("matrix", "unlabeled")):
             arguments[name] = read_text_lines(spark, arguments[name], as_one_file=True)
-    result = job(spark, **arguments)
+    classes = Classes(tuple(case_codes), tuple(control_codes))
+    if classes != Classes() and arguments["matrix"] is not None:
+        arguments["matrix"] = Matrix(read_lines(spark, arguments["matrix"]), classes=classes)
+    if organism != DEFAULT_ORGANISM:
+        arguments["catalogue"] = Catalogue(read_lines(spark, arguments["catalogue"]), organism)
+    return arguments
+
+
+def _run(job: Callable[..., Any], **arguments: Any) -> None:
+    spark = SparkSession.getActiveSession() or build_session()
+    result = job(spark, **_apply_input_options(spark, **arguments))
     if isinstance(result, StreamingJob):
         result.wait()
     elif isinstance(result, Validation):

@@ -61,6 +61,13 @@ def variance_from_sums(n: str, total: str, squares: str) -> Column:
     return above_noise(mean_square - F.pow(F.try_divide(total, n), 2), mean_square)
 
 
+def rounded(value: str, decimals: int) -> Column:
+    """The same as ``round``, which goes through slow decimal arithmetic. That is needed only next to a tie."""
+    scaled = F.col(value) * 10**decimals
+    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.49) & (F.abs(scaled) < 1e13)
+    return F.when(is_clear, F.rint(scaled) / 10**decimals).otherwise(F.round(value, decimals))
+
+
 def strength(statistic: Column | str) -> Column:
     """The absolute value by which t-scores and correlations are ordered and compared."""
     return F.round(F.abs(statistic), COMPARED_DECIMALS)

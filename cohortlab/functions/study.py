@@ -7,9 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlab.errors import InvalidArgument
+
 CASE = 1
 CONTROL = 0
 MISSING_DIAGNOSIS = "NA"
+# The diagnosis codes of mild cognitive impairment, which belong to neither class.
+MILDER_STAGES = ("2", "3")
 
 DEFAULT_FOLDS = 3
 DEFAULT_SEED = 42
@@ -24,6 +28,10 @@ class Classes:
     case_codes: tuple[str, ...] = ("4", "5")
     control_codes: tuple[str, ...] = ("1",)
 
+    def __post_init__(self) -> None:
+        if shared := set(self.case_codes) & set(self.control_codes):
+            raise InvalidArgument(f"diagnosis {min(shared)} cannot be in both classes")
+
     def label(self, diagnosis: Column) -> Column:
         """1 for a case, 0 for a control, else null. Codes match as exact text, so "4.0" is neither."""
         return F.when(diagnosis.isin(*self.case_codes), CASE).when(diagnosis.isin(*self.control_codes), CONTROL)

@@ -33,9 +33,9 @@ def ingest_labeled_matrix(spark: SparkSession, matrix: MatrixSource, store: str)
     return _ingest_matrix(Matrix.read(spark, matrix), store, "patient_id string, diagnosis string, label int")
 
 
-def ingest_unlabeled_matrix(spark: SparkSession, matrix: MatrixSource, store: str) -> Store:
+def ingest_unlabeled_matrix(spark: SparkSession, unlabeled: MatrixSource, store: str) -> Store:
     """Load matrix files without a diagnosis into a store, in the same way as labeled ones."""
-    return _ingest_matrix(Matrix.read(spark, matrix, labeled=False), store, "patient_id string")
+    return _ingest_matrix(Matrix.read(spark, unlabeled, labeled=False), store, "patient_id string")
 
 
 def _ingest_matrix(matrix: Matrix, path: str, patient_columns: str) -> Store:
@@ -94,10 +94,10 @@ def write_cluster_scores(
     return _write_table(scores, output)
 
 
-def write_matrix_rejects(spark: SparkSession, labeled: MatrixSource, unlabeled: MatrixSource, output: str) -> DataFrame:
+def write_matrix_rejects(spark: SparkSession, matrix: MatrixSource, unlabeled: MatrixSource, output: str) -> DataFrame:
     """Write and return a quarantine table of every matrix line and cell that its sender has to fix."""
     require_absent(spark, output)
-    rejects = audits.matrix_rejects(Matrix.read(spark, labeled))
+    rejects = audits.matrix_rejects(Matrix.read(spark, matrix))
     return _write_table(rejects.union(audits.matrix_rejects(Matrix.read(spark, unlabeled, labeled=False))), output)
 
 

@@ -22,8 +22,7 @@ def report_files_without_header(matrix: Matrix) -> None:
 
 def report_bad_cells(matrix: Matrix) -> None:
     """Log how many cells are neither numbers nor empty."""
-    earliest = "min(struct(source_file, line_no, field_no, cell_text))"
-    n_cells, first = matrix.bad_cells().selectExpr("count(*)", earliest).first()
+    n_cells, first = matrix.bad_cell_summary
     if n_cells:
         log.warning("skipped %d bad %s cells, the first in %s line %d field %d: %r", n_cells, matrix.kind, *first)
 

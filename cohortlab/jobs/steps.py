@@ -99,7 +99,7 @@ def train_model(
 def diagnose_patients(
     spark: SparkSession,
     model: str,
-    matrix: MatrixSource,
+    unlabeled: MatrixSource,
     catalogue: CatalogueSource,
     selection: LineSource,
     output: str,
@@ -112,13 +112,13 @@ def diagnose_patients(
     A selection whose slots are not the model's is refused. Patients without any score get no prediction.
     """
     require_absent(spark, output, rejects)
-    unlabeled, clusters = Matrix.read(spark, matrix, labeled=False), Catalogue.read(spark, catalogue)
+    patients, clusters = Matrix.read(spark, unlabeled, labeled=False), Catalogue.read(spark, catalogue)
     classifier, slots = concurrently(
         spark, lambda: Classifier.load(spark, model), lambda: clusters.slots(read_lines(spark, selection))
     )
     classifier.require_slots(slots)
-    with reporting_problems(unlabeled, rejects):
-        predictions = materialize(predict_patients(classifier, build_vectors(unlabeled, clusters, slots)))
+    with reporting_problems(patients, rejects):
+        predictions = materialize(predict_patients(classifier, build_vectors(patients, clusters, slots)))
         write_predictions(predictions, output, single_file=single_file)
     return predictions
 

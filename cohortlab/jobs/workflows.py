@@ -48,7 +48,7 @@ class WorkflowOutputs:
 
 def rank_train_diagnose(
     spark: SparkSession,
-    labeled: MatrixSource,
+    matrix: MatrixSource,
     unlabeled: MatrixSource,
     catalogue: CatalogueSource,
     output: str,
@@ -63,10 +63,10 @@ def rank_train_diagnose(
     """
     require_whole_number("k", k, 1)
     require_whole_number("the number of trees", n_trees, 1)
-    inputs = [_origin(source) for source in (labeled, unlabeled, catalogue)]
+    inputs = [_origin(source) for source in (matrix, unlabeled, catalogue)]
     stages = Stages(spark, output, {"inputs": inputs, "k": k, "n_trees": n_trees})
     # An input is opened once, and only if an unfinished stage needs it.
-    known, clusters = cache(lambda: Matrix.read(spark, labeled)), cache(lambda: Catalogue.read(spark, catalogue))
+    known, clusters = cache(lambda: Matrix.read(spark, matrix)), cache(lambda: Catalogue.read(spark, catalogue))
 
     ranking = stages.run("ranking", lambda path: steps.rank_clusters(spark, known(), clusters(), k, path))
     training = stages.run("training", lambda path: steps.build_training_set(spark, known(), clusters(), ranking, path))
@@ -80,9 +80,12 @@ def rank_train_diagnose(
 
 
 def _origin(source: MatrixSource | CatalogueSource) -> list[str]:
-    if isinstance(source, str):
-        return [source]
-    return sorted((source if isinstance(source, DataFrame) else source.lines).inputFiles())
+    """What tells one input from another: its path or files, and any choice of how it is read."""
+    if isinstance(source, Matrix):
+        return [*_origin(source.lines), repr(source.classes)]
+    if isinstance(source, Catalogue):
+        return [*_origin(source.lines), source.organism]
+    return [source] if isinstance(source, str) else sorted(source.inputFiles())
 
 
 def _selected_examples(

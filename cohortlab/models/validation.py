@@ -28,6 +28,7 @@ Split = TypeVar("Split")
 
 # Each site costs one fit.
 MAX_SITES = 10_000
+CALIBRATION_BINS = 10
 
 # Each outcome's true and predicted class; a case is positive.
 OUTCOMES = {"tp": (CASE, CASE), "tn": (CONTROL, CONTROL), "fp": (CONTROL, CASE), "fn": (CASE, CONTROL)}
@@ -149,6 +150,20 @@ class Validation:
         return ", ".join([f"accuracy {self.accuracy:.6f}", *(f"{name} {n}" for name, n in self.outcomes.items())])
 
 
+def calibration(predictions: DataFrame, n_bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Per occupied bin of ``case_probability``: the mean probability beside the share of true cases.
+
+    ``bin_no`` counts equally wide bins from 1, and ``brier_score`` is the probabilities' mean squared error.
+    """
+    bin_no = F.expr(f"least(int(case_probability * {n_bins}) + 1, {n_bins}) AS bin_no")
+    return predictions.groupBy(bin_no).agg(
+        F.count("*").alias("n_examples"),
+        F.avg("case_probability").alias("mean_probability"),
+        F.avg("label").alias("case_share"),
+        F.expr("avg(pow(case_probability - label, 2)) AS brier_score"),
+    )
+
+
 def threshold_sweep(predictions: DataFrame) -> DataFrame:
     """For each ``threshold_pct`` from 0 to 100, the cases and controls whose ``case_probability`` reaches it."""
     highest = "size(filter(sequence(1, 100), pct -> case_probability >= pct / 100)) AS threshold_pct"

@@ -11,9 +11,10 @@ from cohortlab.functions.study import CASE
 from cohortlab.functions.text import count_fields, is_header_line
 from cohortlab.joins import join_lookup
 from cohortlab.operators.distributions import exact_medians
+from cohortlab.operators.scoring import Scorer, single_genes
 from cohortlab.runtime import materialize
 from cohortlab.sources.catalogue import Catalogue, Slots
-from cohortlab.sources.matrix import Matrix, numbers_by_field
+from cohortlab.sources.matrix import Matrix
 
 # Makes the median absolute deviation comparable to a standard deviation, and the usual limit for the resulting
 # z-score (Iglewicz and Hoaglin, 1993).
@@ -31,17 +32,12 @@ def _cell_counts() -> list[Column]:
 
 def audit_matrix_files(matrix: Matrix) -> DataFrame:
     """One row per file: its lines, headers and genes, its ragged lines, and its number, empty and bad cells."""
-    line_counts = matrix.outline.rows.groupBy("source_file").agg(
-        F.count("*").alias("n_lines"),
-        F.count("header_text").alias("n_headers"),
-        F.count("patient_hash").alias("n_patient_lines"),
-    )
     gene_counts = matrix.headers.selectExpr("source_file", "size(array_distinct(array_compact(genes))) AS n_genes")
     ragged_counts = _line_problems(matrix).selectExpr(
         "source_file", "int(problem = 'short') AS n_short", "int(problem = 'long') AS n_long"
     )
     cell_counts = matrix.cells(matrix.patient_lines).groupBy("source_file").agg(*_cell_counts())
-    counts = line_counts
+    counts = matrix.outline.files
     for more in (gene_counts, ragged_counts, cell_counts):
         counts = counts.unionByName(more, allowMissingColumns=True)
     totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts.columns[1:]]
@@ -175,11 +171,11 @@ def selection_coverage(matrix: Matrix, catalogue: Catalogue, slots: Slots) -> Da
     sizes = members.groupBy("cluster_id").agg(F.expr("count(*) AS n_genes"))
     in_header = lookup(matrix.gene_columns, members, "gene_id").groupBy(*place)
     in_header = in_header.agg(F.expr("count(DISTINCT gene_id) AS n_in_header"))
-    measured = lookup(_measured_genes(matrix), members, "gene_id", "line_no").groupBy(*place, "line_no").count()
+    per_line = Scorer(matrix, single_genes(members), lines=matrix.patient_lines, subject=["source_file", "line_no"])
+    measured = lookup(per_line.scores(), members, "gene_id", "line_no").groupBy(*place, "line_no").count()
     scored = lookup(measured, sizes, "cluster_id", "line_no").groupBy(*place)
     scored = scored.agg(F.expr("count(*) AS n_scored"), F.expr("count_if(count = n_genes) AS n_complete"))
-    line_counts = matrix.patient_lines.groupBy("source_file").agg(F.expr("count(*) AS n_lines"))
-    files = matrix.headers.select("source_file").join(line_counts, "source_file", "left")
+    files = matrix.outline.files.where("n_headers > 0")
     expected = lookup(files.withColumn("cluster_id", F.explode(cluster_ids)), sizes, "cluster_id")
     counts = expected.join(in_header, place, "left").join(scored, place, "left").fillna(0)
     return counts.selectExpr(
@@ -188,12 +184,5 @@ def selection_coverage(matrix: Matrix, catalogue: Catalogue, slots: Slots) -> Da
         "n_in_header",
         "n_complete",
         "n_scored - n_complete AS n_partial",
-        "n_lines - n_scored AS n_unscored",
+        "n_patient_lines - n_scored AS n_unscored",
     )
-
-
-def _measured_genes(matrix: Matrix) -> DataFrame:
-    """One row per patient line and distinct gene with a number on it."""
-    measured = F.zip_with(numbers_by_field(), "genes", lambda number, gene: F.when(number.isNotNull(), gene))
-    genes = F.explode(F.array_distinct(F.array_compact(measured))).alias("gene_id")
-    return matrix.with_header(matrix.patient_lines).select("source_file", "line_no", genes)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import constant
+from cohortlab.functions.statistics import rounded
 from cohortlab.functions.study import CASE
 from cohortlab.runtime import materialize
 
@@ -53,7 +54,7 @@ def score_quantiles(scores: DataFrame, percentiles: Sequence[int] = REPORTED_PER
 
 def _tally(scores: DataFrame, is_first: str, *more: str) -> DataFrame:
     """Per cluster and distinct rounded ``level``: its ``span``, and each side's count, ``n_a`` and ``n_b``."""
-    levels = scores.selectExpr("cluster_id", "score", f"{is_first} AS is_a", f"round(score, {SCORE_DECIMALS}) AS level")
+    levels = scores.withColumns({"is_a": F.expr(is_first), "level": rounded("score", SCORE_DECIMALS)})
     counts = levels.groupBy("cluster_id", "level").agg(
         F.expr("count_if(is_a) AS n_a"), F.expr("count_if(NOT is_a) AS n_b"), *map(F.expr, more)
     )

@@ -17,8 +17,12 @@ from cohortlab.functions.text import NUMBER
 # The functions travel with the tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Lines are summed in slices of about this many terms, which bounds memory and stays near the processor's cache.
-SLICE_TERMS = 500_000
+# Lines are parsed in pieces of about this many bytes and summed in slices of about this many terms. That bounds the
+# memory in use, and keeps it near the processor's cache.
+PIECE_BYTES = 4_000_000
+SLICE_TERMS = 200_000
+# Terms are added up in a dense line-by-set matrix unless that has more than this many entries per term.
+DENSE_ENTRIES_PER_TERM = 8
 
 
 class SetIndex(NamedTuple):
@@ -33,6 +37,23 @@ class SetIndex(NamedTuple):
     width: int
     first_field: int
 
+    def count_sets(self, genes: np.ndarray) -> np.ndarray:
+        """How many times each of some genes is listed."""
+        return self.starts[genes + 1] - self.starts[genes]
+
+
+class Cells(NamedTuple):
+    """The number cells of some lines, in line order: each one's line, its gene in a ``SetIndex``, and its number."""
+
+    lines: np.ndarray
+    genes: np.ndarray
+    numbers: np.ndarray
+
+    def of_lines(self, start: int, end: int) -> Cells:
+        """The cells of a range of lines, which are numbered from 0 again."""
+        inside = slice(*self.lines.searchsorted([start, end]))
+        return Cells(self.lines[inside] - start, self.genes[inside], self.numbers[inside])
+
 
 def index_sets(members: pa.Table, set_ids: Sequence[str], first_field: int) -> SetIndex:
     """Index the pairs of ``set_id`` and ``gene_id`` of some sets, numbering the sets in the given order."""
@@ -50,33 +71,52 @@ def sum_sets(batches: Iterable[pa.RecordBatch], index: SetIndex, outputs: list[s
     ``values`` is the line's text, or an array with a double for each of its fields. ``outputs`` chooses among
     ``dense_sums`` and ``dense_means``, which hold every set, and the aligned sparse ``set_nos``, ``sums``, ``counts``.
     """
-    step = max(1, SLICE_TERMS // max(len(index.set_nos), index.width, 1))
+    dense_entries = index.width if any(name.startswith("dense") for name in outputs) else 0
+    for lines in _pieces(batches):
+        cells = _number_cells(lines["header_text"], lines["values"], index)
+        columns = lines.drop_columns(["header_text", "values"])
+        work = np.bincount(cells.lines, index.count_sets(cells.genes), len(lines)) + dense_entries
+        cuts = np.flatnonzero(np.diff(work.cumsum() // SLICE_TERMS)) + 1
+        for start, end in itertools.pairwise([0, *cuts, len(lines)]):
+            yield _with_sums(columns.slice(start, end - start), cells.of_lines(start, end), index, outputs)
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        step = max(1, len(batch) * PIECE_BYTES // max(batch.nbytes, 1))
         for start in range(0, len(batch), step):
-            yield _sum_lines(batch.slice(start, step), index, outputs)
-
-
-def _sum_lines(lines: pa.RecordBatch, index: SetIndex, outputs: list[str]) -> pa.RecordBatch:
-    sums, counts = _multiply(*_number_cells(lines["header_text"], lines["values"], index), index, len(lines))
-    scored = np.flatnonzero(counts)
-    dense = np.arange(len(lines) + 1) * index.width
-    sparse = np.searchsorted(scored, dense)
-    offsets_and_elements = {
-        "dense_sums": lambda: (dense, pa.array(sums, mask=counts == 0)),
-        "dense_means": lambda: (dense, pa.array(sums / counts.clip(min=1), mask=counts == 0)),
-        "set_nos": lambda: (sparse, (scored - np.repeat(dense[:-1], np.diff(sparse))).astype(np.int32)),
-        "sums": lambda: (sparse, sums[scored]),
-        "counts": lambda: (sparse, counts[scored]),
+            yield batch.slice(start, step)
+
+
+def _with_sums(lines: pa.RecordBatch, cells: Cells, index: SetIndex, outputs: list[str]) -> pa.RecordBatch:
+    size = len(lines) * index.width
+    places, sums, counts = _multiply(cells, index, size)
+    dense_bounds = np.arange(len(lines) + 1) * index.width
+    sparse_bounds = places.searchsorted(dense_bounds)
+    n_sums = np.diff(sparse_bounds)
+
+    def dense(values: np.ndarray) -> pa.ListArray:
+        entries, is_null = np.zeros(size), np.ones(size, bool)
+        entries[places], is_null[places] = values, False
+        return pa.ListArray.from_arrays(dense_bounds, pa.array(entries, mask=is_null))
+
+    def sparse(values: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(sparse_bounds, values)
+
+    arrays = {
+        "dense_sums": lambda: dense(sums),
+        "dense_means": lambda: dense(sums / counts),
+        "set_nos": lambda: sparse((places - np.repeat(dense_bounds[:-1], n_sums)).astype(np.int32)),
+        "sums": lambda: sparse(sums.astype(float, copy=False)),
+        "counts": lambda: sparse(counts),
     }
-    summed = lines.drop_columns(["header_text", "values"])
     for name in outputs:
-        summed = summed.append_column(name, pa.ListArray.from_arrays(*offsets_and_elements[name]()))
-    has_sum = np.diff(sparse) > 0
-    return summed if has_sum.all() else summed.filter(has_sum)
+        lines = lines.append_column(name, arrays[name]())
+    return lines if n_sums.all() else lines.filter(n_sums > 0)
 
 
-def _number_cells(headers: pa.Array, values: pa.Array, index: SetIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The line, gene and number of every number cell under an indexed gene. Other cells are not even parsed."""
+def _number_cells(headers: pa.Array, values: pa.Array, index: SetIndex) -> Cells:
+    """Every number cell under an indexed gene. Other cells are not even parsed."""
     encoded = headers.dictionary_encode()
     names = pc.split_pattern(encoded.dictionary, ",")
     gene_at = pc.index_in(names.flatten(), index.genes).fill_null(-1).to_numpy()
@@ -93,17 +133,20 @@ def _number_cells(headers: pa.Array, values: pa.Array, index: SetIndex) -> tuple
         cells = pc.ascii_trim(spelled, " ").cast(pa.float64())
     numbers = cells.to_numpy(zero_copy_only=False)
     finite = np.isfinite(numbers)
-    return np.repeat(np.arange(len(values)), n_cells)[indexed][finite], genes[indexed][finite], numbers[finite]
-
-
-def _multiply(
-    lines: np.ndarray, genes: np.ndarray, numbers: np.ndarray, index: SetIndex, n_lines: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The flattened line-by-set matrices of sums and of their numbers of terms."""
-    degrees = np.diff(index.starts)[genes]
-    targets = np.repeat(lines * index.width, degrees) + index.set_nos[_ranges(index.starts[genes], degrees)]
-    sums = np.bincount(targets, np.repeat(numbers, degrees), n_lines * index.width)
-    return sums.astype(float, copy=False), np.bincount(targets, minlength=n_lines * index.width)
+    return Cells(np.repeat(np.arange(len(values)), n_cells)[indexed][finite], genes[indexed][finite], numbers[finite])
+
+
+def _multiply(cells: Cells, index: SetIndex, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rising places in the flattened line-by-set matrix that get a term, their sums and their numbers of terms."""
+    n_sets = index.count_sets(cells.genes)
+    targets = np.repeat(cells.lines * index.width, n_sets) + index.set_nos[_ranges(index.starts[cells.genes], n_sets)]
+    terms = np.repeat(cells.numbers, n_sets)
+    if size > DENSE_ENTRIES_PER_TERM * len(terms):
+        places, targets = np.unique(targets, return_inverse=True)
+        return places, np.bincount(targets, terms), np.bincount(targets)
+    counts = np.bincount(targets)
+    places = np.flatnonzero(counts)
+    return places, np.bincount(targets, terms)[places], counts[places]
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

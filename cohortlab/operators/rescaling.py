@@ -1,11 +1,11 @@
-"""Ways to put cells on a common scale before they are scored."""
+"""Ways to make profiles comparable before they are scored: a common scale, or filled gaps."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.arrays import collect_scattered
+from cohortlab.functions.arrays import bind, collect_scattered
 from cohortlab.functions.statistics import NEGLIGIBLE
 from cohortlab.operators import kernels
 from cohortlab.operators.ranking import moments
@@ -15,22 +15,33 @@ from cohortlab.sources.matrix import Matrix, numbers_by_field
 
 
 def standardized_within_file(matrix: Matrix) -> Rescaling:
-    """Each number as a z-score among its gene's numbers in its file, of any diagnosis; 0 if those are constant.
+    """Each number as a z-score among its gene's numbers in its file, of any diagnosis; 0 if those are constant."""
 
-    The means and deviations travel with the file's header, so no cell is shuffled.
-    """
+    def z_score(number: Column, spread: Column) -> Column:
+        varying = F.when(spread["std"] >= NEGLIGIBLE, (number - spread["mean"]) / spread["std"])
+        return varying.when(number.isNotNull(), 0.0)
+
+    return Rescaling(_headers_with_spreads(matrix), F.zip_with(numbers_by_field(), "spreads", z_score))
+
+
+def gaps_filled_within_file(matrix: Matrix) -> Rescaling:
+    """Where a line has no number under a gene, that gene's mean in the file. A line without any number stays empty."""
+
+    def filled(numbers: Column) -> Column:
+        complete = F.zip_with(numbers, "spreads", lambda number, spread: F.coalesce(number, spread["mean"]))
+        return F.when(F.array_max(numbers).isNotNull(), complete).otherwise(numbers)
+
+    return Rescaling(_headers_with_spreads(matrix), bind(numbers_by_field(), filled))
+
+
+def _headers_with_spreads(matrix: Matrix) -> DataFrame:
+    """The headers with ``spreads``: each field's ``mean`` and ``std``. They travel along, so no cell is shuffled."""
     gene = ["source_file", "gene_id"]
     spreads = moments(matrix.numbers(matrix.patient_lines), gene, "expr_value")
     by_field = collect_scattered("field_no", F.expr("struct(mean, sqrt(variance) AS std)"), F.max("field_no"))
     columns = matrix.gene_columns.join(spreads.hint("merge"), gene)
     per_file = columns.groupBy("source_file").agg(by_field.alias("spreads"))
-
-    def z_score(number: Column, spread: Column) -> Column:
-        varying = F.when(spread["std"] >= NEGLIGIBLE, (number - spread["mean"]) / spread["std"])
-        return varying.when(number.isNotNull(), 0.0)
-
-    headers = materialize(matrix.headers.join(per_file.hint("merge"), "source_file"))
-    return Rescaling(headers, F.zip_with(numbers_by_field(), "spreads", z_score))
+    return materialize(matrix.headers.join(per_file.hint("merge"), "source_file"))
 
 
 def percentiles_within_line(matrix: Matrix) -> Rescaling:

@@ -15,8 +15,9 @@ from cohortlab.functions.statistics import COMPARED_DECIMALS, NEGLIGIBLE
 from cohortlab.functions.study import CASE, CONTROL, fold_of, other_folds, utc_month
 from cohortlab.joins import join_lookup
 from cohortlab.operators.ranking import contrast, moments, pool, rank, rank_within
-from cohortlab.operators.scoring import GeneSets, Scorer
+from cohortlab.operators.scoring import GeneSets, Scorer, cluster_sets
 from cohortlab.runtime import materialize
+from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.lines import LINE_COLUMNS
 from cohortlab.sources.matrix import Matrix
 from cohortlab.sources.records import latest_assessment, update_problem
@@ -60,6 +61,27 @@ def meta_analysis(site_contrasts: DataFrame) -> DataFrame:
     )
 
 
+def file_effects(matrix: Matrix, catalogue: Catalogue) -> DataFrame:
+    """How much of each cluster's variation within the classes lies between files: an analysis of variance.
+
+    Each file is scored on its own lines. ``file_share`` is the share of the squared distances from the class mean
+    that the files' means explain; it is null where the scores do not vary.
+    """
+    keys = ["cluster_id", "label"]
+    per_file = materialize(Scorer(matrix, cluster_sets(catalogue), subject=["source_file", *matrix.subject]).moments())
+    overall = per_file.groupBy(*keys).agg(F.expr("sum(n * mean) / sum(n) AS class_mean"))
+    compared = join_lookup(per_file, overall, keys, max_rows=2 * catalogue.size, spread_by=["source_file"])
+    squares = compared.groupBy("cluster_id").agg(
+        F.expr("count(DISTINCT source_file) AS n_files"),
+        F.expr("sum(n) AS n_scores"),
+        F.expr("sum(n * pow(mean - class_mean, 2)) / sum(n) AS between_variance"),
+        F.expr("sum(n * variance) / sum(n) AS within_variance"),
+    )
+    variance = F.col("between_variance") + F.col("within_variance")
+    file_share = F.when(F.sqrt(variance) >= NEGLIGIBLE, F.col("between_variance") / variance)
+    return squares.withColumn("file_share", file_share)
+
+
 def fold_moments(matrix: Matrix, sets: GeneSets, n_folds: int) -> DataFrame:
     """The materialized moments of the scores per cluster, class and ``fold`` of the patient."""
     lines = matrix.subject_lines.withColumn("fold", fold_of("patient_id", n_folds))

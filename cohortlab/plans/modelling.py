@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.study import CASE, DEFAULT_FOLDS
+from cohortlab.functions.study import CASE, DEFAULT_FOLDS, MILDER_STAGES
 from cohortlab.jobs import steps, workflows
 from cohortlab.models import baselines, inspection, structure, validation
 from cohortlab.models.boosting import DEFAULT_TREES, VALIDATION_TREES, Classifier
@@ -30,6 +30,11 @@ def _folded_examples(spark: SparkSession, folder: str) -> Examples:
     return validation.with_folds(_training_examples(spark, folder), "line_text", DEFAULT_FOLDS)
 
 
+def _main_classifier(study: Study) -> Classifier:
+    slots = study.catalogue.slots(study.selection())
+    return Classifier.train(stored_examples(study.labeled, study.catalogue, slots), DEFAULT_TREES, slots)
+
+
 def _per_distinct_line(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy("line_text", *columns).count().selectExpr("line_text", "count AS n_lines", *columns)
 
@@ -54,6 +59,19 @@ def diagnose_patients(spark: SparkSession, folder: str) -> DataFrame:
     return steps.diagnose_patients(spark, model, study.unlabeled, catalogue, selection, output)
 
 
+@empty_without_data(
+    "patient_id string, diagnosis string, scored_slots int, score_total double, case_probability double, "
+    "prediction double"
+)
+def diagnose_milder_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each patient at a milder stage, which training leaves out, already resembles the cases."""
+    study = Study(spark, folder)
+    classifier = _main_classifier(study)
+    lines = study.labeled.patient_lines.where(F.col("diagnosis").isin(*MILDER_STAGES))
+    scorer = Scorer(study.labeled, cluster_sets(study.catalogue), lines=lines, subject=["patient_id", "diagnosis"])
+    return classifier.predict(scorer.vectors(classifier.slots)).select("*", *vector_summary())
+
+
 def cross_validate_model(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and confusion counts of a three-fold cross-validation of the training files, per fold and in all."""
     training = Study(spark, folder).table("training_lines")
@@ -135,6 +153,12 @@ def decision_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return validation.threshold_sweep(predictions)
 
 
+def probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether cross-validated probabilities can be taken at face value: the share of true cases in each tenth."""
+    predictions = validation.held_out_predictions(_folded_examples(spark, folder), DEFAULT_FOLDS, VALIDATION_TREES)
+    return validation.calibration(predictions)
+
+
 def centroid_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """A nearest-class-mean classifier, cross-validated on the same folds as the boosted trees."""
     predictions = baselines.nearest_centroid_predictions(_folded_examples(spark, folder), DEFAULT_FOLDS)
@@ -176,9 +200,8 @@ def recursive_cluster_elimination(spark: SparkSession, folder: str) -> DataFrame
 def explain_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
     """For each diagnosed patient, how far every cluster of the main selection pushed towards case or control."""
     study = Study(spark, folder)
-    slots = study.catalogue.slots(study.selection())
-    classifier = Classifier.train(stored_examples(study.labeled, study.catalogue, slots), DEFAULT_TREES, slots)
-    return inspection.explain_predictions(classifier, build_vectors(study.unlabeled, study.catalogue, slots))
+    classifier = _main_classifier(study)
+    return inspection.explain_predictions(classifier, build_vectors(study.unlabeled, study.catalogue, classifier.slots))
 
 
 @empty_without_data("patient_id string, subtype int, distance double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.jobs import loading
-from cohortlab.operators import audits, cohorts, distributions, readings
+from cohortlab.operators import audits, cohorts, distributions, readings, strata
 from cohortlab.operators.scoring import Scorer, cluster_sets
 from cohortlab.runtime import materialize
 from cohortlab.sources.study import Study
@@ -57,6 +57,12 @@ def outlier_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return audits.outlier_profiles(audits.line_means(study.labeled).union(audits.line_means(study.unlabeled)))
 
 
+def cluster_file_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each cluster's variation that lies between files, to spot clusters that track the batch."""
+    study = Study(spark, folder)
+    return strata.file_effects(study.labeled, study.catalogue)
+
+
 def selection_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How fully each file of new patients measures the clusters of the main selection."""
     study = Study(spark, folder)

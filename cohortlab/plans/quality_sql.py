@@ -1,6 +1,6 @@
 """The results of the quality queries, stated in DuckDB SQL."""
 
-from cohortlab.plans.common_sql import CATALOGUE, LABELED, NEW_SCORES, SCORED, SLOTS, TRAINING, UNLABELED
+from cohortlab.plans.common_sql import CATALOGUE, LABELED, NEW_SCORES, SCORED, SLOTS, TRAINING, UNLABELED, scores
 
 _BOTH_KINDS = f"{LABELED}, {UNLABELED}, " + ", ".join(
     f"all_{table} AS (SELECT 'labeled' AS kind, * FROM labeled_{table}"
@@ -111,6 +111,20 @@ SELECT * EXCLUDE (spread), 0.6745 * (line_mean - file_median) / spread AS robust
 FROM spreads WHERE spread >= 1e-9 AND abs(robust_z) > 3.5
 """
 
+CLUSTER_FILE_EFFECTS = f"""
+WITH {LABELED}, {CATALOGUE}, {scores(strata="source_file,")},
+compared AS (
+    SELECT *, avg(score) OVER (PARTITION BY cluster_id, label) AS class_mean,
+        avg(score) OVER (PARTITION BY cluster_id, label, source_file) AS file_mean
+    FROM scores
+)
+SELECT cluster_id, count(DISTINCT source_file) AS n_files, count(*) AS n_scores,
+    avg(pow(file_mean - class_mean, 2)) AS between_variance, avg(pow(score - file_mean, 2)) AS within_variance,
+    CASE WHEN avg(pow(score - class_mean, 2)) >= 1e-18 THEN between_variance / avg(pow(score - class_mean, 2)) END
+        AS file_share
+FROM compared GROUP BY cluster_id
+"""
+
 SELECTION_COVERAGE = f"""
 WITH {UNLABELED}, {CATALOGUE}, {SLOTS},
 members AS (SELECT DISTINCT cluster_id, gene_id FROM listings JOIN main_slots USING (cluster_id)),

@@ -98,6 +98,12 @@ def percentile_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return _rank_rescaled(study, rescaling.percentiles_within_line(study.labeled))
 
 
+def gap_filled_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The best 200 clusters after gaps are filled with the gene's mean in its file, so that no sum is partial."""
+    study = Study(spark, folder)
+    return _rank_rescaled(study, rescaling.gaps_filled_within_file(study.labeled))
+
+
 def rank_clusters_from_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The best 200 clusters in the sparse long-form assay."""
     best = ranking.rank(_assay_contrasts(Study(spark, folder)), REPORT_SIZE)

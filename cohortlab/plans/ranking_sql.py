@@ -90,6 +90,18 @@ rescaled AS (
 ), {_RANK_RESCALED}
 """
 
+GAP_FILLED_RANKING = f"""
+WITH {LABELED}, {CATALOGUE},
+rescaled AS (
+    SELECT profiles.patient_id, profiles.label, gene_id, coalesce(expr_value, mean) AS expr_value
+    FROM (SELECT DISTINCT source_file, line_no, patient_id, label FROM labeled_numbers) AS profiles
+    JOIN labeled_columns USING (source_file)
+    JOIN (SELECT source_file, gene_id, avg(expr_value) AS mean FROM labeled_numbers GROUP BY ALL)
+        USING (source_file, gene_id)
+    LEFT JOIN labeled_numbers USING (source_file, line_no, field_no, gene_id)
+), {_RANK_RESCALED}
+"""
+
 RANK_CLUSTERS_FROM_READINGS = f"""
 WITH {READINGS}, {CATALOGUE}, {scores(values="readings")}, {contrasts()}, {ranked()}
 SELECT rank_no, cluster_id, t_score, case_mean, control_mean, case_std, control_std, case_n, control_n

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cohortlab import filesystem
 from cohortlab.joins import join_lookup
@@ -28,24 +29,31 @@ def read_lines(spark: SparkSession, source: LineSource) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str, *, as_one_file: bool = False) -> DataFrame:
-    """Number the lines of text files without bringing any file into one task.
-
-    Each input split numbers its own rows, and a table with one row per split gives the offsets. A line counts as
-    ``received_at`` the time when its file was last changed.
+    """The line table of text files. A line counts as ``received_at`` the time when its file was last changed.
 
     ``source_file`` is the file's path below the folder that was asked for. With ``as_one_file``, the files follow each
     other by name and all go by the first one's, which suits a matrix that was cut into parts with a single header.
     """
-    prefix_length = len(filesystem.enclosing_folder(spark, path)) + 1
-    rows = _with_fixed_splits(
-        spark.read.text(path, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
-        )
+    return number_lines(scan_text(spark.read, path), path, as_one_file=as_one_file)
+
+
+def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of text files with the input split that each comes from, ready for ``number_lines``."""
+    return reader.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line_text"),
     )
+
+
+def number_lines(scan: DataFrame, path: str, *, as_one_file: bool = False) -> DataFrame:
+    """Turn ``scan_text`` of a path, or one micro-batch of it, into a line table without bringing a file into one task.
+
+    Each input split numbers its own rows, and a table with one row per split gives the offsets.
+    """
+    prefix_length = len(filesystem.enclosing_folder(scan.sparkSession, path)) + 1
+    rows = _with_fixed_splits(scan.withColumn("row_id", F.monotonically_increasing_id()))
     in_order = Window.orderBy("uri", "split_start") if as_one_file else Window.partitionBy("uri").orderBy("split_start")
     splits = materialize(
         rows.groupBy("uri", "split_start")

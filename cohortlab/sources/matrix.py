@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument
@@ -112,6 +112,12 @@ class Matrix:
         cells = self.cells(self.patient_lines.where(_HAS_UNUSUAL_FIELD))
         return cells.where("cell_text != '' AND expr_value IS NULL").drop("expr_value")
 
+    @locked_cached_property
+    def bad_cell_summary(self) -> Row:
+        """``n_cells`` bad cells, and the file, line, field and text of the ``first``."""
+        first = F.min(F.struct("source_file", "line_no", "field_no", "cell_text"))
+        return self.bad_cells().agg(F.count("*").alias("n_cells"), first.alias("first")).first()
+
     def lines_without_header(self) -> DataFrame:
         """The lines of the files that have no header."""
         files = materialize(self.outline.files_without_header)

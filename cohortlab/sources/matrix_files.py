@@ -26,7 +26,7 @@ class MatrixFiles:
     @classmethod
     def of(cls, matrix: Matrix, lines: DataFrame) -> MatrixFiles:
         """Some of a matrix's patient lines. Every header gives a file, even if no patient follows."""
-        later_lines = matrix.outline.rows.withColumn("part", _part()).where("part != 0")
+        later_lines = lines.where(F.col("line_no") >= PART_LINES).withColumn("part", _part())
         later_parts = later_lines.groupBy("source_file", "part").agg(F.min("line_no").alias("line_no"))
         headers = matrix.with_header(later_parts).select("source_file", "part", "header_text")
         return cls(lines, headers.union(matrix.headers.selectExpr("source_file", "0L", "header_text")))
@@ -49,7 +49,7 @@ class MatrixFiles:
 
 
 def _part() -> Column:
-    return F.expr(f"line_no div {PART_LINES}")
+    return F.expr(f"greatest(line_no, 0) div {PART_LINES}")
 
 
 def read_written_matrix(spark: SparkSession, path: str) -> DataFrame:

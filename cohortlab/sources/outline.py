@@ -51,11 +51,19 @@ class Outline:
         header_lines = self.rows.where("header_text IS NOT NULL")
         return header_lines.groupBy("source_file").agg(F.min_by("header_text", "line_no").alias("header_text"))
 
+    @property
+    def files(self) -> DataFrame:
+        """One row per ``source_file``: ``n_lines``, and how many of them are header lines and patient lines."""
+        return self.rows.groupBy("source_file").agg(
+            F.count("*").alias("n_lines"),
+            F.count("header_text").alias("n_headers"),
+            F.count("patient_hash").alias("n_patient_lines"),
+        )
+
     @property
     def files_without_header(self) -> DataFrame:
         """The ``source_file`` of each file whose lines cannot be read, because nothing names their genes."""
-        files = self.rows.groupBy("source_file").agg(F.count("header_text").alias("n_headers"))
-        return files.where("n_headers = 0").select("source_file")
+        return self.files.where("n_headers = 0").select("source_file")
 
     def join_per_file(self, lines: DataFrame, per_file: DataFrame, how: str = "inner") -> DataFrame:
         """Join some of the lines to a table that describes each file's header and its fields."""

@@ -8,7 +8,7 @@ own rows. Nothing is overwritten or deleted; readers drop what later batches rep
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
@@ -97,29 +97,30 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """A table's current rows. The frame keeps showing these rows after later commits."""
-        batches = self._manifest().batches
-        return self._current(table, self._rows(table, batches[table]), batches)
+        return self._current(table, self._manifest(), self._rows).select(*self.tables[table].columns)
 
     def find(self, table: str, wanted: DataFrame, n_wanted: int | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted`` in its columns, which must be part of any key.
 
-        ``wanted`` is counted unless its size is given. If it is small, the table is scanned but not shuffled. In a
-        table without a key, a scan of just those columns first picks the batches that are worth reading.
+        ``wanted`` is counted unless its size is given. If it is small, the table is not shuffled. In a table without
+        a key, a scan of just those columns first picks the files whose other columns are worth reading.
         """
-        batches = self._manifest().batches
-        if batches[table] and n_wanted is None:
+        manifest, definition = self._manifest(), self.tables[table]
+        if manifest.batches[table] and n_wanted is None:
             n_wanted = wanted.count()
+        if not (manifest.batches[table] and n_wanted):
+            return small_table(self.spark, [], definition.schema)
 
-        def matching(among: Sequence[str]) -> DataFrame:
-            if not (among and n_wanted):
-                return self._rows(table, [])
-            rows = self._rows(table, among, "_metadata.row_index")
+        def matching(name: str, batches: Sequence[str]) -> DataFrame:
+            rows = self._rows(name, batches).select("*", "_metadata.file_name", "_metadata.row_index")
             on = wanted.columns
             return join_lookup(rows, wanted, on, max_rows=n_wanted, spread_by=["row_index"], how="left_semi")
 
-        if len(batches[table]) > 1 and not self.tables[table].key:
-            batches[table] = sorted(row.batch for row in matching(batches[table]).select("batch").distinct().collect())
-        return self._current(table, matching(batches[table]), batches)
+        found = self._current(table, manifest, matching)
+        if len(manifest.batches[table]) > 1 and not definition.key:
+            files = [f"'{row.file_name}'" for row in found.select("file_name").distinct().collect()]
+            found = found.where(f"file_name IN ({', '.join(files)})" if files else "false")
+        return found.select(*definition.columns)
 
     def _manifest(self) -> _Manifest:
         manifest = _Manifest.latest(self.spark, self.path)
@@ -137,30 +138,33 @@ class Store:
             frames[table].selectExpr(*self.tables[table].columns).write.parquet(f"{self.path}/{table}/batch={batch}")
 
         map_concurrently(self.spark, write, frames)
-        extended = {table: [*base.batches[table], batch] for table in frames}
+        extended = {
+            table: [batch] if self.tables[table].snapshot else [*base.batches[table], batch] for table in frames
+        }
         replace(base, version=base.version + 1, batches=base.batches | extended).publish(self.spark, self.path)
 
-    def _rows(self, table: str, batches: Sequence[str], *more: str) -> DataFrame:
+    def _rows(self, table: str, batches: Sequence[str]) -> DataFrame:
         schema = f"{self.tables[table].schema}, batch string"
         if not batches:
             return small_table(self.spark, [], schema)
         folder = f"{self.path}/{table}"
         reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/batch={batch}" for batch in batches)).select("*", *more)
+        return reader.parquet(*(f"{folder}/batch={batch}" for batch in batches))
 
-    def _current(self, table: str, rows: DataFrame, batches: Mapping[str, Sequence[str]]) -> DataFrame:
-        definition = self.tables[table]
-        if definition.key and len(batches[table]) > 1:
+    def _current(self, table: str, manifest: _Manifest, scan: Callable[[str, Sequence[str]], DataFrame]) -> DataFrame:
+        """The rows that ``scan`` gives for a table's batches, without those that later batches replace."""
+        definition, batches = self.tables[table], manifest.batches[table]
+        rows = scan(table, batches)
+        if definition.key and len(batches) > 1:
             merge = "sum({0}) AS {0}" if definition.additive else "max_by({0}, batch) AS {0}"
             values = [F.expr(merge.format(name)) for name in definition.columns if name not in definition.key]
-            rows = rows.groupBy(*definition.key).agg(F.expr("max(batch) AS batch"), *values)
-        if definition.restated_by and batches[table]:
-            later = [batch for batch in batches[definition.restated_by] if batch > batches[table][0]]
-            rows = self._without_restated(rows, definition.restated_by, later) if later else rows
-        return rows.selectExpr(*definition.columns)
-
-    def _without_restated(self, rows: DataFrame, table: str, batches: Sequence[str]) -> DataFrame:
-        key, restated = self.tables[table].key, self._rows(table, batches)
-        since = restated.groupBy(*key).agg(F.expr("max(batch) AS since"))
+            rows = rows.groupBy(*definition.key).agg(F.max("batch").alias("batch"), *values)
+        if not (definition.restated_by and batches):
+            return rows
+        later = [batch for batch in manifest.batches[definition.restated_by] if batch > batches[0]]
+        if not later:
+            return rows
+        key, restated = self.tables[definition.restated_by].key, scan(definition.restated_by, later)
+        since = restated.groupBy(*key).agg(F.max("batch").alias("since"))
         dated = join_lookup(rows, since, key, max_rows=restated.count(), spread_by=rows.columns, how="left")
         return dated.where("since IS NULL OR batch >= since")

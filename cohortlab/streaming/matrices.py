@@ -1,7 +1,12 @@
-"""Streams of matrix lines. Lines count whether they come before or after their file's header."""
+"""Streams of matrix lines. Lines count whether they come before or after their file's header.
+
+``lines`` is a folder into which Parquet files of a line table arrive or, with ``text``, whole matrix files.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +18,13 @@ from cohortlab.operators.scoring import cluster_sets
 from cohortlab.operators.vectors import slot_scores
 from cohortlab.runtime import materialize
 from cohortlab.sources.catalogue import Catalogue, CatalogueSource, Slots, slots_of
-from cohortlab.sources.lines import LINES_SCHEMA
+from cohortlab.sources.lines import LINES_SCHEMA, number_lines
 from cohortlab.sources.reports import PREDICTIONS_SCHEMA, RANKING_SCHEMA
 from cohortlab.sources.store import Store, Table
 from cohortlab.sources.training import read_slots, write_slots
 from cohortlab.streaming.arrival import RECEIVED_TABLES, Arrival, vector_tables
 from cohortlab.streaming.sink import StreamingJob, start
-from cohortlab.streaming.source import StreamSource, open_stream
+from cohortlab.streaming.source import StreamSource, open_stream, open_text_stream
 
 _CELL = "source_file string, line_no bigint, field_no int, patient_id string, gene_id string"
 
@@ -37,7 +42,7 @@ PREDICTION_TABLES = vector_tables("patient_id string") | {
 
 
 def stream_matrix_ingest(
-    spark: SparkSession, lines: StreamSource, store: str, *, interval: str | None = None
+    spark: SparkSession, lines: StreamSource, store: str, *, text: bool = False, interval: str | None = None
 ) -> StreamingJob:
     """Load arriving unlabeled lines into ``observations``, a row per number cell, and bad cells into ``quarantine``."""
     tables = Store(spark, store, INGEST_TABLES)
@@ -48,7 +53,7 @@ def stream_matrix_ingest(
         cells = {"observations": unread.numbers(unread.patient_lines), "quarantine": unread.bad_cells()}
         return arrival.unsettled_rows | cells
 
-    return start(open_stream(spark, lines, LINES_SCHEMA), tables, changes, interval)
+    return _start(lines, tables, changes, text=text, interval=interval)
 
 
 def stream_cluster_ranking(
@@ -58,6 +63,7 @@ def stream_cluster_ranking(
     store: str,
     *,
     k: int = 20,
+    text: bool = False,
     interval: str | None = None,
 ) -> StreamingJob:
     """Replace the ``report`` of the best ``k`` clusters as labeled lines arrive.
@@ -79,7 +85,7 @@ def stream_cluster_ranking(
         report = rank(contrast(pool(tables.read("moments").union(difference), keys), ["cluster_id"]), k)
         return arrival.rows | revision.rows | {"moments": difference, "report": report}
 
-    return start(open_stream(spark, lines, LINES_SCHEMA), tables, changes, interval)
+    return _start(lines, tables, changes, text=text, interval=interval)
 
 
 def stream_diagnose_patients(
@@ -89,6 +95,7 @@ def stream_diagnose_patients(
     catalogue: CatalogueSource,
     store: str,
     *,
+    text: bool = False,
     interval: str | None = None,
 ) -> StreamingJob:
     """Upsert ``predictions`` from a saved model as unlabeled lines arrive, each from all lines of its patient."""
@@ -103,7 +110,21 @@ def stream_diagnose_patients(
         revision = arrival.revise(sets, classifier.slots)
         return arrival.rows | revision.rows | {"predictions": predict_patients(classifier, revision.after)}
 
-    return start(open_stream(spark, lines, LINES_SCHEMA), tables, changes, interval)
+    return _start(lines, tables, changes, text=text, interval=interval)
+
+
+def _start(
+    lines: StreamSource,
+    tables: Store,
+    changes: Callable[[DataFrame], dict[str, DataFrame]],
+    *,
+    text: bool,
+    interval: str | None,
+) -> StreamingJob:
+    if text:
+        files = open_text_stream(tables.spark, lines)
+        return start(files, tables, lambda batch: changes(number_lines(batch, lines)), interval)
+    return start(open_stream(tables.spark, lines, LINES_SCHEMA), tables, changes, interval)
 
 
 def _pin_slots(tables: Store, slots: Slots) -> None:

@@ -1,4 +1,4 @@
-"""Parquet tables as streams."""
+"""Parquet tables and folders of text files as streams."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.sources.lines import scan_text
+
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_MICRO_BATCH = 1000
 
@@ -22,3 +24,8 @@ def open_stream(spark: SparkSession, source: StreamSource, schema: str) -> DataF
     pattern = "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_MICRO_BATCH)
     return reader.parquet(f"{folder}{slash}{pattern}")
+
+
+def open_text_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files in a folder, then each one that is added. Their lines still have to be numbered."""
+    return scan_text(spark.readStream.option("maxFilesPerTrigger", FILES_PER_MICRO_BATCH), folder)

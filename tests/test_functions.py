@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import constant, running_totals, scatter, total
-from cohortlab.functions.statistics import hypergeometric_tail, poisson_draw, two_sided_normal_tail
+from cohortlab.functions.statistics import hypergeometric_tail, poisson_draw, rounded, two_sided_normal_tail
 from cohortlab.functions.study import Classes, cluster_order, fold_of, utc_date, utc_month
 from cohortlab.functions.text import number_sql, second_field, without_second_field
 from cohortlab.runtime import small_table
@@ -75,6 +75,12 @@ def test_running_totals(evaluate, length):
     assert evaluate(running_totals(constant(values, "array<double>"), length), [""]) == [list(accumulate(values))]
 
 
+def test_quick_rounding_equals_decimal_rounding(spark):
+    kinds = "array(id / 1e7, -id * 0.1234565, sqrt(id), pow(1.01D, id), double(NULL))"
+    values = spark.range(50_000).selectExpr(f"explode({kinds}) AS x")
+    assert values.where(~rounded("x", 6).eqNullSafe(F.round("x", 6))).isEmpty()
+
+
 def test_normal_tail_is_accurate_far_out(evaluate):
     scores = [0.0, -0.3, 1.96, 8.0, 35.0]
     expected = [math.erfc(abs(z) / math.sqrt(2)) for z in scores]

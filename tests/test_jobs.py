@@ -67,6 +67,24 @@ def test_a_job_takes_other_classes_and_organisms(spark, inputs):
     assert (best.cluster_id, best.case_mean) == ("15", pytest.approx(31 / 3))
 
 
+def test_the_command_line_takes_other_classes_and_organisms(run, inputs):
+    assert run("rank-clusters @matrix @catalogue 5 @report --organism Mouse --case-codes 1 --control-codes 4 5") == 0
+    [[line]] = written_lines(inputs / "report")
+    assert (line.split(",")[0], float(line.split(",")[2])) == ("15", pytest.approx(31 / 3))
+
+
+def test_text_files_can_be_ranked_as_they_arrive(spark, run, inputs):
+    header, *patients = MATRIX.split("\n")
+    (inputs / "inbox").mkdir()
+    for name, lines in {"first.csv": [header, *patients[::2]], "second.csv": [*patients[1::2], header]}.items():
+        (inputs / "inbox" / name).write_text("\n".join(lines))
+        assert run("stream-cluster-ranking @inbox @catalogue @store --text --k 2") == 0
+    tables = Store.open(spark, str(inputs / "store"))
+    report = dict(tables.read("report").select("cluster_id", "t_score").collect())
+    assert report == pytest.approx({"2": 4.743416, "10": 3.93366})
+    assert rows_of(tables.read("headers").select("source_file", "line_no")) == [("first.csv", 1), ("second.csv", 5)]
+
+
 def test_ranking_reports_what_it_skips(spark, run, inputs, caplog):
     (inputs / "matrix-dirty").write_text("PATIENT_ID,dx,101\np,4,NA\n")
     (inputs / "matrix-headless").write_text("q,1,5\n")
@@ -88,6 +106,7 @@ def test_no_report_is_written_if_nothing_has_a_t_score(run, inputs, capsys):
     [
         ("rank-clusters @matrix @catalogue -1 @out", "k must be a whole number from 0"),
         ("rank-clusters @matrix @catalogue 1 @selection", "never overwritten"),
+        ("rank-clusters @matrix @catalogue 1 @out --case-codes 1", "in both classes"),
         ("export-cohorts @matrix @out @out", "two outputs"),
         ("train-model @svm 0 @out", "number of trees"),
         ("train-model @selection 3 @out", "no valid training line"),

@@ -4,10 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortlab.cli import QUERIES
 from cohortlab.plans import arrivals, modelling
 from cohortlab.plans.common_sql import CATALOGUE, LABELED
 from cohortlab.plans.common_sql import scores as scores_sql
+from cohortlab.plans.registry import QUERIES
 from tests import brute_force
 from tests.brute_force import boosted_predictions, level
 from tests.comparison import assert_same_rows, run_queries
@@ -71,6 +71,18 @@ def test_patients_are_diagnosed_on_the_selection(answer, scores, odd_study):
     assert_agrees(rows, boosted_predictions(on_slots(scores, slots), vectors, 50))
 
 
+def test_milder_stages_are_diagnosed_by_the_model_of_both_classes(answer, scores, odd_study):
+    statement = f"""
+        WITH {LABELED}, {CATALOGUE} SELECT patient_id, diagnosis, cluster_id, sum(expr_value) AS score
+        FROM labeled_numbers JOIN listings USING (gene_id) WHERE diagnosis IN ('2', '3') GROUP BY ALL
+    """
+    subject, slots = ["patient_id", "diagnosis"], brute_force.slots(odd_study)
+    milder = brute_force.table(statement, odd_study).set_index([*subject, "cluster_id"]).score.unstack()
+    rows = answer("diagnose_milder_stages").set_index(subject)
+    assert_describes(rows, on_slots(milder, slots))
+    assert_agrees(rows, boosted_predictions(on_slots(scores, slots), on_slots(milder, slots), 50))
+
+
 def test_stream_gives_the_diagnoses_of_the_batch_job(results):
     assert_same_rows(results["stream_diagnose_patients"].result(), results["diagnose_patients"].result())
 
@@ -119,6 +131,17 @@ def test_threshold_sweep_counts_the_held_out_probabilities(answer):
         assert row[2:] == pytest.approx((n_cases, n_controls, tp, fp, tp / n_cases, 1 - fp / n_controls))
 
 
+def test_calibration_bins_the_held_out_probabilities(answer):
+    rows, predictions = answer("probability_calibration").set_index("bin_no"), answer("held_out_predictions")
+    lines = predictions.loc[predictions.index.repeat(predictions.n_lines)]
+    bins = lines.groupby((lines.case_probability * 10).astype(int).clip(upper=9).to_numpy() + 1)
+    assert set(rows.index) == set(bins.groups)
+    for bin_no, inside in bins:
+        errors = inside.case_probability - inside.label
+        expected = [len(inside), inside.case_probability.mean(), inside.label.mean(), (errors**2).mean()]
+        assert list(rows.loc[bin_no]) == pytest.approx(expected)
+
+
 def test_ranking_then_validating_counts_every_vector(answer, scores):
     vectors = on_slots(scores, brute_force.ranking(scores)[:153])
     rows = answer("rank_and_cross_validate")

@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument
+from cohortlab.operators import kernels
 from cohortlab.operators.ranking import above_threshold, class_statistics, moments, pool, rank, t_scores
 from cohortlab.operators.scoring import Scorer, cluster_sets, score_clusters
 from cohortlab.operators.vectors import build_vectors, stored_examples
+from cohortlab.plans import preparation_sql
 from cohortlab.runtime import materialize, small_table
 from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.matrix import Matrix
 from cohortlab.sources.reports import RANKING_FIELDS
-from tests.comparison import assert_same_rows, rows_of
+from cohortlab.sources.study import Study
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.studies import BAD_CELLS, CATALOGUE, MATRIX, NUMBER_SPELLINGS, SELECTION, line_table
 
 SCORES = {
@@ -62,6 +65,14 @@ def test_column_order_line_order_and_file_cuts_do_not_matter(score):
     assert score(files) == SCORES
 
 
+@pytest.mark.parametrize("limit", ["PIECE_BYTES", "SLICE_TERMS", "DENSE_ENTRIES_PER_TERM"])
+def test_scores_do_not_depend_on_how_a_task_divides_its_work(spark, odd_study, monkeypatch, limit):
+    monkeypatch.setattr(kernels, limit, 0 if limit == "DENSE_ENTRIES_PER_TERM" else 1500)
+    study = Study(spark, odd_study)
+    found = score_clusters(study.labeled, study.catalogue, counted=True)
+    assert_same_rows(found.toArrow(), run_sql(preparation_sql.CLUSTER_SCORES, odd_study))
+
+
 def test_a_repeated_line_adds_again(score):
     assert score({"one.csv": MATRIX, "two.csv": "PATIENT_ID,dx,103,103\na1,5,10,100\na1,5,10,100"})["9"]["a1"] == 221
 

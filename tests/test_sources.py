@@ -100,7 +100,7 @@ def test_find_gives_the_current_rows_of_some_keys(request, spark, store, way):
     request.getfixturevalue(way)
     wanted = small_table(spark, [("b",), ("b",), ("z",)], "id string")
     assert rows_of(store.find("appended", wanted)) == [("b", 2), ("b", 3)]
-    assert rows_of(store.find("keyed", wanted)) == [("b", 3)]
+    assert rows_of(store.find("keyed", wanted)) == rows_of(store.find("restated", wanted)) == [("b", 3)]
     assert rows_of(store.find("appended", wanted.where("id = 'z'"))) == []
 
 

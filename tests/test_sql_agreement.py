@@ -2,9 +2,9 @@
 
 import pytest
 
-from cohortlab.cli import QUERIES
 from cohortlab.errors import EmptyFold, NotEnoughData
 from cohortlab.plans import arrivals_sql, genes_sql, modelling_sql, preparation_sql, quality_sql, ranking_sql
+from cohortlab.plans.registry import QUERIES
 from tests.comparison import assert_same_rows, run_queries, run_sql
 from tests.studies import write_study
 
@@ -21,6 +21,7 @@ REFUSALS = {
     "decision_threshold_sweep": EmptyFold,
     "held_out_predictions": EmptyFold,
     "nested_cross_validation": EmptyFold,
+    "probability_calibration": EmptyFold,
     "rank_and_cross_validate": NotEnoughData,
 }
 
