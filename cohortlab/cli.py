@@ -61,6 +61,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     loading.ingest_training_files,
     loading.write_cluster_scores,
     loading.write_matrix_rejects,
+    loading.fill_missing_diagnosis,
     loading.readings_to_matrix,
     merging.merge_profiles,
     merging.merge_diagnosis_updates,

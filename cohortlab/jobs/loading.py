@@ -1,17 +1,19 @@
-"""Jobs that turn delivered files into typed tables, and readings into files. What cannot be read is quarantined."""
+"""Jobs that turn deliveries into typed tables or clean matrix files. What cannot be read is quarantined."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.filesystem import require_absent
-from cohortlab.operators import audits
+from cohortlab.jobs.problems import report_files_without_header
+from cohortlab.operators import audits, cohorts
 from cohortlab.operators.readings import matrix_files
 from cohortlab.operators.scoring import score_clusters
 from cohortlab.runtime import in_background
 from cohortlab.sources.catalogue import Catalogue, CatalogueSource
 from cohortlab.sources.lines import LineSource
 from cohortlab.sources.matrix import Matrix, MatrixSource
+from cohortlab.sources.matrix_files import MatrixFiles
 from cohortlab.sources.records import READINGS_SCHEMA, RecordSource, read_records
 from cohortlab.sources.store import Store, Table
 from cohortlab.sources.training import TrainingFiles
@@ -101,6 +103,14 @@ def write_matrix_rejects(spark: SparkSession, matrix: MatrixSource, unlabeled: M
     return _write_table(rejects.union(audits.matrix_rejects(Matrix.read(spark, unlabeled, labeled=False))), output)
 
 
+def fill_missing_diagnosis(spark: SparkSession, matrix: MatrixSource, output: str) -> None:
+    """Write the matrix files again with NA wherever a patient's diagnosis is empty."""
+    require_absent(spark, output)
+    labeled = Matrix.read(spark, matrix)
+    report_files_without_header(labeled)
+    MatrixFiles.of(labeled, cohorts.fill_missing_diagnosis(labeled)).write(output)
+
+
 def readings_to_matrix(spark: SparkSession, readings: RecordSource, output: str) -> None:
     """Write long-form readings as labeled matrix files that every other job can read."""
     require_absent(spark, output)

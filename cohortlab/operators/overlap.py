@@ -105,9 +105,10 @@ class Overlaps:
         )
         smaller = placed.where(f"from_commonest >= {share_of_smaller}D * side.n").selectExpr("gene_id", "side AS a")
         larger = placed.where(f"from_commonest >= {share_of_larger}D * side.n").selectExpr("gene_id", "side AS b")
-        candidates = smaller.join(larger, "gene_id").where(f"a < b AND a.n >= {share_of_larger}D * b.n")
+        candidates = self._lookup(smaller, larger, "gene_id", spread_by="a")
         return (
-            candidates.selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
+            candidates.where(f"a < b AND a.n >= {share_of_larger}D * b.n")
+            .selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
             .distinct()
             .join(self._sets.toDF("set_a", "genes_a"), "set_a")
             .join(self._sets.toDF("set_b", "genes_b"), "set_b")

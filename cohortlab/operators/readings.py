@@ -51,7 +51,7 @@ def matrix_files(readings: DataFrame) -> MatrixFiles:
             "concat_ws(',', patient_id, diagnosis, array_join(fields, ',', '')) AS line_text",
         )
     )
-    headers = cells.sparkSession.range(n_files, numPartitions=1).select(
+    headers = cells.sparkSession.range(n_files).select(
         F.expr("concat('readings_', id, '.csv') AS source_file"),
         F.expr("0L AS part"),
         F.lit(",".join([HEADER_MARK, DIAGNOSIS_HEADING, *gene_ids])).alias("header_text"),

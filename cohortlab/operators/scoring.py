@@ -167,10 +167,12 @@ class Scorer:
         keys = ["set_no", *self._strata]
         lines = self._headed_lines().withColumn("returning_id", F.expr("if(is_returning, patient_id, '')"))
         sums = self._line_scores(lines, [*self._strata, "returning_id"], self._whole_index, ["score"])
-        groups = sums.groupBy(*keys, "returning_id").agg(F.sum("score").alias("total"), *moments_of("score"))
-        single = [F.expr(f"max(if(returning_id = '', {name}, NULL))") for name in MOMENTS]
-        returning = moments_of(F.expr("if(returning_id != '', total, NULL)"))
-        return self._named(groups.groupBy(*keys).agg(*merged_moments(single, returning)))
+        is_single, score = F.col("returning_id") == "", F.col("score")
+        groups = sums.groupBy(*keys, "returning_id").agg(
+            *moments_of(F.when(is_single, score)), F.sum(F.when(~is_single, score)).alias("total")
+        )
+        single = [F.max(name) for name in MOMENTS]
+        return self._named(groups.groupBy(*keys).agg(*merged_moments(single, moments_of("total"))))
 
     def t_scores(self) -> DataFrame:
         """The ``contrast`` of cases and controls per set, within each stratum other than the class."""

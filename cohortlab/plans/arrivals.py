@@ -18,7 +18,10 @@ DELIVERIES = 3
 
 
 def upsert_patient_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """One current profile per patient, after the labeled files are merged delivery by delivery."""
+    """One current profile per patient, after the labeled files are merged delivery by delivery.
+
+    The line received last wins whole. ``n_numbers`` and ``value_total`` sum up the gene values stored with it.
+    """
     study = Study(spark, folder)
     for delivery in merging.files_by_arrival(study.labeled.lines, DELIVERIES):
         profiles = merging.merge_profiles(spark, delivery, study.output("store"))
@@ -26,7 +29,10 @@ def upsert_patient_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_diagnosis_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each patient's current diagnosis, after the clinical assessments are merged delivery by delivery."""
+    """Each patient's current diagnosis, after the clinical assessments are merged delivery by delivery.
+
+    The assessment made last wins, whenever it arrived. A patient without one keeps the ``file_diagnosis``.
+    """
     study = Study(spark, folder)
     register = merging.DiagnosisRegister(spark, study.output("store"))
     register.add_patients(study.labeled)
@@ -36,14 +42,20 @@ def merge_diagnosis_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rerank_after_diagnosis_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The best 200 clusters under the patients' current diagnoses, beside their place without the updates."""
+    """The best 200 clusters under the patients' current diagnoses, beside their place without the updates.
+
+    An assessment can move a patient into, out of or between the classes.
+    """
     study = Study(spark, folder)
     updates = study.table("diagnosis_updates")
     return rerank_after_updates(study.labeled, cluster_sets(study.catalogue), updates, REPORT_SIZE)
 
 
 def refresh_scores_for_revised_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """The inserts, updates and deletes that bring the stored scores from the old catalogue to the revised one."""
+    """The inserts, updates and deletes that bring the stored scores from the old catalogue to the revised one.
+
+    One row per patient, class and cluster whose genes changed, with the ``old_score`` and the ``new_score``.
+    """
     study = Study(spark, folder)
     store = study.output("store")
     merging.apply_catalogue_release(spark, study.labeled, study.catalogue, store)
@@ -51,21 +63,30 @@ def refresh_scores_for_revised_catalogue(spark: SparkSession, folder: str) -> Da
 
 
 def monthly_ranking_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored history of the best 20 clusters as of the end of each month."""
+    """The stored history of the best 20 clusters as of the end of each month.
+
+    One row per ``as_of_month`` in UTC and cluster. It shows when the ranking became stable.
+    """
     study = Study(spark, folder)
     inputs = (study.labeled, study.catalogue)
     return merging.extend_ranking_history(spark, *inputs, study.output("store"), k=SHORTLIST_SIZE)
 
 
 def stream_matrix_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The long table of observations, after the unlabeled lines are read as a stream."""
+    """The long table of observations, after the unlabeled lines are read as a stream.
+
+    One row per number cell, even if its file's header came later. Bad cells are quarantined.
+    """
     study = Study(spark, folder)
     job = matrices.stream_matrix_ingest(spark, study.path("unlabeled_lines"), study.output("store"))
     return job.wait().read("observations")
 
 
 def stream_cluster_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The report of the best 20 clusters, after the labeled lines are read as a stream."""
+    """The report of the best 20 clusters, after the labeled lines are read as a stream.
+
+    The rows are like those of ``rank_clusters``, however the stream was cut into batches.
+    """
     study = Study(spark, folder)
     lines = study.path("labeled_lines")
     job = matrices.stream_cluster_ranking(spark, lines, study.catalogue, study.output("store"), k=SHORTLIST_SIZE)
@@ -74,7 +95,10 @@ def stream_cluster_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 @empty_without_data(PREDICTIONS_SCHEMA)
 def stream_diagnose_patients(spark: SparkSession, folder: str) -> DataFrame:
-    """The predictions of the main selection's saved model, after the unlabeled lines are read as a stream."""
+    """The predictions of the main selection's saved model, after the unlabeled lines are read as a stream.
+
+    The rows are those of ``diagnose_patients``: a prediction is revised whenever more of its patient's lines arrive.
+    """
     study = Study(spark, folder)
     model, catalogue = study.output("model"), study.catalogue
     workflows.train_on_selection(spark, study.labeled, catalogue, study.selection(), model)
@@ -84,7 +108,10 @@ def stream_diagnose_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_cluster_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every assay patient's cluster scores, after the readings are read as a stream."""
+    """Every assay patient's cluster scores, after the readings are read as a stream.
+
+    One row per patient, class and cluster. No reading is too late, and a second delivery adds nothing.
+    """
     study = Study(spark, folder)
     arriving = study.path("gene_readings")
     job = readings.stream_cluster_scores(spark, arriving, study.catalogue, study.output("store"))
@@ -92,7 +119,11 @@ def stream_cluster_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_gene_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Failed and late readings and the mean level per gene and day, after the readings are read as a stream."""
+    """Failed and late readings and the mean level per gene and day, after the readings are read as a stream.
+
+    A reading counts on the UTC day of its measurement. It has failed without a finite value, and is late after 24
+    hours.
+    """
     study = Study(spark, folder)
     job = readings.stream_daily_gene_quality(spark, study.path("gene_readings"), study.output("store"))
     return job.wait().read("days")

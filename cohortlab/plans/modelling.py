@@ -41,7 +41,10 @@ def _per_distinct_line(rows: DataFrame, *columns: str) -> DataFrame:
 
 @empty_without_data("line_text string, n_lines bigint, label int, prediction double, n_features int, n_trees int")
 def train_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct training line, predicted by the 50-tree model that was trained on all, saved and loaded again."""
+    """Each distinct training line, predicted by the 50-tree model that was trained on all, saved and loaded again.
+
+    ``n_lines`` counts the line's copies; ``n_features`` and ``n_trees`` are what the loaded model records.
+    """
     study = Study(spark, folder)
     training = steps.train_model(spark, study.table("training_lines"), DEFAULT_TREES, study.output("model"))
     classifier = Classifier.load(spark, study.output("model"))
@@ -51,7 +54,11 @@ def train_model(spark: SparkSession, folder: str) -> DataFrame:
 
 @empty_without_data(PREDICTIONS_SCHEMA)
 def diagnose_patients(spark: SparkSession, folder: str) -> DataFrame:
-    """The unlabeled patients, diagnosed by a saved model of the main selection."""
+    """The unlabeled patients, diagnosed by a saved model of the main selection.
+
+    One row per patient with a score in any slot. ``prediction`` is 1.0 for a case and 0.0 for a control;
+    ``scored_slots`` and ``score_total`` show what it rests on.
+    """
     study = Study(spark, folder)
     model, catalogue, selection = study.output("model"), study.catalogue, study.selection()
     workflows.train_on_selection(spark, study.labeled, catalogue, selection, model)
@@ -64,7 +71,10 @@ def diagnose_patients(spark: SparkSession, folder: str) -> DataFrame:
     "prediction double"
 )
 def diagnose_milder_stages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much each patient at a milder stage, which training leaves out, already resembles the cases."""
+    """How much each patient at a milder stage, which training leaves out, already resembles the cases.
+
+    One row per patient and diagnosis, with the ``case_probability`` that the main selection's model gives.
+    """
     study = Study(spark, folder)
     classifier = _main_classifier(study)
     lines = study.labeled.patient_lines.where(F.col("diagnosis").isin(*MILDER_STAGES))
@@ -73,7 +83,10 @@ def diagnose_milder_stages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validate_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy and confusion counts of a three-fold cross-validation of the training files, per fold and in all."""
+    """Accuracy and confusion counts of a three-fold cross-validation of the training files, per fold and in all.
+
+    A case counts as positive. The row ``all`` sums the counts and averages the folds' accuracies with equal weights.
+    """
     training = Study(spark, folder).table("training_lines")
     result = steps.cross_validate_model(spark, training, DEFAULT_FOLDS, VALIDATION_TREES)
     return validation.with_overall_row(result.per_fold)
@@ -81,14 +94,21 @@ def cross_validate_model(spark: SparkSession, folder: str) -> DataFrame:
 
 @empty_without_data(PREDICTIONS_SCHEMA)
 def rank_train_diagnose(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole workflow: the unlabeled patients, diagnosed by a model of the best 100 clusters."""
+    """The whole workflow: the unlabeled patients, diagnosed by a model of the best 100 clusters.
+
+    Ranking, training file, model and predictions are each written and read by the next stage. The rows are like those
+    of ``diagnose_patients``.
+    """
     study = Study(spark, folder)
     inputs = (study.labeled, study.unlabeled, study.catalogue)
     return workflows.rank_train_diagnose(spark, *inputs, study.output("workflow"), k=MODEL_SIZE).table
 
 
 def rank_and_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fold's accuracy on the 153 clusters that rank best on all patients, which is an optimistic estimate."""
+    """Each fold's accuracy on the 153 clusters that rank best on all patients, which is an optimistic estimate.
+
+    One row per ``fold`` with its confusion counts. For an unbiased estimate see ``nested_cross_validation``.
+    """
     study = Study(spark, folder)
     output = study.output("workflow")
     return workflows.rank_and_cross_validate(spark, study.labeled, study.catalogue, output).per_fold
@@ -96,21 +116,32 @@ def rank_and_cross_validate(spark: SparkSession, folder: str) -> DataFrame:
 
 @empty_without_data(f"cohort string, {PREDICTIONS_SCHEMA}, is_right boolean")
 def verify_model_on_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    """The known cases and controls, exported without their diagnosis and diagnosed from those files."""
+    """The known cases and controls, exported without their diagnosis and diagnosed from those files.
+
+    One row per ``cohort`` and patient; ``is_right`` says whether the prediction matches. This checks the path from
+    files to predictions, not the accuracy on new patients.
+    """
     study = Study(spark, folder)
     inputs = (study.labeled, study.catalogue, study.selection())
     return workflows.verify_model_on_cohorts(spark, *inputs, study.output("check"))
 
 
 def held_out_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct training line, predicted by a model that never saw it, to find hard or mislabeled examples."""
+    """Each distinct training line, predicted by a model that never saw it, to find hard or mislabeled examples.
+
+    A ``case_probability`` far from the ``label`` marks such a line. ``n_lines`` counts its copies.
+    """
     predictions = validation.held_out_predictions(_folded_examples(spark, folder), DEFAULT_FOLDS, VALIDATION_TREES)
     return _per_distinct_line(predictions, "label", "fold", "case_probability", "prediction")
 
 
 @empty_without_data("patient_id string, label int, fold int, score_total double, prediction double")
 def nested_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each patient, predicted by a model whose 100 clusters were also chosen without them."""
+    """Each patient, predicted by a model whose 100 clusters were also chosen without them.
+
+    One row per patient and class, with the ``fold`` that held it out. The accuracy of these rows is free of selection
+    bias.
+    """
     study = Study(spark, folder)
     result = workflows.nested_cross_validation(spark, study.labeled, study.catalogue, k=MODEL_SIZE)
     return result.predictions.select("*", *vector_summary())
@@ -121,7 +152,11 @@ def nested_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     "accuracy double"
 )
 def leave_one_site_out_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """How well the main selection's model carries over to each site that it was not trained on."""
+    """How well the main selection's model carries over to each site that it was not trained on.
+
+    One row of confusion counts per ``site``. Its model is trained on ``n_train`` examples of patients who were never
+    there.
+    """
     study = Study(spark, folder)
     slots = study.catalogue.slots(study.selection())
     lines = study.labeled.subject_lines.where("site IS NOT NULL")
@@ -132,7 +167,10 @@ def leave_one_site_out_validation(spark: SparkSession, folder: str) -> DataFrame
 
 @empty_without_data("n_clusters int, n_trees int, n_test bigint, accuracy double")
 def compare_model_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """The accuracy of the five standard models, from one cluster to 400, on the same held-out patients."""
+    """The accuracy of the five standard models, from one cluster to 400, on the same held-out patients.
+
+    One row per size. Each size's ranking report and model are saved.
+    """
     study = Study(spark, folder)
     return workflows.compare_model_sizes(spark, study.labeled, study.catalogue, study.output("models"))
 
@@ -141,14 +179,21 @@ def compare_model_sizes(spark: SparkSession, folder: str) -> DataFrame:
     "n_trees int, n_train bigint, n_test bigint, train_error double, test_error double, is_best boolean"
 )
 def boosting_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """Training and held-out error after each of 50 trees, to choose their number. Fold 0 is held out."""
+    """Training and held-out error after each of 50 trees, to choose their number. Fold 0 is held out.
+
+    One row per ``n_trees``. ``is_best`` marks the fewest trees that reach the lowest held-out error.
+    """
     folded = _folded_examples(spark, folder)
     classifier = Classifier.train(folded.where(F.expr("fold != 0")), DEFAULT_TREES)
     return inspection.boosting_curve(classifier, folded.frame.selectExpr("*", "fold = 0 AS held_out"))
 
 
 def decision_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Missed cases against false alarms at every whole-percent threshold, from cross-validated probabilities."""
+    """Missed cases against false alarms at every whole-percent threshold, from cross-validated probabilities.
+
+    One row per ``threshold_pct`` from 0 to 100, with the ``sensitivity`` and ``specificity`` of calling a case from
+    there on.
+    """
     predictions = validation.held_out_predictions(_folded_examples(spark, folder), DEFAULT_FOLDS, VALIDATION_TREES)
     return validation.threshold_sweep(predictions)
 
@@ -160,25 +205,38 @@ def probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def centroid_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """A nearest-class-mean classifier, cross-validated on the same folds as the boosted trees."""
+    """A nearest-class-mean classifier, cross-validated on the same folds as the boosted trees.
+
+    One row of confusion counts per fold and one for ``all``. The trees are worth their cost only if they beat it.
+    """
     predictions = baselines.nearest_centroid_predictions(_folded_examples(spark, folder), DEFAULT_FOLDS)
     return validation.with_overall_row(validation.confusion(predictions, "fold")).drop("n_examples", "n_cases")
 
 
 def logistic_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Signed, comparable feature weights from a regularized linear classifier of the training files."""
+    """Signed, comparable feature weights from a regularized linear classifier of the training files.
+
+    One row per ``feature_no``, 0 being the intercept. A ``weight`` is per standard deviation, and positive towards
+    case.
+    """
     return baselines.logistic_weights(_training_examples(spark, folder))
 
 
 @empty_without_data(inspection.RULES_SCHEMA)
 def model_split_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """A ten-tree model of the training files as a table of rules that anyone can audit or replay."""
+    """A ten-tree model of the training files as a table of rules that anyone can audit or replay.
+
+    One row per tree and node. Node i leads to 2i if its feature is at most its ``threshold``, else to 2i + 1.
+    """
     return inspection.split_rules(spark, Classifier.train(_training_examples(spark, folder), VALIDATION_TREES))
 
 
 @empty_without_data("cluster_id string, rank_no int, t_score double, n_splits int, importance double")
 def cluster_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Which of the best 100 clusters the trained model really uses, beside their t-scores."""
+    """Which of the best 100 clusters the trained model really uses, beside their t-scores.
+
+    ``n_splits`` counts the splits on a cluster, and ``importance`` is its share of all splits' gain.
+    """
     study = Study(spark, folder)
     ranking, slots = workflows.best_clusters(cluster_t_scores(study.labeled, study.catalogue), MODEL_SIZE)
     classifier = Classifier.train(stored_examples(study.labeled, study.catalogue, slots), DEFAULT_TREES, slots)
@@ -187,7 +245,10 @@ def cluster_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 @empty_without_data(inspection.ELIMINATION_SCHEMA)
 def recursive_cluster_elimination(spark: SparkSession, folder: str) -> DataFrame:
-    """The broad selection, halved three times by retraining; the survivors become a selection."""
+    """The broad selection, halved three times by retraining; the survivors become a selection.
+
+    One row per starting cluster, with the halvings that it survived and its importance in its last fit.
+    """
     study = Study(spark, folder)
     inputs = (study.labeled, study.catalogue, study.selection(BROAD_SELECTION))
     return workflows.select_by_elimination(spark, *inputs, study.output("selection"))
@@ -198,7 +259,10 @@ def recursive_cluster_elimination(spark: SparkSession, folder: str) -> DataFrame
     "baseline double, log_odds double, case_probability double, prediction double"
 )
 def explain_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
-    """For each diagnosed patient, how far every cluster of the main selection pushed towards case or control."""
+    """For each diagnosed patient, how far every cluster of the main selection pushed towards case or control.
+
+    One row per patient and slot. ``baseline`` plus a patient's ``contribution``s is the model's ``log_odds``.
+    """
     study = Study(spark, folder)
     classifier = _main_classifier(study)
     return inspection.explain_predictions(classifier, build_vectors(study.unlabeled, study.catalogue, classifier.slots))
@@ -206,7 +270,10 @@ def explain_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
 
 @empty_without_data("patient_id string, subtype int, distance double")
 def case_subtypes(spark: SparkSession, folder: str) -> DataFrame:
-    """The cases in three subtypes by their mean expression in each cluster of the main selection."""
+    """The cases in three subtypes by their mean expression in each cluster of the main selection.
+
+    One row per patient. ``subtype`` 1 is the largest, and ``distance`` shows how typical of it the patient is.
+    """
     study = Study(spark, folder)
     slots = study.catalogue.slots(study.selection())
     cases = study.labeled.subject_lines.where(f"label = {CASE}")
@@ -215,7 +282,11 @@ def case_subtypes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_components(spark: SparkSession, folder: str) -> DataFrame:
-    """The patients on the three main axes of variation over all cluster scores."""
+    """The patients on the three main axes of variation over all cluster scores.
+
+    One row per patient, class and ``component``. Plot the ``coordinate``s to see classes separate or batches stand
+    apart.
+    """
     study = Study(spark, folder)
     _, examples = examples_on_all_clusters(study.labeled, study.catalogue)
     return structure.principal_components(examples, N_COMPONENTS)

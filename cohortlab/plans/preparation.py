@@ -17,7 +17,11 @@ from cohortlab.sources.training import parse_training_lines, read_slots
 
 
 def ingest_labeled_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The labeled matrices loaded into one long table, a row per number cell."""
+    """The labeled matrices loaded into one long table, a row per number cell.
+
+    A row names its file, line and field, the patient with diagnosis and ``label``, the ``gene_id`` and the
+    ``expr_value``. Bad cells and the lines of files without a header are quarantined.
+    """
     study = Study(spark, folder)
     return loading.ingest_labeled_matrix(spark, study.labeled, study.output("store")).read("observations")
 
@@ -36,13 +40,20 @@ def matrix_gene_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_membership(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalogue loaded into a table of which genes belong to which cluster, and how often they are listed."""
+    """The catalogue loaded into a table of which genes belong to which cluster, and how often they are listed.
+
+    One row per ``cluster_id`` and ``gene_id``. Lines that are not well formed are quarantined.
+    """
     study = Study(spark, folder)
     return loading.ingest_catalogue(spark, study.catalogue, study.output("catalogue"))
 
 
 def selected_cluster_genes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each selection file resolved into numbered feature slots with their gene lists."""
+    """Each selection file resolved into numbered feature slots with their gene lists.
+
+    One row per ``selection_file`` and cluster that it names. ``slot`` counts from 1 in cluster order, and ``genes``
+    lists the cluster's genes as the catalogue does.
+    """
     study = Study(spark, folder)
     slots = study.catalogue.numbered_slots(study.table("selection_lines"))
     return slots.join(study.catalogue.gene_lists(), "cluster_id").selectExpr(
@@ -51,13 +62,20 @@ def selected_cluster_genes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The written table of every case's and control's score per cluster."""
+    """The written table of every case's and control's score per cluster.
+
+    One row per patient, class and cluster in which the patient has a number; ``n_values`` counts the terms of the
+    ``score``.
+    """
     study = Study(spark, folder)
     return loading.write_cluster_scores(spark, study.labeled, study.catalogue, study.output("scores"))
 
 
 def build_training_set(spark: SparkSession, folder: str) -> DataFrame:
-    """The examples written to the training file for the main selection, a row per example and slot."""
+    """The examples written to the training file for the main selection, a row per example and slot.
+
+    An example is a patient in one class with a score in any slot. Its other slots hold 0.
+    """
     study = Study(spark, folder)
     output = study.output("training")
     vectors = steps.build_training_set(spark, study.labeled, study.catalogue, study.selection(), output)
@@ -66,13 +84,19 @@ def build_training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unlabeled_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature vectors of the patients to diagnose, for every selection file at once."""
+    """The feature vectors of the patients to diagnose, for every selection file at once.
+
+    One row per ``selection_file``, patient and slot. ``is_filled`` tells the 0 of a missing score from a measured 0.
+    """
     study = Study(spark, folder)
     return vectors_per_selection(study.unlabeled, study.catalogue, study.table("selection_lines"))
 
 
 def ingest_training_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The training files loaded as vectors of one common width, a row per example and feature."""
+    """The training files loaded as vectors of one common width, a row per example and feature.
+
+    An index that a line omits has the value 0 and is not ``is_listed``. Invalid lines are quarantined.
+    """
     study = Study(spark, folder)
     vectors = loading.ingest_training_files(spark, study.table("training_lines"), study.output("training"))
     return unfold(vectors).selectExpr(
@@ -86,14 +110,21 @@ def ingest_training_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_folds(spark: SparkSession, folder: str) -> DataFrame:
-    """Each training example's fold, and its place in each of the three cross-validation splits."""
+    """Each training example's fold, and its place in each of the three cross-validation splits.
+
+    One row per valid line and split (``round_no``). The fold is a hash of the line's text, so copies stay together and
+    every line is ``held_out`` once.
+    """
     valid = parse_training_lines(Study(spark, folder).table("training_lines")).where("status = 'valid'")
     splits = training_splits(valid.withColumn("fold", fold_of("line_text")), DEFAULT_FOLDS)
     return splits.select("source_file", "line_no", "round_no", "label", "fold", "held_out")
 
 
 def fill_missing_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
-    """Every labeled patient line, with NA wherever the diagnosis was empty."""
+    """Every labeled patient line, with NA wherever the diagnosis was empty.
+
+    ``line_text`` is the cleaned line, and ``was_filled`` marks those that changed.
+    """
     return cohorts.fill_missing_diagnosis(Study(spark, folder).labeled)
 
 
@@ -105,17 +136,27 @@ def _export(study: Study, *, keep_diagnosis: bool) -> DataFrame:
 
 
 def export_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the case and control files written without the diagnosis."""
+    """The lines of the case and control files written without the diagnosis.
+
+    One row per written line, with its ``cohort`` and input file. The files can be diagnosed like new patients, as a
+    check.
+    """
     return _export(Study(spark, folder), keep_diagnosis=False)
 
 
 def export_cohorts_with_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the case and control files written with the diagnosis."""
+    """The lines of the case and control files written with the diagnosis.
+
+    One row per written line, with its ``cohort`` and input file. The files rank just like their input.
+    """
     return _export(Study(spark, folder), keep_diagnosis=True)
 
 
 def readings_to_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The cells of the matrix files written from the long-form readings, as read back from those files."""
+    """The cells of the matrix files written from the long-form readings, as read back from those files.
+
+    One row per patient, diagnosis and gene. A cell sums that gene's readings, and genes stand in text order.
+    """
     study = Study(spark, folder)
     loading.readings_to_matrix(spark, study.table("gene_readings"), study.output("matrix"))
     written = Matrix.read(spark, study.output("matrix"))

@@ -13,64 +13,99 @@ from cohortlab.sources.training import parse_training_lines
 
 
 def audit_matrix_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every matrix file's headers, ragged lines, and missing or unreadable cells."""
+    """Every matrix file's headers, ragged lines, and missing or unreadable cells.
+
+    One row of counts per ``kind`` of matrix and ``source_file``.
+    """
     study = Study(spark, folder)
     return audits.audit_matrix_files(study.labeled).union(audits.audit_matrix_files(study.unlabeled))
 
 
 def matrix_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine table of every matrix line and cell that cannot be read, with its place and the reason."""
+    """The quarantine table of every matrix line and cell that cannot be read, with its place and the reason.
+
+    The ``problem`` is a ``bad_cell`` or, with ``field_no`` 0, one of ``no_patient_id``, ``other_header``,
+    ``no_header``, ``short`` and ``long``.
+    """
     study = Study(spark, folder)
     return loading.write_matrix_rejects(spark, study.labeled, study.unlabeled, study.output("quarantine"))
 
 
 def audit_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """For each catalogue line, whether it can be scored and how many of its genes were measured."""
+    """For each catalogue line, whether it can be scored and how many of its genes were measured.
+
+    ``status`` is the first that applies of ``malformed``, ``other_organism``, ``no_genes``, ``unmeasured`` and ``ok``.
+    """
     study = Study(spark, folder)
     return audits.audit_catalogue(study.catalogue, study.labeled)
 
 
 def audit_training_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every training file's invalid lines, class balance, and short vectors whose features may have shifted."""
+    """Every training file's invalid lines, class balance, and short vectors whose features may have shifted.
+
+    ``n_narrow`` lines end before the widest index of all files, and ``n_gapped`` lines skip an index.
+    """
     return audits.audit_training_files(parse_training_lines(Study(spark, folder).table("training_lines")))
 
 
 def cohort_census(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines and patients by site and diagnosis: who enters each class and who is left out."""
+    """Lines and patients by site and diagnosis: who enters each class and who is left out.
+
+    ``label`` is null for a diagnosis in neither class. A missing site shows as unknown, a missing diagnosis as NA.
+    """
     return cohorts.census(Study(spark, folder).labeled)
 
 
 def repeated_patients(spark: SparkSession, folder: str) -> DataFrame:
-    """The patients on several lines: summed scores, conflicting classes, or both trained on and diagnosed."""
+    """The patients on several lines: summed scores, conflicting classes, or both trained on and diagnosed.
+
+    One row per such patient. ``n_copies`` counts the lines that merely repeat another.
+    """
     study = Study(spark, folder)
     return cohorts.repeated_patients(study.labeled, study.unlabeled)
 
 
 def gene_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each gene's missing cells and range of values."""
+    """Each gene's missing cells and range of values.
+
+    One row per gene of any labeled header. A gene with many gaps makes the sums of its clusters unreliable.
+    """
     return audits.gene_quality(Study(spark, folder).labeled)
 
 
 def outlier_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The profiles whose overall expression is far from the rest of their file."""
+    """The profiles whose overall expression is far from the rest of their file.
+
+    They inflate the variance of every cluster. One row per line whose ``robust_z`` is beyond 3.5 either way.
+    """
     study = Study(spark, folder)
     return audits.outlier_profiles(audits.line_means(study.labeled).union(audits.line_means(study.unlabeled)))
 
 
 def cluster_file_effects(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of each cluster's variation that lies between files, to spot clusters that track the batch."""
+    """The share of each cluster's variation that lies between files, to spot clusters that track the batch.
+
+    One row per cluster. A high ``file_share`` is a reason to prefer ``batch_adjusted_ranking``.
+    """
     study = Study(spark, folder)
     return strata.file_effects(study.labeled, study.catalogue)
 
 
 def selection_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How fully each file of new patients measures the clusters of the main selection."""
+    """How fully each file of new patients measures the clusters of the main selection.
+
+    One row per file and cluster, counting the lines that measure all, some or none of its genes. Partial sums and
+    missing scores distort predictions.
+    """
     study = Study(spark, folder)
     return audits.selection_coverage(study.unlabeled, study.catalogue, study.catalogue.slots(study.selection()))
 
 
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """How each feature of the main selection differs between the training patients and those to diagnose."""
+    """How each feature of the main selection differs between the training patients and those to diagnose.
+
+    One row per cluster. ``ks_distance`` runs from 0 for equal distributions to 1 for disjoint ones.
+    """
     study = Study(spark, folder)
     selected = materialize(study.catalogue.selected(study.selection()))
     sets = cluster_sets(study.catalogue).among(selected)
@@ -80,6 +115,9 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_patients_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many patients the sparse assay covers for each cluster, by month and overall."""
+    """About how many patients the sparse assay covers for each cluster, by month and overall.
+
+    One row per cluster and ``received_month``, or ``all``. ``n_readings`` is exact, ``n_patients`` within about 1%.
+    """
     study = Study(spark, folder)
     return readings.patients_per_cluster(study.table("gene_readings"), study.catalogue)

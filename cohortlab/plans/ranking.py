@@ -41,39 +41,60 @@ def _rank_rescaled(study: Study, scale: Rescaling) -> DataFrame:
 
 @empty_without_data(RANKING_SCHEMA)
 def rank_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """The 200 clusters with the largest absolute t-score, as written to the ranking report."""
+    """The 200 clusters with the largest absolute t-score, as written to the ranking report.
+
+    One row per cluster with its ``rank_no``, its ``t_score`` (positive if cases are higher), and each class's mean
+    score and standard deviation.
+    """
     study = Study(spark, folder)
     return steps.rank_clusters(spark, study.labeled, study.catalogue, REPORT_SIZE, study.output("ranking"))
 
 
 def clusters_above_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cluster whose absolute t-score is above 3.5."""
+    """Every cluster whose absolute t-score is above 3.5.
+
+    This lets the evidence decide how many clusters to use. ``case_n`` and ``control_n`` count the scores behind each
+    t.
+    """
     strong = ranking.above_threshold(_contrasts(Study(spark, folder)), T_THRESHOLD)
     return strong.select("cluster_id", "t_score", "case_n", "control_n")
 
 
 def class_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, total, mean and spread of every cluster's scores, for cases and for controls."""
+    """Count, total, mean and spread of every cluster's scores, for cases and for controls.
+
+    One row per cluster and ``label`` that has a score. Variance and deviation are those of the population.
+    """
     study = Study(spark, folder)
     return ranking.class_statistics(Scorer(study.labeled, cluster_sets(study.catalogue)).moments())
 
 
 def rank_diagnosis_contrasts(spark: SparkSession, folder: str) -> DataFrame:
-    """The best 20 clusters for each diagnosis against the controls, milder stages included."""
+    """The best 20 clusters for each diagnosis against the controls, milder stages included.
+
+    One row per ``diagnosis`` from 2 to 6 and cluster. Ranks start at 1 for each diagnosis.
+    """
     study = Study(spark, folder)
     best = strata.rank_per_diagnosis(study.labeled, cluster_sets(study.catalogue), SHORTLIST_SIZE)
     return best.select("diagnosis", *_SHORTLIST)
 
 
 def rank_clusters_per_file(spark: SparkSession, folder: str) -> DataFrame:
-    """The best 20 clusters of every matrix file on its own."""
+    """The best 20 clusters of every matrix file on its own.
+
+    One row per ``source_file`` and cluster. A file that lacks a header or one of the classes has none.
+    """
     study = Study(spark, folder)
     contrasts = strata.contrasts_per(study.labeled, cluster_sets(study.catalogue), "source_file")
     return ranking.rank_within(contrasts, "source_file", SHORTLIST_SIZE).select("source_file", *_SHORTLIST)
 
 
 def rank_clusters_per_fold(spark: SparkSession, folder: str) -> DataFrame:
-    """The best 100 clusters of each cross-validation training split, with their t among the held-out patients."""
+    """The best 100 clusters of each cross-validation training split, with their t among the held-out patients.
+
+    One row per ``fold`` and chosen cluster. A sound choice has a similar ``held_out_t`` and is made in all
+    ``n_folds``.
+    """
     study = Study(spark, folder)
     per_fold = strata.fold_moments(study.labeled, cluster_sets(study.catalogue), DEFAULT_FOLDS)
     best = strata.rank_per_training_split(per_fold, DEFAULT_FOLDS, MODEL_SIZE)
@@ -81,19 +102,29 @@ def rank_clusters_per_fold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_meta_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """Each cluster's case-control difference pooled over sites, so that site effects cannot pose as disease effects."""
+    """Each cluster's case-control difference pooled over sites, so that site effects cannot pose as disease effects.
+
+    ``pooled_diff`` weighs each site by its precision and ``z_score`` tests it. ``n_positive`` of the ``n_sites`` have
+    higher cases, and ``heterogeneity`` grows as they disagree.
+    """
     study = Study(spark, folder)
     return strata.meta_analysis(strata.contrasts_per(study.labeled, cluster_sets(study.catalogue), "site"))
 
 
 def batch_adjusted_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The best 200 clusters after each gene is standardized within its file."""
+    """The best 200 clusters after each gene is standardized within its file.
+
+    Neither a shift between batches nor one highly expressed gene can then dominate a sum.
+    """
     study = Study(spark, folder)
     return _rank_rescaled(study, rescaling.standardized_within_file(study.labeled))
 
 
 def percentile_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The best 200 clusters after each number is replaced by its percentile within its line."""
+    """The best 200 clusters after each number is replaced by its percentile within its line.
+
+    The overall level of a profile, or the unit that it was measured in, then has no effect.
+    """
     study = Study(spark, folder)
     return _rank_rescaled(study, rescaling.percentiles_within_line(study.labeled))
 
@@ -105,41 +136,65 @@ def gap_filled_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_clusters_from_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The best 200 clusters in the sparse long-form assay."""
+    """The best 200 clusters in the sparse long-form assay.
+
+    A reading counts once however often it is delivered. Missing scores are not filled, so ``case_n`` and ``control_n``
+    differ by cluster.
+    """
     best = ranking.rank(_assay_contrasts(Study(spark, folder)), REPORT_SIZE)
     return best.select("rank_no", *RANKING_FIELDS, "case_n", "control_n")
 
 
 def replicate_ranking_on_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cluster ranked on the matrices, with its t among the independent assay patients."""
+    """Every cluster ranked on the matrices, with its t among the independent assay patients.
+
+    ``assay_t`` and ``same_direction`` are null where the assay gives the cluster no t.
+    """
     study = Study(spark, folder)
     paired = strata.replication(ranking.rank(_contrasts(study)), _assay_contrasts(study))
     return paired.select("rank_no", "cluster_id", "t_score", "assay_t", "same_direction")
 
 
 def cluster_auc(spark: SparkSession, folder: str) -> DataFrame:
-    """How well each cluster alone tells cases from controls, by a rank statistic that outliers cannot distort."""
+    """How well each cluster alone tells cases from controls, by a rank statistic that outliers cannot distort.
+
+    ``auc`` is the chance that a random case scores above a random control, ties counting half; ``u_statistic`` counts
+    those pairs.
+    """
     return distributions.cluster_auc(_scores(Study(spark, folder)))
 
 
 def score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The approximate 5th, 25th, 50th, 75th and 95th percentile of every cluster's scores per class."""
+    """The approximate 5th, 25th, 50th, 75th and 95th percentile of every cluster's scores per class.
+
+    One row per cluster, ``label`` and ``pct``. They serve as normal ranges, and show the skew that a t-score hides.
+    """
     return distributions.score_quantiles(_scores(Study(spark, folder)))
 
 
 def cluster_false_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cluster's p-value and false discovery rate, to choose the number of clusters on evidence."""
+    """Every cluster's p-value and false discovery rate, to choose the number of clusters on evidence.
+
+    Among the clusters up to a given ``q_value``, at most that share is expected to be there by chance.
+    """
     tested = significance.false_discovery(_contrasts(Study(spark, folder)))
     return tested.select("cluster_id", "t_score", "p_value", "q_value")
 
 
 def permutation_significance(spark: SparkSession, folder: str) -> DataFrame:
-    """How often 200 shuffles of the classes reach each cluster's t, alone and across the whole catalogue."""
+    """How often 200 shuffles of the classes reach each cluster's t, alone and across the whole catalogue.
+
+    ``p_value`` assumes nothing about the scores' distribution, and ``family_p_value`` also allows for testing all
+    clusters. The shuffles are seeded.
+    """
     study = Study(spark, folder)
     return significance.permutation_test(*examples_on_all_clusters(study.labeled, study.catalogue))
 
 
 def bootstrap_selection_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each cluster makes the top 20 in 200 resamples of the patients."""
+    """How often each cluster makes the top 20 in 200 resamples of the patients.
+
+    A ``top_share`` near 1 means that a repeated study would choose the cluster again. The resamples are seeded.
+    """
     study = Study(spark, folder)
     return significance.bootstrap_top_share(*examples_on_all_clusters(study.labeled, study.catalogue), SHORTLIST_SIZE)

@@ -39,6 +39,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark removes each of its checkpoints once nothing uses it, which a long-running stream depends on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch generates more classes than the default cache holds, so each would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -81,7 +81,7 @@ class Outline:
             headed = self.join_per_file(lines, per_file).withColumn("patient_hash", _patient_hash())
             marked = headed.join(returning, "patient_hash", "left")
             return marked.withColumn("is_returning", F.col("n_lines").isNotNull()).drop(*returning.columns)
-        blocks = self._join_blocks(self._single_patients_per_block(), F.col("block"), per_file, "inner")
+        blocks = self._join_blocks(self._single_patients_per_block, F.col("block"), per_file, "inner")
         headed = lines.withColumn("block", _block()).join(blocks.hint("merge"), ["source_file", "block"])
         is_returning = ~F.array_contains("single_patients", _patient_hash())
         return headed.withColumn("is_returning", is_returning).drop("block", "single_patients")
@@ -95,6 +95,7 @@ class Outline:
     def _few_return(self) -> bool:
         return can_broadcast(self._n_lines) or can_broadcast(self._returning.count())
 
+    @locked_cached_property
     def _single_patients_per_block(self) -> DataFrame:
         """Every block with the hashes of those of its patients, ``BLOCK_LINES`` at most, who have no other line."""
         placed = self.rows.select("source_file", _block().alias("block"), "patient_hash")
@@ -105,7 +106,8 @@ class Outline:
             .select("place.*", "patient_hash")
         )
         entries = placed.drop("patient_hash").unionByName(single, allowMissingColumns=True)
-        return entries.groupBy("source_file", "block").agg(F.collect_list("patient_hash").alias("single_patients"))
+        blocks = entries.groupBy("source_file", "block")
+        return materialize(blocks.agg(F.collect_list("patient_hash").alias("single_patients")))
 
     def _join_blocks(self, rows: DataFrame, block: Column, per_file: DataFrame, how: str) -> DataFrame:
         if can_broadcast_bytes(self._header_bytes):

@@ -22,6 +22,9 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests' data is small, so a small young generation and small pages keep the memory in use low.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -Xms1200m",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",

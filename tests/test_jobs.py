@@ -205,6 +205,11 @@ def test_filling_diagnoses_twice_changes_nothing(spark):
     assert rows_of(twice.drop("was_filled")) == rows_of(once.drop("was_filled")) and twice.where("was_filled").isEmpty()
 
 
+def test_cleaned_files_differ_only_in_the_filled_diagnosis(run, inputs):
+    assert run("fill-missing-diagnosis @matrix @cleaned") == 0
+    assert written_lines(inputs / "cleaned") == [MATRIX.replace("x2,,", "x2,NA,").split("\n")]
+
+
 def test_workflow_resumes_at_the_first_unfinished_stage(spark, inputs, monkeypatch):
     def workflow(output):
         paths = (str(inputs / name) for name in ("matrix", "new", "catalogue", output))

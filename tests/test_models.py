@@ -4,9 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortlab.plans import arrivals, modelling
+from cohortlab.plans import arrivals, common_sql, modelling
 from cohortlab.plans.common_sql import CATALOGUE, LABELED
-from cohortlab.plans.common_sql import scores as scores_sql
 from cohortlab.plans.registry import QUERIES
 from tests import brute_force
 from tests.brute_force import boosted_predictions, level
@@ -169,7 +168,8 @@ def test_nested_validation_holds_out_every_patient_once(answer, scores):
 
 
 def test_a_site_is_predicted_without_any_of_its_patients(answer, odd_study):
-    by_site = brute_force.table(f"WITH {LABELED}, {CATALOGUE}, {scores_sql(strata='site,')} FROM scores", odd_study)
+    statement = f"WITH {LABELED}, {CATALOGUE}, {common_sql.scores(strata='site,')} FROM scores"
+    by_site = brute_force.table(statement, odd_study)
     by_site = by_site[by_site.cluster_id.isin(brute_force.slots(odd_study))]
     subjects = by_site[["site", "patient_id", "label"]].dropna().drop_duplicates()
     rows = answer("leave_one_site_out_validation")

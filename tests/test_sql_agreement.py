@@ -54,6 +54,22 @@ def test_an_empty_study_gives_no_rows_or_a_refusal(answers_without_data, name):
         assert len(answers_without_data[name].result()) == 0
 
 
+def test_results_stay_the_same_when_the_lines_have_to_be_shuffled(spark, odd_study, huge_matrix):
+    names = (
+        "audit_matrix_files",
+        "build_training_set",
+        "export_cohorts",
+        "gap_filled_ranking",
+        "ingest_labeled_matrix",
+        "matrix_rejects",
+        "rank_clusters",
+        "rerank_after_diagnosis_updates",
+        "upsert_patient_profiles",
+    )
+    for name, result in run_queries(spark, [QUERIES[name] for name in names], odd_study).items():
+        assert_same_rows(result.result(), run_sql(STATEMENTS[name], odd_study))
+
+
 def test_results_stay_the_same_when_nothing_may_be_broadcast(spark, odd_study, nothing_broadcast):
     names = (
         "batch_adjusted_ranking",
