@@ -48,16 +48,6 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return sorted_matches[-1].getPath().toString() if sorted_matches else None
 
 
-def has_subfolder(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder holds another. The listing stops at the first, however many there are."""
-    system, location = _resolve(spark, folder)
-    entries = system.listLocatedStatus(location)
-    while entries.hasNext():
-        if entries.next().isDirectory():
-            return True
-    return False
-
-
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. Fails if the file exists."""
     system, location = _resolve(spark, path)

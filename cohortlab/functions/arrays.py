@@ -38,9 +38,13 @@ def _add_present(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
-def add_arrays(left: str, right: str) -> Column:
-    """The sums of two equally long arrays' elements that are not null. Either array may be null."""
-    return F.coalesce(F.zip_with(left, right, _add_present), left, right)
+def sum_arrays(arrays: Column) -> Column:
+    """The element-wise ``total`` of an array of equally long arrays. Null arrays are skipped, and none give null."""
+
+    def add(left: Column, right: Column) -> Column:
+        return F.coalesce(F.zip_with(left, right, _add_present), left, right)
+
+    return F.aggregate(arrays, F.lit(None).cast("array<double>"), add)
 
 
 def count_present(values: Column | str) -> Column:

@@ -24,7 +24,7 @@ from cohortlab.operators.scoring import Scorer, cluster_sets, cluster_t_scores
 from cohortlab.operators.vectors import narrowed, stored_examples
 from cohortlab.runtime import concurrently, in_background, map_concurrently, materialize
 from cohortlab.sources.catalogue import Catalogue, CatalogueSource, Slots, slots_of, write_selection
-from cohortlab.sources.lines import LineSource, read_lines
+from cohortlab.sources.lines import LineSource, read_lines, read_text_lines
 from cohortlab.sources.matrix import Matrix, MatrixSource
 from cohortlab.sources.reports import write_ranking
 from cohortlab.sources.training import Examples, write_training_file
@@ -183,8 +183,9 @@ def verify_model_on_cohorts(
         train_on_selection(spark, known, clusters, named, f"{output}/model", n_trees=n_trees)
 
     def diagnose(cohort: str, label: int) -> DataFrame:
+        exported = read_text_lines(spark, f"{output}/{cohort}", line_end="\n")
         predictions = steps.diagnose_patients(
-            spark, f"{output}/model", f"{output}/{cohort}", clusters, named, f"{output}/{cohort}_predictions"
+            spark, f"{output}/model", exported, clusters, named, f"{output}/{cohort}_predictions"
         )
         return predictions.selectExpr(f"'{cohort}' AS cohort", "*", f"prediction = {label} AS is_right")
 

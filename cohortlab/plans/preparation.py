@@ -10,6 +10,7 @@ from cohortlab.jobs import loading, steps
 from cohortlab.models.validation import training_splits
 from cohortlab.operators import cohorts
 from cohortlab.operators.vectors import slot_scores, unfold, vectors_per_selection
+from cohortlab.runtime import map_concurrently
 from cohortlab.sources.matrix import Matrix
 from cohortlab.sources.matrix_files import read_written_matrix
 from cohortlab.sources.study import Study
@@ -129,10 +130,10 @@ def fill_missing_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _export(study: Study, *, keep_diagnosis: bool) -> DataFrame:
-    spark, cases, controls = study.spark, study.output("case"), study.output("control")
-    steps.export_cohorts(spark, study.labeled, cases, controls, keep_diagnosis=keep_diagnosis)
-    case_lines = read_written_matrix(spark, cases).selectExpr("'case' AS cohort", "*")
-    return case_lines.union(read_written_matrix(spark, controls).selectExpr("'control'", "*"))
+    spark, outputs = study.spark, (study.output("case"), study.output("control"))
+    steps.export_cohorts(spark, study.labeled, *outputs, keep_diagnosis=keep_diagnosis)
+    cases, controls = map_concurrently(spark, lambda output: read_written_matrix(spark, output), outputs)
+    return cases.selectExpr("'case' AS cohort", "*").union(controls.selectExpr("'control'", "*"))
 
 
 def export_cohorts(spark: SparkSession, folder: str) -> DataFrame:

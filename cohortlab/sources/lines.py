@@ -28,18 +28,21 @@ def read_lines(spark: SparkSession, source: LineSource) -> DataFrame:
     return read_text_lines(spark, source)
 
 
-def read_text_lines(spark: SparkSession, path: str, *, as_one_file: bool = False) -> DataFrame:
+def read_text_lines(
+    spark: SparkSession, path: str, *, as_one_file: bool = False, line_end: str | None = None
+) -> DataFrame:
     """The line table of text files. A line counts as ``received_at`` the time when its file was last changed.
 
     ``source_file`` is the file's path below the folder that was asked for. With ``as_one_file``, the files follow each
     other by name and all go by the first one's, which suits a matrix that was cut into parts with a single header.
+    Lines end in the Unix, Windows or old Macintosh way, unless ``line_end`` names the only one.
     """
-    return number_lines(scan_text(spark.read, path), path, as_one_file=as_one_file)
+    return number_lines(scan_text(spark.read, path, line_end), path, as_one_file=as_one_file)
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def scan_text(reader: DataFrameReader | DataStreamReader, path: str, line_end: str | None = None) -> DataFrame:
     """The lines of text files with the input split that each comes from, ready for ``number_lines``."""
-    return reader.text(path, recursiveFileLookup=True).select(
+    return reader.text(path, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("received_at"),

@@ -7,13 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlab.filesystem import has_subfolder
 from cohortlab.functions.text import is_header_line
 from cohortlab.runtime import small_table
 from cohortlab.sources.matrix import Matrix
 
 # A long file is written in parts that each cover this many input lines, so that no task writes a dominant file alone.
 PART_LINES = 10_000
+# A Parquet table of the ``source_file`` and ``part`` behind each written ``file``. Spark's text reader skips it.
+CONTENTS = "_contents/files"
+# File systems limit the length of a name, so a folder shows at most this many characters of its input's.
+NAME_LENGTH = 150
 
 
 @dataclass(frozen=True)
@@ -32,30 +35,34 @@ class MatrixFiles:
         return cls(lines, headers.union(matrix.headers.selectExpr("source_file", "0L", "header_text")))
 
     def write(self, path: str) -> None:
-        """Write each file into ``file=<source_file>/`` and its later parts into ``file=<source_file>@<part>/``.
+        """Write each file into ``file=<name>/`` and its later parts into ``file=<name>@<part>/``.
 
         Every part starts with the header and keeps the order of its lines. Lines without a header are left out.
         """
-        heads = self.headers.selectExpr("source_file", "part", "bigint(NULL) AS line_no", "header_text AS line_text")
+        heads = self.headers.select(_folder(), F.lit(None).alias("line_no"), F.col("header_text").alias("line_text"))
+        body = self.lines.withColumn("part", _part()).select(_folder(), "line_no", "line_text")
         header_first = Window.partitionBy("file").orderBy(F.asc_nulls_first("line_no"))
-        rows = (
-            heads.union(self.lines.select("source_file", _part(), "line_no", "line_text"))
-            .withColumn("file", F.expr("concat_ws('@', url_encode(source_file), nullif(part, 0))"))
-            .withColumn("has_header", F.first("line_no").over(header_first).isNull())
-            .where("has_header")
-            .sortWithinPartitions("file", "line_no")
-        )
-        rows.select("file", "line_text").write.partitionBy("file").text(path)
+        rows = heads.union(body).withColumn("has_header", F.first("line_no").over(header_first).isNull())
+        in_order = rows.where("has_header").sortWithinPartitions("file", "line_no")
+        in_order.select("file", "line_text").write.partitionBy("file").text(path)
+        self.headers.select(_folder(), "source_file", "part").write.parquet(f"{path}/{CONTENTS}")
 
 
 def _part() -> Column:
     return F.expr(f"greatest(line_no, 0) div {PART_LINES}")
 
 
+def _folder() -> Column:
+    """A part's folder. A name that not every file system takes is simplified, and kept apart by its digest."""
+    simplified = F.regexp_replace(F.right("source_file", F.lit(NAME_LENGTH)), r"[^\w.-]|\._|\A_|\A\z", "-")
+    digest = F.when(simplified != F.col("source_file"), F.md5("source_file"))
+    return F.concat_ws("@", F.concat_ws("~", simplified, digest), F.nullifzero("part")).alias("file")
+
+
 def read_written_matrix(spark: SparkSession, path: str) -> DataFrame:
     """What ``MatrixFiles.write`` wrote, with each file's parts put together again under one header."""
+    contents = spark.read.schema("file string, source_file string, part bigint").parquet(f"{path}/{CONTENTS}")
     schema = "line_text string, file string"
-    has_files = has_subfolder(spark, path)
-    rows = spark.read.schema(schema).text(path, lineSep="\n") if has_files else small_table(spark, [], schema)
-    rows = rows.withColumn("is_header", is_header_line()).where("NOT (is_header AND contains(file, '@'))")
-    return rows.selectExpr("url_decode(substring_index(file, '@', 1)) AS source_file", "is_header", "line_text")
+    rows = small_table(spark, [], schema) if contents.isEmpty() else spark.read.schema(schema).text(path, lineSep="\n")
+    once = rows.join(contents, "file").where(~is_header_line() | (F.col("part") == 0))
+    return once.select("source_file", is_header_line().alias("is_header"), "line_text")

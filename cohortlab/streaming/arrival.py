@@ -1,8 +1,9 @@
 """What one micro-batch of matrix lines changes.
 
 A line means nothing without its file's header, which may come weeks later. Even a header that has come is displaced
-if a header line from higher up in the file follows. So a store keeps the lines and headers that it has received, and
-whenever a file gets a new header, that file's earlier lines are read again.
+if a header line from higher up in the file follows. Only a header on line 1 is certain, and a line that arrives under
+one is *settled*: it is read once and forgotten. A store keeps all other lines, and whenever their file gets a new
+header, they are read again.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.arrays import add_arrays
+from cohortlab.functions.arrays import sum_arrays
 from cohortlab.functions.text import is_header_line
 from cohortlab.joins import join_lookup
 from cohortlab.operators.scoring import GeneSets, Scorer
@@ -27,28 +28,28 @@ RECEIVED_TABLES = {
     "lines": Table(f"{LINES_SCHEMA}, patient_id string"),
     "headers": Table(LINES_SCHEMA, key=("source_file",)),
 }
+# A subject's vector is stored in two parts: the sum of its settled lines, and that of its kept ones.
+_PARTS = ("settled", "provisional")
 
 
 def vector_tables(subject_schema: str) -> dict[str, Table]:
     """The tables of a store that also keeps each subject's running vector."""
     return RECEIVED_TABLES | {
         "revised": Table("patient_id string", key=("patient_id",)),
-        "vectors": Table(f"{subject_schema}, features array<double>", restated_by="revised"),
+        "vectors": Table(f"{subject_schema}, settled array<double>, provisional array<double>", restated_by="revised"),
     }
 
 
 @dataclass(frozen=True)
 class Revision:
-    """The ``patients`` that a micro-batch touches, and their vectors ``before`` and ``after`` it."""
+    """The ``features`` of the patients that a micro-batch touches, ``before`` and ``after`` it.
+
+    ``rows`` records the revision in a store.
+    """
 
-    patients: DataFrame
     before: DataFrame
     after: DataFrame
-
-    @property
-    def rows(self) -> dict[str, DataFrame]:
-        """The rows that record this revision in a store."""
-        return {"revised": self.patients, "vectors": self.after}
+    rows: dict[str, DataFrame]
 
 
 class Arrival:
@@ -56,51 +57,59 @@ class Arrival:
 
     def __init__(self, store: Store, batch: DataFrame, *, labeled: bool) -> None:
         self._store = store
-        self._batch = Matrix(batch, labeled)
-        self._new_lines = self._batch.subject_lines.select(*LINE_COLUMNS, "patient_id")
+        self._labeled = labeled
         first_header = F.min(F.when(is_header_line(), F.struct("line_no", "line_text")))
         files = materialize(batch.groupBy("source_file").agg(first_header.alias("header")))
-        self._n_files = files.count()
-        self._old_headers = store.find("headers", files.select("source_file"), self._n_files)
+        n_files = files.count()
+        old_headers = store.find("headers", files.select("source_file"), n_files)
         comes_first = "header IS NOT NULL AND (line_no IS NULL OR header.line_no < line_no)"
-        changed = files.join(self._old_headers, "source_file", "left").where(comes_first)
+        changed = files.join(old_headers, "source_file", "left").where(comes_first)
         self._new_headers = changed.select("source_file", "header.*")
+        self._headers = old_headers.union(self._new_headers)
         self._displaced = changed.where("line_no IS NOT NULL").select("source_file")
         self._reopened = store.find("lines", self._new_headers.select("source_file"))
 
+        certain = self._headers.where("line_no = 1").select("source_file", F.lit(True).alias("is_settled"))
+        lines = Matrix(batch, labeled).subject_lines.select(*LINE_COLUMNS, "patient_id")
+        marked = join_lookup(lines, certain, ["source_file"], max_rows=n_files, spread_by=["line_no"], how="left")
+        self._new_lines = marked.fillna(False, ["is_settled"])
+
     @property
     def rows(self) -> dict[str, DataFrame]:
         """The rows that record this arrival in the store."""
-        return {"lines": self._new_lines, "headers": self._new_headers}
-
-    @property
-    def unsettled_rows(self) -> dict[str, DataFrame]:
-        """``rows`` without the lines of files that start with their header, which no other can displace."""
-        settled = self._old_headers.union(self._new_headers).where("line_no = 1").select("source_file")
-        lines = join_lookup(
-            self._new_lines, settled, ["source_file"], max_rows=self._n_files, spread_by=["line_no"], how="left_anti"
-        )
-        return {"lines": lines, "headers": self._new_headers}
+        return {"lines": self._new_lines.where("NOT is_settled"), "headers": self._new_headers}
 
     def unread(self) -> Matrix:
-        """The lines not yet read under their current header: the new ones, and earlier ones with a new header."""
+        """The lines not yet read under their current header: the new ones, and kept ones with a new header."""
         return self._with_new_lines(self._reopened)
 
     def revise(self, sets: GeneSets, slots: Slots) -> Revision:
         """Add the unread lines to their subjects' stored vectors.
 
-        So a patient who keeps returning costs only the new lines. Just those patients are summed anew from all their
-        lines who were read under a header that is now displaced.
+        So a patient who keeps returning costs only the new lines. If a header is displaced, the patients who were
+        read under it get their provisional part summed anew.
         """
-        patients = materialize(self._new_lines.union(self._reopened).select("patient_id").distinct())
-        before = self._store.find("vectors", patients)
-        still_valid, unread = (before, self.unread()) if self._displaced.isEmpty() else self._start_over(before)
-        added = Scorer(unread, sets).vectors(slots).withColumnRenamed("features", "added")
-        merged = still_valid.join(added, list(unread.subject), "full")
-        after = merged.select(*unread.subject, add_arrays("features", "added").alias("features"))
-        return Revision(patients, before, materialize(after))
+        touched = self._new_lines.select("patient_id").union(self._reopened.select("patient_id"))
+        patients = materialize(touched.distinct())
+        before = materialize(self._store.find("vectors", patients))
+        unaffected, unread = (before, self.unread()) if self._displaced.isEmpty() else self._start_over(before)
+        subject = unread.subject
+        parts = (
+            Scorer(unread, sets, subject=[*subject, "is_settled"])
+            .vectors(slots)
+            .union(before.select(*subject, F.lit(True), "settled"))
+            .union(unaffected.select(*subject, F.lit(False), "provisional"))
+        )
+        summed = parts.groupBy(*subject).agg(
+            sum_arrays(F.expr("collect_list(features) FILTER (WHERE is_settled)")).alias("settled"),
+            sum_arrays(F.expr("collect_list(features) FILTER (WHERE NOT is_settled)")).alias("provisional"),
+        )
+        after = materialize(summed).where(F.coalesce(*_PARTS).isNotNull())
+        whole = [*subject, sum_arrays(F.array(*_PARTS)).alias("features")]
+        return Revision(before.select(*whole), after.select(*whole), {"revised": patients, "vectors": after})
 
     def _start_over(self, vectors: DataFrame) -> tuple[DataFrame, Matrix]:
+        """The vectors that no displaced header went into, and the unread lines plus all kept lines of the others."""
         misread = materialize(self._store.find("lines", self._displaced).select("patient_id").distinct())
         n_misread = misread.count()
 
@@ -112,6 +121,6 @@ class Arrival:
         headers = self._store.find("headers", history.select("source_file"))
         return of_others(vectors), self._with_new_lines(of_others(self._reopened), history, headers)
 
-    def _with_new_lines(self, *earlier: DataFrame) -> Matrix:
-        parts = (*earlier, self._new_lines, self._old_headers, self._new_headers)
-        return Matrix(reduce(DataFrame.union, (part.select(*LINE_COLUMNS) for part in parts)), self._batch.labeled)
+    def _with_new_lines(self, *kept: DataFrame) -> Matrix:
+        others = reduce(DataFrame.union, (part.select(*LINE_COLUMNS, F.lit(False)) for part in (*kept, self._headers)))
+        return Matrix(self._new_lines.select(*LINE_COLUMNS, "is_settled").union(others), self._labeled)

@@ -124,6 +124,20 @@ def test_a_prediction_is_withdrawn_if_the_true_header_leaves_no_score(spark, tmp
         tables.compact()
 
 
+def test_a_displaced_header_leaves_a_patients_settled_lines_counted_once(spark, tmp_path, store):
+    deliveries = (
+        [("sure", 1, "PATIENT_ID,dx,103"), ("sure", 2, "p,4,1"), ("late", 2, "p,4,10"), ("unsure", 2, "p,4,100,200")],
+        [("late", 1, "PATIENT_ID,dx,103"), ("late", 3, "p,4,1000"), ("unsure", 3, "PATIENT_ID,dx,103,106")],
+        [("unsure", 1, "PATIENT_ID,dx,106,103")],
+    )
+    clusters = line_table(spark, "9,x,Human,x,103")
+    for expected, rows in zip((1, 1111, 1211), deliveries, strict=True):
+        write_table(tmp_path / "inbox" / f"{expected}.parquet", LINES_SCHEMA, rows)
+        tables = matrices.stream_cluster_ranking(spark, str(tmp_path / "inbox"), clusters, store).wait()
+        [vector] = tables.read("vectors").collect()
+        assert sum(vector.settled + (vector.provisional or [])) == expected
+
+
 def test_streamed_scores(spark, study, store, stream_roughly):
     job = partial(readings.stream_cluster_scores, spark, catalogue=study.catalogue, store=store)
     tables = stream_roughly("gene_readings", job)

@@ -198,6 +198,15 @@ def test_a_long_file_is_exported_in_parts_that_score_like_the_input(spark, run,
     assert rows_of(score_clusters(exported, catalogue)) == rows_of(score_clusters(original, catalogue))
 
 
+def test_any_file_name_survives_an_export(spark, inputs):
+    names = ["", "007", "_hidden", "a@1", "a-1", "x._COPYING_", "__HIVE_DEFAULT_PARTITION__", "ü" * 200, "ö" * 200]
+    matrix = line_table(spark, dict.fromkeys(names, "PATIENT_ID,dx,101\np,4,1"))
+    steps.export_cohorts(spark, matrix, str(inputs / "cases"), str(inputs / "controls"))
+    written = matrix_files.read_written_matrix(spark, str(inputs / "cases")).where("NOT is_header")
+    assert dict(written.select("source_file", "line_text").collect()) == dict.fromkeys(names, "p,1")
+    assert (inputs / "cases" / "file=a-1").is_dir()
+
+
 def test_filling_diagnoses_twice_changes_nothing(spark):
     once = fill_missing_diagnosis(Matrix(line_table(spark, "a\nb,\nc,,1,\nd, ,1\ne,4\n$1,,")))
     assert sorted(row.line_text for row in once.collect()) == ["$1,NA,", "a,NA", "b,NA", "c,NA,1,", "d, ,1", "e,4"]
