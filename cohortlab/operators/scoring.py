@@ -31,6 +31,10 @@ from cohortlab.sources.matrix import Matrix, under_genes
 
 # The id of a set that lists all genes, which is not that of any cluster or gene.
 ALL_GENES = ""
+# The scores of this many readings make a hash table of some 30 MB. To get near that size, scoring may use a few
+# times as many tasks as the session has shuffle partitions.
+READINGS_PER_TASK = 20_000
+TASKS_PER_SHUFFLE_PARTITION = 4
 
 _KERNEL_TYPES = {
     "dense_sums": "array<double>",
@@ -97,17 +101,27 @@ class Rescaling:
     values: Column
 
 
-def join_scores(values: DataFrame, sets: GeneSets, subject: Sequence[str] = ("patient_id", "label")) -> DataFrame:
+def join_scores(values: DataFrame, sets: GeneSets, subject: Sequence[str], n_tasks: int | None = None) -> DataFrame:
     """The ``score`` and ``n_values`` per subject and set, from rows with a ``gene_id`` and an ``expr_value``.
 
     Values are summed per subject and gene first, which leaves even a dominant subject with one row per gene. Those
     rows are brought together before the join multiplies them, so what the join makes needs no shuffle.
     """
     per_gene = values.groupBy(*subject, "gene_id").agg(F.sum("expr_value").alias("total"), F.count("*").alias("n"))
-    terms = sets.attach(per_gene.repartition(*subject), spread_by=subject)
+    together = per_gene.repartition(n_tasks, *subject) if n_tasks else per_gene.repartition(*subject)
+    terms = sets.attach(together, spread_by=subject)
     return terms.groupBy(*subject, sets.key).agg(F.sum("total").alias("score"), F.sum("n").alias("n_values"))
 
 
+def score_readings(readings: DataFrame, sets: GeneSets, max_readings: int) -> DataFrame:
+    """``join_scores`` per patient and class for at most ``max_readings`` labeled readings.
+
+    Spark sizes tasks by what is shuffled and cannot foresee that the join multiplies it, so they are sized here.
+    """
+    most_tasks = TASKS_PER_SHUFFLE_PARTITION * int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return join_scores(readings, sets, ["patient_id", "label"], min(max_readings // READINGS_PER_TASK + 1, most_tasks))
+
+
 class Scorer:
     """Scores the lines of a matrix on some sets of genes.
 

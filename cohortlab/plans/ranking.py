@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.functions.study import DEFAULT_FOLDS
 from cohortlab.jobs import steps
 from cohortlab.operators import distributions, ranking, rescaling, significance, strata
-from cohortlab.operators.scoring import Rescaling, Scorer, cluster_sets, cluster_t_scores, join_scores, score_clusters
+from cohortlab.operators.scoring import (
+    Rescaling,
+    Scorer,
+    cluster_sets,
+    cluster_t_scores,
+    score_clusters,
+    score_readings,
+)
 from cohortlab.operators.vectors import examples_on_all_clusters
 from cohortlab.plans.empty import empty_without_data
 from cohortlab.sources.records import class_readings
@@ -31,7 +38,8 @@ def _contrasts(study: Study) -> DataFrame:
 
 
 def _assay_contrasts(study: Study) -> DataFrame:
-    return ranking.t_scores(join_scores(class_readings(study.table("gene_readings")), cluster_sets(study.catalogue)))
+    readings = study.table("gene_readings")
+    return ranking.t_scores(score_readings(class_readings(readings), cluster_sets(study.catalogue), readings.count()))
 
 
 def _rank_rescaled(study: Study, scale: Rescaling) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.operators.readings import daily_gene_quality
-from cohortlab.operators.scoring import cluster_sets, join_scores
+from cohortlab.operators.scoring import cluster_sets, score_readings
 from cohortlab.runtime import materialize
 from cohortlab.sources.catalogue import Catalogue, CatalogueSource
 from cohortlab.sources.records import READINGS_SCHEMA, class_readings
@@ -37,7 +37,12 @@ def stream_cluster_scores(
     """
     arriving = class_readings(open_stream(spark, readings, READINGS_SCHEMA))
     sets, tables = cluster_sets(Catalogue.read(spark, catalogue)), Store(spark, store, READING_SCORE_TABLES)
-    return start(arriving, tables, lambda batch: {"scores": join_scores(materialize(batch), sets)}, interval)
+
+    def changes(batch: DataFrame) -> dict[str, DataFrame]:
+        fresh = materialize(batch)
+        return {"scores": score_readings(fresh, sets, fresh.count())}
+
+    return start(arriving, tables, changes, interval)
 
 
 def stream_daily_gene_quality(
