@@ -18,7 +18,7 @@ class EmptyFold(CohortLabError, ValueError):
 
 
 class SlotMismatch(CohortLabError, ValueError):
-    """A selection does not give the feature slots that a model was trained on."""
+    """The clusters are not those that a model was trained on, or that a store's scores were summed under."""
 
 
 def require_whole_number(name: str, value: object, minimum: int) -> None:

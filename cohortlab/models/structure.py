@@ -31,16 +31,7 @@ def subtypes(examples: Examples, n_subtypes: int, seed: int = DEFAULT_SEED) -> D
     ``subtype`` counts from 1 by falling size, then least patient id; ``distance`` is to the subtype's mean vector.
     """
     require_whole_number("the number of subtypes", n_subtypes, 2)
-    standardized = Spreads.of(examples).standardize(examples)
-    rows = fitting_rows(standardized)
-
-    def fit(start: int) -> KMeansModel:
-        estimator = KMeans(featuresCol=VECTOR, weightCol=WEIGHT, predictionCol="group", k=n_subtypes, seed=seed + start)
-        return estimator.setMaxIter(50).setTol(0.01).fit(rows)
-
-    fits = map_concurrently(rows.sparkSession, fit, range(KMEANS_STARTS))
-    best = min(fits, key=lambda model: round(model.summary.trainingCost, 3))
-    grouped = materialize(best.transform(standardized.frame.select("*", as_vector())).drop(VECTOR))
+    grouped = materialize(_with_groups(Spreads.of(examples).standardize(examples), n_subtypes, seed))
     centres = (
         unfold(grouped)
         .groupBy("group", "offset")
@@ -56,6 +47,22 @@ def subtypes(examples: Examples, n_subtypes: int, seed: int = DEFAULT_SEED) -> D
     return described.selectExpr("patient_id", "subtype", f"round({distance}, {COMPARED_DECIMALS}) AS distance")
 
 
+def _with_groups(examples: Examples, n_groups: int, seed: int) -> DataFrame:
+    """Add each row's k-means ``group``. There are no more groups than distinct vectors, which MLlib requires."""
+    rows = fitting_rows(examples)
+    n_groups = min(n_groups, rows.count())
+    if n_groups == 1:
+        return examples.frame.withColumn("group", F.lit(0))
+
+    def fit(start: int) -> KMeansModel:
+        estimator = KMeans(featuresCol=VECTOR, weightCol=WEIGHT, predictionCol="group", k=n_groups, seed=seed + start)
+        return estimator.setMaxIter(50).setTol(0.01).fit(rows)
+
+    fits = map_concurrently(rows.sparkSession, fit, range(KMEANS_STARTS))
+    best = min(fits, key=lambda model: round(model.summary.trainingCost, 3))
+    return best.transform(examples.frame.select("*", as_vector())).drop(VECTOR)
+
+
 def principal_components(examples: Examples, n_components: int) -> DataFrame:
     """Each row's ``coordinate`` on the leading principal axes of the standardized features, one row per ``component``.
 

@@ -89,6 +89,7 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_sums(lines: pa.RecordBatch, cells: Cells, index: SetIndex, outputs: list[str]) -> pa.RecordBatch:
+    """The lines that have a sum, with one array column for each of the ``outputs``."""
     size = len(lines) * index.width
     places, sums, counts = _multiply(cells, index, size)
     dense_bounds = np.arange(len(lines) + 1) * index.width
@@ -117,23 +118,37 @@ def _with_sums(lines: pa.RecordBatch, cells: Cells, index: SetIndex, outputs: li
 
 def _number_cells(headers: pa.Array, values: pa.Array, index: SetIndex) -> Cells:
     """Every number cell under an indexed gene. Other cells are not even parsed."""
-    encoded = headers.dictionary_encode()
-    names = pc.split_pattern(encoded.dictionary, ",")
-    gene_at = pc.index_in(names.flatten(), index.genes).fill_null(-1).to_numpy()
-    header_bounds, header_of = names.offsets.to_numpy(), encoded.indices.to_numpy()
+    # Lines share few headers, so each distinct one is split and looked up once.
+    distinct = headers.dictionary_encode()
+    header_of_line, header_fields = distinct.indices.to_numpy(), pc.split_pattern(distinct.dictionary, ",")
+    gene_of_field = pc.index_in(header_fields.flatten(), index.genes).fill_null(-1).to_numpy()
+    header_starts, header_lengths = (extent[header_of_line] for extent in _extents(header_fields))
 
+    # A line's cells reach as far as both the line and its header do.
     fields = values if pa.types.is_nested(values.type) else pc.split_pattern(values, ",")
-    lengths = fields.value_lengths().to_numpy()
-    n_cells = (np.minimum(lengths, np.diff(header_bounds)[header_of]) - index.first_field).clip(min=0)
-    genes = gene_at[_ranges(header_bounds[header_of] + index.first_field, n_cells)]
+    starts, lengths = _extents(fields)
+    n_cells = (np.minimum(lengths, header_lengths) - index.first_field).clip(min=0)
+    lines = np.repeat(np.arange(len(values)), n_cells)
+    genes = gene_of_field[_ranges(header_starts + index.first_field, n_cells)]
+
     indexed = genes >= 0
-    cells = fields.flatten().take(_ranges(lengths.cumsum() - lengths + index.first_field, n_cells)[indexed])
+    numbers = _as_doubles(fields.flatten().take(_ranges(starts + index.first_field, n_cells)[indexed]))
+    finite = np.isfinite(numbers)
+    return Cells(lines[indexed][finite], genes[indexed][finite], numbers[finite])
+
+
+def _extents(arrays: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each array starts among the flattened elements of all, and its length."""
+    lengths = arrays.value_lengths().to_numpy()
+    return lengths.cumsum() - lengths, lengths
+
+
+def _as_doubles(cells: pa.Array) -> np.ndarray:
+    """Texts or doubles as doubles, with NaN for null and for a text that is not a number."""
     if not pa.types.is_floating(cells.type):
         spelled = pc.if_else(pc.match_substring_regex(cells, rf"\A(?:{NUMBER})\z"), cells, None)
         cells = pc.ascii_trim(spelled, " ").cast(pa.float64())
-    numbers = cells.to_numpy(zero_copy_only=False)
-    finite = np.isfinite(numbers)
-    return Cells(np.repeat(np.arange(len(values)), n_cells)[indexed][finite], genes[indexed][finite], numbers[finite])
+    return cells.to_numpy(zero_copy_only=False)
 
 
 def _multiply(cells: Cells, index: SetIndex, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

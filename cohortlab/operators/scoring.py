@@ -128,6 +128,8 @@ class Scorer:
     ``lines`` are some of the matrix's patient lines, by default its cases and controls, and may have further columns.
     Lines that agree in the columns ``subject`` add up to one score. By default those are the patient and the class;
     a subject without ``patient_id`` must be a single line.
+
+    Creating a scorer outlines the matrix and measures the sets, unless that was done before. Its results are lazy.
     """
 
     def __init__(

@@ -17,13 +17,12 @@ from cohortlab.operators.ranking import contrast, moments, pool, rank
 from cohortlab.operators.scoring import cluster_sets
 from cohortlab.operators.vectors import slot_scores
 from cohortlab.runtime import materialize
-from cohortlab.sources.catalogue import Catalogue, CatalogueSource, Slots, slots_of
+from cohortlab.sources.catalogue import Catalogue, CatalogueSource, slots_of
 from cohortlab.sources.lines import LINES_SCHEMA, number_lines
 from cohortlab.sources.reports import PREDICTIONS_SCHEMA, RANKING_SCHEMA
 from cohortlab.sources.store import Store, Table
-from cohortlab.sources.training import read_slots, write_slots
 from cohortlab.streaming.arrival import RECEIVED_TABLES, Arrival, vector_tables
-from cohortlab.streaming.sink import StreamingJob, start
+from cohortlab.streaming.sink import StreamingJob, pin_clusters, start
 from cohortlab.streaming.source import StreamSource, open_stream, open_text_stream
 
 _CELL = "source_file string, line_no bigint, field_no int, patient_id string, gene_id string"
@@ -73,7 +72,7 @@ def stream_cluster_ranking(
     require_whole_number("k", k, 0)
     clusters, tables = Catalogue.read(spark, catalogue), Store(spark, store, RANKING_TABLES)
     sets, slots = cluster_sets(clusters), slots_of(clusters.clusters)
-    _pin_slots(tables, slots)
+    pin_clusters(tables, clusters, slots)
     keys = ["cluster_id", "label"]
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
@@ -101,8 +100,9 @@ def stream_diagnose_patients(
     classifier = Classifier.load(spark, model)
     if classifier.slots is None:
         raise SlotMismatch(f"the model in {model} does not record which clusters it was trained on")
-    sets, tables = cluster_sets(Catalogue.read(spark, catalogue)), Store(spark, store, PREDICTION_TABLES)
-    _pin_slots(tables, classifier.slots)
+    clusters, tables = Catalogue.read(spark, catalogue), Store(spark, store, PREDICTION_TABLES)
+    sets = cluster_sets(clusters)
+    pin_clusters(tables, clusters, classifier.slots)
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
         arrival = Arrival(tables, batch, labeled=False)
@@ -124,12 +124,3 @@ def _start(
         files = open_text_stream(tables.spark, lines)
         return start(files, tables, lambda batch: changes(number_lines(batch, lines)), interval)
     return start(open_stream(tables.spark, lines, LINES_SCHEMA), tables, changes, interval)
-
-
-def _pin_slots(tables: Store, slots: Slots) -> None:
-    """Record what the store's vectors stand for, and refuse to resume with other clusters."""
-    pinned = read_slots(tables.spark, tables.path)
-    if pinned is None:
-        write_slots(tables.spark, tables.path, slots)
-    elif pinned != slots:
-        raise SlotMismatch(f"{tables.path} holds scores of other clusters; start a new store")

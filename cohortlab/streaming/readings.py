@@ -10,7 +10,7 @@ from cohortlab.runtime import materialize
 from cohortlab.sources.catalogue import Catalogue, CatalogueSource
 from cohortlab.sources.records import READINGS_SCHEMA, class_readings
 from cohortlab.sources.store import Store, Table
-from cohortlab.streaming.sink import StreamingJob, start
+from cohortlab.streaming.sink import StreamingJob, pin_clusters, start
 from cohortlab.streaming.source import StreamSource, open_stream
 
 READING_SCORE_TABLES = {
@@ -36,7 +36,9 @@ def stream_cluster_scores(
     A micro-batch's sums are inserted, or added to the stored score, so Spark keeps no second copy of the scores.
     """
     arriving = class_readings(open_stream(spark, readings, READINGS_SCHEMA))
-    sets, tables = cluster_sets(Catalogue.read(spark, catalogue)), Store(spark, store, READING_SCORE_TABLES)
+    clusters, tables = Catalogue.read(spark, catalogue), Store(spark, store, READING_SCORE_TABLES)
+    sets = cluster_sets(clusters)
+    pin_clusters(tables, clusters)
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
         fresh = materialize(batch)

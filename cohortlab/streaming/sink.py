@@ -9,7 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortlab import filesystem
+from cohortlab.errors import SlotMismatch
 from cohortlab.runtime import set_defaults
+from cohortlab.sources.catalogue import Catalogue, Slots
 from cohortlab.sources.store import Store
 
 # No record is ever too late, so state is never evicted and has to live on disk. A session's own choices come first.
@@ -62,6 +65,16 @@ def start(
         return StreamingJob(writer.foreachBatch(deliver).start(), store)
 
 
+def pin_clusters(store: Store, catalogue: Catalogue, slots: Slots = ()) -> None:
+    """Record what a store's running sums stand for, and refuse to go on adding to them under other clusters."""
+    path, wanted = f"{store.path}/_clusters.json", {"catalogue": catalogue.digest, "slots": list(slots)}
+    pinned = filesystem.read_json(store.spark, path)
+    if pinned is None:
+        filesystem.write_json(store.spark, path, wanted)
+    elif pinned != wanted:
+        raise SlotMismatch(f"{store.path} holds scores of other clusters or genes; start a new store")
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set what the session leaves unset, just while a query starts and takes its own copy of the settings."""

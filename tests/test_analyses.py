@@ -11,8 +11,10 @@ from cohortlab.models import structure
 from cohortlab.operators import products
 from cohortlab.plans import genes, genes_sql, modelling, preparation_sql, quality, ranking
 from cohortlab.plans.common_sql import CATALOGUE, READINGS, utc
+from cohortlab.runtime import small_table
+from cohortlab.sources.training import Examples
 from tests import brute_force
-from tests.comparison import assert_same_rows, run_queries
+from tests.comparison import assert_same_rows, rows_of, run_queries
 
 MATRIX_PRODUCTS = (
     ranking.permutation_significance,
@@ -193,3 +195,12 @@ def test_subtypes_are_a_good_k_means_solution(spark, results, answer, odd_study)
     assert (distances(rows.subtype).argmin(axis=1) + 1 == rows.subtype).mean() >= 0.95
     assert (rows.distance**2).sum() <= 1.1 * min(map(cost_from, range(10)))
     assert_same_rows(modelling.case_subtypes(spark, odd_study).toArrow(), results["case_subtypes"].result())
+
+
+@pytest.mark.parametrize(
+    ("levels", "expected"), [([5, 5, 5], [1, 1, 1]), ([1, 5, 5], [2, 1, 1]), ([9, 5, 1], [1, 2, 3])]
+)
+def test_there_are_no_more_subtypes_than_distinct_vectors(spark, levels, expected):
+    rows = [(f"p{place}", 1, [float(level)]) for place, level in enumerate(levels)]
+    examples = Examples(small_table(spark, rows, "patient_id string, label int, features array<double>"), 1)
+    assert [row[1:] for row in rows_of(structure.subtypes(examples, 3))] == [(subtype, 0) for subtype in expected]

@@ -142,6 +142,9 @@ def test_streamed_scores(spark, study, store, stream_roughly):
     job = partial(readings.stream_cluster_scores, spark, catalogue=study.catalogue, store=store)
     tables = stream_roughly("gene_readings", job)
     assert_states(tables.read("scores"), arrivals_sql.STREAM_CLUSTER_SCORES, study)
+    one_more_gene = study.catalogue.lines.union(line_table(spark, "1,x,Human,x,101"))
+    with pytest.raises(SlotMismatch):
+        job(study.path("gene_readings"), catalogue=one_more_gene)
 
 
 def test_streamed_daily_quality(spark, study, store, stream_roughly):
