@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -41,6 +42,11 @@ def enclosing_folder(spark: SparkSession, path: str) -> str:
     return location.toUri().getPath().rstrip("/")
 
 
+def escape_glob(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"([\\{}\[\]*?,])", r"\\\1", path)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path with the greatest name among those that match a glob; None if there are none."""
     system, location = _resolve(spark, pattern)

@@ -81,9 +81,11 @@ def files_by_arrival(lines: DataFrame, n_deliveries: int) -> list[DataFrame]:
 def _winning_lines(lines: DataFrame, candidates: DataFrame, tables: Store, table: str) -> DataFrame:
     """Each patient's current line among the candidates, unless the table already holds that line or a later one."""
     offered = materialize(candidates.groupBy("patient_id").agg(F.expr(f"max({LINE_VERSION}) AS version")))
-    stored = tables.find(table, offered.select("patient_id")).selectExpr("patient_id", f"{LINE_VERSION} AS stored")
-    newer = offered.join(stored, "patient_id", "left").where("stored IS NULL OR version > stored")
-    return lines.join(newer.select("version.*").hint("merge"), ["source_file", "line_no"], "left_semi")
+    n_offered = offered.count()
+    stored = tables.find(table, offered.select("patient_id"), n_offered)
+    compared = offered.join(stored.selectExpr("patient_id", f"{LINE_VERSION} AS stored"), "patient_id", "left")
+    newer = compared.where("stored IS NULL OR version > stored").select("version.source_file", "version.line_no")
+    return join_lookup(lines, newer, newer.columns, max_rows=n_offered, spread_by=["line_no"], how="left_semi")
 
 
 def merge_profiles(spark: SparkSession, matrix: MatrixSource, store: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.text import is_header_line
-from cohortlab.runtime import small_table
+from cohortlab.runtime import materialize, small_table
 from cohortlab.sources.matrix import Matrix
 
 # A long file is written in parts that each cover this many input lines, so that no task writes a dominant file alone.
@@ -32,7 +32,7 @@ class MatrixFiles:
         later_lines = lines.where(F.col("line_no") >= PART_LINES).withColumn("part", _part())
         later_parts = later_lines.groupBy("source_file", "part").agg(F.min("line_no").alias("line_no"))
         headers = matrix.with_header(later_parts).select("source_file", "part", "header_text")
-        return cls(lines, headers.union(matrix.headers.selectExpr("source_file", "0L", "header_text")))
+        return cls(lines, materialize(headers.union(matrix.headers.selectExpr("source_file", "0L", "header_text"))))
 
     def write(self, path: str) -> None:
         """Write each file into ``file=<name>/`` and its later parts into ``file=<name>@<part>/``.

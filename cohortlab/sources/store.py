@@ -54,7 +54,7 @@ class _Manifest:
 
     @classmethod
     def latest(cls, spark: SparkSession, store: str) -> _Manifest | None:
-        path = filesystem.last_match(spark, f"{store}/manifests/*.json")
+        path = filesystem.last_match(spark, f"{filesystem.escape_glob(store)}/manifests/*.json")
         if path is None:
             return None
         saved = filesystem.read_json(spark, path)
@@ -149,7 +149,7 @@ class Store:
             return small_table(self.spark, [], schema)
         folder = f"{self.path}/{table}"
         reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/batch={batch}" for batch in batches))
+        return reader.parquet(*(f"{filesystem.escape_glob(folder)}/batch={batch}" for batch in batches))
 
     def _current(self, table: str, manifest: _Manifest, scan: Callable[[str, Sequence[str]], DataFrame]) -> DataFrame:
         """The rows that ``scan`` gives for a table's batches, without those that later batches replace."""

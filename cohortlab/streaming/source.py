@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlab.filesystem import escape_glob
 from cohortlab.sources.lines import scan_text
 
 # A backlog is worked off in micro-batches of at most this many files.
@@ -21,7 +20,7 @@ def open_stream(spark: SparkSession, source: StreamSource, schema: str) -> DataF
         return source
     folder, slash, name = source.rstrip("/").rpartition("/")
     # The file source takes a folder or a pattern but no plain file, so the name is given as a pattern for itself.
-    pattern = "{" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name) + "}"
+    pattern = "{" + escape_glob(name) + "}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_MICRO_BATCH)
     return reader.parquet(f"{folder}{slash}{pattern}")
 

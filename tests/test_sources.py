@@ -125,6 +125,12 @@ def test_of_two_writers_at_once_the_later_is_refused(spark, store, monkeypatch):
     assert rows_of(store.read("appended"))[4:] == [("quick", 1)]
 
 
+def test_a_stores_path_is_not_taken_for_a_glob(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "study [2], *"), TABLES)
+    store.commit("first", keyed=small_table(spark, [("a", 1)], PAIRS))
+    assert rows_of(store.read("keyed")) == [("a", 1)]
+
+
 def test_a_store_of_other_tables_is_refused(spark, store):
     with pytest.raises(InvalidArgument):
         Store(spark, store.path, {"keyed": Table(PAIRS)}).commit("third")
