@@ -166,7 +166,7 @@ def merge_diagnosis_updates(
 
     The patients of ``matrix``, if given, are registered first.
     """
-    register = DiagnosisRegister(spark, store)
+    register = DiagnosisRegister(spark, store, matrix.classes if isinstance(matrix, Matrix) else Classes())
     if matrix is not None:
         register.add_patients(matrix)
     register.merge(read_records(spark, updates, UPDATES_SCHEMA))

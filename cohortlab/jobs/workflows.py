@@ -22,9 +22,9 @@ from cohortlab.operators.overlap import MIN_JACCARD, Overlaps
 from cohortlab.operators.ranking import rank
 from cohortlab.operators.scoring import Scorer, cluster_sets, cluster_t_scores
 from cohortlab.operators.vectors import narrowed, stored_examples
-from cohortlab.runtime import concurrently, in_background, map_concurrently, materialize
+from cohortlab.runtime import checksum, concurrently, in_background, map_concurrently, materialize
 from cohortlab.sources.catalogue import Catalogue, CatalogueSource, Slots, slots_of, write_selection
-from cohortlab.sources.lines import LineSource, read_lines, read_text_lines
+from cohortlab.sources.lines import LINE_COLUMNS, LineSource, read_lines, read_text_lines
 from cohortlab.sources.matrix import Matrix, MatrixSource
 from cohortlab.sources.reports import write_ranking
 from cohortlab.sources.training import Examples, write_training_file
@@ -80,12 +80,14 @@ def rank_train_diagnose(
 
 
 def _origin(source: MatrixSource | CatalogueSource) -> list[str]:
-    """What tells one input from another: its path or files, and any choice of how it is read."""
+    """What tells one input from another: its path, its files or else its lines, and any choice of how to read it."""
     if isinstance(source, Matrix):
         return [*_origin(source.lines), repr(source.classes)]
     if isinstance(source, Catalogue):
         return [*_origin(source.lines), source.organism]
-    return [source] if isinstance(source, str) else sorted(source.inputFiles())
+    if isinstance(source, str):
+        return [source]
+    return sorted(source.inputFiles()) or [checksum(source.select(*LINE_COLUMNS))]
 
 
 def _selected_examples(

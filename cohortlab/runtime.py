@@ -107,6 +107,11 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def checksum(frame: DataFrame) -> str:
+    """A short text that changes with a frame's rows, but not with their order."""
+    return str(frame.agg(F.sum(F.xxhash64(*frame.columns).cast("decimal(38)"))).first()[0])
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """Parameters, such as a model's slots or leaves, as a frame that needs no Python worker."""
     struct = StructType.fromDDL(schema)

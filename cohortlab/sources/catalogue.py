@@ -85,12 +85,6 @@ class Catalogue:
         """The measured number of listings. It bounds every table of this catalogue's clusters or genes."""
         return self.listings.count()
 
-    @cached_property
-    def digest(self) -> str:
-        """A checksum of the listings. Like the scores, it ignores names and the order of lines and genes."""
-        hashes = F.xxhash64("cluster_id", "gene_id").cast("decimal(38)")
-        return str(self.listings.agg(F.sum(hashes)).first()[0])
-
     def selected(self, selection: DataFrame) -> DataFrame:
         """The distinct clusters that each file of a selection names, as ``selection_file`` and ``cluster_id``.
 

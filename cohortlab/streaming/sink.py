@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlab import filesystem
 from cohortlab.errors import SlotMismatch
-from cohortlab.runtime import set_defaults
+from cohortlab.runtime import checksum, set_defaults
 from cohortlab.sources.catalogue import Catalogue, Slots
 from cohortlab.sources.store import Store
 
@@ -67,7 +67,7 @@ def start(
 
 def pin_clusters(store: Store, catalogue: Catalogue, slots: Slots = ()) -> None:
     """Record what a store's running sums stand for, and refuse to go on adding to them under other clusters."""
-    path, wanted = f"{store.path}/_clusters.json", {"catalogue": catalogue.digest, "slots": list(slots)}
+    path, wanted = f"{store.path}/_clusters.json", {"catalogue": checksum(catalogue.listings), "slots": list(slots)}
     pinned = filesystem.read_json(store.spark, path)
     if pinned is None:
         filesystem.write_json(store.spark, path, wanted)

@@ -242,6 +242,18 @@ def test_workflow_resumes_at_the_first_unfinished_stage(spark, inputs, monkeypat
     assert rows_of(resumed.table) == rows_of(workflow("straight").table) and resumed.table.count() == 2
 
 
+def test_a_workflow_does_not_resume_from_stages_of_other_input(run, inputs, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    monkeypatch.setattr(steps, "build_training_set", stop)
+    (inputs / "other").write_text(MATRIX.replace("a1,4,4", "a1,4,5"))
+    for matrix, n_rankings in (("matrix", 1), ("matrix", 1), ("other", 2)):
+        with pytest.raises(InterruptedError):
+            run(f"rank-train-diagnose @{matrix} @new @catalogue @out --one-header")
+        assert len(list((inputs / "out").iterdir())) == n_rankings
+
+
 def test_workflows_leave_their_reports_models_and_selections(spark, run, inputs, caplog):
     lines = [f"p{n},{1 + 3 * (n % 2)},{n % 2 * 9 + n % 5},{n % 7},{n % 3}" for n in range(30)]
     (inputs / "larger").write_text("\n".join(["PATIENT_ID,dx,101,102,103", *lines]))
