@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme and host that Spark takes it to have."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def require_absent(spark: SparkSession, *paths: str | None) -> None:
     """Refuse output paths that are taken or given twice, before any work is spent on filling them."""
     wanted = [path.rstrip("/") for path in paths if path is not None]

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.joins import join_lookup
+from cohortlab.joins import join_lookup, join_salted
 from cohortlab.runtime import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, *, may_broadcast: bool = True) -> DataFrame:
     """Map each ``node`` of a two-column edge table to its ``root``, the least node of its component.
 
     Roots themselves get no row. Large-star and small-star steps alternate (Kiveris et al., 2014), so even a long
-    chain takes only a logarithmic number of passes, and the number of edges never grows.
+    chain takes only a logarithmic number of passes, and the number of edges never grows. A small graph's nodes are
+    broadcast in each pass, unless ``may_broadcast`` is off.
     """
     links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = materialize(links.distinct())
@@ -21,6 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def with_least_neighbour(pairs: DataFrame) -> DataFrame:
         least = pairs.groupBy("node").agg(F.expr("least(node, min(root)) AS least"))
+        if not may_broadcast:
+            return join_salted(pairs, least, ["node"], spread_by=["root"])
         return join_lookup(pairs, least, ["node"], max_rows=max_nodes, spread_by=["root"])
 
     while not _is_stars(links):
