@@ -19,6 +19,13 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull())
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id``. Where an id is repeated, that is a row with its least text."""
+    row_no = spare_name(docs, "row_no")
+    numbered = identified(docs).withColumn(row_no, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    return numbered.where(F.col(row_no) == 1).drop(row_no)
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")

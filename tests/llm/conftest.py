@@ -1,0 +1,14 @@
+"""Fixtures for the corpus operators' tests."""
+
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+
+@pytest.fixture
+def partitions_kept_apart(spark: SparkSession) -> Iterator[None]:
+    """Stop Spark from merging small shuffle partitions, so that a few rows span as many tasks as many rows would."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
