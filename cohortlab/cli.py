@@ -20,10 +20,10 @@ from cohortlab.models.validation import Validation
 from cohortlab.plans.registry import QUERIES
 from cohortlab.runtime import build_session
 from cohortlab.sources.catalogue import DEFAULT_ORGANISM, Catalogue
-from cohortlab.sources.lines import read_lines, read_text_lines
+from cohortlab.sources.lines import read_folders, read_lines
 from cohortlab.sources.matrix import Matrix
 from cohortlab.sources.store import Store
-from cohortlab.streaming import matrices, readings
+from cohortlab.streaming import matrices, parts, readings
 from cohortlab.streaming.sink import StreamingJob
 
 
@@ -47,6 +47,8 @@ JOBS: tuple[Callable[..., Any], ...] = (
     steps.diagnose_patients,
     steps.cross_validate_model,
     steps.export_cohorts,
+    steps.rank_matrix_folders,
+    steps.assemble_cohort_files,
     workflows.rank_train_diagnose,
     workflows.train_on_selection,
     workflows.rank_and_cross_validate,
@@ -70,6 +72,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     matrices.stream_matrix_ingest,
     matrices.stream_cluster_ranking,
     matrices.stream_diagnose_patients,
+    parts.stream_part_files,
     readings.stream_cluster_scores,
     readings.stream_daily_gene_quality,
     compact_store,
@@ -79,6 +82,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
 PARAMETER_HELP = {
     "matrix": "expression matrix files with a diagnosis",
     "unlabeled": "expression matrix files without a diagnosis",
+    "folders": "folders that each hold the part files of one matrix with a diagnosis",
     "catalogue": "gene cluster catalogue",
     "selection": "file whose lines start with the ids of the clusters to use, such as a ranking report",
     "training": "training files in LibSVM format",
@@ -102,7 +106,7 @@ PARAMETER_HELP = {
     "through_month": "last month to store, as YYYY-MM",
     "interval": 'keep running and look for new files this often, such as "5 minutes"',
     "timed": "start the report with a line of elapsed seconds",
-    "single_file": "write one file, however large",
+    "single_file": "write whole files and no parts, however large",
     "text": "what arrives is whole matrix files in text form",
     "keep_diagnosis": "keep the diagnosis field",
 }
@@ -129,7 +133,9 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     text, option = PARAMETER_HELP[parameter.name], f"--{parameter.name.replace('_', '-')}"
     convert = _CONVERTERS.get(parameter.annotation, str)
-    if parameter.default is parameter.empty:
+    if parameter.annotation == "FolderSource":
+        command.add_argument(parameter.name, nargs="+", help=text)
+    elif parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=convert, help=text)
     elif parameter.default is False:
         command.add_argument(option, action="store_true", help=text)
@@ -140,7 +146,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
 
 def _add_input_options(command: argparse.ArgumentParser, parameters: Container[str]) -> None:
     if "matrix" in parameters or "unlabeled" in parameters:
-        command.add_argument("--one-header", action="store_true", help="a matrix's text files are parts of one")
+        command.add_argument("--one-header", action="store_true", help="the files of each folder are one matrix")
     if "matrix" in parameters:
         for option, codes in (("--case-codes", Classes.case_codes), ("--control-codes", Classes.control_codes)):
             text = f"the diagnoses of this class (default {' '.join(codes)})"
@@ -161,7 +167,7 @@ def _apply_input_options(
     """The job's own arguments. An input that has to be read in another way than the default is opened here."""
     if one_header:
         for name in filter(arguments.get, ("matrix", "unlabeled")):
-            arguments[name] = read_text_lines(spark, arguments[name], as_one_file=True)
+            arguments[name] = read_folders(spark, arguments[name])
     classes = Classes(tuple(case_codes), tuple(control_codes))
     if classes != Classes() and arguments["matrix"] is not None:
         arguments["matrix"] = Matrix(read_lines(spark, arguments["matrix"]), classes=classes)

@@ -53,11 +53,10 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?,])", r"\\\1", path)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path with the greatest name among those that match a glob; None if there are none."""
-    system, location = _resolve(spark, pattern)
-    sorted_matches = system.globStatus(location)
-    return sorted_matches[-1].getPath().toString() if sorted_matches else None
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:

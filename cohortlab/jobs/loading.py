@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.filesystem import require_absent
-from cohortlab.jobs.problems import report_files_without_header
 from cohortlab.operators import audits, cohorts
 from cohortlab.operators.readings import matrix_files
 from cohortlab.operators.scoring import score_clusters
@@ -32,12 +31,12 @@ def ingest_labeled_matrix(spark: SparkSession, matrix: MatrixSource, store: str)
     Bad cells and the lines of files without a header go to its ``quarantine``. Loading a file of the same name again
     replaces all its rows in both.
     """
-    return _ingest_matrix(Matrix.read(spark, matrix), store, "patient_id string, diagnosis string, label int")
+    return _ingest_matrix(Matrix.read(spark, matrix).audited, store, "patient_id string, diagnosis string, label int")
 
 
 def ingest_unlabeled_matrix(spark: SparkSession, unlabeled: MatrixSource, store: str) -> Store:
     """Load matrix files without a diagnosis into a store, in the same way as labeled ones."""
-    return _ingest_matrix(Matrix.read(spark, unlabeled, labeled=False), store, "patient_id string")
+    return _ingest_matrix(Matrix.read(spark, unlabeled, labeled=False).audited, store, "patient_id string")
 
 
 def _ingest_matrix(matrix: Matrix, path: str, patient_columns: str) -> Store:
@@ -103,12 +102,14 @@ def write_matrix_rejects(spark: SparkSession, matrix: MatrixSource, unlabeled: M
     return _write_table(rejects.union(audits.matrix_rejects(Matrix.read(spark, unlabeled, labeled=False))), output)
 
 
-def fill_missing_diagnosis(spark: SparkSession, matrix: MatrixSource, output: str) -> None:
-    """Write the matrix files again with NA wherever a patient's diagnosis is empty."""
+def fill_missing_diagnosis(
+    spark: SparkSession, matrix: MatrixSource, output: str, *, single_file: bool = False
+) -> None:
+    """Write the matrix files again, with or without a header, with NA wherever a patient's diagnosis is empty."""
     require_absent(spark, output)
     labeled = Matrix.read(spark, matrix)
-    report_files_without_header(labeled)
-    MatrixFiles.of(labeled, cohorts.fill_missing_diagnosis(labeled)).write(output)
+    headers = labeled.outline.headers.unionByName(labeled.outline.files_without_header, allowMissingColumns=True)
+    MatrixFiles(cohorts.fill_missing_diagnosis(labeled), headers).write(output, single_file=single_file)
 
 
 def readings_to_matrix(spark: SparkSession, readings: RecordSource, output: str) -> None:

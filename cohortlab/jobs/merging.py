@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from cohortlab.functions.study import Classes, utc_month
 from cohortlab.joins import join_lookup
 from cohortlab.operators.scoring import Scorer, cluster_sets
 from cohortlab.operators.strata import rank_as_of_months
-from cohortlab.runtime import materialize, small_table
+from cohortlab.runtime import checksum, map_concurrently, materialize, small_table
 from cohortlab.sources.catalogue import Catalogue, CatalogueSource
 from cohortlab.sources.matrix import Matrix, MatrixSource, numbers_by_field
 from cohortlab.sources.records import UPDATES_SCHEMA, RecordSource, latest_assessment, read_records, update_problem
@@ -24,18 +26,21 @@ PROFILE_TABLES = {
         "patient_id string, diagnosis string, received_at timestamp, source_file string, line_no bigint, "
         "n_numbers bigint, value_total double, gene_ids array<string>, expr_values array<double>",
         key=("patient_id",),
+        lookup="patient_id",
     ),
 }
 DIAGNOSIS_TABLES = {
     "patients": Table(
         "patient_id string, file_diagnosis string, received_at timestamp, source_file string, line_no bigint",
         key=("patient_id",),
+        lookup="patient_id",
     ),
     "assessments": Table(
         "patient_id string, assessed_at timestamp, update_id bigint, diagnosis string, n_updates bigint",
         key=("patient_id",),
+        lookup="patient_id",
     ),
-    "updates": Table(f"{UPDATES_SCHEMA}, problem string", key=("update_id",)),
+    "updates": Table(f"{UPDATES_SCHEMA}, problem string", key=("update_id",), lookup="update_id"),
 }
 SCORE_TABLES = {
     "membership": Table("cluster_id string, gene_id string, times_listed int", snapshot=True),
@@ -45,9 +50,10 @@ SCORE_TABLES = {
     ),
 }
 HISTORY_TABLES = {
-    "months": Table("as_of_month string"),
+    "months": Table("as_of_month string, inputs string", key=("as_of_month",)),
     "rankings": Table(
-        "as_of_month string, rank_no int, cluster_id string, t_score double, case_n bigint, control_n bigint"
+        "as_of_month string, rank_no int, cluster_id string, t_score double, case_n bigint, control_n bigint",
+        restated_by="months",
     ),
 }
 
@@ -69,13 +75,17 @@ def by_arrival(rows: DataFrame, n_deliveries: int, arrived: str = "received_at")
 
 
 def files_by_arrival(lines: DataFrame, n_deliveries: int) -> list[DataFrame]:
-    """``by_arrival`` for whole files: a file is delivered once its last line has come."""
+    """``by_arrival`` for whole files: a file is delivered once its last line has come.
+
+    Each delivery is set aside in the shared folder, so merging it reads no other lines.
+    """
     files = materialize(lines.groupBy("source_file").agg(F.expr("max(received_at) AS completed_at")))
     n_files = files.count()
-    return [
+    deliveries = [
         join_lookup(lines, delivered, ["source_file"], max_rows=n_files, spread_by=["line_no"], how="left_semi")
         for delivered in by_arrival(files, n_deliveries, "completed_at")
     ]
+    return map_concurrently(lines.sparkSession, materialize, deliveries)
 
 
 def _winning_lines(lines: DataFrame, candidates: DataFrame, tables: Store, table: str) -> DataFrame:
@@ -95,7 +105,7 @@ def merge_profiles(spark: SparkSession, matrix: MatrixSource, store: str) -> Dat
     are parsed and written.
     """
     files, tables = Matrix.read(spark, matrix), Store(spark, store, PROFILE_TABLES)
-    readable = files.with_header(files.patient_lines, "left_semi")
+    readable = files.readable(files.patient_lines)
     lines = files.with_header(_winning_lines(files.patient_lines, readable, tables, "profiles"))
     numbers = F.filter(F.arrays_zip("genes", numbers_by_field().alias("value")), lambda cell: cell["value"].isNotNull())
     profiles = lines.withColumn("numbers", numbers).withColumns(
@@ -211,19 +221,36 @@ def extend_ranking_history(
     k: int = 20,
     through_month: str | None = None,
 ) -> DataFrame:
-    """Add the best ``k`` clusters as of each month with lines that the history lacks, and return the history.
+    """Bring the history of the best ``k`` clusters as of each month with lines up to date, and return it.
 
-    A stored month is final, so pass the last complete month as ``through_month`` (YYYY-MM) while lines still arrive.
+    A month is ranked if the history lacks it, or ranked again if its lines, their headers or the catalogue have changed
+    since. The new rows replace the old. Months after ``through_month`` (YYYY-MM) are left as they are.
     """
-    labeled, tables = Matrix.read(spark, matrix), Store(spark, store, HISTORY_TABLES)
-    received = labeled.lines.select(utc_month("received_at").alias("as_of_month")).distinct()
-    unstored = received.join(tables.read("months"), "as_of_month", "left_anti")
-    months = sorted(row.as_of_month for row in unstored.collect())
-    missing = [month for month in months if through_month is None or month <= through_month]
-    if missing:
+    labeled, clusters = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue)
+    tables = Store(spark, store, HISTORY_TABLES)
+    stored = dict(tables.read("months").collect())
+    due = {
+        month: inputs
+        for month, inputs in _inputs_by_month(labeled, f"{checksum(clusters.listings)} {labeled.classes} {k}")
+        if stored.get(month) != inputs and (through_month is None or month <= through_month)
+    }
+    if due:
         tables.commit(
             "months",
-            months=small_table(spark, [(month,) for month in missing], "as_of_month string"),
-            rankings=rank_as_of_months(labeled, cluster_sets(Catalogue.read(spark, catalogue)), missing, k),
+            months=small_table(spark, due.items(), HISTORY_TABLES["months"].schema),
+            rankings=rank_as_of_months(labeled, cluster_sets(clusters), list(due), k),
         )
     return tables.read("rankings")
+
+
+def _inputs_by_month(matrix: Matrix, settings: str) -> Iterator[tuple[str, str]]:
+    """Each month with lines, and a digest of the settings, of the lines received by its end and of their headers."""
+    content = F.sum(F.xxhash64("line_no", "line_text").cast("decimal(38)")).alias("content")
+    files = matrix.lines.groupBy(utc_month("received_at").alias("month"), "source_file").agg(content)
+    headers = matrix.headers.select("source_file", F.xxhash64("header_text").alias("header"))
+    months = files.join(headers, "source_file", "left").groupBy("month")
+    so_far = hashlib.sha256(settings.encode())
+    total = F.sum(F.xxhash64("source_file", "content", "header").cast("decimal(38)"))
+    for month, own in sorted(months.agg(total).collect()):
+        so_far.update(f" {month} {own}".encode())
+        yield month, so_far.hexdigest()

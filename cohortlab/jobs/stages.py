@@ -6,7 +6,7 @@ import hashlib
 import itertools
 import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -21,21 +21,22 @@ class Stages:
     """The stages of one job, each writing its own subfolder of ``root``.
 
     A stage is finished once a marker, written after all its output, stands in its folder. Half-written output is left
-    alone and the stage tries again in ``<name>.2``, ``<name>.3`` and so on. A marker is named after the job's
-    ``settings`` and the folders of all earlier stages, so output made from other inputs never counts as finished.
+    alone and the stage tries again in ``<name>.2``, ``<name>.3`` and so on. A marker is named after the stage's own
+    inputs, so output made from other inputs never counts as finished, and a change reruns only what depends on it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Mapping[str, object]) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
-        self._history = hashlib.sha256(json.dumps(settings, sort_keys=True).encode())
 
-    def run(self, name: str, write: Callable[[str], object]) -> str:
-        """The folder of the finished stage, after calling ``write`` with a new one if there was none."""
-        marker = f"{FINISHED_MARKER}-{self._history.hexdigest()[:16]}"
+    def run(self, name: str, inputs: Sequence[object], write: Callable[[str], object]) -> str:
+        """The folder of the finished stage, after calling ``write`` with a new one if there was none.
+
+        ``inputs`` are the stage's parameters, the fingerprints of what it reads and the folders of earlier stages.
+        """
+        marker = f"{FINISHED_MARKER}-{hashlib.sha256(json.dumps(inputs).encode()).hexdigest()[:16]}"
         for attempt in itertools.count(1):
-            folder_name = name if attempt == 1 else f"{name}.{attempt}"
-            folder = f"{self._root}/{folder_name}"
+            folder = f"{self._root}/{name}" if attempt == 1 else f"{self._root}/{name}.{attempt}"
             if not filesystem.exists(self._spark, folder):
                 write(folder)
                 filesystem.create_file(self._spark, f"{folder}/{marker}")
@@ -43,5 +44,4 @@ class Stages:
             if filesystem.exists(self._spark, f"{folder}/{marker}"):
                 log.info("stage %s is already finished in %s", name, folder)
                 break
-        self._history.update(folder_name.encode())
         return folder

@@ -22,7 +22,7 @@ from cohortlab.operators.scoring import cluster_t_scores
 from cohortlab.operators.vectors import build_vectors, vector_summary
 from cohortlab.runtime import concurrently, materialize
 from cohortlab.sources.catalogue import Catalogue, CatalogueSource
-from cohortlab.sources.lines import LineSource, read_lines
+from cohortlab.sources.lines import FolderSource, LineSource, read_folders, read_lines
 from cohortlab.sources.matrix import Matrix, MatrixSource
 from cohortlab.sources.reports import write_predictions, write_ranking
 from cohortlab.sources.training import TrainingFiles, read_slots, write_training_file
@@ -49,7 +49,7 @@ def rank_clusters(
     require_whole_number("k", k, 0)
     require_absent(spark, output, rejects)
     started = time.monotonic()
-    labeled = Matrix.read(spark, matrix)
+    labeled = Matrix.read(spark, matrix).audited
     with reporting_problems(labeled, rejects):
         best = materialize(rank(cluster_t_scores(labeled, Catalogue.read(spark, catalogue)), max(k, 1)))
         elapsed_seconds = time.monotonic() - started
@@ -60,6 +60,23 @@ def rank_clusters(
     return ranking
 
 
+def rank_matrix_folders(
+    spark: SparkSession,
+    folders: FolderSource,
+    catalogue: CatalogueSource,
+    k: int,
+    output: str,
+    *,
+    rejects: str | None = None,
+) -> DataFrame:
+    """``rank_clusters`` for matrices that are each cut into a folder of part files with one header.
+
+    A folder's header is its first header line, by file name and line. Problems are reported by folder, with lines
+    counted across its parts.
+    """
+    return rank_clusters(spark, read_folders(spark, folders), catalogue, k, output, rejects=rejects)
+
+
 def build_training_set(
     spark: SparkSession,
     matrix: MatrixSource,
@@ -75,7 +92,7 @@ def build_training_set(
     A ranking report serves as a selection. The slots are recorded beside the file and follow it into the model.
     """
     require_absent(spark, output, rejects)
-    labeled, clusters = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue)
+    labeled, clusters = Matrix.read(spark, matrix).audited, Catalogue.read(spark, catalogue)
     with reporting_problems(labeled, rejects):
         slots = clusters.slots(read_lines(spark, selection))
         vectors = materialize(build_vectors(labeled, clusters, slots))
@@ -112,7 +129,7 @@ def diagnose_patients(
     A selection whose slots are not the model's is refused. Patients without any score get no prediction.
     """
     require_absent(spark, output, rejects)
-    patients, clusters = Matrix.read(spark, unlabeled, labeled=False), Catalogue.read(spark, catalogue)
+    patients, clusters = Matrix.read(spark, unlabeled, labeled=False).audited, Catalogue.read(spark, catalogue)
     classifier, slots = concurrently(
         spark, lambda: Classifier.load(spark, model), lambda: clusters.slots(read_lines(spark, selection))
     )
@@ -143,17 +160,33 @@ def cross_validate_model(
 
 
 def export_cohorts(
-    spark: SparkSession, matrix: MatrixSource, case_output: str, control_output: str, *, keep_diagnosis: bool = False
+    spark: SparkSession,
+    matrix: MatrixSource,
+    case_output: str,
+    control_output: str,
+    *,
+    keep_diagnosis: bool = False,
+    single_file: bool = False,
 ) -> None:
-    """Split labeled matrices into case files and control files, each starting with its header.
+    """Split each labeled matrix into a case file and a control file that start with its header.
 
-    Without the diagnosis the files can be diagnosed as a check; with it they can be ranked like the input.
+    Without the diagnosis the files can be diagnosed as a check; with it they can be ranked like the input. Unless a
+    ``single_file`` is asked for, each is written as a folder of parts.
     """
     require_absent(spark, case_output, control_output)
     labeled = Matrix.read(spark, matrix)
+
+    def export(label: int, output: str) -> None:
+        cohort_files(labeled, label, keep_diagnosis=keep_diagnosis).write(output, single_file=single_file)
+
     concurrently(
         spark,
-        lambda: cohort_files(labeled, CASE, keep_diagnosis=keep_diagnosis).write(case_output),
-        lambda: cohort_files(labeled, CONTROL, keep_diagnosis=keep_diagnosis).write(control_output),
+        lambda: export(CASE, case_output),
+        lambda: export(CONTROL, control_output),
         lambda: report_files_without_header(labeled),
     )
+
+
+def assemble_cohort_files(spark: SparkSession, folders: FolderSource, case_output: str, control_output: str) -> None:
+    """Turn each folder of part files into exactly one case file and one control file, without the diagnosis."""
+    export_cohorts(spark, read_folders(spark, folders), case_output, control_output, single_file=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +22,9 @@ from cohortlab.operators.overlap import MIN_JACCARD, Overlaps
 from cohortlab.operators.ranking import rank
 from cohortlab.operators.scoring import Scorer, cluster_sets, cluster_t_scores
 from cohortlab.operators.vectors import narrowed, stored_examples
-from cohortlab.runtime import checksum, concurrently, in_background, map_concurrently, materialize
+from cohortlab.runtime import concurrently, in_background, map_concurrently, materialize
 from cohortlab.sources.catalogue import Catalogue, CatalogueSource, Slots, slots_of, write_selection
-from cohortlab.sources.lines import LINE_COLUMNS, LineSource, read_lines, read_text_lines
+from cohortlab.sources.lines import LineSource, fingerprint, read_lines, read_text_lines
 from cohortlab.sources.matrix import Matrix, MatrixSource
 from cohortlab.sources.reports import write_ranking
 from cohortlab.sources.training import Examples, write_training_file
@@ -58,42 +58,49 @@ def rank_train_diagnose(
 ) -> WorkflowOutputs:
     """Rank clusters, build the training file from the best ``k``, train a model and diagnose the new patients.
 
-    Each stage reads what the one before wrote. Called again with the same arguments, it resumes at the first
-    unfinished stage.
+    Each stage reads what the one before wrote. Called again, it runs only the stages that are unfinished, or whose
+    parameters or input files have changed.
     """
     require_whole_number("k", k, 1)
     require_whole_number("the number of trees", n_trees, 1)
-    inputs = [_origin(source) for source in (matrix, unlabeled, catalogue)]
-    stages = Stages(spark, output, {"inputs": inputs, "k": k, "n_trees": n_trees})
+    of_matrix, of_unlabeled, of_catalogue = map_concurrently(
+        spark, partial(_origin, spark), (matrix, unlabeled, catalogue)
+    )
     # An input is opened once, and only if an unfinished stage needs it.
     known, clusters = cache(lambda: Matrix.read(spark, matrix)), cache(lambda: Catalogue.read(spark, catalogue))
-
-    ranking = stages.run("ranking", lambda path: steps.rank_clusters(spark, known(), clusters(), k, path))
-    training = stages.run("training", lambda path: steps.build_training_set(spark, known(), clusters(), ranking, path))
-    model = stages.run("model", lambda path: steps.train_model(spark, training, n_trees, path))
+    run = Stages(spark, output).run
+
+    ranking = run(
+        "ranking", [of_matrix, of_catalogue, k], lambda path: steps.rank_clusters(spark, known(), clusters(), k, path)
+    )
+    training = run(
+        "training",
+        [of_matrix, of_catalogue, k, ranking],
+        lambda path: steps.build_training_set(spark, known(), clusters(), ranking, path),
+    )
+    of_model = [of_matrix, of_catalogue, k, training, n_trees]
+    model = run("model", of_model, lambda path: steps.train_model(spark, training, n_trees, path))
 
     def diagnose(path: str) -> None:
         steps.diagnose_patients(spark, model, unlabeled, clusters(), ranking, path).write.parquet(f"{path}/_table/rows")
 
-    predictions = stages.run("predictions", diagnose)
+    predictions = run("predictions", [of_model, model, of_unlabeled], diagnose)
     return WorkflowOutputs(ranking, training, model, predictions, spark.read.parquet(f"{predictions}/_table/rows"))
 
 
-def _origin(source: MatrixSource | CatalogueSource) -> list[str]:
-    """What tells one input from another: its path, its files or else its lines, and any choice of how to read it."""
+def _origin(spark: SparkSession, source: MatrixSource | CatalogueSource) -> list[str]:
+    """What tells one input from another: its fingerprint, and any choice of how to read it."""
     if isinstance(source, Matrix):
-        return [*_origin(source.lines), repr(source.classes)]
+        return [fingerprint(spark, source.lines), repr(source.classes)]
     if isinstance(source, Catalogue):
-        return [*_origin(source.lines), source.organism]
-    if isinstance(source, str):
-        return [source]
-    return sorted(source.inputFiles()) or [checksum(source.select(*LINE_COLUMNS))]
+        return [fingerprint(spark, source.lines), source.organism]
+    return [fingerprint(spark, source)]
 
 
 def _selected_examples(
     spark: SparkSession, matrix: MatrixSource, catalogue: CatalogueSource, selection: LineSource
 ) -> tuple[Slots, Examples]:
-    labeled, clusters = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue)
+    labeled, clusters = Matrix.read(spark, matrix).audited, Catalogue.read(spark, catalogue)
     with reporting_problems(labeled):
         slots = clusters.slots(read_lines(spark, selection))
         return slots, stored_examples(labeled, clusters, slots)
@@ -136,7 +143,7 @@ def rank_and_cross_validate(
 ) -> Validation:
     """Write the ranking and the training file of the best ``k`` clusters, and cross-validate a classifier on them."""
     require_absent(spark, output)
-    labeled, clusters = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue)
+    labeled, clusters = Matrix.read(spark, matrix).audited, Catalogue.read(spark, catalogue)
     with reporting_problems(labeled):
         ranking, slots = best_clusters(cluster_t_scores(labeled, clusters), k)
         folded = with_folds(stored_examples(labeled, clusters, slots), "patient_id", n_folds)
@@ -161,7 +168,7 @@ def nested_cross_validation(
     n_trees: int = VALIDATION_TREES,
 ) -> Validation:
     """Measure accuracy without selection bias, by choosing the best ``k`` clusters inside every training split."""
-    labeled, clusters = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue)
+    labeled, clusters = Matrix.read(spark, matrix).audited, Catalogue.read(spark, catalogue)
     with reporting_problems(labeled):
         return Validation.report(nested_predictions(labeled, clusters, k, n_folds, n_trees))
 
@@ -180,7 +187,8 @@ def verify_model_on_cohorts(
     Trains and saves a model, exports each class without its diagnosis, and diagnoses the exported files.
     """
     require_absent(spark, output)
-    known, clusters, named = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue), read_lines(spark, selection)
+    known, clusters = Matrix.read(spark, matrix).audited, Catalogue.read(spark, catalogue)
+    named = read_lines(spark, selection)
     with in_background(spark, lambda: steps.export_cohorts(spark, known, f"{output}/case", f"{output}/control")):
         train_on_selection(spark, known, clusters, named, f"{output}/model", n_trees=n_trees)
 
@@ -208,7 +216,7 @@ def compare_model_sizes(
     Each size's ranking report and model go to ``<clusters>_clusters_<trees>_trees``.
     """
     require_absent(spark, output)
-    labeled, clusters = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue)
+    labeled, clusters = Matrix.read(spark, matrix).audited, Catalogue.read(spark, catalogue)
     held_out = fold_of("patient_id") == 0
     with reporting_problems(labeled):
         contrasts = Scorer(labeled, cluster_sets(clusters), lines=labeled.subject_lines.where(~held_out)).t_scores()
@@ -244,7 +252,7 @@ def select_nonredundant_clusters(
 ) -> DataFrame:
     """Write a selection of the ranked clusters that overlap no stronger kept one. Returns every cluster's verdict."""
     require_absent(spark, output)
-    labeled, clusters = Matrix.read(spark, matrix), Catalogue.read(spark, catalogue)
+    labeled, clusters = Matrix.read(spark, matrix).audited, Catalogue.read(spark, catalogue)
     with reporting_problems(labeled):
         ranking, overlaps = concurrently(
             spark,

@@ -73,6 +73,11 @@ class Classifier:
         """The number of trees."""
         return self.model.getNumTrees
 
+    @property
+    def rules(self) -> str:
+        """Every tree's weight, splits and leaves as text. Models with equal rules predict alike."""
+        return self.model.toDebugString.partition("\n")[2]
+
     def require_slots(self, slots: Slots) -> None:
         """Refuse slots other than the model's. A model that does not know its slots can only check their number."""
         if len(slots) < self.n_features or (self.knows_width and len(slots) > self.n_features):

@@ -89,7 +89,8 @@ def principal_components(examples: Examples, n_components: int) -> DataFrame:
 
 def _decompose_directly(centred: Examples, n_components: int) -> tuple[np.ndarray, np.ndarray, float]:
     rows = centred.frame.selectExpr("patient_id", "features AS `left`", "features AS `right`")
-    upper = product_sums(rows, centred.width, centred.width, {"total": (1, 1)}, upper_only=True).toArrow()
+    sums = product_sums(rows, centred.width, centred.width, {"total": (1, 1)}, max_rows=rows.count(), upper_only=True)
+    upper = sums.toArrow()
     scatter = np.zeros((centred.width, centred.width))
     scatter[upper["left_no"].to_numpy(), upper["right_no"].to_numpy()] = upper["total"].to_numpy()
     variances, axes = np.linalg.eigh(scatter, UPLO="U")

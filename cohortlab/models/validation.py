@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.errors import EmptyFold, NotEnoughData, require_whole_number
@@ -17,7 +17,7 @@ from cohortlab.models.boosting import Classifier
 from cohortlab.operators.scoring import cluster_sets
 from cohortlab.operators.strata import fold_moments, rank_per_training_split
 from cohortlab.operators.vectors import has_a_score, narrowed, stored_examples
-from cohortlab.runtime import collect_bounded, map_concurrently, materialize
+from cohortlab.runtime import id_blocks, map_concurrently, materialize, small_table
 from cohortlab.sources.catalogue import Catalogue, in_cluster_order
 from cohortlab.sources.matrix import Matrix
 from cohortlab.sources.training import Examples
@@ -26,8 +26,6 @@ log = logging.getLogger(__name__)
 
 Split = TypeVar("Split")
 
-# Each site costs one fit.
-MAX_SITES = 10_000
 CALIBRATION_BINS = 10
 
 # Each outcome's true and predicted class; a case is positive.
@@ -89,25 +87,30 @@ def nested_predictions(matrix: Matrix, catalogue: Catalogue, k: int, n_folds: in
     return _predict_splits(per_fold.sparkSession, predict, sorted({row.fold for row in chosen}))
 
 
-def unseen_site_predictions(examples: Examples, n_trees: int) -> DataFrame:
-    """Each ``site``'s examples, predicted from the ``n_train`` examples of patients who were never at that site.
+def unseen_site_confusion(examples: Examples, n_trees: int) -> DataFrame:
+    """The ``confusion`` of each ``site``, predicted from the ``n_train`` examples of patients who were never there.
 
-    Sites that leave nothing to train on drop.
+    Each site costs one fit, of which only the counts are kept. Sites that leave nothing to train on drop.
     """
-    frame = examples.frame
-    visits = frame.groupBy("patient_id").agg(F.expr("collect_set(site) AS sites"), F.expr("count(*) AS n"))
-    sites = visits.selectExpr("explode(sites) AS site", "n").groupBy("site").agg(F.expr("sum(n) AS n_excluded"))
-    n_examples = frame.count()
-    n_train = {row.site: n_examples - row.n_excluded for row in collect_bounded(sites, MAX_SITES, "sites")}
-    if not any(n_train.values()):
+    visited = F.collect_set("site").over(Window.partitionBy("patient_id"))
+    frame = materialize(examples.frame.withColumn("sites", visited))
+
+    def validate(site: str) -> tuple[str, int, Row] | None:
+        elsewhere = frame.where(~F.array_contains("sites", site))
+        if not (n_train := elsewhere.count()):
+            return None
+        classifier = Classifier.train(Examples(elsewhere, examples.width), n_trees)
+        return site, n_train, confusion(classifier.predict(frame.where(F.col("site") == site))).first()
+
+    rows = [
+        (site, n_train, *counts)
+        for sites in id_blocks(frame, "site")
+        for site, n_train, counts in filter(None, map_concurrently(frame.sparkSession, validate, sites))
+    ]
+    if not rows:
         raise NotEnoughData("no site has other sites' patients to train on")
-
-    def predict(site: str) -> DataFrame:
-        here = frame.where(F.col("site") == site)
-        elsewhere = Examples(frame.join(here.select("patient_id"), "patient_id", "left_anti"), examples.width)
-        return Classifier.train(elsewhere, n_trees).predict(here).selectExpr("*", f"{n_train[site]}L AS n_train")
-
-    return _predict_splits(frame.sparkSession, predict, [site for site, n in n_train.items() if n])
+    counted = ", ".join(f"{name} bigint" for name in ("n_train", *COUNTS))
+    return small_table(frame.sparkSession, rows, f"site string, {counted}, accuracy double")
 
 
 def confusion(predictions: DataFrame, *keys: str) -> DataFrame:

@@ -150,9 +150,9 @@ def outlier_profiles(means: DataFrame, limit: float = ROBUST_Z_LIMIT) -> DataFra
     def per_file(rows: DataFrame, facts: DataFrame) -> DataFrame:
         return join_lookup(rows, facts, file, max_rows=n_files, spread_by=["line_no"])
 
-    medians = materialize(exact_medians(means, file, "line_mean", per_file).withColumnRenamed("median", "file_median"))
+    medians = materialize(exact_medians(means, file, "line_mean", "line_no").toDF(*file, "file_median"))
     distances = per_file(means, medians).withColumn("distance", F.expr("abs(line_mean - file_median)"))
-    spreads = exact_medians(distances, file, "distance", per_file).where(f"median >= {NEGLIGIBLE}")
+    spreads = exact_medians(distances, file, "distance", "line_no").where(f"median >= {NEGLIGIBLE}")
     robust_z = f"try_divide({ROBUST_Z_FACTOR}D * (line_mean - file_median), median) AS robust_z"
     scored = per_file(distances, spreads).selectExpr(*means.columns, "file_median", robust_z)
     return scored.where(F.abs("robust_z") > limit)

@@ -12,8 +12,8 @@ from cohortlab.sources.matrix_files import MatrixFiles
 
 
 def cohort_files(matrix: Matrix, label: int, *, keep_diagnosis: bool) -> MatrixFiles:
-    """Every file cut down to the patient lines of one class. All text but the diagnosis stays as it is."""
-    files = MatrixFiles.of(matrix, matrix.patient_lines.where(F.col("label") == label))
+    """Every file with a header, cut down to the patient lines of one class. Only the diagnosis may be removed."""
+    files = MatrixFiles(matrix.readable(matrix.patient_lines.where(F.col("label") == label)), matrix.headers)
     if keep_diagnosis:
         return files
     return MatrixFiles(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import constant
 from cohortlab.functions.statistics import rounded
 from cohortlab.functions.study import CASE
+from cohortlab.operators.ordering import SortedTable
 from cohortlab.runtime import materialize
 
 # Scores are compared at this many decimals, so that sums which differ only by the order of additions are equal.
@@ -20,28 +21,19 @@ RANGES_PER_E_FOLD = 32
 REPORTED_PERCENTILES = (5, 25, 50, 75, 95)
 # A sketch's answer is off by at most 1 / accuracy of the group's size.
 QUANTILE_ACCURACY = 1_000
-BRACKET_ACCURACY = 100_000
 
 
-def exact_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, attach: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, tie_break: str) -> DataFrame:
     """Each group's exact ``median``; an even count gives the mean of the middle two.
 
-    A sketch brackets the middle of each group. Values outside are moved onto the bracket's ends, which keeps the
-    median and leaves only a sliver of distinct values to sort. ``attach`` joins one row per group to the rows.
+    All rows are sorted in equal ranges, whatever their groups, and ``tie_break`` lets a range end among equal values.
+    A group's first and last position then tell where its middle lies.
     """
-    margin = 5 / BRACKET_ACCURACY
-    ends = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], BRACKET_ACCURACY)
-    counts = (
-        attach(rows, rows.groupBy(*keys).agg(ends.alias("ends")))
-        .groupBy(*keys, F.expr(f"least(greatest({value}, ends[0]), ends[1]) AS clamped"))
-        .agg(F.expr("count(*) AS n"))
-    )
-    group = Window.partitionBy(*keys)
-    placed = counts.withColumns({"through": F.sum("n").over(group.orderBy("clamped")), "size": F.sum("n").over(group)})
-    middle = placed.where("2 * through >= size AND 2 * (through - n) <= size")
-    return middle.groupBy(*keys).agg(F.expr("(min(clamped) + max(clamped)) / 2 AS median"))
+    order = [*keys, value, tie_break]
+    placed = SortedTable(rows.select(*order), order).rows
+    ends = placed.groupBy(*keys).agg(F.expr("min(position) + max(position) AS ends"))
+    middles = ends.selectExpr("explode(array(ends div 2, (ends + 1) div 2)) AS position")
+    return placed.join(middles, "position", "left_semi").groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
 def score_quantiles(scores: DataFrame, percentiles: Sequence[int] = REPORTED_PERCENTILES) -> DataFrame:

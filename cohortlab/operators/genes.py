@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from cohortlab.functions.study import CASE, CONTROL
 from cohortlab.joins import can_broadcast, fan_out, join_lookup, numbering
 from cohortlab.operators.ranking import rank, rank_within, side_by_side, t_scores
 from cohortlab.operators.scoring import Scorer, cluster_sets, single_genes
-from cohortlab.runtime import collect_bounded, concurrently, materialize
-from cohortlab.sources.catalogue import MAX_SLOTS, Catalogue
+from cohortlab.runtime import concurrently, id_blocks, materialize
+from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.matrix import Matrix
 
 MIN_CLASS_SIZE = 5
@@ -62,12 +63,20 @@ def enrichment(gene_contrasts: DataFrame, catalogue: Catalogue, n_hits: int = EN
 def core_genes(matrix: Matrix, catalogue: Catalogue, max_genes: int = MAX_CORE_GENES) -> DataFrame:
     """Grow each cluster's core from empty, always by the gene that raises the core's absolute t most.
 
-    All clusters step together. The matrix is read once, into a vector of gene sums per subject; each step is one pass
-    over those vectors that shuffles only moments.
+    The clusters of a block step together. The matrix is read once for them, into a vector of gene sums per subject;
+    each step is one pass over those vectors that shuffles only moments.
     """
-    genes = single_genes(catalogue.listings).among(matrix.gene_columns.select("gene_id").distinct())
-    gene_ids = genes.ids or sorted(row.gene_id for row in collect_bounded(genes.members, MAX_SLOTS, "listed genes"))
-    members = catalogue.membership.join(numbering(matrix.lines, gene_ids, "gene_id", "gene_no"), "gene_id")
+    cores = []
+    for block in id_blocks(catalogue.clusters, "cluster_id"):
+        clusters = numbering(matrix.lines, block, "cluster_id", "cluster_no")
+        cores.append(_grow_cores(matrix, catalogue.membership.join(clusters, "cluster_id", "left_semi"), max_genes))
+    return reduce(DataFrame.union, cores)
+
+
+def _grow_cores(matrix: Matrix, membership: DataFrame, max_genes: int) -> DataFrame:
+    genes = single_genes(membership).among(matrix.gene_columns.select("gene_id").distinct())
+    gene_ids = genes.ids or list(chain.from_iterable(id_blocks(genes.members, "gene_id")))
+    members = membership.join(numbering(matrix.lines, gene_ids, "gene_id", "gene_no"), "gene_id")
     vectors, members = concurrently(
         matrix.lines.sparkSession,
         lambda: materialize(Scorer(matrix, genes).vectors(gene_ids)),

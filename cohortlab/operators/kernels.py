@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import sys
+from collections import ChainMap
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -65,16 +66,19 @@ def index_sets(members: pa.Table, set_ids: Sequence[str], first_field: int) -> S
     return SetIndex(encoded.dictionary, starts, by_gene, len(set_ids), first_field)
 
 
-def sum_sets(batches: Iterable[pa.RecordBatch], index: SetIndex, outputs: list[str]) -> Iterator[pa.RecordBatch]:
-    """Replace each line's ``header_text`` and ``values`` by its sums per set. Lines without any sum drop.
+def sum_sets(
+    batches: Iterable[pa.RecordBatch], index: SetIndex, known_headers: Mapping[str, str], outputs: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each line's ``header_id``, ``header_text`` and ``values`` by its sums per set. Lines without any drop.
 
+    A header that is not among the known ones is spelled out on the first of consecutive lines that have its id.
     ``values`` is the line's text, or an array with a double for each of its fields. ``outputs`` chooses among
     ``dense_sums`` and ``dense_means``, which hold every set, and the aligned sparse ``set_nos``, ``sums``, ``counts``.
     """
     dense_entries = index.width if any(name.startswith("dense") for name in outputs) else 0
-    for lines in _pieces(batches):
-        cells = _number_cells(lines["header_text"], lines["values"], index)
-        columns = lines.drop_columns(["header_text", "values"])
+    for lines, headers in _with_headers(_pieces(batches), known_headers):
+        cells = _number_cells(headers, lines["values"], index)
+        columns = lines.drop_columns(["header_id", "header_text", "values"])
         work = np.bincount(cells.lines, index.count_sets(cells.genes), len(lines)) + dense_entries
         cuts = np.flatnonzero(np.diff(work.cumsum() // SLICE_TERMS)) + 1
         for start, end in itertools.pairwise([0, *cuts, len(lines)]):
@@ -88,6 +92,18 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, step)
 
 
+def _with_headers(
+    pieces: Iterable[pa.RecordBatch], known: Mapping[str, str]
+) -> Iterator[tuple[pa.RecordBatch, pa.DictionaryArray]]:
+    carried: dict[str, str] = {}
+    for lines in pieces:
+        spelled = lines.select(["header_id", "header_text"]).drop_null().to_pydict().values()
+        texts, ids = ChainMap(dict(zip(*spelled, strict=True)), carried, known), lines["header_id"].dictionary_encode()
+        yield lines, pa.DictionaryArray.from_arrays(ids.indices, [texts[each] for each in ids.dictionary.to_pylist()])
+        last = lines["header_id"][-1].as_py()
+        carried = {last: texts[last]}
+
+
 def _with_sums(lines: pa.RecordBatch, cells: Cells, index: SetIndex, outputs: list[str]) -> pa.RecordBatch:
     """The lines that have a sum, with one array column for each of the ``outputs``."""
     size = len(lines) * index.width
@@ -116,11 +132,10 @@ def _with_sums(lines: pa.RecordBatch, cells: Cells, index: SetIndex, outputs: li
     return lines if n_sums.all() else lines.filter(n_sums > 0)
 
 
-def _number_cells(headers: pa.Array, values: pa.Array, index: SetIndex) -> Cells:
+def _number_cells(headers: pa.DictionaryArray, values: pa.Array, index: SetIndex) -> Cells:
     """Every number cell under an indexed gene. Other cells are not even parsed."""
     # Lines share few headers, so each distinct one is split and looked up once.
-    distinct = headers.dictionary_encode()
-    header_of_line, header_fields = distinct.indices.to_numpy(), pc.split_pattern(distinct.dictionary, ",")
+    header_of_line, header_fields = headers.indices.to_numpy(), pc.split_pattern(headers.dictionary, ",")
     gene_of_field = pc.index_in(header_fields.flatten(), index.genes).fill_null(-1).to_numpy()
     header_starts, header_lengths = (extent[header_of_line] for extent in _extents(header_fields))
 
@@ -187,26 +202,19 @@ def sum_products(
 ) -> Iterator[pa.RecordBatch]:
     """Sum ``left[i] ** p * right[j] ** q`` over the rows that have both elements, for each named pair (p, q).
 
-    Rows come sorted by their tile, given as ``left_start`` and ``right_start``, so one tile is held at a time.
+    All rows of a task belong to one tile, which begins at ``left_start`` and ``right_start``.
     """
-    for (left_start, right_start), slices in itertools.groupby(_tile_slices(batches), key=lambda pair: pair[0]):
-        totals = dict.fromkeys(powers, 0.0)
-        for _, rows in slices:
-            left = _powers(rows["left"], {p for p, _ in powers.values()})
-            right = _powers(rows["right"], {q for _, q in powers.values()})
-            for name, (p, q) in powers.items():
-                totals[name] += left[p].T @ right[q]
+    totals, rows = dict.fromkeys(powers, 0.0), None
+    for rows in batches:
+        left = _powers(rows["left"], {p for p, _ in powers.values()})
+        right = _powers(rows["right"], {q for _, q in powers.values()})
+        for name, (p, q) in powers.items():
+            totals[name] += left[p].T @ right[q]
+    if rows is not None:
         left_nos, right_nos = np.indices(next(iter(totals.values())).shape, dtype=np.int32)
-        columns = {"left_no": left_nos + left_start, "right_no": right_nos + right_start, **totals}
-        wanted = (columns["left_no"] <= columns["right_no"]) | (not upper_only)
-        yield pa.record_batch({name: matrix[wanted] for name, matrix in columns.items()})
-
-
-def _tile_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-    for batch in batches:
-        tiles = np.column_stack([batch["left_start"].to_numpy(), batch["right_start"].to_numpy()])
-        for tile, start, length in zip(*np.unique(tiles, axis=0, return_index=True, return_counts=True), strict=True):
-            yield tuple(tile.tolist()), batch.slice(start, length)
+        left_nos, right_nos = left_nos + rows["left_start"][0].as_py(), right_nos + rows["right_start"][0].as_py()
+        columns, wanted = {"left_no": left_nos, "right_no": right_nos, **totals}, left_nos <= right_nos
+        yield pa.record_batch({name: matrix[wanted | (not upper_only)] for name, matrix in columns.items()})
 
 
 def _powers(arrays: pa.ListArray, exponents: set[int]) -> dict[int, np.ndarray]:

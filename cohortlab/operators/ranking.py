@@ -19,6 +19,8 @@ from cohortlab.operators.ordering import SortedTable
 
 # Up to this k, each task keeps its own best k rows in a heap, and only those are merged.
 HEAP_ROWS = 100_000
+# Running moments keep twelve digits as long as all squares that went through them are at most this many times theirs.
+MAX_CANCELLATION = 10_000
 
 
 def moments(rows: DataFrame, keys: Sequence[str | Column], value: str = "score") -> DataFrame:
@@ -32,16 +34,41 @@ def pool(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     A part with negative ``n`` takes its values out again. Distances are measured from the mean of the largest part,
     which keeps a small variance of large values accurate.
     """
+    return _pool(parts.withColumn("magnitude", F.lit(0.0)), keys).drop("magnitude")
+
+
+def running_moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The moments of the scores per group, with a ``magnitude`` that will sum all squares that go through them."""
+    return moments(rows, keys).withColumn("magnitude", F.lit(0.0))
+
+
+def revised_moments(current: DataFrame, taken_out: DataFrame, put_in: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Running moments less those of some of their values, plus those of new ones. An emptied group starts afresh."""
+    rest = _pool(current.unionByName(taken_out.withColumn("n", -F.col("n"))), keys)
+    return _pool(rest.unionByName(put_in), keys)
+
+
+def has_lost_digits() -> Column:
+    """Whether rounding may have spoiled a row of running moments."""
+    return ~F.expr(f"{is_finite_sql('magnitude')} AND magnitude <= {MAX_CANCELLATION} * n * variance")
+
+
+def _pool(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     anchored = parts.withColumn("anchor", F.max_by("mean", F.struct("n", "mean")).over(Window.partitionBy(*keys)))
     sums = anchored.groupBy(*keys, "anchor").agg(
         F.expr("sum(n) AS n"),
         F.expr("sum(n * (mean - anchor)) AS shift"),
         F.expr("sum(n * (variance + pow(mean - anchor, 2))) AS squares"),
-        F.expr("sum(abs(n) * (variance + pow(mean - anchor, 2))) AS magnitude"),
+        F.expr("sum(abs(n) * (variance + pow(mean - anchor, 2))) AS pooled"),
+        F.expr("sum(magnitude) AS earlier"),
     )
-    deviations = above_noise(F.expr("squares - shift * shift / n"), F.col("magnitude"))
+    deviations = above_noise(F.expr("squares - shift * shift / n"), F.col("pooled"))
     return sums.where("n > 0").select(
-        *keys, "n", F.expr("anchor + shift / n AS mean"), (deviations / F.col("n")).alias("variance")
+        *keys,
+        "n",
+        F.expr("anchor + shift / n AS mean"),
+        (deviations / F.col("n")).alias("variance"),
+        F.expr("earlier + pooled AS magnitude"),
     )
 
 

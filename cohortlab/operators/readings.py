@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from cohortlab.functions.arrays import collect_scattered
 from cohortlab.functions.study import MICROSECONDS_PER_DAY, utc_date, utc_month
 from cohortlab.functions.text import HEADER_MARK, is_finite_sql
 from cohortlab.joins import numbering
-from cohortlab.runtime import collect_bounded, concurrently, materialize
-from cohortlab.sources.catalogue import MAX_SLOTS, Catalogue
+from cohortlab.runtime import concurrently, id_blocks, materialize
+from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.matrix_files import MatrixFiles
 from cohortlab.sources.records import once_per_reading, usable_readings
 
@@ -33,12 +34,11 @@ def matrix_files(readings: DataFrame) -> MatrixFiles:
     writable = usable.where(f"patient_id NOT IN ('', '{HEADER_MARK}') AND gene_id != ''")
     writable = writable.where(~F.concat("patient_id", "diagnosis", "gene_id").rlike(r"[,\r\n]"))
     cells = materialize(writable.groupBy("patient_id", "diagnosis", "gene_id").agg(F.expr("sum(expr_value) AS total")))
-    genes, n_lines = concurrently(
+    gene_ids, n_lines = concurrently(
         cells.sparkSession,
-        lambda: collect_bounded(cells.select("gene_id").distinct(), MAX_SLOTS, "genes in a header"),
+        lambda: list(chain.from_iterable(id_blocks(cells, "gene_id"))),
         lambda: cells.selectExpr("approx_count_distinct(patient_id)").first()[0],
     )
-    gene_ids = sorted(row.gene_id for row in genes)
     n_files = max(1, math.ceil(n_lines * len(gene_ids) / FIELDS_PER_FILE))
     fields = collect_scattered(F.expr("offset + 1"), F.expr("string(total)"), F.lit(len(gene_ids)))
     lines = (
@@ -53,7 +53,6 @@ def matrix_files(readings: DataFrame) -> MatrixFiles:
     )
     headers = cells.sparkSession.range(n_files).select(
         F.expr("concat('readings_', id, '.csv') AS source_file"),
-        F.expr("0L AS part"),
         F.lit(",".join([HEADER_MARK, DIAGNOSIS_HEADING, *gene_ids])).alias("header_text"),
     )
     return MatrixFiles(lines, headers)

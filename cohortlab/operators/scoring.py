@@ -25,7 +25,7 @@ from cohortlab.functions.arrays import collect_scattered
 from cohortlab.functions.statistics import MOMENTS, merged_moments, moments_of
 from cohortlab.joins import numbering
 from cohortlab.operators import kernels, ranking
-from cohortlab.runtime import concurrently, locked_cached_property
+from cohortlab.runtime import concurrently, locked_cached_property, materialize
 from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.matrix import Matrix, under_genes
 
@@ -195,10 +195,11 @@ class Scorer:
         within = [column for column in self._strata if column != "label"]
         return ranking.contrast(self.moments(), [*within, self._sets.key])
 
-    def vectors(self, set_ids: Sequence[str], *, averaged: bool = False) -> DataFrame:
+    def vectors(self, set_ids: Sequence[str], *, averaged: bool = False, eager: bool = False) -> DataFrame:
         """One row per subject with a score in any of the sets: its ``features`` in their order, null if unscored.
 
-        If ``averaged``, a feature is the mean of its numbers and not their sum.
+        If ``averaged``, a feature is the mean of its numbers and not their sum. Lines of returning patients take a
+        scan of their own, unless sums are ``eager``: then all lines are scored at once, into the shared folder.
         """
         measures = ["score", "n_values"] if averaged else ["score"]
         features = collect_scattered(F.expr("set_no + 1"), F.expr(" / ".join(measures)), F.lit(len(set_ids)))
@@ -213,6 +214,13 @@ class Scorer:
             if sets.broadcastable is None:
                 return gather(self._by_join(sets, self._subject).join(wanted, sets.key))
         index = kernels.index_sets(sets.broadcastable, set_ids, self._matrix.leading_fields)
+        if eager and not averaged:
+            summed = self._multiply(self._headed_lines(), [*self._subject, "is_returning"], index, ["dense_sums"])
+            summed = materialize(summed.withColumnRenamed("dense_sums", "features"))
+            terms = summed.where("is_returning").selectExpr("*", "posexplode_outer(features) AS (set_no, term)")
+            terms = terms.where("term IS NOT NULL").groupBy(*self._subject, "set_no")
+            added = gather(terms.agg(F.sum("term").alias("score")))
+            return summed.where("NOT is_returning").select(*added.columns).union(added)
         single, returning = self._split_lines()
         vectors = self._multiply(single, self._subject, index, ["dense_means" if averaged else "dense_sums"])
         added = gather(self._added_scores(returning, self._subject, index, measures))
@@ -229,9 +237,8 @@ class Scorer:
         return kernels.index_sets(self._sets.broadcastable, self._sets.ids, self._matrix.leading_fields)
 
     def _headed_lines(self) -> DataFrame:
-        if "patient_id" in self._subject:
-            return self._outline.join_and_mark_returning(self._lines, self._headers)
-        return self._outline.join_per_file(self._lines, self._headers).withColumn("is_returning", F.lit(False))
+        may_return = "patient_id" in self._subject
+        return self._outline.join_and_mark_returning(self._lines, self._headers, may_return=may_return)
 
     def _split_lines(self) -> tuple[DataFrame, DataFrame]:
         """The lines that are their patient's only one, and the others. If lines are shuffled, both share that."""
@@ -250,10 +257,11 @@ class Scorer:
     ) -> DataFrame:
         """One row per line with a sum: its ``columns`` and the arrays that ``kernels.sum_sets`` gives."""
         values = self._rescaling.values if self._rescaling else F.col("line_text")
-        lines = headed.select(*columns, "header_text", values.alias("values"))
+        lines = headed.select(*columns, *self._outline.header_once(), values.alias("values"))
         types = [*lines.dtypes[: len(columns)], *((name, _KERNEL_TYPES[name]) for name in outputs)]
         schema = ", ".join(f"{name} {data_type}" for name, data_type in types)
-        return lines.mapInArrow(partial(kernels.sum_sets, index=index, outputs=outputs), schema)
+        kernel = partial(kernels.sum_sets, index=index, known_headers=self._outline.known_headers, outputs=outputs)
+        return lines.mapInArrow(kernel, schema)
 
     def _line_scores(
         self, headed: DataFrame, columns: Sequence[str], index: kernels.SetIndex, measures: Sequence[str]

@@ -6,6 +6,9 @@ on task retries. One matrix product of weights and scores then gives the moments
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,9 @@ from cohortlab.sources.training import Examples
 DEFAULT_RESAMPLES = 200
 SMALLEST_P_VALUE = 1e-300
 
+# The vectors of the same subjects on each of one or more blocks of slots.
+Blocks = Sequence[tuple[Slots, Examples]]
+
 
 def false_discovery(contrasts: DataFrame) -> DataFrame:
     """Add each t's two-sided normal ``p_value`` and its ``q_value`` (Benjamini and Hochberg, 1995)."""
@@ -34,61 +40,50 @@ def false_discovery(contrasts: DataFrame) -> DataFrame:
     return ascending.rows.select(*tested.columns, q_value.alias("q_value"))
 
 
-def permutation_test(
-    slots: Slots, examples: Examples, n_shuffles: int = DEFAULT_RESAMPLES, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def permutation_test(blocks: Blocks, n_shuffles: int = DEFAULT_RESAMPLES, seed: int = DEFAULT_SEED) -> DataFrame:
     """How often shuffled classes reach each cluster's absolute t.
 
     ``p_value`` compares with the same cluster, ``family_p_value`` with each shuffle's strongest cluster.
     """
     require_whole_number("the number of shuffles", n_shuffles, 1)
+    subjects = blocks[0][1].frame
     (observed, centres), is_case = concurrently(
-        examples.frame.sparkSession,
-        lambda: _observe(examples),
-        lambda: shuffled_cases(examples.frame, n_shuffles, seed),
+        subjects.sparkSession, lambda: _observe(blocks), lambda: shuffled_cases(subjects, n_shuffles, seed)
     )
     weights = bind(is_case, lambda cases: F.concat(cases, F.transform(cases, lambda case: ~case)))
-    shuffled = _resampled_contrasts(examples, centres, weights, n_shuffles)
-    shuffled = materialize(shuffled.selectExpr("draw", "offset", "abs(t_score) AS chance_t"))
+    shuffled = _resampled_contrasts(blocks, centres, weights, n_shuffles)
+    shuffled = materialize(shuffled.selectExpr("draw", "cluster_id", "abs(t_score) AS chance_t"))
     strongest = [row[1] for row in shuffled.groupBy("draw").max("chance_t").collect()]
-    by_cluster = shuffled.groupBy("offset").agg(F.expr("collect_list(chance_t) AS chance_ts"))
+    by_cluster = shuffled.groupBy("cluster_id").agg(F.expr("collect_list(chance_t) AS chance_ts"))
 
     def share_reaching(chance_ts: Column) -> Column:
         reaching = F.filter(chance_ts, lambda chance_t: chance_t >= F.abs("t_score") * (1 - NEGLIGIBLE) - NEGLIGIBLE)
         return (1 + F.coalesce(F.array_size(reaching), F.lit(0))) / (1 + n_shuffles)
 
-    return (
-        observed.join(by_cluster, "offset", "left")
-        .join(numbering(observed, slots, "cluster_id", "offset"), "offset")
-        .select(
-            "cluster_id",
-            "t_score",
-            share_reaching(F.col("chance_ts")).alias("p_value"),
-            share_reaching(constant(strongest, "array<double>")).alias("family_p_value"),
-        )
+    return observed.join(by_cluster, "cluster_id", "left").select(
+        "cluster_id",
+        "t_score",
+        share_reaching(F.col("chance_ts")).alias("p_value"),
+        share_reaching(constant(strongest, "array<double>")).alias("family_p_value"),
     )
 
 
 def bootstrap_top_share(
-    slots: Slots, examples: Examples, k: int, n_resamples: int = DEFAULT_RESAMPLES, seed: int = DEFAULT_SEED
+    blocks: Blocks, k: int, n_resamples: int = DEFAULT_RESAMPLES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each ranked cluster's ``top_share``: the share of resamples in which it is among the best ``k``.
 
     A subject enters a resample a Poisson(1) number of times, so each class keeps its size on average.
     """
     require_whole_number("the number of resamples", n_resamples, 1)
-    observed, centres = _observe(examples)
+    observed, centres = _observe(blocks)
     lots = F.transform(F.sequence(F.lit(0), F.lit(n_resamples - 1)), lambda draw: _lot(seed, draw))
     copies, absent = F.transform(lots, poisson_draw), F.array_repeat(F.lit(0), n_resamples)
     weights = F.when(F.col("label") == CASE, F.concat(copies, absent)).otherwise(F.concat(absent, copies))
-    resampled = _resampled_contrasts(examples, centres, weights, n_resamples)
-    wins = rank_within(resampled, "draw", k, tie_break=F.col("offset")).groupBy("offset").count()
-    return (
-        rank(observed, tie_break=F.col("offset"))
-        .join(wins, "offset", "left")
-        .join(numbering(observed, slots, "cluster_id", "offset"), "offset")
-        .selectExpr("cluster_id", "rank_no", f"coalesce(count, 0) / {n_resamples} AS top_share")
-    )
+    resampled = _resampled_contrasts(blocks, centres, weights, n_resamples)
+    wins = rank_within(resampled, "draw", k).groupBy("cluster_id").count()
+    ranked = rank(observed).join(wins, "cluster_id", "left")
+    return ranked.selectExpr("cluster_id", "rank_no", f"coalesce(count, 0) / {n_resamples} AS top_share")
 
 
 def _lot(seed: int, draw: Column) -> Column:
@@ -96,11 +91,19 @@ def _lot(seed: int, draw: Column) -> Column:
     return F.xxhash64(F.lit(seed), "patient_id", "label", draw)
 
 
-def _observe(examples: Examples) -> tuple[DataFrame, list[float]]:
-    """The t-scores by feature ``offset`` under the true classes, and each feature's overall mean."""
-    class_moments = materialize(moments(unfold(examples.frame), ["offset", "label"]))
-    means = dict(class_moments.groupBy("offset").agg(F.expr("sum(n * mean) / sum(n)")).collect())
-    return contrast(class_moments, ["offset"]), [means.get(offset, 0.0) for offset in range(examples.width)]
+def _observe(blocks: Blocks) -> tuple[DataFrame, list[list[float]]]:
+    """The clusters' t-scores under the true classes, and for each block its features' overall means."""
+    parts, centres = [], []
+    for slots, examples in blocks:
+        class_moments = materialize(moments(unfold(examples.frame), ["offset", "label"]))
+        means = dict(class_moments.groupBy("offset").agg(F.expr("sum(n * mean) / sum(n)")).collect())
+        parts.append(_named(contrast(class_moments, ["offset"]), slots))
+        centres.append([means.get(offset, 0.0) for offset in range(examples.width)])
+    return reduce(DataFrame.union, parts), centres
+
+
+def _named(rows: DataFrame, slots: Slots) -> DataFrame:
+    return rows.join(numbering(rows, slots, "cluster_id", "offset"), "offset")
 
 
 def shuffled_cases(subjects: DataFrame, n_draws: int, seed: int) -> Column:
@@ -128,11 +131,19 @@ def shuffled_cases(subjects: DataFrame, n_draws: int, seed: int) -> Column:
     return F.transform(by_draw, lambda cutoff, draw: _lot(seed, draw) <= cutoff)
 
 
-def _resampled_contrasts(examples: Examples, centres: list[float], weights: Column, n_draws: int) -> DataFrame:
-    """The t-scores per ``draw`` and ``offset``. ``weights`` lists a subject's weights as a case, then as a control."""
+def _resampled_contrasts(blocks: Blocks, centres: list[list[float]], weights: Column, n_draws: int) -> DataFrame:
+    """The t-scores per ``draw`` and cluster. ``weights`` lists a subject's weights as a case, then as a control."""
+    parts = (
+        _named(_resampled_block(examples, own_centres, weights, n_draws), slots)
+        for (slots, examples), own_centres in zip(blocks, centres, strict=True)
+    )
+    return reduce(DataFrame.union, parts)
+
+
+def _resampled_block(examples: Examples, centres: list[float], weights: Column, n_draws: int) -> DataFrame:
     sides = {"left": weights.cast("array<double>"), "right": centred(centres)}
-    rows = examples.frame.withColumns(sides).drop("features")
-    sums = product_sums(rows, 2 * n_draws, examples.width, {"n": (1, 0), "total": (1, 1), "squares": (1, 2)})
+    rows, powers = examples.frame.withColumns(sides).drop("features"), {"n": (1, 0), "total": (1, 1), "squares": (1, 2)}
+    sums = product_sums(rows, 2 * n_draws, examples.width, powers, max_rows=rows.count())
     class_moments = sums.where("n > 0").select(
         F.expr(f"left_no % {n_draws} AS draw"),
         F.expr("right_no AS offset"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,14 +15,14 @@ from cohortlab.joins import join_lookup, numbering
 from cohortlab.operators.ranking import moments
 from cohortlab.operators.scoring import ALL_GENES, Scorer, cluster_sets
 from cohortlab.runtime import materialize
-from cohortlab.sources.catalogue import Catalogue, Slots, slots_of
+from cohortlab.sources.catalogue import Catalogue, Slots, in_cluster_order
 from cohortlab.sources.matrix import Matrix
 from cohortlab.sources.training import Examples
 
 
 def build_vectors(matrix: Matrix, catalogue: Catalogue, slots: Slots) -> DataFrame:
     """One row per subject with a score in any slot. An unscored slot is null, so later slots never shift."""
-    return Scorer(matrix, cluster_sets(catalogue)).vectors(slots)
+    return Scorer(matrix, cluster_sets(catalogue)).vectors(slots, eager=True)
 
 
 def stored_examples(matrix: Matrix, catalogue: Catalogue, slots: Slots, *, keep_unscored: bool = False) -> Examples:
@@ -36,10 +37,16 @@ def stored_examples(matrix: Matrix, catalogue: Catalogue, slots: Slots, *, keep_
 
 def examples_on_all_clusters(matrix: Matrix, catalogue: Catalogue) -> tuple[Slots, Examples]:
     """All clusters as slots, and the materialized vector of every subject that has any score."""
-    slots = slots_of(catalogue.clusters)
+    slots = in_cluster_order(chain.from_iterable(catalogue.slot_blocks()))
     return slots, stored_examples(matrix, catalogue, slots)
 
 
+def examples_in_blocks(matrix: Matrix, catalogue: Catalogue) -> list[tuple[Slots, Examples]]:
+    """``examples_on_all_clusters`` cut into blocks of slots. Every block has all subjects."""
+    blocks = catalogue.slot_blocks()
+    return [(slots, stored_examples(matrix, catalogue, slots, keep_unscored=len(blocks) > 1)) for slots in blocks]
+
+
 def has_a_score() -> Column:
     """Whether any of a row's ``features`` is not null."""
     return F.array_max("features").isNotNull()

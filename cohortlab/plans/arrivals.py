@@ -11,7 +11,7 @@ from cohortlab.plans.empty import empty_without_data
 from cohortlab.plans.ranking import REPORT_SIZE, SHORTLIST_SIZE
 from cohortlab.sources.reports import PREDICTIONS_SCHEMA
 from cohortlab.sources.study import Study
-from cohortlab.streaming import matrices, readings
+from cohortlab.streaming import matrices, parts, readings
 
 # A backlog is merged in this many deliveries, oldest first.
 DELIVERIES = 3
@@ -82,6 +82,17 @@ def stream_matrix_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return job.wait().read("observations")
 
 
+def stream_part_file_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger of what each part file gave, after the matrices in part files are read as a stream.
+
+    One row per file, with its patient lines, number cells, distinct genes and bad cells. ``header_file`` holds its
+    folder's header, and is null while the file still waits for one.
+    """
+    study = Study(spark, folder)
+    job = parts.stream_part_files(spark, study.path("labeled_part_lines"), study.output("store"))
+    return job.wait().read("ledger").drop("gene_ids")
+
+
 def stream_cluster_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The report of the best 20 clusters, after the labeled lines are read as a stream.
 

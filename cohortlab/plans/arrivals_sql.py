@@ -2,6 +2,7 @@
 
 from cohortlab.plans.common_sql import (
     CATALOGUE,
+    FOLDERS,
     LABELED,
     RANKED,
     READINGS,
@@ -97,3 +98,19 @@ SELECT {utc("measured_at")}::date AS measured_on, gene_id, count(*) AS n_reading
     avg(expr_value) FILTER (isfinite(expr_value)) AS value_mean
 FROM (SELECT DISTINCT * FROM gene_readings) WHERE gene_id IS NOT NULL AND measured_at IS NOT NULL GROUP BY ALL
 """
+
+STREAM_PART_FILE_LEDGER = f"""
+WITH {FOLDERS},
+heads AS (
+    SELECT source_file, min(part_file) AS header_file
+    FROM folder_lines WHERE split_part(line_text, ',', 1) = 'PATIENT_ID' GROUP BY source_file
+), patients AS (
+    SELECT part_file, count(*) AS n_lines FROM folder_patients GROUP BY part_file
+)
+SELECT part_file AS source_file, parts.source_file AS folder, header_file, coalesce(n_lines, 0) AS n_patient_lines,
+    count(expr_value) AS n_numbers, count(DISTINCT gene_id) FILTER (expr_value IS NOT NULL) AS n_genes,
+    count(*) FILTER (cell_text != '' AND expr_value IS NULL) AS n_bad, sum(expr_value) AS value_total
+FROM (SELECT DISTINCT source_file, part_file FROM folder_lines) AS parts
+LEFT JOIN heads USING (source_file) LEFT JOIN patients USING (part_file) LEFT JOIN folder_cells USING (part_file)
+GROUP BY part_file, parts.source_file, header_file, n_lines
+"""

@@ -25,8 +25,8 @@ def utc(instant: str) -> str:
 
 def matrix(kind: str) -> str:
     """The tables ``<kind>_headers``, ``_columns``, ``_patients``, ``_cells`` and ``_numbers``."""
-    first_gene = 3 if kind == "labeled" else 2
-    diagnosis = "split_part(line_text, ',', 2)" if kind == "labeled" else "NULL::varchar"
+    first_gene = 2 if kind == "unlabeled" else 3
+    diagnosis = "NULL::varchar" if kind == "unlabeled" else "split_part(line_text, ',', 2)"
     return f"""
 {kind}_headers AS (
     SELECT source_file, arg_min(line_text, line_no) AS header_text
@@ -103,6 +103,17 @@ def ranked(name: str = "ranked", source: str = "contrasts", within: str = "") ->
 
 LABELED = matrix("labeled")
 UNLABELED = matrix("unlabeled")
+# Each folder of part files as one labeled matrix, whose ``source_file`` is the folder.
+FOLDERS = f"""
+folder_lines AS (
+    SELECT folder AS source_file, part_file, line_text,
+        row_number() OVER (PARTITION BY folder ORDER BY part_file, part_line_no) AS line_no
+    FROM (
+        SELECT regexp_replace(source_file, '/?[^/]*$', '') AS folder, source_file AS part_file,
+            line_no AS part_line_no, line_text
+        FROM labeled_part_lines
+    )
+), {matrix("folder")}"""
 CATALOGUE = catalogue()
 SCORED = f"{LABELED}, {CATALOGUE}, {scores()}"
 RANKED = f"{SCORED}, {contrasts()}, {ranked()}"

@@ -161,8 +161,7 @@ def leave_one_site_out_validation(spark: SparkSession, folder: str) -> DataFrame
     slots = study.catalogue.slots(study.selection())
     lines = study.labeled.subject_lines.where("site IS NOT NULL")
     scorer = Scorer(study.labeled, cluster_sets(study.catalogue), lines=lines, subject=["site", *study.labeled.subject])
-    examples = Examples(materialize(scorer.vectors(slots)), len(slots))
-    return validation.confusion(validation.unseen_site_predictions(examples, VALIDATION_TREES), "site", "n_train")
+    return validation.unseen_site_confusion(Examples(scorer.vectors(slots), len(slots)), VALIDATION_TREES)
 
 
 @empty_without_data("n_clusters int, n_trees int, n_test bigint, accuracy double")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.functions.arrays import zero_filled
 from cohortlab.functions.study import DEFAULT_FOLDS, fold_of
+from cohortlab.functions.text import is_header_line
 from cohortlab.jobs import loading, steps
 from cohortlab.models.validation import training_splits
 from cohortlab.operators import cohorts
@@ -129,11 +130,18 @@ def fill_missing_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.fill_missing_diagnosis(Study(spark, folder).labeled)
 
 
+def _written_cohorts(study: Study, *, numbered: bool = False) -> DataFrame:
+    def read(cohort: str) -> DataFrame:
+        lines = read_written_matrix(study.spark, study.output(cohort), numbered=numbered)
+        return lines.selectExpr(f"'{cohort}' AS cohort", "*")
+
+    return DataFrame.union(*map_concurrently(study.spark, read, ("case", "control")))
+
+
 def _export(study: Study, *, keep_diagnosis: bool) -> DataFrame:
-    spark, outputs = study.spark, (study.output("case"), study.output("control"))
-    steps.export_cohorts(spark, study.labeled, *outputs, keep_diagnosis=keep_diagnosis)
-    cases, controls = map_concurrently(spark, lambda output: read_written_matrix(spark, output), outputs)
-    return cases.selectExpr("'case' AS cohort", "*").union(controls.selectExpr("'control'", "*"))
+    outputs = study.output("case"), study.output("control")
+    steps.export_cohorts(study.spark, study.labeled, *outputs, keep_diagnosis=keep_diagnosis)
+    return _written_cohorts(study).select("cohort", "source_file", is_header_line().alias("is_header"), "line_text")
 
 
 def export_cohorts(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,6 +161,16 @@ def export_cohorts_with_diagnosis(spark: SparkSession, folder: str) -> DataFrame
     return _export(Study(spark, folder), keep_diagnosis=True)
 
 
+def assemble_cohort_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the one case file and the one control file written for each folder of part files.
+
+    One row per written line, with its input ``folder``, its ``cohort`` and its ``line_no`` in the file.
+    """
+    study = Study(spark, folder)
+    steps.assemble_cohort_files(spark, study.table("labeled_part_lines"), study.output("case"), study.output("control"))
+    return _written_cohorts(study, numbered=True).selectExpr("source_file AS folder", "cohort", "line_no", "line_text")
+
+
 def readings_to_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the matrix files written from the long-form readings, as read back from those files.
 

@@ -1,6 +1,16 @@
 """The results of the preparation queries, stated in DuckDB SQL."""
 
-from cohortlab.plans.common_sql import CATALOGUE, LABELED, NEW_SCORES, READINGS, SCORED, SLOTS, TRAINING, UNLABELED
+from cohortlab.plans.common_sql import (
+    CATALOGUE,
+    FOLDERS,
+    LABELED,
+    NEW_SCORES,
+    READINGS,
+    SCORED,
+    SLOTS,
+    TRAINING,
+    UNLABELED,
+)
 
 INGEST_LABELED_MATRIX = f"""
 WITH {LABELED}
@@ -81,6 +91,20 @@ SELECT cohort, source_file, is_header, array_to_string(fields[:1] || fields[3:],
 FROM (SELECT *, string_split(line_text, ',') AS fields FROM ({EXPORT_COHORTS_WITH_DIAGNOSIS}))
 """
 
+ASSEMBLE_COHORT_FILES = f"""
+WITH {FOLDERS},
+written AS (
+    SELECT source_file, unnest(['case', 'control']) AS cohort, 0 AS place, string_split(header_text, ',') AS fields
+    FROM folder_headers
+    UNION ALL
+    SELECT source_file, CASE label WHEN 1 THEN 'case' ELSE 'control' END, line_no, string_split(line_text, ',')
+    FROM folder_patients SEMI JOIN folder_headers USING (source_file) WHERE label IS NOT NULL
+)
+SELECT source_file AS folder, cohort, row_number() OVER (PARTITION BY source_file, cohort ORDER BY place) AS line_no,
+    array_to_string(fields[:1] || fields[3:], ',') AS line_text
+FROM written
+"""
+
 READINGS_TO_MATRIX = rf"""
 WITH {READINGS}
 SELECT patient_id, diagnosis, gene_id, (2 + dense_rank() OVER (ORDER BY gene_id))::int AS field_no,

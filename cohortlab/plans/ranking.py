@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.functions.study import DEFAULT_FOLDS
 from cohortlab.jobs import steps
 from cohortlab.operators import distributions, ranking, rescaling, significance, strata
+from cohortlab.operators.progression import progression_risk
 from cohortlab.operators.scoring import (
     Rescaling,
     Scorer,
@@ -15,8 +16,9 @@ from cohortlab.operators.scoring import (
     score_clusters,
     score_readings,
 )
-from cohortlab.operators.vectors import examples_on_all_clusters
+from cohortlab.operators.vectors import examples_in_blocks
 from cohortlab.plans.empty import empty_without_data
+from cohortlab.sources.lines import read_text_lines
 from cohortlab.sources.records import class_readings
 from cohortlab.sources.reports import RANKING_FIELDS, RANKING_SCHEMA
 from cohortlab.sources.study import Study
@@ -58,6 +60,40 @@ def rank_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return steps.rank_clusters(spark, study.labeled, study.catalogue, REPORT_SIZE, study.output("ranking"))
 
 
+@empty_without_data(f"{RANKING_SCHEMA}, case_n bigint, control_n bigint")
+def rank_clusters_with_one_header(spark: SparkSession, folder: str) -> DataFrame:
+    """The best 200 clusters over the matrices that are each cut into a folder of part files with one header.
+
+    The rows are like those of ``rank_clusters``, with each class's number of scores.
+    """
+    study = Study(spark, folder)
+    parts = study.table("labeled_part_lines")
+    return steps.rank_matrix_folders(spark, parts, study.catalogue, REPORT_SIZE, study.output("ranking"))
+
+
+@empty_without_data(RANKING_SCHEMA)
+def rank_exported_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """The best 200 clusters in the case and control files that were exported with their diagnosis.
+
+    The rows equal those of ``rank_clusters``, which shows that files handed to others have lost nothing.
+    """
+    study = Study(spark, folder)
+    export = study.output("export")
+    steps.export_cohorts(spark, study.labeled, f"{export}/case", f"{export}/control", keep_diagnosis=True)
+    exported = read_text_lines(spark, export, line_end="\n")
+    return steps.rank_clusters(spark, exported, study.catalogue, REPORT_SIZE, study.output("ranking"))
+
+
+def cluster_progression_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each cluster's score on a patient's first line foretells how soon they become a case.
+
+    Patients are controls or at a milder stage at first, and are assessed again later. ``z_score`` is positive if those
+    with higher scores progress sooner, and null if the scores of those at risk do not vary.
+    """
+    study = Study(spark, folder)
+    return progression_risk(study.labeled, study.catalogue, study.table("diagnosis_updates"))
+
+
 def clusters_above_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Every cluster whose absolute t-score is above 3.5.
 
@@ -196,7 +232,7 @@ def permutation_significance(spark: SparkSession, folder: str) -> DataFrame:
     clusters. The shuffles are seeded.
     """
     study = Study(spark, folder)
-    return significance.permutation_test(*examples_on_all_clusters(study.labeled, study.catalogue))
+    return significance.permutation_test(examples_in_blocks(study.labeled, study.catalogue))
 
 
 def bootstrap_selection_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,4 +241,4 @@ def bootstrap_selection_frequency(spark: SparkSession, folder: str) -> DataFrame
     A ``top_share`` near 1 means that a repeated study would choose the cluster again. The resamples are seeded.
     """
     study = Study(spark, folder)
-    return significance.bootstrap_top_share(*examples_on_all_clusters(study.labeled, study.catalogue), SHORTLIST_SIZE)
+    return significance.bootstrap_top_share(examples_in_blocks(study.labeled, study.catalogue), SHORTLIST_SIZE)

@@ -1,12 +1,57 @@
 """The results of the ranking queries, stated in DuckDB SQL."""
 
-from cohortlab.plans.common_sql import CATALOGUE, LABELED, RANKED, READINGS, SCORED, contrasts, fold, ranked, scores
+from cohortlab.plans.common_sql import (
+    CATALOGUE,
+    FOLDERS,
+    LABELED,
+    RANKED,
+    READINGS,
+    SCORED,
+    contrasts,
+    fold,
+    ranked,
+    scores,
+)
 
 RANK_CLUSTERS = f"""
 WITH {RANKED}
 SELECT rank_no, cluster_id, t_score, case_mean, control_mean, case_std, control_std FROM ranked WHERE rank_no <= 200
 """
 
+RANK_EXPORTED_COHORTS = RANK_CLUSTERS
+
+RANK_CLUSTERS_WITH_ONE_HEADER = f"""
+WITH {FOLDERS}, {CATALOGUE}, {scores(values="folder_numbers")}, {contrasts()}, {ranked()}
+SELECT rank_no, cluster_id, t_score, case_mean, control_mean, case_std, control_std, case_n, control_n
+FROM ranked WHERE rank_no <= 200
+"""
+
+CLUSTER_PROGRESSION_RISK = f"""
+WITH {LABELED}, {CATALOGUE},
+first_lines AS (
+    SELECT * FROM labeled_patients
+    QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY received_at, source_file, line_no) = 1
+), outcomes AS (
+    SELECT source_file, line_no, bool_or(later.diagnosis IN ('4', '5')) AS progressed,
+        (epoch_us(coalesce(min(assessed_at) FILTER (later.diagnosis IN ('4', '5')), max(assessed_at)))
+            - epoch_us(min(first_lines.received_at))) // 86400000000 AS duration
+    FROM first_lines JOIN diagnosis_updates AS later USING (patient_id)
+    WHERE first_lines.diagnosis IN ('1', '2', '3') AND later.diagnosis != '' AND assessed_at > first_lines.received_at
+    GROUP BY source_file, line_no
+), scored AS (
+    SELECT cluster_id, source_file, line_no, progressed, duration, sum(expr_value) AS score
+    FROM outcomes JOIN labeled_numbers USING (source_file, line_no) JOIN listings USING (gene_id) GROUP BY ALL
+), compared AS (
+    SELECT *, score - avg(score) OVER peers AS excess, var_pop(score) OVER peers AS variance
+    FROM scored WINDOW peers AS (PARTITION BY cluster_id ORDER BY duration DESC)
+)
+SELECT cluster_id, count(score) AS n_patients, count(*) FILTER (progressed) AS n_progressed,
+    CASE WHEN sum(variance) FILTER (progressed) > 1e-9
+         THEN sum(excess) FILTER (progressed) / sqrt(sum(variance) FILTER (progressed)) END AS z_score
+FROM (SELECT DISTINCT cluster_id FROM listings) LEFT JOIN compared USING (cluster_id)
+GROUP BY cluster_id
+"""
+
 CLUSTERS_ABOVE_THRESHOLD = f"""
 WITH {RANKED}
 SELECT cluster_id, t_score, case_n, control_n FROM contrasts WHERE round(abs(t_score), 9) > 3.5

@@ -26,6 +26,7 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
+IDS_PER_BLOCK = 100_000
 
 # Spark's default batch and partition sizes assume short rows, but a matrix line can be 100 kB long.
 BATCH_SIZES = {
@@ -107,6 +108,17 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def id_blocks(frame: DataFrame, column: str) -> Iterator[list[str]]:
+    """The distinct ids in a column, in text order and a bounded number at a time. There is always a first block."""
+    ids = remaining = frame.select(column).distinct()
+    while True:
+        block = [row[0] for row in remaining.orderBy(column).limit(IDS_PER_BLOCK + 1).collect()]
+        yield block[:IDS_PER_BLOCK]
+        if len(block) <= IDS_PER_BLOCK:
+            return
+        remaining = ids.where(F.col(column) >= block[-1])
+
+
 def checksum(frame: DataFrame) -> str:
     """A short text that changes with a frame's rows, but not with their order."""
     return str(frame.agg(F.sum(F.xxhash64(*frame.columns).cast("decimal(38)"))).first()[0])

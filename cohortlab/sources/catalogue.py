@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.study import cluster_order
 from cohortlab.functions.text import first_field, matches_sql
 from cohortlab.joins import join_lookup
-from cohortlab.runtime import collect_bounded
+from cohortlab.runtime import collect_bounded, id_blocks
 from cohortlab.sources.lines import LINE_COLUMNS, LineSource, read_lines, write_lines
 
 DEFAULT_ORGANISM = "Human"
@@ -21,7 +21,7 @@ CLUSTER_ID = "[0-9]{1,18}"
 ORGANISM_FIELD = 2
 GENES_FIELD = 4
 
-# The most features that a vector may have, which is also the largest index of a training file.
+# The most features that a model may have, which is the largest index of a training file.
 MAX_SLOTS = 999_999
 
 # The cluster ids that a vector's features stand for, in cluster order.
@@ -109,6 +109,10 @@ class Catalogue:
         """The feature slots of a selection, all its files taken together."""
         return slots_of(self.selected(selection).select("cluster_id").distinct())
 
+    def slot_blocks(self) -> list[Slots]:
+        """All clusters, however many, as the slots of vectors of bounded width. There is always a first block."""
+        return [in_cluster_order(block) for block in id_blocks(self.usable_entries, "cluster_id")]
+
     def gene_lists(self) -> DataFrame:
         """One row per ``cluster_id`` with its ``genes`` in listed order, line after line, repeats kept."""
         genes = "flatten(sort_array(collect_list(struct(source_file, line_no, genes))).genes) AS genes"
@@ -124,7 +128,7 @@ def in_cluster_order(cluster_ids: Iterable[str]) -> Slots:
 
 
 def slots_of(clusters: DataFrame) -> Slots:
-    """The slots for a table with one row per ``cluster_id``. More than a vector can hold are refused."""
+    """The slots for a table with one row per ``cluster_id``. More than a model can take are refused."""
     rows = collect_bounded(clusters.select("cluster_id"), MAX_SLOTS, "clusters in a feature vector")
     return in_cluster_order(row.cluster_id for row in rows)
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cohortlab import filesystem
 from cohortlab.joins import join_lookup
-from cohortlab.runtime import materialize
+from cohortlab.runtime import checksum, materialize
 
 LINE_COLUMNS = ("source_file", "line_no", "line_text")
 LINES_SCHEMA = "source_file string, line_no bigint, line_text string"
@@ -17,30 +20,71 @@ DELIVERED_LINES_SCHEMA = f"{LINES_SCHEMA}, site string, received_at timestamp"
 
 # A text file, a folder or glob of text files, a Parquet line table (*.parquet), or a line table already loaded.
 LineSource = str | DataFrame
+# Folders of part files: a line source that holds one or several, or a list of their paths.
+FolderSource = LineSource | Sequence[str]
+
+# The end of the path of a part file that this library wrote. Such a folder always stands for one file.
+_WRITTEN_PART = r"/file=[^/]+/part-[^/]+\z"
 
 
 def read_lines(spark: SparkSession, source: LineSource) -> DataFrame:
     """The line table of any kind of line source."""
     if isinstance(source, DataFrame):
         return source
-    if source.rstrip("/").endswith(".parquet"):
+    if _is_table(source):
         return spark.read.parquet(source)
     return read_text_lines(spark, source)
 
 
-def read_text_lines(
-    spark: SparkSession, path: str, *, as_one_file: bool = False, line_end: str | None = None
-) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, *, line_end: str | None = None) -> DataFrame:
     """The line table of text files. A line counts as ``received_at`` the time when its file was last changed.
 
-    ``source_file`` is the file's path below the folder that was asked for. With ``as_one_file``, the files follow each
-    other by name and all go by the first one's, which suits a matrix that was cut into parts with a single header.
-    Lines end in the Unix, Windows or old Macintosh way, unless ``line_end`` names the only one.
+    ``source_file`` is the file's path below the folder that was asked for. Lines end in the Unix, Windows or old
+    Macintosh way, unless ``line_end`` names the only one.
     """
-    return number_lines(scan_text(spark.read, path, line_end), path, as_one_file=as_one_file)
+    return number_lines(scan_text(spark.read, path, line_end), path)
+
+
+def read_folders(spark: SparkSession, source: FolderSource) -> DataFrame:
+    """A line table in which each folder is one file: ``source_file`` names it, and its parts follow by name."""
+    if isinstance(source, DataFrame):
+        return _join_parts(source)
+    paths = [source] if isinstance(source, str) else list(source)
+    if all(map(_is_table, paths)):
+        return _join_parts(spark.read.parquet(*paths))
+    above = posixpath.commonpath(posixpath.dirname(filesystem.enclosing_folder(spark, path)) or "/" for path in paths)
+    return _number_lines(scan_text(spark.read, paths), above.rstrip("/"), is_part=F.lit(True))
+
+
+def folder_of(path: Column | str) -> Column:
+    """A path up to its last slash; empty if it has none."""
+    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+
 
+def fingerprint(spark: SparkSession, source: LineSource) -> str:
+    """A short text that changes with the names, sizes and times of a path's files, or with a loaded table's lines."""
+    if isinstance(source, DataFrame):
+        return checksum(source.select(*LINE_COLUMNS))
+    files = spark.read.format("binaryFile").load(source, recursiveFileLookup=True)
+    return checksum(files.select("path", "length", "modificationTime"))
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _join_parts(lines: DataFrame) -> DataFrame:
+    parts = lines.groupBy("source_file").agg(F.max("line_no").alias("n_lines"))
+    through = F.sum("n_lines").over(Window.partitionBy(folder_of("source_file")).orderBy("source_file"))
+    shifts = materialize(parts.select("source_file", (through - F.col("n_lines")).alias("shift")))
+    placed = join_lookup(lines, shifts, ["source_file"], max_rows=shifts.count(), spread_by=["line_no"])
+    moved = {"source_file": folder_of("source_file"), "line_no": F.col("line_no") + F.col("shift")}
+    return placed.withColumns(moved).drop("shift")
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str, line_end: str | None = None) -> DataFrame:
+
+def scan_text(
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], line_end: str | None = None
+) -> DataFrame:
     """The lines of text files with the input split that each comes from, ready for ``number_lines``."""
     return reader.text(path, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("uri"),
@@ -50,21 +94,28 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str, line_end: s
     )
 
 
-def number_lines(scan: DataFrame, path: str, *, as_one_file: bool = False) -> DataFrame:
+def number_lines(scan: DataFrame, path: str) -> DataFrame:
     """Turn ``scan_text`` of a path, or one micro-batch of it, into a line table without bringing a file into one task.
 
     Each input split numbers its own rows, and a table with one row per split gives the offsets.
     """
-    prefix_length = len(filesystem.enclosing_folder(scan.sparkSession, path)) + 1
+    return _number_lines(scan, filesystem.enclosing_folder(scan.sparkSession, path), F.col("uri").rlike(_WRITTEN_PART))
+
+
+def _number_lines(scan: DataFrame, root: str, is_part: Column) -> DataFrame:
     rows = _with_fixed_splits(scan.withColumn("row_id", F.monotonically_increasing_id()))
-    in_order = Window.orderBy("uri", "split_start") if as_one_file else Window.partitionBy("uri").orderBy("split_start")
+    path = _path_of(F.col("uri"))
+    whole = F.when(is_part, folder_of(path)).otherwise(path)
+    # Spark's part numbers get a sixth digit after 99,999.
+    n_digits = F.when(path.rlike(_WRITTEN_PART), F.length(path))
+    in_order = Window.partitionBy(whole).orderBy(n_digits, path, "split_start")
     splits = materialize(
         rows.groupBy("uri", "split_start")
         .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id"))
         .select(
             "uri",
             "split_start",
-            F.substr(_path_of(F.first("uri").over(in_order)), F.lit(prefix_length + 1)).alias("source_file"),
+            F.substr(whole, F.lit(len(root) + 2)).alias("source_file"),
             (F.sum("n_lines").over(in_order) - F.col("last_row_id")).alias("shift"),
         )
     )

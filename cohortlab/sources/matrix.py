@@ -7,7 +7,7 @@ or bad. Gene ids are data and never column names, so files may differ in width a
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -25,6 +25,8 @@ from cohortlab.sources.outline import Outline
 # Most lines hold nothing but plain numbers and empty fields after the id. One search over the line shows that, and
 # its cells then need no check of their own.
 _HAS_UNUSUAL_FIELD = rf"line_text RLIKE r',(?!(?:{PLAIN_NUMBER})?+(?:,|\z))'"
+# Such a line without its plain numbers: little more than commas, with every bad cell still in its field.
+_RESIDUE = rf"if({_HAS_UNUSUAL_FIELD}, regexp_replace(line_text, r',{PLAIN_NUMBER}(?=,|\z)', ','), NULL) AS residue"
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,7 @@ class Matrix:
     lines: DataFrame
     labeled: bool = True
     classes: Classes = Classes()
+    is_audited: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, source: MatrixSource, *, labeled: bool = True) -> Matrix:
@@ -47,6 +50,11 @@ class Matrix:
             raise InvalidArgument(f"this job cannot use a matrix that is {source.kind}")
         return source
 
+    @locked_cached_property
+    def audited(self) -> Matrix:
+        """The same matrix with an outline that also notes unusual fields, so that ``bad_cells`` costs no scan."""
+        return self if self.is_audited else replace(self, is_audited=True)
+
     @property
     def kind(self) -> str:
         """How reports name this sort of matrix."""
@@ -79,7 +87,7 @@ class Matrix:
     @locked_cached_property
     def outline(self) -> Outline:
         """The files' headers and returning patients, from one scan."""
-        return Outline(self.lines)
+        return Outline(self.lines, F.expr(_RESIDUE)) if self.is_audited else Outline(self.lines)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -109,8 +117,12 @@ class Matrix:
 
     def bad_cells(self) -> DataFrame:
         """The cells that are neither numbers nor empty. Only lines with an unusual field are joined and split."""
-        cells = self.cells(self.patient_lines.where(_HAS_UNUSUAL_FIELD))
-        return cells.where("cell_text != '' AND expr_value IS NULL").drop("expr_value")
+        if self.is_audited:
+            noted = self.outline.rows.selectExpr("source_file", "line_no", "residue AS line_text")
+            unusual = Matrix(noted, labeled=False).patient_lines
+        else:
+            unusual = self.patient_lines.where(_HAS_UNUSUAL_FIELD)
+        return self.cells(unusual).where("cell_text != '' AND expr_value IS NULL").drop("expr_value")
 
     @locked_cached_property
     def bad_cell_summary(self) -> Row:
@@ -119,11 +131,23 @@ class Matrix:
         return self.bad_cells().agg(F.count("*").alias("n_cells"), first.alias("first")).first()
 
     def lines_without_header(self) -> DataFrame:
-        """The lines of the files that have no header."""
+        """The lines of the files that have no header. If there are no such files, nothing is scanned."""
+        files, n_files = self._files_without_header
+        if not n_files:
+            return self.lines.limit(0)
+        return join_lookup(self.lines, files, ["source_file"], max_rows=n_files, spread_by=["line_no"], how="left_semi")
+
+    def readable(self, lines: DataFrame) -> DataFrame:
+        """Those of some of this matrix's lines whose file has a header."""
+        files, n_files = self._files_without_header
+        if not n_files:
+            return lines
+        return join_lookup(lines, files, ["source_file"], max_rows=n_files, spread_by=["line_no"], how="left_anti")
+
+    @locked_cached_property
+    def _files_without_header(self) -> tuple[DataFrame, int]:
         files = materialize(self.outline.files_without_header)
-        return join_lookup(
-            self.lines, files, ["source_file"], max_rows=files.count(), spread_by=["line_no"], how="left_semi"
-        )
+        return files, files.count()
 
 
 MatrixSource = LineSource | Matrix

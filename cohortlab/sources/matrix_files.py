@@ -1,68 +1,74 @@
-"""Write matrices as text files that each start with their header."""
+"""Write matrices as text. Each gets a folder of ordered part files, and its header stands once, at the very start."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.text import is_header_line
-from cohortlab.runtime import materialize, small_table
-from cohortlab.sources.matrix import Matrix
+from cohortlab import filesystem, task_files
+from cohortlab.joins import join_lookup
+from cohortlab.runtime import scratch_folder
+from cohortlab.sources.lines import number_lines, scan_text
 
-# A long file is written in parts that each cover this many input lines, so that no task writes a dominant file alone.
-PART_LINES = 10_000
-# A Parquet table of the ``source_file`` and ``part`` behind each written ``file``. Spark's text reader skips it.
+# A Parquet table of the ``source_file`` behind each written ``file``. Spark's text reader skips it.
 CONTENTS = "_contents/files"
 # File systems limit the length of a name, so a folder shows at most this many characters of its input's.
 NAME_LENGTH = 150
+ONLY_PART = "part-00000.txt"
 
 
 @dataclass(frozen=True)
 class MatrixFiles:
-    """Matrix files to write: a line table of patient ``lines``, and the ``header_text`` per file and ``part``."""
+    """Matrix files to write: a line table of patient ``lines``, and every file's ``header_text``, or null."""
 
     lines: DataFrame
     headers: DataFrame
 
-    @classmethod
-    def of(cls, matrix: Matrix, lines: DataFrame) -> MatrixFiles:
-        """Some of a matrix's patient lines. Every header gives a file, even if no patient follows."""
-        later_lines = lines.where(F.col("line_no") >= PART_LINES).withColumn("part", _part())
-        later_parts = later_lines.groupBy("source_file", "part").agg(F.min("line_no").alias("line_no"))
-        headers = matrix.with_header(later_parts).select("source_file", "part", "header_text")
-        return cls(lines, materialize(headers.union(matrix.headers.selectExpr("source_file", "0L", "header_text"))))
+    def write(self, path: str, *, single_file: bool = False) -> None:
+        """Write each file into ``file=<name>/``, header first and lines in order, even if no patient follows.
 
-    def write(self, path: str) -> None:
-        """Write each file into ``file=<name>/`` and its later parts into ``file=<name>@<part>/``.
-
-        Every part starts with the header and keeps the order of its lines. Lines without a header are left out.
+        Tasks write equal ranges of the lines, so a long file has several parts; the readers take such a folder as one
+        file. With ``single_file`` the parts are then joined, for which one task copies the bytes of each file.
         """
-        heads = self.headers.select(_folder(), F.lit(None).alias("line_no"), F.col("header_text").alias("line_text"))
-        body = self.lines.withColumn("part", _part()).select(_folder(), "line_no", "line_text")
-        header_first = Window.partitionBy("file").orderBy(F.asc_nulls_first("line_no"))
-        rows = heads.union(body).withColumn("has_header", F.first("line_no").over(header_first).isNull())
-        in_order = rows.where("has_header").sortWithinPartitions("file", "line_no")
-        in_order.select("file", "line_text").write.partitionBy("file").text(path)
-        self.headers.select(_folder(), "source_file", "part").write.parquet(f"{path}/{CONTENTS}")
-
-
-def _part() -> Column:
-    return F.expr(f"greatest(line_no, 0) div {PART_LINES}")
+        spark = self.lines.sparkSession
+        parts = f"{scratch_folder(spark)}/parts" if single_file else path
+        heads = self.headers.selectExpr("source_file", "bigint(NULL) AS line_no", "header_text AS line_text")
+        rows = heads.dropna(subset="line_text").union(self.lines.select(*heads.columns)).withColumn("file", _folder())
+        in_order = rows.repartitionByRange("file", "line_no").sortWithinPartitions("file", "line_no")
+        in_order.select("file", "line_text").write.partitionBy("file").text(parts)
+        if single_file:
+            _join_parts(spark, parts, path)
+        heads.select("source_file", _folder().alias("file")).write.parquet(f"{path}/{CONTENTS}")
 
 
 def _folder() -> Column:
-    """A part's folder. A name that not every file system takes is simplified, and kept apart by its digest."""
+    """A file's folder. A name that not every file system takes is simplified, and kept apart by its digest."""
     simplified = F.regexp_replace(F.right("source_file", F.lit(NAME_LENGTH)), r"[^\w.-]|\._|\A_|\A\z", "-")
-    digest = F.when(simplified != F.col("source_file"), F.md5("source_file"))
-    return F.concat_ws("@", F.concat_ws("~", simplified, digest), F.nullifzero("part")).alias("file")
+    return F.concat_ws("~", simplified, F.when(simplified != F.col("source_file"), F.md5("source_file")))
+
+
+def _written_name(path: str) -> Column:
+    return F.regexp_extract(path, r"file=([^/]+)(?:/[^/]+)?\z", 1).alias("file")
+
+
+def _join_parts(spark: SparkSession, parts: str, path: str) -> None:
+    listed = spark.read.format("binaryFile").load(parts, recursiveFileLookup=True)
+    in_order = F.sort_array(F.collect_list(F.struct(F.length("path"), "path")))["path"]
+    target = F.concat(F.lit(f"{filesystem.qualified(spark, path)}/file="), "file", F.lit(f"/{ONLY_PART}"))
+    copies = listed.groupBy(_written_name("path")).agg(in_order.alias("parts")).withColumn("target", target)
+    # These rows are tiny but each stands for much work, so Spark must not merge their partitions.
+    copies = copies.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file")
+    copies.mapInArrow(task_files.concatenate, copies.schema).write.format("noop").mode("append").save()
 
 
-def read_written_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """What ``MatrixFiles.write`` wrote, with each file's parts put together again under one header."""
-    contents = spark.read.schema("file string, source_file string, part bigint").parquet(f"{path}/{CONTENTS}")
-    schema = "line_text string, file string"
-    rows = small_table(spark, [], schema) if contents.isEmpty() else spark.read.schema(schema).text(path, lineSep="\n")
-    once = rows.join(contents, "file").where(~is_header_line() | (F.col("part") == 0))
-    return once.select("source_file", is_header_line().alias("is_header"), "line_text")
+def read_written_matrix(spark: SparkSession, path: str, *, numbered: bool = False) -> DataFrame:
+    """Every ``line_text`` that ``MatrixFiles.write`` wrote, by its ``source_file`` and, if asked, its ``line_no``."""
+    contents = spark.read.schema("source_file string, file string").parquet(f"{path}/{CONTENTS}")
+    scan = scan_text(spark.read, path, line_end="\n")
+    if numbered:
+        rows = number_lines(scan, path).select(_written_name("source_file"), "line_no", "line_text")
+    else:
+        rows = scan.select(_written_name("uri"), "line_text")
+    return join_lookup(rows, contents, ["file"], max_rows=contents.count(), spread_by=rows.columns).drop("file")

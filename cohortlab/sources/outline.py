@@ -8,12 +8,12 @@ that neither a dominant file nor a dominant patient falls to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.text import count_fields, first_field, is_header_line, is_patient_line
 from cohortlab.joins import can_broadcast, can_broadcast_bytes
-from cohortlab.runtime import locked_cached_property, materialize, row_in_partition
+from cohortlab.runtime import concurrently, locked_cached_property, materialize, row_in_partition
 
 BLOCK_LINES = 32
 # A file's blocks are hashed to at most this many salts, and its header is copied once to each salt that it uses.
@@ -26,22 +26,23 @@ class Outline:
     """The stored outline of a line table of matrix files.
 
     ``rows`` has each line's ``source_file`` and ``line_no``, the ``header_text`` of a header line, and the
-    ``patient_hash`` of a patient line.
+    ``patient_hash`` of a patient line. ``notes`` are further columns to take from the same scan.
     """
 
-    def __init__(self, lines: DataFrame) -> None:
+    def __init__(self, lines: DataFrame, *notes: Column) -> None:
         self.rows = materialize(
             lines.select(
                 "source_file",
                 "line_no",
                 F.when(is_header_line(), F.col("line_text")).alias("header_text"),
                 F.when(is_patient_line(), _patient_hash()).alias("patient_hash"),
+                *notes,
             )
         )
         text_bytes = F.octet_length("source_file") + 2 * F.octet_length("header_text").cast("bigint")
         header_bytes = text_bytes + BYTES_PER_FIELD * count_fields("header_text").cast("bigint")
         sizes = self.rows.select(row_in_partition().alias("row_no"), header_bytes.alias("bytes"))
-        self._n_lines, self._largest_split, self._header_bytes = sizes.selectExpr(
+        self.n_lines, self._largest_split, self._header_bytes = sizes.selectExpr(
             "count(*)", "coalesce(max(row_no), 0)", "coalesce(sum(bytes), 0)"
         ).first()
 
@@ -67,33 +68,54 @@ class Outline:
 
     def join_per_file(self, lines: DataFrame, per_file: DataFrame, how: str = "inner") -> DataFrame:
         """Join some of the lines to a table that describes each file's header and its fields."""
-        if can_broadcast_bytes(self._header_bytes):
-            lines = self._balanced(lines)
-        return self._join_blocks(lines, _block(), per_file, how)
+        return self._join_lines(lines, per_file, how).drop("bundle")
 
-    def join_and_mark_returning(self, lines: DataFrame, per_file: DataFrame) -> DataFrame:
+    def join_and_mark_returning(self, lines: DataFrame, per_file: DataFrame, *, may_return: bool = True) -> DataFrame:
         """``join_per_file`` for patient lines, plus ``is_returning``: whether the patient may have another line.
 
-        Patients are told apart by a hash. If two collide, both are merely taken for returning.
+        Patients are told apart by a hash. If two collide, both are merely taken for returning. The result also has
+        what ``header_once`` needs.
         """
+        per_file = per_file.withColumn("header_id", _header_id())
+        if not may_return:
+            return self._join_lines(lines, per_file, "inner").withColumn("is_returning", F.lit(False))
+        returning, _ = concurrently(lines.sparkSession, lambda: self._returning, lambda: self.known_headers)
         if self._few_return:
-            returning = F.broadcast(self._returning)
-            headed = self.join_per_file(lines, per_file).withColumn("patient_hash", _patient_hash())
-            marked = headed.join(returning, "patient_hash", "left")
+            headed = self._join_lines(lines, per_file, "inner").withColumn("patient_hash", _patient_hash())
+            marked = headed.join(F.broadcast(returning), "patient_hash", "left")
             return marked.withColumn("is_returning", F.col("n_lines").isNotNull()).drop(*returning.columns)
-        blocks = self._join_blocks(self._single_patients_per_block, F.col("block"), per_file, "inner")
+        blocks = self._join_blocks(self._single_patients_per_block, F.col("block"), per_file, "inner").drop("bundle")
         headed = lines.withColumn("block", _block()).join(blocks.hint("merge"), ["source_file", "block"])
         is_returning = ~F.array_contains("single_patients", _patient_hash())
-        return headed.withColumn("is_returning", is_returning).drop("block", "single_patients")
+        marked = headed.withColumn("is_returning", is_returning).drop("single_patients")
+        return marked.withColumnRenamed("block", "bundle")
 
-    @property
+    @locked_cached_property
+    def known_headers(self) -> dict[str, str]:
+        """The distinct header lines by ``header_id`` if they may be sent to every task, and else none."""
+        if not can_broadcast_bytes(self._header_bytes):
+            return {}
+        return dict(self.rows.where("header_text IS NOT NULL").select(_header_id(), "header_text").collect())
+
+    def header_once(self) -> list[Column]:
+        """A marked line's ``header_id``, and its ``header_text`` only where a task cannot know that already.
+
+        That is nowhere if there are ``known_headers``, and else on the first line of each bundle that was shuffled
+        together.
+        """
+        if can_broadcast_bytes(self._header_bytes):
+            return [F.col("header_id"), F.lit(None).cast("string").alias("header_text")]
+        is_first = F.row_number().over(Window.partitionBy("source_file", "bundle").orderBy(F.lit(0))) == 1
+        return [F.col("header_id"), F.when(is_first, F.col("header_text")).alias("header_text")]
+
+    @locked_cached_property
     def _returning(self) -> DataFrame:
         patients = self.rows.groupBy("patient_hash").agg(F.count("patient_hash").alias("n_lines"))
-        return patients.where("n_lines > 1")
+        return materialize(patients.where("n_lines > 1"))
 
     @locked_cached_property
     def _few_return(self) -> bool:
-        return can_broadcast(self._n_lines) or can_broadcast(self._returning.count())
+        return can_broadcast(self.n_lines) or can_broadcast(self._returning.count())
 
     @locked_cached_property
     def _single_patients_per_block(self) -> DataFrame:
@@ -109,21 +131,30 @@ class Outline:
         blocks = entries.groupBy("source_file", "block")
         return materialize(blocks.agg(F.collect_list("patient_hash").alias("single_patients")))
 
+    def _join_lines(self, lines: DataFrame, per_file: DataFrame, how: str) -> DataFrame:
+        if can_broadcast_bytes(self._header_bytes):
+            lines = self._balanced(lines)
+        return self._join_blocks(lines, _block(), per_file, how)
+
     def _join_blocks(self, rows: DataFrame, block: Column, per_file: DataFrame, how: str) -> DataFrame:
         if can_broadcast_bytes(self._header_bytes):
             return rows.join(F.broadcast(per_file), "source_file", how)
         salts = self.rows.select("source_file", _salt(_block()).alias("salt")).distinct()
         copies = salts.join(per_file.hint("merge"), "source_file")
         salted = rows.withColumn("salt", _salt(block))
-        return salted.join(copies.hint("merge"), ["source_file", "salt"], how).drop("salt")
+        return salted.join(copies.hint("merge"), ["source_file", "salt"], how).withColumnRenamed("salt", "bundle")
 
     def _balanced(self, lines: DataFrame) -> DataFrame:
         """Repartition only if one input split holds so many of the lines that most cores would wait for it."""
         cores = lines.sparkSession.sparkContext.defaultParallelism
-        is_uneven = self._largest_split > max(2 * self._n_lines / cores, BLOCK_LINES)
+        is_uneven = self._largest_split > max(2 * self.n_lines / cores, BLOCK_LINES)
         return lines.repartition(cores, "source_file", _block()) if is_uneven else lines
 
 
+def _header_id() -> Column:
+    return F.md5("header_text")
+
+
 def _patient_hash() -> Column:
     return F.xxhash64(first_field("line_text"))
 

@@ -1,25 +1,34 @@
 """Parquet tables that merges and streams keep current, on any file system and without a table format's libraries.
 
 A store is a folder of related tables. A change writes its rows into new ``batch=...`` subfolders, and then a small
-manifest that lists the folders to read. So a change appears in all tables at once or not at all, and costs only its
-own rows. Nothing is overwritten or deleted; readers drop what later batches replace. A store has one writer at a time.
+manifest that lists the folders to read. So a change appears in all tables at once or not at all. Nothing is overwritten
+or deleted; readers drop what later changes replace. A store has one writer at a time.
+
+Beside each change, earlier batches of keyed and looked-up tables are merged, so that their number grows only with the
+logarithm of the changes. Large ones are cut into buckets of bounded size, and a lookup reads only those of its keys.
 """
 
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cache, cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab import filesystem
 from cohortlab.errors import InvalidArgument
 from cohortlab.joins import join_lookup
-from cohortlab.runtime import map_concurrently, small_table
+from cohortlab.runtime import concurrently, map_concurrently, small_table
+
+# This many batches that have been merged equally often are merged into one.
+MERGED_AT_ONCE = 4
+BYTES_PER_BUCKET = 4 * 2**20
+MAX_BUCKETS = 2**16
 
 
 @dataclass(frozen=True)
@@ -27,8 +36,8 @@ class Table:
     """A stored table's columns and how its batches combine. By default they are appended.
 
     With a ``key``, a row replaces the earlier row of that key or, if the table is ``additive``, is added to it. With
-    ``restated_by``, a key that a batch writes to that other table voids all earlier rows of this one that have the
-    key. A ``snapshot`` is replaced whole.
+    ``restated_by``, a key that a change writes to that other table voids all earlier rows of this one that have the
+    key. A ``snapshot`` is replaced whole. ``lookup`` names the column by which rows are usually found.
     """
 
     schema: str
@@ -36,6 +45,7 @@ class Table:
     additive: bool = False
     restated_by: str | None = None
     snapshot: bool = False
+    lookup: str | None = None
 
     @cached_property
     def columns(self) -> list[str]:
@@ -43,6 +53,18 @@ class Table:
         return StructType.fromDDL(self.schema).names
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """A folder with a table's rows from the commits ``first`` to ``last``."""
+
+    name: str
+    first: int
+    last: int
+    times_merged: int
+    n_buckets: int
+    n_bytes: int
+
+
 @dataclass(frozen=True)
 class _Manifest:
     """A store after ``version`` commits: the name of its ``last_change``, and each table's batches, oldest first."""
@@ -50,19 +72,34 @@ class _Manifest:
     version: int
     last_change: str | None
     tables: dict[str, Table]
-    batches: dict[str, list[str]]
+    batches: dict[str, list[_Batch]]
+
+    @staticmethod
+    def path(store: str, version: int) -> str:
+        return f"{store}/manifests/{version:010d}.json"
 
     @classmethod
     def latest(cls, spark: SparkSession, store: str) -> _Manifest | None:
-        path = filesystem.last_match(spark, f"{filesystem.escape_glob(store)}/manifests/*.json")
-        if path is None:
+        """Versions have no gaps, so the latest is found by doubling and bisecting, without listing them."""
+
+        def is_latest_or_beyond(version: int) -> bool:
+            return not filesystem.exists(spark, cls.path(store, version + 1))
+
+        bound = 0
+        while not is_latest_or_beyond(bound):
+            bound = 2 * bound + 1
+        if not bound:
             return None
-        saved = filesystem.read_json(spark, path)
+        saved = filesystem.read_json(spark, cls.path(store, bisect_left(range(bound), True, key=is_latest_or_beyond)))
         tables = {name: Table(**table | {"key": tuple(table["key"])}) for name, table in saved["tables"].items()}
-        return cls(**saved | {"tables": tables})
+        batches = {name: [_Batch(**batch) for batch in own] for name, own in saved["batches"].items()}
+        return cls(**saved | {"tables": tables, "batches": batches})
 
     def publish(self, spark: SparkSession, store: str) -> None:
-        filesystem.write_json(spark, f"{store}/manifests/{self.version:010d}.json", asdict(self))
+        filesystem.write_json(spark, self.path(store, self.version), asdict(self))
+
+
+_Scan = Callable[[str, Sequence[_Batch]], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -97,13 +134,14 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """A table's current rows. The frame keeps showing these rows after later commits."""
-        return self._current(table, self._manifest(), self._rows).select(*self.tables[table].columns)
+        manifest = self._manifest()
+        return self._current(table, manifest, manifest.batches[table], self._scan).select(*self.tables[table].columns)
 
     def find(self, table: str, wanted: DataFrame, n_wanted: int | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted`` in its columns, which must be part of any key.
 
-        ``wanted`` is counted unless its size is given. If it is small, the table is not shuffled. In a table without
-        a key, a scan of just those columns first picks the files whose other columns are worth reading.
+        ``wanted`` is counted unless its size is given. If it is small, the table is not shuffled. If it has the table's
+        ``lookup`` column, only the buckets of those values are read.
         """
         manifest, definition = self._manifest(), self.tables[table]
         if manifest.batches[table] and n_wanted is None:
@@ -111,16 +149,22 @@ class Store:
         if not (manifest.batches[table] and n_wanted):
             return small_table(self.spark, [], definition.schema)
 
-        def matching(name: str, batches: Sequence[str]) -> DataFrame:
-            rows = self._rows(name, batches).select("*", "_metadata.file_name", "_metadata.row_index")
-            on = wanted.columns
-            return join_lookup(rows, wanted, on, max_rows=n_wanted, spread_by=["row_index"], how="left_semi")
+        @cache
+        def buckets_of(column: str) -> list[int]:
+            return [row[0] for row in wanted.select(_bucket(column, MAX_BUCKETS)).distinct().collect()]
+
+        def folders_of(name: str, batch: _Batch) -> list[str]:
+            folder, column = self._folder(name, batch.name), self.tables[name].lookup
+            if batch.n_buckets == 1 or column not in wanted.columns:
+                return [folder]
+            touched = {f"{folder}/bucket={bucket % batch.n_buckets}" for bucket in buckets_of(column)}
+            return [path for path in sorted(touched) if filesystem.exists(self.spark, path)]
+
+        def matching(name: str, batches: Sequence[_Batch]) -> DataFrame:
+            rows = self._rows(name, [folder for batch in batches for folder in folders_of(name, batch)])
+            return join_lookup(rows, wanted, wanted.columns, max_rows=n_wanted, spread_by=["row_no"], how="left_semi")
 
-        found = self._current(table, manifest, matching)
-        if len(manifest.batches[table]) > 1 and not definition.key:
-            files = [f"'{row.file_name}'" for row in found.select("file_name").distinct().collect()]
-            found = found.where(f"file_name IN ({', '.join(files)})" if files else "false")
-        return found.select(*definition.columns)
+        return self._current(table, manifest, manifest.batches[table], matching).select(*definition.columns)
 
     def _manifest(self) -> _Manifest:
         manifest = _Manifest.latest(self.spark, self.path)
@@ -131,40 +175,82 @@ class Store:
         return manifest
 
     def _write(self, base: _Manifest, frames: Mapping[str, DataFrame]) -> None:
-        # The random part keeps a retry apart from what a stopped attempt left behind.
-        batch = f"{base.version + 1:010d}-{uuid.uuid4().hex}"
-
-        def write(table: str) -> None:
-            frames[table].selectExpr(*self.tables[table].columns).write.parquet(f"{self.path}/{table}/batch={batch}")
-
-        map_concurrently(self.spark, write, frames)
-        extended = {
-            table: [batch] if self.tables[table].snapshot else [*base.batches[table], batch] for table in frames
-        }
-        replace(base, version=base.version + 1, batches=base.batches | extended).publish(self.spark, self.path)
-
-    def _rows(self, table: str, batches: Sequence[str]) -> DataFrame:
-        schema = f"{self.tables[table].schema}, batch string"
-        if not batches:
-            return small_table(self.spark, [], schema)
-        folder = f"{self.path}/{table}"
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{filesystem.escape_glob(folder)}/batch={batch}" for batch in batches))
-
-    def _current(self, table: str, manifest: _Manifest, scan: Callable[[str, Sequence[str]], DataFrame]) -> DataFrame:
-        """The rows that ``scan`` gives for a table's batches, without those that later batches replace."""
+        version = base.version + 1
+
+        def write(table: str) -> _Batch:
+            return self._write_batch(table, frames[table].withColumn("commit_no", F.lit(version)), version, version)
+
+        written, earlier = concurrently(
+            self.spark,
+            lambda: map_concurrently(self.spark, write, frames),
+            lambda: concurrently(self.spark, *(partial(self._merged, table, base) for table in self.tables)),
+        )
+        batches = dict(zip(self.tables, earlier, strict=True))
+        for table, batch in zip(frames, written, strict=True):
+            batches[table] = [batch] if self.tables[table].snapshot else [*batches[table], batch]
+        replace(base, version=version, batches=batches).publish(self.spark, self.path)
+
+    def _merged(self, table: str, manifest: _Manifest) -> list[_Batch]:
+        """A table's batches after merging the newest as a counter carries its digits, and cutting that into buckets."""
         definition, batches = self.tables[table], manifest.batches[table]
-        rows = scan(table, batches)
+        if not (batches and (definition.key or definition.lookup)):
+            return batches
+        older, times, n_peers = batches[:-1], batches[-1].times_merged, MERGED_AT_ONCE - 1
+        while [batch.times_merged for batch in older[-n_peers:]] == [times] * n_peers:
+            older, times = older[:-n_peers], times + 1
+        newest = batches[len(older) :]
+        n_full_buckets = sum(batch.n_bytes for batch in newest) // BYTES_PER_BUCKET if definition.lookup else 0
+        n_buckets = min(2 ** n_full_buckets.bit_length(), MAX_BUCKETS)
+        if len(newest) == 1 and (n_buckets == 1 or newest[0].n_buckets > 1):
+            return batches
+        rows = self._current(table, manifest, newest, self._scan)
+        return [*older, self._write_batch(table, rows, newest[0].first, newest[-1].last, times, n_buckets)]
+
+    def _write_batch(
+        self, table: str, rows: DataFrame, first: int, last: int, times_merged: int = 0, n_buckets: int = 1
+    ) -> _Batch:
+        # The random part keeps a retry apart from what a stopped attempt left behind.
+        name, definition = f"{last:010d}-{uuid.uuid4().hex}", self.tables[table]
+        rows, folder = rows.selectExpr(*definition.columns, "commit_no"), self._folder(table, name)
+        if n_buckets == 1:
+            rows.write.parquet(folder)
+        else:
+            bucketed = rows.withColumn("bucket", _bucket(definition.lookup, n_buckets)).hint("rebalance", "bucket")
+            bucketed.write.partitionBy("bucket").parquet(folder)
+        return _Batch(name, first, last, times_merged, n_buckets, filesystem.size(self.spark, folder))
+
+    def _folder(self, table: str, batch_name: str) -> str:
+        return f"{self.path}/{table}/batch={batch_name}"
+
+    def _scan(self, table: str, batches: Sequence[_Batch]) -> DataFrame:
+        return self._rows(table, [self._folder(table, batch.name) for batch in batches])
+
+    def _rows(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders, each with the ``commit_no`` that wrote it and its ``row_no`` in its file."""
+        schema = f"{self.tables[table].schema}, commit_no int"
+        if not folders:
+            return small_table(self.spark, [], f"{schema}, row_no bigint")
+        rows = self.spark.read.schema(schema).parquet(*map(filesystem.escape_glob, folders), recursiveFileLookup=True)
+        return rows.withColumn("row_no", F.col("_metadata.row_index"))
+
+    def _current(self, table: str, manifest: _Manifest, batches: Sequence[_Batch], scan: _Scan) -> DataFrame:
+        """The rows that ``scan`` gives for a table's latest batches, without those that later commits replace."""
+        definition, rows = self.tables[table], scan(table, batches)
         if definition.key and len(batches) > 1:
-            merge = "sum({0}) AS {0}" if definition.additive else "max_by({0}, batch) AS {0}"
+            merge = "sum({0}) AS {0}" if definition.additive else "max_by({0}, commit_no) AS {0}"
             values = [F.expr(merge.format(name)) for name in definition.columns if name not in definition.key]
-            rows = rows.groupBy(*definition.key).agg(F.max("batch").alias("batch"), *values)
+            rows = rows.groupBy(*definition.key).agg(F.max("commit_no").alias("commit_no"), *values)
         if not (definition.restated_by and batches):
             return rows
-        later = [batch for batch in manifest.batches[definition.restated_by] if batch > batches[0]]
+        later = [batch for batch in manifest.batches[definition.restated_by] if batch.last > batches[0].first]
         if not later:
             return rows
         key, restated = self.tables[definition.restated_by].key, scan(definition.restated_by, later)
-        since = restated.groupBy(*key).agg(F.max("batch").alias("since"))
+        since = restated.groupBy(*key).agg(F.max("commit_no").alias("since"))
         dated = join_lookup(rows, since, key, max_rows=restated.count(), spread_by=rows.columns, how="left")
-        return dated.where("since IS NULL OR batch >= since")
+        return dated.where("since IS NULL OR commit_no >= since")
+
+
+def _bucket(column: str, n_buckets: int) -> Column:
+    """The value is hashed as text, so that whole numbers of any width agree."""
+    return F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(n_buckets))

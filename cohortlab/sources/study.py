@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.runtime import BATCH_SIZES, scratch_folder, set_defaults
+from cohortlab.runtime import scratch_folder
 from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.lines import DELIVERED_LINES_SCHEMA, LINES_SCHEMA
 from cohortlab.sources.matrix import Matrix
@@ -17,6 +17,7 @@ from cohortlab.sources.records import READINGS_SCHEMA, UPDATES_SCHEMA
 SCHEMAS = {
     "labeled_lines": DELIVERED_LINES_SCHEMA,
     "unlabeled_lines": DELIVERED_LINES_SCHEMA,
+    "labeled_part_lines": f"{LINES_SCHEMA}, received_at timestamp",
     "cluster_lines": LINES_SCHEMA,
     "revised_cluster_lines": LINES_SCHEMA,
     "selection_lines": LINES_SCHEMA,
@@ -32,14 +33,11 @@ BROAD_SELECTION = "broad.csv"
 
 @dataclass(frozen=True)
 class Study:
-    """Lazy access to the tables of a study folder. Batch sizes that the session leaves unset are set to suit them."""
+    """Lazy access to the tables of a study folder."""
 
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        set_defaults(self.spark, BATCH_SIZES)
-
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"

@@ -8,6 +8,7 @@ header, they are read again.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,18 +26,19 @@ from cohortlab.sources.matrix import Matrix
 from cohortlab.sources.store import Store, Table
 
 RECEIVED_TABLES = {
-    "lines": Table(f"{LINES_SCHEMA}, patient_id string"),
-    "headers": Table(LINES_SCHEMA, key=("source_file",)),
+    "lines": Table(f"{LINES_SCHEMA}, patient_id string", lookup="source_file"),
+    "headers": Table(LINES_SCHEMA, key=("source_file",), lookup="source_file"),
 }
 # A subject's vector is stored in two parts: the sum of its settled lines, and that of its kept ones.
 _PARTS = ("settled", "provisional")
 
 
 def vector_tables(subject_schema: str) -> dict[str, Table]:
-    """The tables of a store that also keeps each subject's running vector."""
+    """The tables of a store that also keeps each subject's running vector, in one row per block of slots."""
+    vector = f"{subject_schema}, block_no int, settled array<double>, provisional array<double>"
     return RECEIVED_TABLES | {
-        "revised": Table("patient_id string", key=("patient_id",)),
-        "vectors": Table(f"{subject_schema}, settled array<double>, provisional array<double>", restated_by="revised"),
+        "revised": Table("patient_id string", key=("patient_id",), lookup="patient_id"),
+        "vectors": Table(vector, restated_by="revised", lookup="patient_id"),
     }
 
 
@@ -44,12 +46,13 @@ def vector_tables(subject_schema: str) -> dict[str, Table]:
 class Revision:
     """The ``features`` of the patients that a micro-batch touches, ``before`` and ``after`` it.
 
-    ``rows`` records the revision in a store.
+    ``rows`` records the revision in a store, and ``read_untouched`` scans that for the features of all other patients.
     """
 
     before: DataFrame
     after: DataFrame
     rows: dict[str, DataFrame]
+    read_untouched: Callable[[], DataFrame]
 
 
 class Arrival:
@@ -83,7 +86,7 @@ class Arrival:
         """The lines not yet read under their current header: the new ones, and kept ones with a new header."""
         return self._with_new_lines(self._reopened)
 
-    def revise(self, sets: GeneSets, slots: Slots) -> Revision:
+    def revise(self, sets: GeneSets, blocks: Sequence[Slots]) -> Revision:
         """Add the unread lines to their subjects' stored vectors.
 
         So a patient who keeps returning costs only the new lines. If a header is displaced, the patients who were
@@ -93,20 +96,25 @@ class Arrival:
         patients = materialize(touched.distinct())
         before = materialize(self._store.find("vectors", patients))
         unaffected, unread = (before, self.unread()) if self._displaced.isEmpty() else self._start_over(before)
-        subject = unread.subject
+        scorer, key = Scorer(unread, sets, subject=[*unread.subject, "is_settled"]), [*unread.subject, "block_no"]
         parts = (
-            Scorer(unread, sets, subject=[*subject, "is_settled"])
-            .vectors(slots)
-            .union(before.select(*subject, F.lit(True), "settled"))
-            .union(unaffected.select(*subject, F.lit(False), "provisional"))
+            *(scorer.vectors(slots).withColumn("block_no", F.lit(number)) for number, slots in enumerate(blocks)),
+            before.selectExpr(*key, "true AS is_settled", "settled AS features"),
+            unaffected.selectExpr(*key, "false AS is_settled", "provisional AS features"),
         )
-        summed = parts.groupBy(*subject).agg(
+        subjects = reduce(DataFrame.unionByName, parts).groupBy(*key)
+        summed = subjects.agg(
             sum_arrays(F.expr("collect_list(features) FILTER (WHERE is_settled)")).alias("settled"),
             sum_arrays(F.expr("collect_list(features) FILTER (WHERE NOT is_settled)")).alias("provisional"),
         )
         after = materialize(summed).where(F.coalesce(*_PARTS).isNotNull())
-        whole = [*subject, sum_arrays(F.array(*_PARTS)).alias("features")]
-        return Revision(before.select(*whole), after.select(*whole), {"revised": patients, "vectors": after})
+        whole = [*key, sum_arrays(F.array(*_PARTS)).alias("features")]
+        return Revision(
+            before.select(*whole),
+            after.select(*whole),
+            {"revised": patients, "vectors": after},
+            lambda: self._store.read("vectors").join(patients, "patient_id", "left_anti").select(*whole),
+        )
 
     def _start_over(self, vectors: DataFrame) -> tuple[DataFrame, Matrix]:
         """The vectors that no displaced header went into, and the unread lines plus all kept lines of the others."""

@@ -6,23 +6,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlab.errors import SlotMismatch, require_whole_number
 from cohortlab.jobs.steps import predict_patients
 from cohortlab.models.boosting import Classifier
-from cohortlab.operators.ranking import contrast, moments, pool, rank
+from cohortlab.operators.ranking import contrast, has_lost_digits, rank, revised_moments, running_moments
 from cohortlab.operators.scoring import cluster_sets
 from cohortlab.operators.vectors import slot_scores
 from cohortlab.runtime import materialize
-from cohortlab.sources.catalogue import Catalogue, CatalogueSource, slots_of
+from cohortlab.sources.catalogue import Catalogue, CatalogueSource
 from cohortlab.sources.lines import LINES_SCHEMA, number_lines
 from cohortlab.sources.reports import PREDICTIONS_SCHEMA, RANKING_SCHEMA
 from cohortlab.sources.store import Store, Table
 from cohortlab.streaming.arrival import RECEIVED_TABLES, Arrival, vector_tables
-from cohortlab.streaming.sink import StreamingJob, pin_clusters, start
+from cohortlab.streaming.sink import StreamingJob, pin_clusters, pin_model, start
 from cohortlab.streaming.source import StreamSource, open_stream, open_text_stream
 
 _CELL = "source_file string, line_no bigint, field_no int, patient_id string, gene_id string"
@@ -32,7 +32,9 @@ INGEST_TABLES = RECEIVED_TABLES | {
     "quarantine": Table(f"{_CELL}, cell_text string", restated_by="headers"),
 }
 RANKING_TABLES = vector_tables("patient_id string, label int") | {
-    "moments": Table("cluster_id string, label int, n bigint, mean double, variance double"),
+    "moments": Table(
+        "cluster_id string, label int, n bigint, mean double, variance double, magnitude double", snapshot=True
+    ),
     "report": Table(RANKING_SCHEMA, snapshot=True),
 }
 PREDICTION_TABLES = vector_tables("patient_id string") | {
@@ -51,7 +53,7 @@ def stream_matrix_ingest(
         unread = arrival.unread()
         return arrival.rows | {"observations": unread.numbers(unread.patient_lines), "quarantine": unread.bad_cells()}
 
-    return _start(lines, tables, changes, text=text, interval=interval)
+    return start_line_stream(lines, tables, changes, text=text, interval=interval)
 
 
 def stream_cluster_ranking(
@@ -67,23 +69,30 @@ def stream_cluster_ranking(
     """Replace the ``report`` of the best ``k`` clusters as labeled lines arrive.
 
     Only the patients that a micro-batch touches are looked at. The moments of their former scores are taken out of
-    the stored ones, and those of their new scores put in.
+    the stored ones, and those of their new scores put in. If taking out a huge score has cost too many digits, the
+    moments are taken anew from the stored vectors.
     """
     require_whole_number("k", k, 0)
     clusters, tables = Catalogue.read(spark, catalogue), Store(spark, store, RANKING_TABLES)
-    sets, slots = cluster_sets(clusters), slots_of(clusters.clusters)
-    pin_clusters(tables, clusters, slots)
+    sets, blocks = cluster_sets(clusters), clusters.slot_blocks()
+    pin_clusters(tables, clusters, blocks)
     keys = ["cluster_id", "label"]
 
+    def moments_of(vectors: DataFrame) -> DataFrame:
+        scores = (slot_scores(vectors.where(f"block_no = {number}"), slots) for number, slots in enumerate(blocks))
+        return running_moments(reduce(DataFrame.union, scores), keys)
+
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
         arrival = Arrival(tables, batch, labeled=True)
-        revision = arrival.revise(sets, slots)
-        taken_out = moments(slot_scores(revision.before, slots), keys).withColumn("n", F.expr("-n"))
-        difference = materialize(moments(slot_scores(revision.after, slots), keys).union(taken_out))
-        report = rank(contrast(pool(tables.read("moments").union(difference), keys), ["cluster_id"]), k)
-        return arrival.rows | revision.rows | {"moments": difference, "report": report}
+        revision = arrival.revise(sets, blocks)
+        taken_out, put_in = moments_of(revision.before), moments_of(revision.after)
+        current = materialize(revised_moments(tables.read("moments"), taken_out, put_in, keys))
+        if not current.where(has_lost_digits()).isEmpty():
+            current = materialize(moments_of(revision.read_untouched().union(revision.after)))
+        report = rank(contrast(current, ["cluster_id"]), k)
+        return arrival.rows | revision.rows | {"moments": current, "report": report}
 
-    return _start(lines, tables, changes, text=text, interval=interval)
+    return start_line_stream(lines, tables, changes, text=text, interval=interval)
 
 
 def stream_diagnose_patients(
@@ -96,23 +105,27 @@ def stream_diagnose_patients(
     text: bool = False,
     interval: str | None = None,
 ) -> StreamingJob:
-    """Upsert ``predictions`` from a saved model as unlabeled lines arrive, each from all lines of its patient."""
+    """Upsert ``predictions`` from a saved model as unlabeled lines arrive, each from all lines of its patient.
+
+    A store stays with the model and the clusters that it began with.
+    """
     classifier = Classifier.load(spark, model)
     if classifier.slots is None:
         raise SlotMismatch(f"the model in {model} does not record which clusters it was trained on")
     clusters, tables = Catalogue.read(spark, catalogue), Store(spark, store, PREDICTION_TABLES)
     sets = cluster_sets(clusters)
-    pin_clusters(tables, clusters, classifier.slots)
+    pin_clusters(tables, clusters, [classifier.slots])
+    pin_model(tables, classifier)
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
         arrival = Arrival(tables, batch, labeled=False)
-        revision = arrival.revise(sets, classifier.slots)
+        revision = arrival.revise(sets, [classifier.slots])
         return arrival.rows | revision.rows | {"predictions": predict_patients(classifier, revision.after)}
 
-    return _start(lines, tables, changes, text=text, interval=interval)
+    return start_line_stream(lines, tables, changes, text=text, interval=interval)
 
 
-def _start(
+def start_line_stream(
     lines: StreamSource,
     tables: Store,
     changes: Callable[[DataFrame], dict[str, DataFrame]],
@@ -120,7 +133,9 @@ def _start(
     text: bool,
     interval: str | None,
 ) -> StreamingJob:
+    """Commit the ``changes`` that each micro-batch of lines makes. Its files are read once, into the shared folder."""
     if text:
         files = open_text_stream(tables.spark, lines)
-        return start(files, tables, lambda batch: changes(number_lines(batch, lines)), interval)
-    return start(open_stream(tables.spark, lines, LINES_SCHEMA), tables, changes, interval)
+        return start(files, tables, lambda batch: changes(number_lines(materialize(batch), lines)), interval)
+    rows = open_stream(tables.spark, lines, LINES_SCHEMA)
+    return start(rows, tables, lambda batch: changes(materialize(batch)), interval)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import hashlib
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlab import filesystem
-from cohortlab.errors import SlotMismatch
+from cohortlab.errors import InvalidArgument, SlotMismatch
+from cohortlab.models.boosting import Classifier
 from cohortlab.runtime import checksum, set_defaults
 from cohortlab.sources.catalogue import Catalogue, Slots
 from cohortlab.sources.store import Store
@@ -65,14 +68,25 @@ def start(
         return StreamingJob(writer.foreachBatch(deliver).start(), store)
 
 
-def pin_clusters(store: Store, catalogue: Catalogue, slots: Slots = ()) -> None:
+def pin_clusters(store: Store, catalogue: Catalogue, blocks: Sequence[Slots] = ()) -> None:
     """Record what a store's running sums stand for, and refuse to go on adding to them under other clusters."""
-    path, wanted = f"{store.path}/_clusters.json", {"catalogue": checksum(catalogue.listings), "slots": list(slots)}
+    if not _pin(store, "clusters", [checksum(catalogue.listings), blocks]):
+        raise SlotMismatch(f"{store.path} holds scores of other clusters or genes; start a new store")
+
+
+def pin_model(store: Store, classifier: Classifier) -> None:
+    """Record which model a store's predictions come from, and refuse to mix them with another's."""
+    if not _pin(store, "model", classifier.rules):
+        raise InvalidArgument(f"{store.path} holds the predictions of another model; start a new store")
+
+
+def _pin(store: Store, name: str, content: object) -> bool:
+    """Whether this is the content that the store first got under the name."""
+    path, digest = f"{store.path}/_{name}.json", hashlib.sha256(json.dumps(content).encode()).hexdigest()
     pinned = filesystem.read_json(store.spark, path)
     if pinned is None:
-        filesystem.write_json(store.spark, path, wanted)
-    elif pinned != wanted:
-        raise SlotMismatch(f"{store.path} holds scores of other clusters or genes; start a new store")
+        filesystem.write_json(store.spark, path, digest)
+    return pinned in (None, digest)
 
 
 @contextmanager

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cohortlab.filesystem import escape_glob
 from cohortlab.sources.lines import scan_text
 
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_MICRO_BATCH = 1000
+# Spark would ignore a file dated over a week before the newest that it has seen, but no delivery is too late here.
+MAX_FILE_AGE = "3650000d"
 
 # The path of a Parquet table, or any streaming frame with the same columns.
 StreamSource = str | DataFrame
@@ -21,10 +24,13 @@ def open_stream(spark: SparkSession, source: StreamSource, schema: str) -> DataF
     folder, slash, name = source.rstrip("/").rpartition("/")
     # The file source takes a folder or a pattern but no plain file, so the name is given as a pattern for itself.
     pattern = "{" + escape_glob(name) + "}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_MICRO_BATCH)
-    return reader.parquet(f"{folder}{slash}{pattern}")
+    return _reader(spark).schema(schema).parquet(f"{folder}{slash}{pattern}")
 
 
 def open_text_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The text files in a folder, then each one that is added. Their lines still have to be numbered."""
-    return scan_text(spark.readStream.option("maxFilesPerTrigger", FILES_PER_MICRO_BATCH), folder)
+    return scan_text(_reader(spark), folder)
+
+
+def _reader(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=FILES_PER_MICRO_BATCH, maxFileAge=MAX_FILE_AGE)

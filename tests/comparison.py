@@ -11,14 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlab.sources.study import SCHEMAS
-
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
-    """A statement's result over the tables of a study folder."""
+    """A statement's result over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(connection.sql(statement))
 
 

@@ -47,6 +47,14 @@ def odd_study(tmp_path_factory: pytest.TempPathFactory) -> str:
     return studies.write_study(tmp_path_factory.mktemp("odd"), studies.odd_tables())
 
 
+@pytest.fixture
+def fixed_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep shuffle partitions apart, as they would be on large data."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def huge_matrix(monkeypatch: pytest.MonkeyPatch) -> None:
     """Take a matrix's headers and returning patients for too many to broadcast, while the catalogue still fits."""

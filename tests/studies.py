@@ -106,6 +106,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "training_lines": _training_lines(rng),
         "gene_readings": _readings(rng),
         "diagnosis_updates": _updates(rng),
+        "labeled_part_lines": _part_lines(rng),
     }
 
 
@@ -160,6 +161,14 @@ def _matrix_lines(rng: random.Random, *, labeled: bool) -> list[tuple]:
     return [(*row, rng.choice(["north", "north", "south", "unknown", None]), _instant(rng)) for row in rows]
 
 
+def _part_lines(rng: random.Random) -> list[tuple]:
+    """Matrices cut into parts of 16 lines. As text, ``part-10`` comes before ``part-2``; one matrix has no folder."""
+    return [
+        (f"{name}/part-{line_no // 16}".removeprefix("few.csv/"), line_no % 16 + 1, text, received_at)
+        for name, line_no, text, _, received_at in _matrix_lines(rng, labeled=True)
+    ]
+
+
 def _catalogue(rng: random.Random) -> list[str]:
     lists = {str(cluster): rng.sample(GENES, rng.randint(1, 7)) for cluster in range(1, 31)}
     lists |= {cluster: [*lists[cluster], CONTROL_GENE] for cluster in map(str, range(1, 31, 3))}

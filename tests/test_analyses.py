@@ -7,11 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cohortlab import runtime
 from cohortlab.models import structure
 from cohortlab.operators import products
-from cohortlab.plans import genes, genes_sql, modelling, preparation_sql, quality, ranking
+from cohortlab.plans import arrivals, genes, genes_sql, modelling, preparation, preparation_sql, quality, ranking
 from cohortlab.plans.common_sql import CATALOGUE, READINGS, utc
 from cohortlab.runtime import small_table
+from cohortlab.sources import catalogue
 from cohortlab.sources.training import Examples
 from tests import brute_force
 from tests.comparison import assert_same_rows, rows_of, run_queries
@@ -84,11 +86,30 @@ def test_bootstrap_shares_are_near_their_chances(answer, scores):
 
 def test_ways_for_very_wide_catalogues_give_the_same_rows(spark, odd_study, results, monkeypatch):
     monkeypatch.setattr(products, "TILE", 32)
+    monkeypatch.setattr(products, "VALUES_PER_TASK", 10_000)
     monkeypatch.setattr(structure, "DIRECT_WIDTH", 0)
     for name, result in run_queries(spark, MATRIX_PRODUCTS, odd_study).items():
         assert_same_rows(result.result(), results[name].result())
 
 
+def test_clusters_genes_and_sites_in_small_blocks_give_the_same_rows(spark, odd_study, monkeypatch):
+    queries = (
+        arrivals.stream_cluster_ranking,
+        genes.cluster_core_genes,
+        genes.gene_coexpression,
+        modelling.leave_one_site_out_validation,
+        modelling.score_components,
+        preparation.readings_to_matrix,
+        ranking.bootstrap_selection_frequency,
+        ranking.permutation_significance,
+    )
+    whole = run_queries(spark, queries, odd_study)
+    monkeypatch.setattr(runtime, "IDS_PER_BLOCK", 8)
+    monkeypatch.setattr(catalogue, "MAX_SLOTS", 12)
+    for name, result in run_queries(spark, queries, odd_study).items():
+        assert_same_rows(result.result(), whole[name].result())
+
+
 def test_quantiles_are_scores_near_their_position(answer, scores):
     groups = answer("score_quantiles").sort_values("pct").groupby(["cluster_id", "label"])
     assert len(groups) == (scores.groupby("label").count() > 0).to_numpy().sum()

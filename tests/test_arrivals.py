@@ -1,21 +1,30 @@
 """Merges and streams end in the same state however their input is cut, ordered, repeated or interrupted."""
 
+import os
 import random
+import time
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cohortlab.errors import SlotMismatch
+from cohortlab.errors import InvalidArgument, SlotMismatch
 from cohortlab.jobs import loading, merging, steps, workflows
 from cohortlab.plans import arrivals_sql, preparation_sql
-from cohortlab.plans.common_sql import LABELED, UNLABELED, catalogue, scores
-from cohortlab.sources.lines import LINES_SCHEMA
+from cohortlab.plans.common_sql import FOLDERS, LABELED, UNLABELED, catalogue, scores
+from cohortlab.runtime import small_table
+from cohortlab.sources.lines import DELIVERED_LINES_SCHEMA, LINES_SCHEMA
 from cohortlab.sources.store import Store
 from cohortlab.sources.study import SCHEMAS, Study
-from cohortlab.streaming import matrices, readings, source
+from cohortlab.streaming import matrices, parts, readings, source
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.studies import CATALOGUE, MATRIX, SELECTION, line_table, odd_tables, write_table
+from tests.studies import CATALOGUE, MATRIX, NEW_YEAR, SELECTION, line_table, numbered, odd_tables, write_table
+
+FIRST_OF_TWO_HEADERS = (("two heads.csv", 5), ("two heads.csv/part-0", 6))
+
+
+def date_back(path, years):
+    os.utime(path, (then := time.time() - years * 366 * 86_400, then))
 
 
 @pytest.fixture
@@ -32,7 +41,8 @@ def store(tmp_path):
 def stream_roughly(tmp_path, monkeypatch):
     """Feed a table of the odd study to a job in three micro-batches, each file's true header in the last.
 
-    The job is stopped twice on the way: once just before a commit, and once just after one.
+    Each delivery is dated a year before the one that it follows. The job is stopped twice on the way: once just before
+    a commit, and once just after one.
     """
     monkeypatch.setattr(source, "FILES_PER_MICRO_BATCH", 1)
     commit = Store.commit
@@ -48,11 +58,12 @@ def stream_roughly(tmp_path, monkeypatch):
         rows = odd_tables()[table]
         random.Random(3).shuffle(rows)
         headers = [row for row in rows if table.endswith("lines") and row[2].split(",")[0] == "PATIENT_ID"]
-        late = [row for row in headers if row[0] == "last.csv" or row[:2] == ("two heads.csv", 5)]
+        late = [row for row in headers if row[0].startswith("last.csv") or row[:2] in FIRST_OF_TWO_HEADERS]
         body = [row for row in rows if row not in headers]
         cuts = [body[0::3] + [row for row in headers if row not in late], body[1::3], body[2::3] + late]
         for number, (cut, stop) in enumerate(zip(cuts, (stop_before, stop_after, None), strict=True)):
             write_table(tmp_path / "inbox" / f"{number}.parquet", SCHEMAS[table], cut)
+            date_back(tmp_path / "inbox" / f"{number}.parquet", number)
             if stop:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
                     patch.setattr(Store, "commit", stop)
@@ -102,6 +113,61 @@ def test_streamed_ranking(spark, study, store, stream_roughly):
         job(study.path("labeled_lines"), catalogue=study.table("revised_cluster_lines"))
 
 
+def test_a_huge_score_under_a_displaced_header_leaves_no_trace(spark, tmp_path, store):
+    clusters = line_table(spark, CATALOGUE)
+    deliveries = (
+        [*numbered({"sure": MATRIX}), ("unsure", 2, "p,4,20240117,5.1"), ("unsure", 3, "PATIENT_ID,dx,101,date")],
+        [("unsure", 1, "PATIENT_ID,dx,date,101")],
+    )
+    for number, rows in enumerate(deliveries):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", LINES_SCHEMA, rows)
+        job = matrices.stream_cluster_ranking(spark, str(tmp_path / "inbox"), clusters, store)
+        report = job.wait().read("report")
+        assert sum(progress.numInputRows for progress in job.query.recentProgress) == len(rows)
+    lines = spark.read.parquet(str(tmp_path / "inbox"))
+    at_once = steps.rank_clusters(spark, lines, clusters, 20, str(tmp_path / "report"))
+    assert_same_rows(report.toArrow(), at_once.select(*report.columns).toArrow())
+
+
+def test_streamed_part_files(spark, study, store, stream_roughly):
+    tables = stream_roughly("labeled_part_lines", lambda inbox: parts.stream_part_files(spark, inbox, store))
+    assert_states(tables.read("ledger"), arrivals_sql.STREAM_PART_FILE_LEDGER, study)
+    cells = f"WITH {FOLDERS} SELECT part_file AS source_file, field_no, patient_id, gene_id,"
+    assert_states(tables.read("observations"), f"{cells} diagnosis, expr_value FROM folder_numbers", study)
+    bad_cells = f"{cells} cell_text FROM folder_cells WHERE cell_text != '' AND expr_value IS NULL"
+    assert_states(tables.read("quarantine"), bad_cells, study)
+
+
+def test_part_files_wait_for_their_header_and_follow_an_earlier_one(spark, tmp_path, store):
+    deliveries = {
+        "part-7": ("p,4,1,NA,3", (None, 1, 0, 0, 0, None)),
+        "part-5": ("PATIENT_ID,dx,a,b,a", ("m/part-5", 1, 2, 1, 1, 4.0)),
+        "part-3": ("PATIENT_ID,diagnosis,a,b,a", ("m/part-3", 1, 2, 1, 1, 4.0)),
+        "part-1": ("PATIENT_ID,dx,c", ("m/part-1", 1, 1, 1, 0, 1.0)),
+    }
+    (tmp_path / "inbox" / "m").mkdir(parents=True)
+    for years, (name, (text, expected)) in enumerate(deliveries.items()):
+        (tmp_path / "inbox" / "m" / name).write_text(text)
+        date_back(tmp_path / "inbox" / "m" / name, years)
+        tables = parts.stream_part_files(spark, str(tmp_path / "inbox"), store, text=True).wait()
+        assert tables.read("ledger").where("source_file = 'm/part-7'").first()[2:8] == expected
+        assert (tables.read("observations").count(), tables.read("quarantine").count()) == (expected[2], expected[4])
+
+
+def test_a_stream_refuses_to_resume_with_another_model(spark, tmp_path, store):
+    inputs = [line_table(spark, text) for text in (MATRIX, CATALOGUE, SELECTION)]
+    write_table(tmp_path / "inbox" / "0.parquet", LINES_SCHEMA, numbered({"f": "PATIENT_ID,101\np,7"}))
+
+    def resume(model, n_trees):
+        workflows.train_on_selection(spark, *inputs, f"{tmp_path}/{model}", n_trees=n_trees)
+        matrices.stream_diagnose_patients(spark, f"{tmp_path}/{model}", f"{tmp_path}/inbox", inputs[1], store).wait()
+
+    resume("first", 1)
+    resume("trained alike", 1)
+    with pytest.raises(InvalidArgument, match="another model"):
+        resume("other", 2)
+
+
 def test_streamed_diagnoses(spark, study, store, stream_roughly):
     model, clusters = study.output("model"), study.catalogue.lines
     workflows.train_on_selection(spark, study.labeled.lines, clusters, study.selection(), model, n_trees=3)
@@ -210,3 +276,26 @@ def test_history_continues_with_the_missing_months(spark, study, store):
     assert {row.as_of_month for row in early.collect()} == {"2024-01", "2024-02"}
     for _ in range(2):
         assert_states(merging.extend_ranking_history(*inputs), arrivals_sql.MONTHLY_RANKING_HISTORY, study)
+
+
+def test_history_is_restated_after_more_lines_in_a_month_and_after_a_late_header(spark, tmp_path, store):
+    def lines(name, text, month, first_line_no=1):
+        received_at = NEW_YEAR.replace(month=month)
+        return [(name, no, line, None, received_at) for no, line in enumerate(text.split("\n"), first_line_no)]
+
+    def history(rows, path):
+        matrix = small_table(spark, rows, DELIVERED_LINES_SCHEMA)
+        return merging.extend_ranking_history(spark, matrix, line_table(spark, CATALOGUE), path, k=1)
+
+    rows = lines("sure", MATRIX, 1) + lines("waiting", "w,4,7,3", 2, 2)
+    for arrived, expected in (
+        ([], {"2024-01": 3, "2024-02": 3}),
+        (lines("sure", "more,4,5,4", 2, 99), {"2024-01": 3, "2024-02": 4}),
+        (lines("waiting", "PATIENT_ID,dx,101,102", 3), {"2024-01": 3, "2024-02": 5, "2024-03": 5}),
+    ):
+        rows += arrived
+        kept = history(rows, store)
+        assert rows_of(kept.select("as_of_month", "case_n")) == list(expected.items())
+    assert_same_rows(kept.toArrow(), history(rows, str(tmp_path / "fresh")).toArrow())
+    ever_written = spark.read.parquet(f"{store}/rankings")
+    assert ever_written.where("as_of_month = '2024-01'").count() == 1

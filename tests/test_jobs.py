@@ -1,6 +1,7 @@
 """The jobs from text files to text files, mostly through the command line."""
 
 import os
+import random
 import shutil
 from pathlib import Path
 
@@ -20,11 +21,11 @@ from cohortlab.operators.scoring import score_clusters
 from cohortlab.runtime import small_table
 from cohortlab.sources import matrix_files
 from cohortlab.sources.catalogue import Catalogue
-from cohortlab.sources.lines import LINE_COLUMNS
+from cohortlab.sources.lines import LINE_COLUMNS, LINES_SCHEMA
 from cohortlab.sources.matrix import Matrix
 from cohortlab.sources.store import Store
 from tests.comparison import rows_of
-from tests.studies import CATALOGUE, MATRIX, SELECTION, line_table, written_lines
+from tests.studies import CATALOGUE, MATRIX, SELECTION, line_table, numbered, written_lines
 
 NEW_PATIENTS = "PATIENT_ID,103,101,102\nlike a case,2,7,3\nlike;a control,9,1,1\nunmeasured,,NA,"
 SEPARABLE = "\n".join(f"{n % 2} 1:{10 * (n % 2)} 2:{n} 3:0" for n in range(60))
@@ -188,21 +189,47 @@ def test_cohort_files_start_with_the_header_and_keep_the_line_order(run, inputs)
     assert [line[:2] for line in written_lines(inputs / "controls")[0]] == ["PA", "n1", "n2", "n3"]
 
 
-def test_a_long_file_is_exported_in_parts_that_score_like_the_input(spark, run, inputs, monkeypatch):
-    monkeypatch.setattr(matrix_files, "PART_LINES", 3)
-    assert run("export-cohorts @matrix @out/cases @out/controls --keep-diagnosis") == 0
-    parts = written_lines(inputs / "out")
-    assert len(parts) == 5 and {lines[0] for lines in parts} == {MATRIX.split("\n")[0]}
-    catalogue = Catalogue.read(spark, str(inputs / "catalogue"))
-    exported, original = (Matrix.read(spark, str(inputs / name)) for name in ("out", "matrix"))
-    assert rows_of(score_clusters(exported, catalogue)) == rows_of(score_clusters(original, catalogue))
+@pytest.mark.parametrize("single_file", [False, True])
+def test_a_long_file_is_exported_in_order_under_one_header(spark, inputs, fixed_partitions, single_file):
+    header, patients = "PATIENT_ID,dx,101", [f"p{n},{1 + n % 2 * 3},{n}" for n in range(25_000)]
+    rows = numbered({"long.csv": [*patients[:9000], header, *patients[9000:]]})
+    matrix = small_table(spark, random.Random(0).sample(rows, len(rows)), LINES_SCHEMA)
+    outputs = str(inputs / "out" / "cases"), str(inputs / "out" / "controls")
+    steps.export_cohorts(spark, matrix, *outputs, keep_diagnosis=True, single_file=single_file)
+    for output, own in zip(outputs, (patients[1::2], patients[::2]), strict=True):
+        parts = written_lines(output)
+        assert sum(parts, []) == [header, *own] and (len(parts) == 1 if single_file else max(map(len, parts)) < 2500)
+        read_back = matrix_files.read_written_matrix(spark, output, numbered=True).select(*LINE_COLUMNS)
+        assert sorted(rows_of(read_back)) == numbered({"long.csv": [header, *own]})
+    catalogue = Catalogue(line_table(spark, "1,x,Human,x,101"))
+    exported = Matrix.read(spark, str(inputs / "out"))
+    assert rows_of(score_clusters(exported, catalogue)) == rows_of(score_clusters(Matrix(matrix), catalogue))
+
+
+def test_several_folders_of_parts_are_ranked_together_and_assembled_apart(run, inputs, caplog):
+    parts = {
+        "north/part-0": "a1,4,4,2\nPATIENT_ID,dx,101,102",
+        "north/part-1": "n1,1,1,1\nPATIENT_ID,dx,102,101\na2,5,6,4",
+        "south/part-0": "PATIENT_ID,dx,102,101",
+        "south/part-4": "a3,4,,8\nn2,1,1,3\nn3,1,3,0",
+        "west/part-0": "a4,4,100,100",
+    }
+    for name, text in parts.items():
+        (inputs / name).parent.mkdir(exist_ok=True)
+        (inputs / name).write_text(text)
+    assert run("rank-matrix-folders @north @south @west @catalogue 2 @report") == 0
+    assert [line[:8] for line in written_lines(inputs / "report")[0]] == ["2,4.7434", "10,3.933"]
+    assert "without a header, the first being west" in caplog.text
+    assert run("assemble-cohort-files @north @south @west @cases @controls") == 0
+    expected = [["PATIENT_ID,101,102", "a1,4,2", "a2,6,4"], ["PATIENT_ID,102,101", "a3,,8"]]
+    assert written_lines(inputs / "cases") == expected
 
 
 def test_any_file_name_survives_an_export(spark, inputs):
     names = ["", "007", "_hidden", "a@1", "a-1", "x._COPYING_", "__HIVE_DEFAULT_PARTITION__", "ü" * 200, "ö" * 200]
     matrix = line_table(spark, dict.fromkeys(names, "PATIENT_ID,dx,101\np,4,1"))
     steps.export_cohorts(spark, matrix, str(inputs / "cases"), str(inputs / "controls"))
-    written = matrix_files.read_written_matrix(spark, str(inputs / "cases")).where("NOT is_header")
+    written = matrix_files.read_written_matrix(spark, str(inputs / "cases")).where("line_text LIKE 'p,%'")
     assert dict(written.select("source_file", "line_text").collect()) == dict.fromkeys(names, "p,1")
     assert (inputs / "cases" / "file=a-1").is_dir()
 
@@ -215,8 +242,9 @@ def test_filling_diagnoses_twice_changes_nothing(spark):
 
 
 def test_cleaned_files_differ_only_in_the_filled_diagnosis(run, inputs):
-    assert run("fill-missing-diagnosis @matrix @cleaned") == 0
-    assert written_lines(inputs / "cleaned") == [MATRIX.replace("x2,,", "x2,NA,").split("\n")]
+    (inputs / "matrix-headless").write_text("q,,5\nr,1,6\n")
+    assert run("fill-missing-diagnosis @matrix* @cleaned") == 0
+    assert written_lines(inputs / "cleaned") == [MATRIX.replace("x2,,", "x2,NA,").split("\n"), ["q,NA,5", "r,1,6"]]
 
 
 def test_workflow_resumes_at_the_first_unfinished_stage(spark, inputs, monkeypatch):
@@ -242,6 +270,21 @@ def test_workflow_resumes_at_the_first_unfinished_stage(spark, inputs, monkeypat
     assert rows_of(resumed.table) == rows_of(workflow("straight").table) and resumed.table.count() == 2
 
 
+def test_a_changed_input_reruns_just_the_stages_that_depend_on_it(spark, inputs):
+    def workflow():
+        paths = (str(inputs / name) for name in ("matrix", "inbox", "catalogue", "out"))
+        done = workflows.rank_train_diagnose(spark, *paths, k=3, n_trees=1)
+        return [Path(folder).name for folder in (done.ranking, done.model, done.predictions)], done.table.count()
+
+    (inputs / "inbox").mkdir()
+    (inputs / "inbox" / "first.csv").write_text(NEW_PATIENTS)
+    assert workflow() == (["ranking", "model", "predictions"], 2)
+    (inputs / "inbox" / "second.csv").write_text("PATIENT_ID,101\nlater,4")
+    assert workflow() == (["ranking", "model", "predictions.2"], 3)
+    (inputs / "matrix").write_text(f"{MATRIX}\na4,4,9,9")
+    assert workflow() == (["ranking.2", "model.2", "predictions.3"], 3)
+
+
 def test_a_workflow_does_not_resume_from_stages_of_other_input(run, inputs, monkeypatch):
     def stop(*arguments):
         raise InterruptedError

@@ -4,20 +4,35 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cohortlab.jobs import workflows
+from cohortlab.models import fitting
+from cohortlab.models.boosting import Classifier
 from cohortlab.plans import arrivals, common_sql, modelling
 from cohortlab.plans.common_sql import CATALOGUE, LABELED
 from cohortlab.plans.registry import QUERIES
+from cohortlab.sources.study import Study
+from cohortlab.sources.training import TrainingFiles, read_slots
 from tests import brute_force
 from tests.brute_force import boosted_predictions, level
 from tests.comparison import assert_same_rows, run_queries
 
 TESTED_ELSEWHERE = {"case_subtypes", "centroid_baseline", "score_components"}
+# These keep the best k clusters, so they run on the sample study, which ranks more than the largest k.
+ON_BEST_CLUSTERS = {"cluster_importance", "compare_model_sizes", "rank_and_cross_validate", "rank_train_diagnose"}
 
 
 @pytest.fixture(scope="module")
-def results(spark, odd_study):
-    queries = [query for name, query in QUERIES.items() if hasattr(modelling, name) and name not in TESTED_ELSEWHERE]
-    return run_queries(spark, [*queries, arrivals.stream_diagnose_patients], odd_study)
+def results(spark, odd_study, sample_study):
+    names = {name for name in QUERIES if hasattr(modelling, name)} - TESTED_ELSEWHERE - ON_BEST_CLUSTERS
+    on_odd_study = run_queries(spark, [*map(QUERIES.get, sorted(names)), arrivals.stream_diagnose_patients], odd_study)
+    return on_odd_study | run_queries(spark, map(QUERIES.get, sorted(ON_BEST_CLUSTERS)), sample_study)
+
+
+@pytest.fixture(scope="module")
+def many_scores(sample_study):
+    scores = brute_force.scores(sample_study)
+    assert len(brute_force.ranking(scores)) > 400
+    return scores
 
 
 @pytest.fixture(scope="module")
@@ -86,11 +101,11 @@ def test_stream_gives_the_diagnoses_of_the_batch_job(results):
     assert_same_rows(results["stream_diagnose_patients"].result(), results["diagnose_patients"].result())
 
 
-def test_workflow_diagnoses_on_the_best_clusters(answer, scores, odd_study):
-    slots, rows = brute_force.ranking(scores)[:100], answer("rank_train_diagnose").set_index("patient_id")
-    vectors = on_slots(brute_force.new_scores(odd_study), slots)
+def test_workflow_diagnoses_on_the_best_clusters(answer, many_scores, sample_study):
+    slots, rows = brute_force.ranking(many_scores)[:100], answer("rank_train_diagnose").set_index("patient_id")
+    vectors = on_slots(brute_force.new_scores(sample_study), slots)
     assert_describes(rows, vectors)
-    assert_agrees(rows, boosted_predictions(on_slots(scores, slots), vectors, 50))
+    assert_agrees(rows, boosted_predictions(on_slots(many_scores, slots), vectors, 50))
 
 
 def test_exported_cohorts_have_the_training_vectors(answer, scores, odd_study):
@@ -141,8 +156,8 @@ def test_calibration_bins_the_held_out_probabilities(answer):
         assert list(rows.loc[bin_no]) == pytest.approx(expected)
 
 
-def test_ranking_then_validating_counts_every_vector(answer, scores):
-    vectors = on_slots(scores, brute_force.ranking(scores)[:153])
+def test_ranking_then_validating_counts_every_vector(answer, many_scores):
+    vectors = on_slots(many_scores, brute_force.ranking(many_scores)[:153])
     rows = answer("rank_and_cross_validate")
     assert sorted(rows.fold) == [0, 1, 2] and rows.accuracy.mean() > 0.7
     for row in rows.itertuples():
@@ -180,9 +195,9 @@ def test_a_site_is_predicted_without_any_of_its_patients(answer, odd_study):
         assert row.n_train == (~subjects.patient_id.isin(here.patient_id)).sum()
 
 
-def test_model_sizes_are_compared_on_the_same_patients(answer, scores):
-    held_out = brute_force.folds(level(scores, "patient_id")) == 0
-    train, test, rows = scores[~held_out], scores[held_out], answer("compare_model_sizes")
+def test_model_sizes_are_compared_on_the_same_patients(answer, many_scores):
+    held_out = brute_force.folds(level(many_scores, "patient_id")) == 0
+    train, test, rows = many_scores[~held_out], many_scores[held_out], answer("compare_model_sizes")
     assert dict(zip(rows.n_clusters, rows.n_trees, strict=True)) == {1: 100, 100: 50, 153: 50, 200: 50, 400: 100}
     assert set(rows.n_test) == {len(test)}
     for row in rows.itertuples():
@@ -191,6 +206,25 @@ def test_model_sizes_are_compared_on_the_same_patients(answer, scores):
         assert row.accuracy == pytest.approx((independent == level(test, "label")).mean(), abs=0.1)
 
 
+def test_saved_models_and_training_files_have_just_the_best_clusters(spark, sample_study, many_scores, tmp_path):
+    study = Study(spark, sample_study)
+    inputs = spark, study.labeled, study.catalogue
+    workflows.rank_and_cross_validate(*inputs, f"{tmp_path}/validated", n_trees=1)
+    assert set(read_slots(spark, f"{tmp_path}/validated/training")) == set(brute_force.ranking(many_scores)[:153])
+    workflows.compare_model_sizes(*inputs, f"{tmp_path}/sizes", sizes=[(153, 1), (400, 1)])
+    best = brute_force.ranking(many_scores[brute_force.folds(level(many_scores, "patient_id")) != 0])
+    for k in (153, 400):
+        assert set(read_slots(spark, f"{tmp_path}/sizes/{k}_clusters_1_trees/model")) == set(best[:k])
+
+
+def test_a_fit_on_several_partitions_agrees_with_an_independent_one(spark, odd_study, examples, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_VALUES_PER_TASK", 700)
+    training = TrainingFiles.read(spark, Study(spark, odd_study).table("training_lines")).examples
+    assert fitting.fitting_rows(training).rdd.getNumPartitions() == 4
+    rows = Classifier.train(training, 10).predict(training.frame).toPandas().groupby("line_text").first()
+    assert_agrees(rows, boosted_predictions(examples, examples, 10).groupby("line_text").first())
+
+
 def test_boosting_curve_marks_the_fewest_trees_with_the_lowest_error(answer, examples):
     rows = answer("boosting_curve").sort_values("n_trees").set_index("n_trees")
     held_out = level(examples, "fold") == 0
@@ -228,9 +262,9 @@ def test_logistic_weights_minimize_the_penalized_loss(answer, examples):
     np.testing.assert_allclose(rows.feature_std, [np.nan, *examples.std(ddof=0)], atol=1e-12)
 
 
-def test_importance_goes_to_the_clusters_that_are_split_on(answer, scores):
+def test_importance_goes_to_the_clusters_that_are_split_on(answer, many_scores):
     rows = answer("cluster_importance").sort_values("rank_no")
-    assert list(rows.cluster_id) == brute_force.ranking(scores)[:100]
+    assert list(rows.cluster_id) == brute_force.ranking(many_scores)[:100]
     assert rows.importance.sum() == pytest.approx(1) and 50 <= rows.n_splits.sum() <= 350
     assert ((rows.n_splits > 0) == (rows.importance > 0)).all()
 

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument
+from cohortlab.jobs import loading, merging, steps
 from cohortlab.joins import join_lookup
-from cohortlab.operators.distributions import exact_medians
+from cohortlab.operators import distributions, products
 from cohortlab.operators.graphs import connected_components, greedy_exclusions
 from cohortlab.operators.ordering import SortedTable
 from cohortlab.operators.scoring import cluster_t_scores
@@ -19,15 +20,7 @@ from cohortlab.plans import quality, ranking
 from cohortlab.runtime import scratch_folder, shared_folder, small_table
 from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.matrix import Matrix
-from tests.studies import CATALOGUE, line_table
-
-
-@pytest.fixture
-def fixed_partitions(spark):
-    """Keep shuffle partitions apart, as they would be on large data."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+from tests.studies import CATALOGUE, SELECTION, line_table
 
 
 @pytest.fixture
@@ -109,14 +102,61 @@ def test_a_dominant_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spar
     assert largest_task_share(joined) < 0.2
 
 
-def test_medians_are_exact_where_the_sketch_is_not(spark):
-    sizes = {"one": 1, "two": 2, "odd": 300_001, "even": 400_000}
+def test_medians_are_exact_and_no_task_sorts_much_of_a_dominant_group(spark, fixed_partitions, monkeypatch):
+    tables = []
+    monkeypatch.setattr(distributions, "SortedTable", lambda *given: tables.append(SortedTable(*given)) or tables[-1])
+    sizes = {"one": 1, "two": 2, "odd": 301, "tied": 300_000, "dominant": 1_000_000}
     rows = small_table(spark, sizes.items(), "name string, size int")
-    rows = rows.selectExpr("name", "explode(sequence(1, size)) AS n").repartition(5)
-    rows = rows.selectExpr("name", "double(bigint(n) * 7919 % 1000003) AS value")
-    medians = exact_medians(rows, ["name"], "value", lambda facts, table: facts.join(table, "name"))
+    rows = rows.selectExpr("name", "explode(sequence(1, size)) AS n").repartition(25)
+    rows = rows.selectExpr("*", "if(name = 'tied', 5D, bigint(n) * 7919 % 1000003) AS value")
     expected = {name: np.median(np.arange(1, size + 1) * 7919 % 1000003) for name, size in sizes.items()}
-    assert dict(medians.collect()) == expected
+    assert dict(distributions.exact_medians(rows, ["name"], "value", "n").collect()) == expected | {"tied": 5}
+    assert largest_task_share(tables[0].rows) < 0.2
+
+
+def test_the_tasks_of_a_matrix_product_grow_with_its_rows(spark, executed_plan, monkeypatch):
+    monkeypatch.setattr(products, "VALUES_PER_TASK", 300)
+    for n_rows, n_tasks in ((200, 2), (1200, 12)):
+        rows = spark.range(n_rows, numPartitions=50).selectExpr("id", "array(1D, id) AS `left`", "array(2D) AS `right`")
+        sums = products.product_sums(rows, 2, 1, {"total": (1, 1)}, max_rows=n_rows)
+        plan = executed_plan(sums)
+        assert sorted(sums.collect()) == [(0, 0, 2 * n_rows), (1, 0, n_rows * (n_rows - 1))]
+        assert re.search(rf", {n_tasks}\), REPARTITION_BY_NUM", plan) and "Coalesce" not in plan
+
+
+@pytest.mark.parametrize(("job", "max_scans"), [("rank", 2), ("train", 2), ("ingest", 2), ("merge", 4)])
+def test_jobs_scan_a_matrix_no_more_often_than_they_must(spark, tmp_path, job, max_scans):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    lines = spark.range(900, numPartitions=spark.sparkContext.defaultParallelism).selectExpr(
+        "string(id div 300) AS source_file",
+        "id % 300 + 1 AS line_no",
+        "if(line_no = 7, 'PATIENT_ID,dx,101,103', concat_ws(',', id % 700, 1 + id % 2 * 3, id, 'NA')) AS line_text",
+        "timestamp_seconds(id) AS received_at",
+    )
+    lines, clusters, output = lines.mapInArrow(counting, lines.schema), line_table(spark, CATALOGUE), f"{tmp_path}/out"
+    jobs = {
+        "rank": lambda: steps.rank_clusters(spark, lines, clusters, 3, output),
+        "train": lambda: steps.build_training_set(spark, lines, clusters, line_table(spark, SELECTION), output),
+        "ingest": lambda: loading.ingest_labeled_matrix(spark, lines, output),
+        "merge": lambda: [merging.merge_profiles(spark, files, output) for files in merging.files_by_arrival(lines, 3)],
+    }
+    jobs[job]()
+    assert n_read.value <= max_scans * 900
+
+
+@pytest.mark.parametrize(("way", "max_copies"), [("spark", 0), ("huge_matrix", 100)])
+def test_a_header_does_not_travel_with_every_line(request, spark, way, max_copies):
+    request.getfixturevalue(way)
+    text = "if(id = 1, 'PATIENT_ID,dx,101', concat(id, ',4,1')) AS line_text"
+    matrix = Matrix(spark.range(1, 3200).selectExpr("'only.csv' AS source_file", "id AS line_no", text))
+    marked = matrix.outline.join_and_mark_returning(matrix.patient_lines, matrix.headers)
+    assert marked.select(*matrix.outline.header_once()).dropna().count() <= max_copies
 
 
 @pytest.mark.parametrize(("n_subjects", "n_cases"), [(3, 1), (5000, 1234)])

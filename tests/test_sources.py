@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument
-from cohortlab.runtime import map_concurrently, small_table
-from cohortlab.sources.lines import LINE_COLUMNS, read_lines
+from cohortlab.runtime import concurrently, small_table
+from cohortlab.sources.lines import LINE_COLUMNS, read_folders, read_lines
 from cohortlab.sources.store import Store, Table
 from cohortlab.sources.training import TrainingFiles
 from tests.comparison import rows_of
@@ -65,6 +65,16 @@ def test_a_file_a_glob_and_compressed_or_windows_text_all_read(spark, tmp_path):
     assert lines_of(spark, f"file://{tmp_path}/*.csv*")[2:] == [("b.csv.gz", 1, "q,4")]
 
 
+def test_each_folder_of_parts_reads_as_one_file(spark, tmp_path):
+    parts = {"a/m/part-2": "3\n4", "a/m/part-10": "1\n2", "b/m/part-2": "5", "b/m/deeper/x": "6"}
+    for name, text in parts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    for source in ([f"{tmp_path}/a/m", f"{tmp_path}/b/m"], line_table(spark, parts)):
+        lines = read_folders(spark, source).select(*LINE_COLUMNS)
+        assert sorted(rows_of(lines)) == numbered({"a/m": "1\n2\n3\n4", "b/m": "5", "b/m/deeper": "6"})
+
+
 def test_training_lines_become_vectors_of_one_width(spark, tmp_path, caplog):
     lines = line_table(spark, "1.0 1:2  3:0\n0\n# note\n\n1 9:1 2:1\n2 1:1")
     training = TrainingFiles.read(spark, lines, rejects=str(tmp_path / "rejects"))
@@ -104,6 +114,23 @@ def test_find_gives_the_current_rows_of_some_keys(request, spark, store, way):
     assert rows_of(store.find("appended", wanted.where("id = 'z'"))) == []
 
 
+def test_a_lookup_reads_about_as_much_after_thirty_commits_as_after_three(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cohortlab.sources.store.BYTES_PER_BUCKET", 4000)
+    tables = {"keys": Table(PAIRS, key=("id",), lookup="id"), "rows": Table(PAIRS, restated_by="keys", lookup="id")}
+    store, n_read = Store(spark, str(tmp_path / "store"), tables), {}
+    wanted = small_table(spark, [("again",), ("4001",), ("never",)], "id string")
+    for number in range(1, 31):
+        rows = spark.range(4000 * number, 4000 * number + 4000, numPartitions=1)
+        rows = rows.selectExpr("if(id % 4000 = 0, 'again', string(id)) AS id", f"{number}L AS n")
+        store.commit(str(number), keys=rows, rows=rows)
+        if number in (3, 30):
+            found = store.find("rows", wanted)
+            assert rows_of(found) == [("4001", 1), ("again", number)]
+            n_read[number] = spark.read.parquet(*found.inputFiles(), recursiveFileLookup=True).count()
+    assert n_read[30] <= 2 * n_read[3]
+    assert store.read("rows").count() == store.read("keys").count() == 30 * 3999 + 1
+
+
 def test_a_failed_commit_shows_nothing(spark, store):
     good = small_table(spark, [("z", 9)], PAIRS)
     with pytest.raises(Exception, match="stopped"):
@@ -116,10 +143,11 @@ def test_a_failed_commit_shows_nothing(spark, store):
 def test_of_two_writers_at_once_the_later_is_refused(spark, store, monkeypatch):
     def write_and_be_overtaken(*arguments):
         monkeypatch.undo()
-        map_concurrently(*arguments)
+        written = concurrently(*arguments)
         store.commit("quick", appended=small_table(spark, [("quick", 1)], PAIRS))
+        return written
 
-    monkeypatch.setattr("cohortlab.sources.store.map_concurrently", write_and_be_overtaken)
+    monkeypatch.setattr("cohortlab.sources.store.concurrently", write_and_be_overtaken)
     with pytest.raises(InvalidArgument):
         store.commit("slow", appended=small_table(spark, [("slow", 1)], PAIRS))
     assert rows_of(store.read("appended"))[4:] == [("quick", 1)]

@@ -56,6 +56,7 @@ def test_an_empty_study_gives_no_rows_or_a_refusal(answers_without_data, name):
 
 def test_results_stay_the_same_when_the_lines_have_to_be_shuffled(spark, odd_study, huge_matrix):
     names = (
+        "assemble_cohort_files",
         "audit_matrix_files",
         "build_training_set",
         "export_cohorts",
@@ -76,6 +77,7 @@ def test_results_stay_the_same_when_nothing_may_be_broadcast(spark, odd_study, n
         "build_training_set",
         "cluster_families",
         "cluster_overlap",
+        "cluster_progression_risk",
         "cluster_scores",
         "gene_coexpression",
         "monthly_ranking_history",
@@ -86,6 +88,7 @@ def test_results_stay_the_same_when_nothing_may_be_broadcast(spark, odd_study, n
         "rerank_after_diagnosis_updates",
         "selection_coverage",
         "stream_cluster_scores",
+        "stream_part_file_ledger",
         "top_cluster_correlation",
         "unlabeled_vectors",
     )
