@@ -20,12 +20,14 @@ from typing import Any
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.errors import require_whole_number
-from cohortlab.llm.batches import Layout, packed, rows_of
-from cohortlab.runtime import spread
+from cohortlab.joins import join_lookup
+from cohortlab.llm.batches import Layout, rows_of
+from cohortlab.llm.frames import with_prefix_sums
+from cohortlab.runtime import materialize, spread
 
 BEGIN = "<s>"
 ASSISTANT = "assistant"
@@ -35,6 +37,8 @@ ROLE, ROLE_END, TURN_END = "[ROLE]", "[/ROLE]", "[/TURN]"
 PLACEHOLDERS = {"image": "<image>", "audio": "<audio>", "document": "<document>"}
 TURN_STRINGS = (BEGIN, ROLE, ROLE_END, TURN_END, *(marker for pair in MARKERS.values() for marker in pair))
 CONTROL_STRINGS = (*TURN_STRINGS, *PLACEHOLDERS.values())
+# About what the markers add to a turn's length.
+MARKER_CHARS = 16
 
 _TO_ESCAPE = re.compile("|".join(rf"{re.escape(text[0])}\\*{re.escape(text[1:])}" for text in CONTROL_STRINGS))
 _ESCAPED = re.compile("|".join(rf"{re.escape(text[0])}\\+{re.escape(text[1:])}" for text in CONTROL_STRINGS))
@@ -48,9 +52,16 @@ _TOKENIZER_PART = re.compile(r".{1,8192}(?:\Z|(?<=\S)(?= ))|.{8192}", re.DOTALL)
 
 PARTS_TYPE = "array<struct<kind string, text string, uri string, width int, height int, seconds double, pages int>>"
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-ATTACHMENTS = pa.list_(pa.struct({"kind": pa.string(), "uri": pa.string(), "start": pa.int64(), "n_tokens": pa.int64()}))
+ATTACHMENTS = pa.list_(
+    pa.struct({"kind": pa.string(), "uri": pa.string(), "start": pa.int64(), "n_tokens": pa.int64()})
+)
 TURNS = Layout(
-    conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), body=pa.string(), attachments=ATTACHMENTS, n_tokens=pa.int64()
+    conv_id=pa.int64(),
+    turn=pa.int64(),
+    role=pa.string(),
+    body=pa.string(),
+    attachments=ATTACHMENTS,
+    n_tokens=pa.int64(),
 )
 SEGMENTS = Layout(
     conv_id=pa.int64(),
@@ -174,10 +185,10 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and a ``content`` column: a string, or parts of ``PARTS_TYPE``.
 
-    Returns ``conv_id``, ``segment_no`` from 0, ``n_turns``, the formatted ``text``, the ``loss_spans`` that cover the
+    Returns ``conv_id``, ``segment_no``, ``n_turns``, the formatted ``text``, the ``loss_spans`` that cover the
     assistant's texts, the ``attachments`` in order, and ``n_tokens`` with every placeholder expanded and one token per
-    marker. Offsets count code points. A conversation is one row, unless it passes ``segment_chars``: then it continues
-    after that turn in the next row of the same partition, so no conversation is ever held whole.
+    marker. Offsets count code points. A conversation is one row with a null ``segment_no``. One of over
+    ``segment_chars`` is cut between turns into rows of about that size, whose numbers rise from 0, by as many tasks.
 
     Turns go by ``turn``, nulls last, then by role and body; repeated rows are repeated turns. Null roles and contents
     are empty, null parts are skipped, and a part of unknown kind is a document if it has a URI and else a text. Rows
@@ -188,8 +199,12 @@ def format_conversations(
     numbers = (F.col(name).cast("long") for name in ("conv_id", "turn"))
     rows = turns.where(F.col("conv_id").isNotNull()).select(*numbers, F.coalesce("role", F.lit("")), content)
     flat = spread(rows).mapInArrow(lambda batches: TURNS.batches(_flatten(batches, ranks, costs)), TURNS.spark)
-    ordered = flat.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), *flat.columns[2:])
-    return ordered.mapInArrow(lambda batches: SEGMENTS.batches(_assemble(batches, segment_chars)), SEGMENTS.spark)
+    sizes = rows.groupBy("conv_id").agg(F.sum(_turn_chars(content)).alias("n_chars"))
+    long = materialize(sizes.where(F.col("n_chars") > segment_chars).select("conv_id"))
+    segment = ["conv_id", "segment_no"]
+    numbered = _with_segment_numbers(flat, long, segment_chars).repartition(*segment)
+    ordered = numbered.sortWithinPartitions(*segment, *_turn_order()).select(*segment, *flat.columns[2:])
+    return ordered.mapInArrow(lambda batches: SEGMENTS.batches(_assemble(batches)), SEGMENTS.spark)
 
 
 def escape(text: str) -> str:
@@ -211,6 +226,31 @@ def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
             yield roles.get(marker) or unescape(before), unescape(after)
 
 
+def _turn_chars(content: str) -> Column:
+    return F.coalesce(F.length(F.col(content).cast("string")), F.lit(0)) + MARKER_CHARS
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "body", "attachments"]
+
+
+def _with_segment_numbers(turns: DataFrame, long: DataFrame, segment_chars: int) -> DataFrame:
+    """Number the turns of the ``long`` conversations by the characters that come before them."""
+    n_long = long.count()
+
+    def per_conversation(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+        return join_lookup(rows, facts, ["conv_id"], max_rows=n_long, spread_by=["turn", "body"], how=how)
+
+    whole = turns.withColumn("segment_no", F.lit(None).cast("long"))
+    if not n_long:
+        return whole
+    to_cut = materialize(per_conversation(turns, long, "left_semi").withColumn("row", F.monotonically_increasing_id()))
+    placed = with_prefix_sums(to_cut, ["conv_id", *_turn_order(), "row"], {"start": _turn_chars("body")})
+    placed = per_conversation(placed, placed.groupBy("conv_id").agg(F.min("start").alias("first")), "inner")
+    cut = placed.selectExpr(*turns.columns, f"(start - first) div {segment_chars}")
+    return per_conversation(whole, long, "left_anti").union(cut)
+
+
 def _size(value: float | None) -> float:
     return value if value is not None and 0 < value < math.inf else 1
 
@@ -236,20 +276,19 @@ def _flatten(batches: Iterable[pa.RecordBatch], ranks: bytes, costs: TokenCosts)
         yield conv_id, turn, role, body, attachments, n_tokens + n_marker_tokens
 
 
-def _assemble(batches: Iterable[pa.RecordBatch], segment_chars: int) -> Iterator[tuple]:
-    for conv_id, turns in groupby(rows_of(batches), itemgetter(0)):
-        for segment_no, segment in enumerate(packed(turns, lambda turn: len(turn[3]) + 16, segment_chars)):
-            pieces = [] if segment_no else [BEGIN]
-            n_chars, n_tokens, loss_spans, attached = sum(map(len, pieces)), len(pieces), [], []
-            for _, _, role, body, attachments, turn_tokens in segment:
-                opening, closing = MARKERS.get(role) or (ROLE + escape(role) + ROLE_END, TURN_END)
-                start = n_chars + len(opening)
-                placed = [attachment | {"start": start + attachment["start"]} for attachment in attachments]
-                if role == ASSISTANT:
-                    starts = [start, *(each["start"] + len(PLACEHOLDERS[each["kind"]]) for each in placed)]
-                    ends = [*(each["start"] for each in placed), start + len(body)]
-                    loss_spans += [span for span in zip(starts, ends) if span[0] < span[1]]
-                pieces += opening, body, closing
-                attached += placed
-                n_chars, n_tokens = start + len(body) + len(closing), n_tokens + turn_tokens
-            yield conv_id, segment_no, len(segment), "".join(pieces), loss_spans, attached, n_tokens
+def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for (conv_id, segment_no), turns in groupby(rows_of(batches), itemgetter(0, 1)):
+        beginning = "" if segment_no else BEGIN
+        n_chars, n_tokens, marked, loss_spans, attached = len(beginning), int(bool(beginning)), [], [], []
+        for _, _, role, body, attachments, turn_tokens in turns:
+            opening, closing = MARKERS.get(role) or (ROLE + escape(role) + ROLE_END, TURN_END)
+            start = n_chars + len(opening)
+            placed = [attachment | {"start": start + attachment["start"]} for attachment in attachments]
+            if role == ASSISTANT:
+                starts = [start, *(each["start"] + len(PLACEHOLDERS[each["kind"]]) for each in placed)]
+                ends = [*(each["start"] for each in placed), start + len(body)]
+                loss_spans += [span for span in zip(starts, ends) if span[0] < span[1]]
+            marked.append(opening + body + closing)
+            attached += placed
+            n_chars, n_tokens = n_chars + len(marked[-1]), n_tokens + turn_tokens
+        yield conv_id, segment_no, len(marked), beginning + "".join(marked), loss_spans, attached, n_tokens

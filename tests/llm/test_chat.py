@@ -2,6 +2,7 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cohortlab.llm.chat import CONTROL_STRINGS, PARTS_TYPE, escape, format_conversations, read_turns, unescape
 from cohortlab.runtime import small_table
@@ -59,11 +60,14 @@ def test_typed_parts_become_ordered_placeholders(spark):
     assert list(read_turns(split.text)) == [("user", "[INST]")]
 
 
-def test_a_huge_conversation_comes_in_bounded_segments(spark):
+def test_a_huge_conversation_is_cut_into_bounded_segments_by_many_tasks(spark, fixed_partitions):
     rows = [(1, number, ("user", "assistant")[number % 2], f"turn {number}") for number in range(2000)]
-    segments = format_conversations(small_table(spark, rows, SCHEMA), segment_chars=1000).collect()
-    assert [row.segment_no for row in segments] == list(range(len(segments)))
-    assert max(len(row.text) for row in segments) < 1100
+    table = small_table(spark, [*rows, *[(0, 7, "user", "again")] * 900, (2, 0, "user", "short")], SCHEMA)
+    formatted = format_conversations(table, segment_chars=1000).withColumn("task", F.spark_partition_id()).collect()
+    assert max(len(row.text) for row in formatted) < 1100 and sum(row.n_turns for row in formatted) == 2901
+    assert sorted(row[:2] for row in formatted if row.text.startswith("<s>")) == [(0, 0), (1, 0), (2, None)]
+    segments = sorted(row for row in formatted if row.conv_id == 1)
+    assert len({row.task for row in segments}) > 4
     assert list(read_turns("".join(row.text for row in segments))) == [row[2:] for row in rows]
     assert [text for row in segments for text in masked(row)] == [row[3] for row in rows[1::2]]
 
