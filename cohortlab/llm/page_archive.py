@@ -64,9 +64,9 @@ def read_pages(spark: SparkSession, path: str, extract: Callable[[Column], Colum
     """
 
     def records(record_type: str, payloads: bool) -> DataFrame:
-        found = read_warc(spark, path, header_columns={"page_id": PAGE_ID_FIELD}, payloads=payloads)
-        renamed = {"page_id": F.col("page_id").try_cast("long"), "url": F.col("target_uri")}
-        return found.where(F.col("record_type") == record_type).withColumns(renamed)
+        is_wanted = F.col("record_type") == record_type
+        found = read_warc(spark, path, is_wanted, header_columns={"page_id": PAGE_ID_FIELD}, payloads=payloads)
+        return found.withColumns({"page_id": F.col("page_id").try_cast("long"), "url": F.col("target_uri")})
 
     own = ["page_id", "url", "record_type"]
     content = extract(F.col("payload")) if extract else F.col("payload")

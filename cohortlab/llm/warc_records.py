@@ -37,8 +37,8 @@ def encode_record(headers: Mapping[str, str | None], block: bytes, level: int) -
 
 def parse_fields(head: bytes) -> dict[str, str]:
     """The fields after the first line of a WARC or HTTP head, by name in lower case. Of a repeated one the last."""
-    lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\n")[1:]
-    return {name.lower(): value.strip(" \t\r") for name, colon, value in (line.partition(":") for line in lines) if colon}
+    fields = (line.partition(":") for line in _FOLD.sub(" ", head.decode(errors="replace")).split("\n")[1:])
+    return {name.lower(): value.strip(" \t\r") for name, colon, value in fields if colon}
 
 
 def decode_http(block: bytes) -> tuple[int | None, bytes]:

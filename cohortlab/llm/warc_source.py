@@ -14,11 +14,10 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from typing import Any
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,6 +25,7 @@ from pyspark.sql.types import StructType
 from cohortlab import filesystem
 from cohortlab.llm.batches import Layout, packed, rows_of
 from cohortlab.llm.warc_records import CorruptArchive, RecordStream, decode_http, encode_record
+from cohortlab.task_files import locate
 
 HEADER_COLUMNS = {
     "record_type": "WARC-Type",
@@ -54,23 +54,25 @@ BUFFER_BYTES = 2**18
 def read_warc(
     spark: SparkSession,
     path: str,
+    where: Column | str = "true",
     *,
     header_columns: Mapping[str, str] | None = None,
     payloads: bool = True,
     ignore_corrupt: bool = False,
     partition_bytes: int = 2**27,
 ) -> DataFrame:
-    """The records of an archive, or of all archives under a folder.
+    """The records of an archive, or of all archives under a folder, for which ``where`` holds.
 
     The columns are those of ``HEADER_COLUMNS`` and ``header_columns`` (column name to field name), ``content_length``,
     all ``headers`` by lower-case name, ``http_status``, the ``payload``, and the record's ``file`` and ``record_no``.
     An HTTP message's payload is its decoded body. Without ``payloads`` no block is decoded, and they are null. A
     corrupt file is an error, or with ``ignore_corrupt`` gives the records before the damage.
 
-    Call this anew for each query: Spark 4.1 keeps the filters last pushed into a Python source for later scans of it.
+    Only conditions on header columns that are given here reach the reader. Spark 4.1 applies the filters last pushed
+    into a Python source to all its later scans, so filters added to the result are kept from being pushed.
     """
     register(spark)
-    return spark.read.format(WarcSource.name()).load(
+    records = spark.read.format(WarcSource.name()).load(
         filesystem.qualified(spark, path),
         header_columns=json.dumps(dict(header_columns or {})),
         payloads=payloads,
@@ -78,6 +80,8 @@ def read_warc(
         partition_bytes=partition_bytes,
         min_partitions=spark.sparkContext.defaultParallelism,
     )
+    # Always true, but no filter is moved past one that is not deterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, *, file_bytes: int = 2**27, level: int = 3) -> None:
@@ -143,7 +147,7 @@ class WarcReader(ds.DataSourceReader):
 
     def partitions(self) -> Sequence[ds.InputPartition]:
         """Groups of whole files. A payload may itself look like records, so no file can safely be entered midway."""
-        system, root = _open(self._options["path"])
+        system, root = locate(self._options["path"])
         found = [system.get_file_info(root)]
         if not found[0].is_file:
             listed = system.get_file_info(fs.FileSelector(root, recursive=True))
@@ -163,7 +167,7 @@ class WarcReader(ds.DataSourceReader):
         return is_known and ".".join(condition.attribute) in (*self._fields, "content_length")
 
     def _read_file(self, size: int, path: str) -> Iterator[tuple]:
-        system, _ = _open(self._options["path"])
+        system, _ = locate(self._options["path"])
         with io.BufferedReader(system.open_input_file(path), BUFFER_BYTES) as file:
             try:
                 yield from self._read_records(RecordStream(file, size), path)
@@ -203,9 +207,11 @@ class WarcWriter(ds.DataSourceArrowWriter):
         self._file_bytes, self._level = int(options.get("file_bytes", 2**27)), int(options.get("level", 3))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
-        system, folder = _open(self._path)
+        system, folder = locate(self._path)
         system.create_dir(folder)
-        members = (encode_record(json.loads(head or "{}"), block or b"", self._level) for head, block in rows_of(iterator))
+        members = (
+            encode_record(json.loads(head or "{}"), block or b"", self._level) for head, block in rows_of(iterator)
+        )
         paths = []
         for first in members:
             paths.append(f"{folder}/part-{uuid.uuid4().hex}.warc.gz")
@@ -216,21 +222,13 @@ class WarcWriter(ds.DataSourceArrowWriter):
         return _Drafts(paths)
 
     def commit(self, messages: list[_Drafts | None]) -> None:
-        system, folder = _open(self._path)
+        system, folder = locate(self._path)
         system.create_dir(folder)
         for path in chain.from_iterable(message.paths for message in messages):
             system.move(f"{path}.draft", path)
         system.open_output_stream(f"{folder}/_SUCCESS").close()
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """A path as Hadoop spells it, which is not percent-encoded, on PyArrow's file systems."""
-    scheme, colon, rest = path.partition(":")
-    if not colon or "/" in scheme:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def _holds(condition: ds.Filter, row: Mapping[str, Any]) -> bool | None:
     """A filter's value by the rules of SQL, where None is unknown."""
     if isinstance(condition, ds.Not):

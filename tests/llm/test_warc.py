@@ -6,6 +6,7 @@ All pages and records here are made up, and some are damaged on purpose.
 import gzip
 import io
 import random
+import re
 
 import pytest
 from pyspark.errors import PythonException
@@ -20,7 +21,8 @@ from cohortlab.runtime import small_table
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashes
 
 PAGES_SCHEMA = "page_id bigint, url string, html string"
-BLOCKS = [b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", random.Random(0).randbytes(70_000), b"x" * 9000, b"end"]
+LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
+BLOCKS = [b"", LIKE_A_RECORD.encode(), random.Random(0).randbytes(70_000), b"x" * 9000, b"end"]
 MEMBERS = [encode_record({"WARC-Type": "resource", "No": str(no)}, block, 3) for no, block in enumerate(BLOCKS)]
 LAYOUTS = {
     "members with lengths": b"".join(MEMBERS),
@@ -79,17 +81,27 @@ def test_pushed_filters_follow_the_rules_of_sql(tmp_path):
 def test_spark_pushes_header_filters_and_reads_files_in_parallel(spark, tmp_path):
     path = str(tmp_path / "an archive 100%")
     rows = [({"WARC-Type": ("resource", "metadata")[no % 2], "No": str(no)}, b"x" * no) for no in range(60)]
-    write_warc(spark.createDataFrame(rows, "headers map<string, string>, block binary").coalesce(2), path, file_bytes=900)
+    records = spark.createDataFrame(rows, "headers map<string, string>, block binary")
+    write_warc(records.coalesce(2), path, file_bytes=900)
     wanted = (F.col("record_type") == "metadata") & (F.col("content_length") > 40) & (F.col("no") != "45")
-    found = read_warc(spark, path, header_columns={"no": "No"}).where(wanted)
+    found = read_warc(spark, path, wanted, header_columns={"no": "No"})
     rows = found.select("payload", F.spark_partition_id()).collect()
     assert sorted(len(payload) for payload, _ in rows) == [41, 43, *range(47, 60, 2)]
     assert len({partition for _, partition in rows}) > 1
-    assert "Filter " not in found._jdf.queryExecution().executedPlan().toString()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Filter (.*)", plan) == ["(SPARK_PARTITION_ID() >= 0)"]
     with pytest.raises(InvalidArgument):
         write_warc(found, path)
 
 
+@pytest.mark.parametrize(("where", "n_records"), [("true", 5), ("content_length > 0", 4)])
+def test_a_filter_on_the_records_does_not_stick_to_later_uses(spark, tmp_path, where, n_records):
+    (tmp_path / "one.warc").write_bytes(LAYOUTS["plain"])
+    records = read_warc(spark, str(tmp_path), where)
+    large, small = records.where("content_length > 100"), records.where("content_length <= 100")
+    assert (large.count(), records.count(), large.union(small).count()) == (2, n_records, n_records)
+
+
 def test_corrupt_files_are_errors_unless_ignored_and_drafts_are_never_read(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(LAYOUTS["plain"][:40_000])
     (tmp_path / "lost-task.warc.gz.draft").write_bytes(MEMBERS[0])
@@ -99,11 +111,12 @@ def test_corrupt_files_are_errors_unless_ignored_and_drafts_are_never_read(spark
 
 
 def test_pages_survive_a_round_trip(spark, tmp_path):
-    htmls = [*ODD_TEXTS, None, *["é" * 50] * 3, *["a" * 99] * 2, BLOCKS[1].decode() * 4, *[prose(random.Random(0), 200_000)] * 2]
+    htmls = [*ODD_TEXTS, None, *["é" * 50] * 3, *["a" * 99] * 2, LIKE_A_RECORD * 4]
+    htmls += [prose(random.Random(0), 200_000)] * 2
     rows = [(100 - no, f"https://example.org/{no}", html) for no, html in enumerate(htmls)]
     rows += [(200, None, "é" * 50), (201, "https://example.org/\r\nWARC-Type: forged", ""), rows[12], rows[11]]
     archive_pages(with_clashes(small_table(spark, [*rows, (None, "", "x")], PAGES_SCHEMA)), str(tmp_path / "pages"))
-    first = {html: page_id for page_id, _, html in sorted(rows, key=lambda row: -row[0]) if len((html or "").encode()) >= 100}
+    first = {html: page_id for page_id, _, html in sorted(rows, reverse=True) if len((html or "").encode()) >= 100}
     expected = [
         (
             page_id,
