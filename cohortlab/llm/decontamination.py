@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument, require_whole_number
 from cohortlab.functions.arrays import bind
-from cohortlab.joins import can_broadcast, join_lookup
+from cohortlab.joins import can_broadcast, can_broadcast_bytes, join_lookup, join_salted
 from cohortlab.llm.frames import identified
 from cohortlab.runtime import materialize
 
@@ -43,10 +43,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, *, width: int = 5, thr
     texts = identified(docs).select("doc_id", "text")
     shingles = items.where(F.col("item_id").isNotNull()).select("item_id", F.inline(_shingles(width, _with_hash)))
     shingles = materialize(shingles.distinct())
-    n_item_shingles = shingles.count()
+    n_item_shingles, n_bytes = shingles.selectExpr("count(*)", "sum(octet_length(shingle))").first()
     candidates = materialize(_candidates(texts, _sketches(shingles, threshold), width))
 
-    wanted = join_lookup(candidates, shingles, ["item_id"], max_rows=n_item_shingles, spread_by=["doc_id"])
+    if can_broadcast_bytes(n_bytes or 0):
+        wanted = join_lookup(candidates, shingles, ["item_id"], max_rows=n_item_shingles, spread_by=["doc_id"])
+    else:
+        wanted = join_salted(candidates, shingles, ["item_id"], spread_by=["doc_id"])
     held = _matching(texts, candidates, "left_semi").select("doc_id", F.inline(_shingles(width, _with_hash)))
     if can_broadcast(n_item_shingles):
         held = held.join(F.broadcast(shingles.select("hash")), "hash", "left_semi")

@@ -97,7 +97,7 @@ class _Level:
         return tuples()
 
     def _named_substrings(self) -> tuple[np.ndarray, np.ndarray, int]:
-        """Each valley's rank by the substring up to the next valley, the valleys in that order, and the ranks' count."""
+        """Each valley's rank by the substring up to the next, the valleys in that order, and the number of ranks."""
         space, valleys = self.space, self.valleys
         unsorted = (valleys[part] for part in space.slices(len(valleys)))
         suffixes, _ = self._induce(((v, np.zeros(len(v), self.common_type)) for v in unsorted), carry_common=False)
@@ -143,7 +143,7 @@ class _Level:
         return descending[::-1], shared[::-1]
 
     def _sweep(self, seeds: Iterable[Tuples], counts: np.ndarray, rising: bool, carry_common: bool) -> Tuples:
-        """Pop suffixes in order; each pushes the suffix that starts one symbol earlier, if that is of the given kind."""
+        """Pop suffixes in order; each pushes the one that starts a symbol earlier, if that is of the given kind."""
 
         def in_queue_order(keys: np.ndarray, rows: np.ndarray) -> Tuples:
             return _by_priority(self.n_keys - 1 - keys if rising else keys, rows)
@@ -186,8 +186,8 @@ class _InducedPrefixes:
             starts, ends = runs(priorities)
             distinct = priorities[starts]
             pushed = self._last_push[distinct]
-            since = np.minimum(self._last_at_most.searchsorted(pushed, "right"), np.minimum.accumulate(popped)[rows[starts]])
-            common[starts] = (since + 1) * (pushed > 0)
+            before_batch = self._last_at_most.searchsorted(pushed, "right")
+            common[starts] = (np.minimum(before_batch, np.minimum.accumulate(popped)[rows[starts]]) + 1) * (pushed > 0)
             self._last_push[distinct] = rows[ends - 1] + (turn + 1)
         turns = np.arange(turn + 1, turn + 1 + len(popped), dtype=self._last_at_most.dtype)
         np.maximum.at(self._last_at_most, popped, turns)

@@ -1,8 +1,8 @@
 """Language identification by prediction by partial matching (Cleary and Witten, 1984; Teahan, 2000).
 
-Each language has a tree of byte contexts. A byte is coded in the longest context that has seen it; each longer one costs
-an escape, whose weight is its number of distinct bytes, and rules those bytes out for the shorter ones. The statistics
-are frozen while a text is coded, and the language that codes the whole text in the fewest bits wins.
+Each language has a tree of byte contexts. A byte is coded in the longest context that has seen it. Each longer one
+costs an escape, whose weight is its number of distinct bytes, and rules those bytes out for the shorter ones. The
+statistics are frozen while a text is coded, and the language that codes the whole text in the fewest bits wins.
 
 A *gram* is a context and its next byte as one little-endian number, so a shift by 8 bits drops the oldest byte.
 """
@@ -26,6 +26,7 @@ from cohortlab.llm.frames import spare_name, utf8
 from cohortlab.runtime import materialize, spread
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 # No UTF-8 text has this byte, so it stands for what comes before the start.
 BEFORE_START = b"\xff"
 MAX_ORDER = 6
@@ -107,7 +108,7 @@ class LanguageModel:
             return _predict(texts, trees, order)
 
         text = F.col(text) if isinstance(text, str) else text
-        return identify_language(utf8(F.when(text.rlike(r"\p{L}"), text)))
+        return identify_language(utf8(F.when(text.rlike(LETTER), text)))
 
 
 def keep_languages(
@@ -115,8 +116,11 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, with all their columns, whose text is in one of ``languages`` with a score of at least ``min_score``.
 
-    By default every learned language is wanted. Texts that are ``und`` always go.
+    By default every learned language is wanted. Null texts and those without a letter always go. A model that has
+    learned nothing has no ground to reject any others, unless ``languages`` are named.
     """
+    if not model.trees and languages is None:
+        return docs.where(F.col("text").rlike(LETTER))
     helper = spare_name(docs, "prediction")
     judged = docs.withColumn(helper, computed_once(model.predict("text")))
     lang = F.col(helper)["lang"]

@@ -142,7 +142,8 @@ class LineIndex:
         suspects = materialize(self._passing_filters(materialize(self._references_of(docs))))
         confirmed = join_salted(suspects, self._repeated(self.counts), KEY, spread_by=["doc_id"])
         helper, rules = spare_name(docs, "unwanted"), self.rules
-        unwanted = confirmed.where("doc_id != keeper").groupBy("doc_id").agg(F.collect_set(F.struct(*KEY)).alias(helper))
+        losers = confirmed.where("doc_id != keeper").groupBy("doc_id")
+        unwanted = losers.agg(F.collect_set(F.struct(*KEY)).alias(helper))
 
         @F.arrow_udf(CLEANED.spark)
         def clean(texts: pa.Array, keys: pa.Array) -> pa.Array:
@@ -169,7 +170,8 @@ class LineIndex:
         before, after = self._repeated(self.counts), self._repeated(counts)
         signed = after.select(*KEY, F.lit(1).alias("change")).union(before.select(*KEY, F.lit(-1)))
         changes = signed.groupBy(*KEY).agg(F.sum("change").alias("change")).where("change != 0")
-        by_shard = self.filters.groupBy("shard").cogroup(changes.select(self._shard(), "low", "change").groupBy("shard"))
+        changes = changes.select(self._shard(), "low", "change")
+        by_shard = self.filters.groupBy("shard").cogroup(changes.groupBy("shard"))
         updated = materialize(by_shard.applyInArrow(_update_filter, FILTERS.spark))
         overflowed = F.broadcast(updated.where("content IS NULL").select("shard"))
         members = after.select(self._shard(), "low").join(overflowed, "shard", "left_semi")

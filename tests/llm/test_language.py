@@ -38,7 +38,8 @@ def code_length(text, lang, order=3):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return LanguageModel.train(with_clashes(small_table(spark, [*TRAINING, (None, "aa"), ("", "dd"), ("kaki", None)], SCHEMA)))
+    rows = [*TRAINING, (None, "aa"), ("", "dd"), ("kaki", None)]
+    return LanguageModel.train(with_clashes(small_table(spark, rows, SCHEMA)))
 
 
 def test_code_lengths_and_scores_equal_a_textbook_coder(spark, model):
@@ -69,11 +70,16 @@ def test_texts_without_letters_and_unwanted_languages_go(spark, model):
 def test_pruned_trees_keep_their_bound_and_still_tell_languages_apart(spark):
     pruned = LanguageModel.train(small_table(spark, TRAINING, SCHEMA), order=5, max_entries=300)
     assert sum(len(level[0]) for tree in pruned.trees.values() for level in tree._levels) <= 300
-    held_out = small_table(spark, [(prose(random.Random(n), 8, lang), lang) for lang in SYLLABLES for n in range(20, 40)], SCHEMA)
+    rows = [(prose(random.Random(seed), 8, lang), lang) for lang in SYLLABLES for seed in range(20, 40)]
+    held_out = small_table(spark, rows, SCHEMA)
     assert held_out.where(pruned.predict("text")["lang"] != held_out.lang).count() == 0
 
 
 def test_nothing_learned_leaves_every_text_undetermined(spark):
     untrained = LanguageModel.train(small_table(spark, [], SCHEMA))
     assert documents(spark, [(1, "some text")]).select(untrained.predict("text")["lang"]).first()[0] == "und"
-    assert keep_languages(documents(spark, []), untrained).collect() == []
+    assert [row.doc_id for row in keep_languages(documents(spark, [(1, "a"), (2, "1")]), untrained).collect()] == [1]
+
+
+def test_no_documents_give_no_rows(spark, model):
+    assert keep_languages(documents(spark, []), model).collect() == []

@@ -65,7 +65,8 @@ def test_dropped_lines_equal_brute_force(spark, monkeypatch):
     long_enough, too_short = "É" * 20, "é" * 19
     texts = [*ODD_TEXTS, *[f"{long_enough}\n{too_short}"] * 3, long_enough.lower(), f" {long_enough}"]
     texts += [" The Same Line In Many Forms\r", "the same line in many forms\n" * 2, "\tTHE SAME LINE IN MANY FORMS\f"]
-    texts += ["thrice in only two documents\n" * 3] * 2 + ["\n".join(f"line {n} of a very long text" for n in range(9000))]
+    texts += ["thrice in only two documents\n" * 3] * 2
+    texts += ["\n".join(f"line {n} of a very long text" for n in range(9000))]
     rows = [*enumerate(texts), *sharing_lines(range(100, 160), 0), *[(500, "in three rows of one document")] * 3]
     result = dedup_lines(documents(spark, [*rows, (None, long_enough)]), report="lines").collect()
     assert described(result) == brute_force(rows) and has_clashes_unchanged(result)

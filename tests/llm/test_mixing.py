@@ -62,7 +62,7 @@ def test_the_plan_is_the_same_in_many_ranges_without_broadcasts(spark, request):
     docs = small_table(spark, corpus(), SCHEMA)
     expected = sorted(plan_mix(docs, (5, 2, 1)).collect())
     request.getfixturevalue("nothing_broadcast")
-    request.getfixturevalue("partitions_kept_apart")
+    request.getfixturevalue("fixed_partitions")
     assert sorted(plan_mix(docs.repartition(5), (5, 2, 1)).collect()) == expected
 
 

@@ -42,7 +42,8 @@ def test_a_texts_measures_do_not_depend_on_its_neighbours():
 
 def test_the_scorer_separates_held_out_texts(spark):
     training = [text for _, text in labelled_texts(0, 700)]
-    model = QualityModel.train(documents(spark, enumerate([*training, *ODD_TEXTS, *training[:1] * 300])), max_examples=800)
+    training += [*ODD_TEXTS, *training[:1] * 300]
+    model = QualityModel.train(documents(spark, enumerate(training)), max_examples=800)
     held_out = [*labelled_texts(1, 300), (1, prose(random.Random(2), 200_000)), (0, None), (0, ""), (0, " \n")]
     scores = documents(spark, held_out, 1).select("doc_id", "text", model.score("text")).collect()
     assert np.mean([(score >= 0.5) == is_good for is_good, _, score in scores]) > 0.98

@@ -3,15 +3,13 @@
 import random
 from hashlib import sha256
 
-import duckdb
-import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from cohortlab.llm import queries, queries_sql
 from cohortlab.llm.frames import stored
 from cohortlab.runtime import small_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm import test_simhash, test_substring_dedup
 from tests.llm.corpora import has_clashes_unchanged, prose, with_clashes
 
@@ -25,10 +23,7 @@ def sample_documents(spark, sample_study):
 
 @pytest.mark.parametrize("query", [queries.line_dedup, queries.exact_top_k, queries.warc_round_trip])
 def test_a_query_equals_its_sql(spark, sample_study, query):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sample_study}/{name}.parquet'")
-        expected = pa.table(connection.sql(getattr(queries_sql, query.__name__.upper())))
+    expected = run_sql(getattr(queries_sql, query.__name__.upper()), sample_study)
     assert_same_rows(query(spark, sample_study).toArrow(), expected)
 
 
@@ -50,7 +45,8 @@ def test_held_out_documents_get_their_language(spark, sample_study, sample_docum
 
 
 def test_quality_agrees_with_labels_that_it_never_saw(spark, sample_study):
-    rows = queries.quality_scores(spark, sample_study).join(queries.table(spark, sample_study, "labels"), "doc_id").collect()
+    labels = queries.table(spark, sample_study, "labels")
+    rows = queries.quality_scores(spark, sample_study).join(labels, "doc_id").collect()
     assert sum(row.keep == row.quality for row in rows) >= 0.97 * len(rows)
 
 
@@ -69,7 +65,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         assert docs.dtypes == columns and has_clashes_unchanged(kept)
         gone.append(sorted(texts.keys() - {row.doc_id for row in kept}))
     assert gone == [[10, 11], [10, 11], [10, 11, 13], [10, 11, 13, 14]]
-    assert [row.doc_id for row in kept if footer in row.text] == [9] and all(row.n_chars == len(row.text) for row in kept)
+    assert [row.doc_id for row in kept if footer in row.text] == [9]
+    assert all(row.n_chars == len(row.text) for row in kept)
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     n_words = sum(len(row.text.split()) for row in kept)
     assert sum(len(row.text.split()) for row in mixed if row.source == "x") == round(n_words * 5 / 7)

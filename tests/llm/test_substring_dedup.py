@@ -2,6 +2,7 @@
 
 import random
 import tracemalloc
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -41,14 +42,17 @@ def collected(frame):
 
 @settings(max_examples=120, deadline=None, database=None)
 @given(
-    st.lists(st.integers(1, 4), max_size=40), st.integers(1, 4), st.sampled_from([1, 5, 300]), st.sampled_from([3, 16, 999])
+    unit=st.lists(st.integers(1, 4), max_size=40),
+    repeats=st.integers(1, 4),
+    cap=st.sampled_from([1, 5, 300]),
+    max_items=st.sampled_from([3, 16, 999]),
 )
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(unit, repeats, cap, max_items):
     text = unit * repeats + [0]
     order, common = suffix_array(np.array(text, np.int16), 5, cap, Workspace(max_items))
     expected = sorted(range(len(text)), key=lambda at: text[at:])
     assert order.tolist() == expected
-    assert common.tolist()[:-1] == [min(cap, len(commonprefix([text[a:], text[b:]]))) for a, b in zip(expected, expected[1:])]
+    assert common.tolist()[:-1] == [min(cap, len(commonprefix([text[a:], text[b:]]))) for a, b in pairwise(expected)]
 
 
 def test_a_shard_far_larger_than_the_budget_is_sorted_within_it():
