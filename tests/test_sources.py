@@ -99,6 +99,15 @@ def test_batches_combine_as_their_table_declares_and_compaction_keeps_that(spark
     assert len({path.rsplit("/", 2)[1] for path in store.read("keyed").inputFiles()}) == 1
 
 
+def test_merging_batches_while_writing_changes_no_row(spark, store, monkeypatch):
+    monkeypatch.setattr("cohortlab.sources.store.MERGED_AT_ONCE", 2)
+    for row in (("a", 10), ("d", 20), ("a", 30)):
+        store.commit("later", **dict.fromkeys(TABLES, small_table(spark, [row], PAIRS)))
+    assert rows_of(store.read("added")) == [("a", 41), ("b", 5), ("c", 4), ("d", 20)]
+    assert rows_of(store.read("keyed")) == rows_of(store.read("restated")) == [("a", 30), ("b", 3), ("c", 4), ("d", 20)]
+    assert len({path.rsplit("/", 2)[1] for path in store.read("added").inputFiles()}) == 2
+
+
 def test_a_key_can_be_restated_to_no_rows(spark, store):
     store.commit("third", keyed=small_table(spark, [("a", None)], PAIRS))
     assert rows_of(store.read("restated")) == [("b", 3), ("c", 4)]
