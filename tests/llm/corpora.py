@@ -35,8 +35,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 
 def with_clashes(frame: DataFrame) -> DataFrame:
-    """Add the clashing columns, each holding its own name."""
-    return frame.select("*", *(F.lit(name).alias(name) for name in CLASHING_COLUMNS))
+    """Add the clashing columns that a frame lacks, each holding its own name."""
+    return frame.select("*", *(F.lit(name).alias(name) for name in CLASHING_COLUMNS if name not in frame.columns))
 
 
 def has_clashes_unchanged(rows: Iterable) -> bool:

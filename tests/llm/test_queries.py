@@ -1,5 +1,6 @@
 """The ready-made corpus queries and the pipeline, on the sample tables and on made-up ones."""
 
+import math
 import random
 from hashlib import sha256
 
@@ -9,7 +10,7 @@ import corpus_pipeline
 from cohortlab.llm import queries, queries_sql
 from cohortlab.llm.frames import stored
 from cohortlab.runtime import small_table
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_queries, run_sql
 from tests.llm import test_simhash, test_substring_dedup
 from tests.llm.corpora import has_clashes_unchanged, prose, with_clashes
 
@@ -50,6 +51,22 @@ def test_quality_agrees_with_labels_that_it_never_saw(spark, sample_study):
     assert sum(row.keep == row.quality for row in rows) >= 0.97 * len(rows)
 
 
+@pytest.mark.parametrize("text", [None, "one"])
+def test_every_query_copes_with_tables_of_almost_nothing(spark, tmp_path, text):
+    tables = {
+        "documents": ([(doc_id, text, None, None, None) for doc_id in range(3)], DOCUMENTS_SCHEMA),
+        "benchmark": ([(0, text)], "item_id bigint, text string"),
+        "pages": ([(page_id, None, text) for page_id in range(3)], "page_id bigint, url string, html string"),
+        "embeddings": ([(0, [0.5]), (1, None), (20, [math.inf])], "vec_id bigint, embedding array<float>"),
+    }
+    for name, (rows, schema) in tables.items():
+        with_clashes(small_table(spark, rows, schema)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    per_row = "source_mix line_dedup substring_dedup simhash_groups quality_scores language_id warc_round_trip".split()
+    expected = dict.fromkeys(per_row, 3) | {"exact_top_k": 0, "benchmark_contamination": 0}
+    results = run_queries(spark, [getattr(queries, name) for name in expected], str(tmp_path))
+    assert {name: len(result.result()) for name, result in results.items()} == expected
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(0)
     footer, item, copied = prose(rng, 9), prose(rng, 20), prose(rng, 80)
