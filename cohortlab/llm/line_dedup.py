@@ -34,7 +34,8 @@ SCHEMAS = {
     "filters": "shard int, content binary",
 }
 SETTINGS_FILE = "_settings.json"
-# A shard with more lines to look up than this has its filter copied, and the lines dealt among the copies.
+# A shard with more lines to look up than this, or than half a task's even share, has them dealt among copies of its
+# filter.
 PROBES_PER_GROUP = 250_000
 
 
@@ -181,7 +182,8 @@ class LineIndex:
 
     def _passing_filters(self, references: DataFrame) -> DataFrame:
         probes = references.select("*", self._shard())
-        copies = F.broadcast(probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_GROUP).alias("n_copies")))
+        per_copy = min(PROBES_PER_GROUP, references.count() // (2 * shuffle_partitions(references.sparkSession)) + 1)
+        copies = F.broadcast(probes.groupBy("shard").agg(F.ceil(F.count("*") / per_copy).alias("n_copies")))
         probes = probes.join(copies, "shard").withColumn("copy", F.pmod(F.xxhash64("doc_id", "low"), "n_copies"))
         filters = self.filters.join(copies, "shard").selectExpr("*", "explode(sequence(0L, n_copies - 1)) AS copy")
         probes, filters = (side.drop("n_copies") for side in (probes, filters))
