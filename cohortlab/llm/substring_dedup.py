@@ -272,13 +272,21 @@ class _Finder:
 
 
 def _combined(stretches: Iterable[Stretch]) -> Iterator[Stretch]:
-    """Of equal stretches, only those of the smallest id keep their text and route. The copies may go anywhere."""
+    """Of equal stretches, only those of the smallest id keep their text and route.
+
+    The copies may go anywhere, and those that overlap go as one.
+    """
     least_ids: dict[bytes, int] = {}
-    for route, text, doc_id, block, start, n_bytes in sorted(stretches, key=itemgetter(2)):
+    copies: list[list[int]] = []
+    for route, text, doc_id, block, start, n_bytes in sorted(stretches, key=itemgetter(2, 3, 4)):
         if least_ids.setdefault(text, doc_id) == doc_id:
             yield route, text, doc_id, block, start, n_bytes
+        elif copies and copies[-1][:2] == [doc_id, block] and start < copies[-1][3]:
+            copies[-1][3] = start + n_bytes
         else:
-            yield block + start, None, doc_id, block, start, n_bytes
+            copies.append([doc_id, block, start, start + n_bytes])
+    for doc_id, block, start, end in copies:
+        yield block + start, None, doc_id, block, start, end - start
 
 
 def _route_shared_anchors(bucket: pa.Table) -> pa.Table:
