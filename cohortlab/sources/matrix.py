@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument
-from cohortlab.functions.arrays import computed_once
+from cohortlab.functions.arrays import bind, computed_once
 from cohortlab.functions.study import Classes
 from cohortlab.functions.text import PLAIN_NUMBER, first_field, is_patient_line, number_sql, second_field
 from cohortlab.joins import join_lookup
@@ -24,9 +24,8 @@ from cohortlab.sources.outline import Outline
 
 # Most lines hold nothing but plain numbers and empty fields after the id. One search over the line shows that, and
 # its cells then need no check of their own.
-_HAS_UNUSUAL_FIELD = rf"line_text RLIKE r',(?!(?:{PLAIN_NUMBER})?+(?:,|\z))'"
-# Such a line without its plain numbers: little more than commas, with every bad cell still in its field.
-_RESIDUE = rf"if({_HAS_UNUSUAL_FIELD}, regexp_replace(line_text, r',{PLAIN_NUMBER}(?=,|\z)', ','), NULL) AS residue"
+_BEFORE_UNUSUAL_FIELD = rf",(?!(?:{PLAIN_NUMBER})?+(?:,|\z))"
+_HAS_UNUSUAL_FIELD = f"line_text RLIKE r'{_BEFORE_UNUSUAL_FIELD}'"
 
 
 @dataclass(frozen=True)
@@ -87,7 +86,7 @@ class Matrix:
     @locked_cached_property
     def outline(self) -> Outline:
         """The files' headers and returning patients, from one scan."""
-        return Outline(self.lines, F.expr(_RESIDUE)) if self.is_audited else Outline(self.lines)
+        return Outline(self.lines, _residue()) if self.is_audited else Outline(self.lines)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -168,6 +167,19 @@ def under_genes(headed: DataFrame, values: Column, name: str) -> DataFrame:
     return cells.where("gene_id IS NOT NULL").drop("line_text", "header_text", "genes")
 
 
+def _residue() -> Column:
+    """A line with unusual fields, less its plain numbers: mostly commas, with every bad cell still in its place."""
+
+    def hollowed(piece: Column) -> Column:
+        n_commas = F.octet_length(piece) - F.octet_length(F.replace(piece, F.lit(",")))
+        return F.concat(first_field(piece), F.repeat(F.lit(","), n_commas))
+
+    def joined(pieces: Column) -> Column:
+        return F.when(F.size(pieces) > 1, F.array_join(F.transform(pieces, hollowed), ","))
+
+    return bind(F.split("line_text", _BEFORE_UNUSUAL_FIELD), joined).alias("residue")
+
+
 def _by_field(frame: DataFrame, values: Column, name: str) -> DataFrame:
     """One row per element that is not null, as column ``name`` beside its ``field_no`` from 1."""
     # A lambda inside the generator would keep it out of generated code, where the row's other arrays are not copied.

@@ -161,3 +161,9 @@ def test_pooled_moments_can_take_values_out_again(spark):
     parts = moments(small_table(spark, rows, "part string, score double"), ["part"]).withColumn("key", F.lit(1))
     taken_out = parts.union(parts.where("part = 'passing'").withColumn("n", -F.col("n")))
     assert rows_of(pool(taken_out, ["key"])) == [(1, 4, 5.1, 0.0)]
+
+
+def test_an_audited_outline_finds_the_bad_cells_that_a_scan_does(spark, odd_study):
+    matrix = Matrix.read(spark, f"{odd_study}/labeled_lines.parquet")
+    noted = matrix.audited.bad_cells()
+    assert rows_of(noted) == rows_of(matrix.bad_cells().select(*noted.columns)) != []
