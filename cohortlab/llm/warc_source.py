@@ -102,6 +102,8 @@ def register(spark: SparkSession) -> None:
     """Make the format ``warc`` known to a session, and let Spark hand filters to Python sources, as it needs."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+    # Spark looks Python sources up in the calling thread's active session, and a new thread has none.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
 
 class WarcSource(ds.DataSource):
