@@ -149,7 +149,7 @@ class _Finder:
 
         Anchors that collide in this shorter form only send needless text to a shard.
         """
-        width = max(1, self.min_bytes * 2 // 5)
+        width = self.min_bytes // 2
         words = eight_bytes_at(block.data)
         crosses = np.zeros(len(words), bool)
         for start, end in zip(block.starts.tolist(), block.ends.tolist()):
