@@ -52,8 +52,8 @@ ORIGIN = np.dtype([("doc_id", np.int64), ("block", np.int64), ("shift", np.int64
 
 # Anchors that were first seen within the same this many bytes share a route.
 PLACE_BYTES = 512
-# A run of one byte is induced one step at a time, so longer stretches are sent in parts.
-STRETCH_WINDOWS = 1024
+# A run of one byte or word is induced one step at a time, so longer stretches are sent in parts.
+STRETCH_WINDOWS = 128
 NO_ANCHOR = np.uint64(2**64 - 1)
 NO_ROUTE = -1
 SEPARATOR, FIRST_BYTE = 1, 2
@@ -92,7 +92,9 @@ def remove_repeats(
     with_routes = blocks.groupBy("block").cogroup(routes.groupBy("block"))
     stretches = stored(with_routes.applyInArrow(lambda block, own: finder.cut(block, own), STRETCHES.spark))
 
-    shards = _into_shards(stretches, finder, shard_bytes).sortWithinPartitions("route", "text", "doc_id")
+    # Stretches in the order of their texts would form long rising runs, which are slow to induce.
+    order = ["route", F.xxhash64("text"), "text", "doc_id"]
+    shards = _into_shards(stretches, finder, shard_bytes).sortWithinPartitions(*order)
     spans = shards.mapInArrow(finder.search_shard, SPANS.spark)
     return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(_without_spans, RESULT.spark)
 
