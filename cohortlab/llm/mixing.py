@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument, require_whole_number
+from cohortlab.functions.arrays import computed_once
 from cohortlab.joins import join_lookup
 from cohortlab.llm.frames import SPACE, WORD, identified, spare_name, with_prefix_sums
 from cohortlab.runtime import materialize
 
 # Weights by source name, or a pattern that repeats over the sources in code point order, with the null source last.
 Weights = Mapping[str | None, float] | Sequence[float]
+# A source as two columns without nulls, which join and sort as sources should.
+SOURCE = ["is_unnamed", "name"]
 
 
 def plan_mix(docs: DataFrame, weights: Weights, *, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
@@ -29,48 +32,38 @@ def plan_mix(docs: DataFrame, weights: Weights, *, share: float = 1.0, max_epoch
     count. A null text has size 0, null is a source of its own, a source that ``weights`` does not name gives nothing,
     and repeated rows each count. Rows without id are left out.
     """
-    require_whole_number("max_epochs", max_epochs, 1)
-    numbers = [share, *(weights.values() if isinstance(weights, Mapping) else weights)]
-    if not weights or not all(0 <= number < math.inf for number in numbers):
-        raise InvalidArgument("a mix needs weights, and they and the share must be finite and not negative")
-    sized = materialize(
-        identified(docs).select(
-            "doc_id",
-            F.col("source").isNull().alias("is_unnamed"),
-            F.coalesce(F.col("source").cast("string"), F.lit("")).alias("name"),
-            count_words("text").alias("size"),
-        )
-    )
-    source = ["is_unnamed", "name"]
-    sizes = materialize(sized.groupBy(*source).agg(F.sum("size").alias("source_size")))
-    sources = with_prefix_sums(sizes, source, {"place": F.lit(1), "source_start": F.col("source_size")})
-    sources = materialize(sources.withColumn("weight", _weight(weights)))
-    sources = sources.withColumn("target", _target(sources, share, max_epochs))
-
-    shuffled = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-    placed = with_prefix_sums(shuffled, [*source, "draw", "doc_id", "size"], {"start": F.col("size")})
-    placed = join_lookup(placed, sources, source, max_rows=sources.count(), spread_by=["doc_id"])
-    budget, epoch_size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    epochs, rest = F.call_function("div", budget, epoch_size), budget % epoch_size
-    in_last_epoch = F.least("size", F.greatest(rest - (F.col("start") - F.col("source_start")), F.lit(0)))
-    taken = (epochs * F.col("size") + in_last_epoch).alias("taken")
-    return placed.select("doc_id", _source().alias("source"), "size", "source_size", "target", taken)
+    placed = _placed(docs, weights, share, max_epochs, seed)
+    return placed.select("doc_id", _source().alias("source"), "size", "source_size", "target", _taken().alias("taken"))
 
 
 def mix(docs: DataFrame, weights: Weights, *, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
     """The mixed corpus of ``plan_mix``: the documents' own columns, in one row for each epoch that uses a document.
 
     Adds ``epoch``, from 1, and the row's words as ``taken``; these replace columns of the same name. A document that
-    crosses its source's budget has its text cut after that word. Documents without words are in no epoch.
+    crosses its source's budget has its text cut after that word. Documents without words are in no epoch, and rows
+    that share an id each count once.
+
+    A row needs to know only where its source's order is cut, so texts stay where they are read unless the sources are
+    too many to broadcast.
     """
-    plan = plan_mix(docs, weights, share=share, max_epochs=max_epochs, seed=seed).where("taken > 0")
+    cuts = materialize(_cuts(_placed(docs, weights, share, max_epochs, seed), seed))
+    n_sources, n_shared_cuts = cuts.agg(F.count("*"), F.count_if(F.col("cut.n_rows") > 1)).first()
+    rows = identified(docs).select(F.struct("*").alias("row"), "doc_id", *_source_key())
+    rows = join_lookup(rows, cuts, SOURCE, max_rows=n_sources, spread_by=["doc_id"])
+    at_cut = _turn(seed).eqNullSafe(F.col("cut.turn"))
+    room = F.when(at_cut, F.col("cut.room")).when(_turn(seed) < F.col("cut.turn"), F.col("size")).otherwise(0)
+    rows = rows.withColumn("size", computed_once(count_words("row.text"))).withColumn("room", room)
+    if n_shared_cuts:
+        rows = rows.where(~at_cut).unionByName(_sharing_room(rows.where(at_cut), n_sources))
+
     use = spare_name(docs, "use")
+    rows = rows.withColumn("taken", _taken()).where("taken > 0")
     epochs = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
     words = F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size")).alias("words")
-    uses = plan.withColumn("epoch", F.explode(epochs)).select("doc_id", F.struct("epoch", "size", words).alias(use))
+    uses = rows.withColumn("epoch", F.explode(epochs)).select("row.*", F.struct("epoch", "size", words).alias(use))
     taken = F.col(use)["words"]
     text = F.when(taken < F.col(use)["size"], _first_words(F.col("text"), taken)).otherwise(F.col("text"))
-    return docs.join(uses, "doc_id").withColumns({"text": text, "epoch": F.col(use)["epoch"], "taken": taken}).drop(use)
+    return uses.withColumns({"text": text, "epoch": F.col(use)["epoch"], "taken": taken}).drop(use)
 
 
 def count_words(text: Column | str) -> Column:
@@ -78,11 +71,65 @@ def count_words(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def _placed(docs: DataFrame, weights: Weights, share: float, max_epochs: int, seed: int) -> DataFrame:
+    """Each row's size and target, its source's whole ``epochs``, and the ``room`` left in the last one at its turn."""
+    require_whole_number("max_epochs", max_epochs, 1)
+    numbers = [share, *(weights.values() if isinstance(weights, Mapping) else weights)]
+    if not weights or not all(0 <= number < math.inf for number in numbers):
+        raise InvalidArgument("a mix needs weights, and they and the share must be finite and not negative")
+    sized = _numbered(identified(docs).select("doc_id", *_source_key(), count_words("text").alias("size")))
+    sizes = materialize(sized.groupBy(*SOURCE).agg(F.sum("size").alias("source_size")))
+    sources = with_prefix_sums(sizes, SOURCE, {"place": F.lit(1), "source_start": F.col("source_size")})
+    sources = materialize(sources.withColumn("weight", _weight(weights)))
+    sources = sources.withColumn("target", _target(sources, share, max_epochs))
+
+    shuffled = sized.withColumn("draw", _turn(seed)["draw"])
+    placed = with_prefix_sums(shuffled, [*SOURCE, "draw", "doc_id", "size", "row_no"], {"start": F.col("size")})
+    placed = join_lookup(placed, sources, SOURCE, max_rows=sources.count(), spread_by=["row_no"])
+    budget, epoch_size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    room = budget % epoch_size - (F.col("start") - F.col("source_start"))
+    return placed.withColumns({"epochs": F.call_function("div", budget, epoch_size), "room": room})
+
+
+def _cuts(placed: DataFrame, seed: int) -> DataFrame:
+    """Per source its ``epochs`` and its ``cut``: the last ``turn`` that finds ``room``, with that turn's ``n_rows``."""
+    turns = placed.groupBy(*SOURCE, "epochs", "doc_id").agg(F.max("room").alias("room"), F.count("*").alias("n_rows"))
+    reached = F.when(F.col("room") > 0, F.struct(_turn(seed).alias("turn"), "room", "n_rows"))
+    return turns.groupBy(*SOURCE, "epochs").agg(F.max(reached).alias("cut"))
+
+
+def _sharing_room(rows: DataFrame, n_sources: int) -> DataFrame:
+    """The rows at the cuts, each with the ``room`` that the earlier rows of its id and source have left."""
+    order = [*SOURCE, "size", F.xxhash64("row.text"), "row_no"]
+    placed = with_prefix_sums(_numbered(rows), order, {"start": F.col("size")})
+    firsts = placed.groupBy(*SOURCE).agg(F.min("start").alias("first_start"))
+    placed = join_lookup(placed, firsts, SOURCE, max_rows=n_sources, spread_by=["row_no"])
+    return placed.withColumn("room", F.expr("room - (start - first_start)")).select(rows.columns)
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Store rows with a unique ``row_no``, which lets a range of the order end among repeated rows."""
+    return materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+
+
+def _turn(seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), "doc_id")
+
+
+def _taken() -> Column:
+    return F.expr("epochs * size + least(size, greatest(room, 0))")
+
+
 def _first_words(text: Column, n_words: Column) -> Column:
     words = F.regexp_extract_all(text, F.lit(rf"\G{SPACE}*+{WORD}"), 0)
     return F.array_join(F.slice(words, 1, n_words.cast("int")), "")
 
 
+def _source_key() -> list[Column]:
+    name = F.col("source").cast("string")
+    return [name.isNull().alias("is_unnamed"), F.coalesce(name, F.lit("")).alias("name")]
+
+
 def _source() -> Column:
     return F.when(~F.col("is_unnamed"), F.col("name"))
 

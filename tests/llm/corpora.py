@@ -19,7 +19,7 @@ ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "x", "12 34 !", "\x00\x00", "Ünï \U0
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
     "size high low shard hash hashes shingle fingerprint component_id salt draw name start unwanted prediction use "
-    "row_no block route item_id score count a.b"
+    "row_no block route item_id score count a.b row cut room epochs digest"
 ).split()
 
 

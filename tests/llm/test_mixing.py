@@ -69,7 +69,9 @@ def test_the_plan_is_the_same_in_many_ranges_without_broadcasts(spark, request):
 def test_the_mixed_corpus_repeats_and_cuts_texts(spark):
     rows = [(1, " a b\n\nc  d ", "rare"), (2, "w " * 10, "common"), (3, "not wanted", "other"), (4, None, None)]
     docs = with_clashes(small_table(spark, rows, SCHEMA))
-    mixed = mix(docs, {"rare": 11, "common": 5, None: 1}).orderBy("doc_id", "epoch").collect()
+    corpus_mix = mix(docs, {"rare": 11, "common": 5, None: 1})
+    assert not re.search(r"\bExchange", corpus_mix._jdf.queryExecution().executedPlan().toString())
+    mixed = corpus_mix.orderBy("doc_id", "epoch").collect()
     assert [(row.doc_id, row.epoch, row.taken, row.text) for row in mixed] == [
         (1, 1, 4, " a b\n\nc  d "),
         (1, 2, 4, " a b\n\nc  d "),
@@ -79,6 +81,18 @@ def test_the_mixed_corpus_repeats_and_cuts_texts(spark):
     assert has_clashes_unchanged(mixed)
 
 
+def test_repeated_rows_and_ids_are_mixed_just_as_planned(spark, fixed_partitions):
+    rows = [(1, "a b c", "copies")] * 40 + [(2, "d e", "x"), (2, "f g h i j k l", "x"), (2, None, "x"), (2, "m", None)]
+    docs = with_clashes(small_table(spark, [*rows, *corpus()[:30]], SCHEMA)).repartition(4)
+    planned, mixed = Counter(), Counter()
+    for row in plan_mix(docs, (5, 2, 1), share=0.1).collect():
+        planned[row.doc_id, row.source] += row.taken
+    for row in (uses := mix(docs, (5, 2, 1), share=0.1).collect()):
+        mixed[row.doc_id, row.source] += size_of(row.text)
+    assert mixed == planned and 3 < planned[1, "copies"] < 120
+    assert all(row.taken == size_of(row.text) for row in uses) and has_clashes_unchanged(uses)
+
+
 def test_no_documents_give_no_mix_and_bad_weights_are_refused(spark):
     docs = small_table(spark, [], SCHEMA)
     assert mix(docs, (1,)).collect() == []
