@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlab import filesystem
+from cohortlab.errors import InvalidArgument
 from cohortlab.runtime import materialize, scratch_folder, small_table
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+# Written last, so an index or model whose saving was cut short is never loaded.
+SETTINGS_FILE = "_settings.json"
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -52,6 +57,23 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def save_tables(path: str, settings: Mapping[str, Any], **tables: DataFrame) -> None:
+    """Write the tables of an index or model, and its settings, to a new folder."""
+    spark = next(iter(tables.values())).sparkSession
+    filesystem.require_absent(spark, path)
+    for name, table in tables.items():
+        table.write.parquet(f"{path}/{name}")
+    filesystem.write_json(spark, f"{path}/{SETTINGS_FILE}", settings)
+
+
+def load_tables(spark: SparkSession, path: str, **schemas: str) -> tuple[dict[str, Any], dict[str, DataFrame]]:
+    """The settings and the tables that ``save_tables`` wrote."""
+    settings = filesystem.read_json(spark, f"{path}/{SETTINGS_FILE}")
+    if settings is None:
+        raise InvalidArgument(f"{path} holds no completely saved index or model")
+    return settings, {name: spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in schemas.items()}
+
+
 def with_prefix_sums(table: DataFrame, order: Sequence[Column | str], sums: Mapping[str, Column]) -> DataFrame:
     """Add, under each name in ``sums``, the total of that whole number over all earlier rows in the given order.
 

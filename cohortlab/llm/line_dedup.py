@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab import filesystem
-from cohortlab.errors import InvalidArgument, require_whole_number
+from cohortlab.errors import require_whole_number
 from cohortlab.joins import join_salted
 from cohortlab.llm.batches import Layout, rows_of, values_of
 from cohortlab.llm.cuckoo import CuckooFilter
-from cohortlab.llm.frames import identified, shuffle_partitions, spare_name, utf8
+from cohortlab.llm.frames import identified, load_tables, save_tables, shuffle_partitions, spare_name, utf8
 from cohortlab.runtime import materialize, small_table, spread
 
 KEY = ["high", "low"]
@@ -33,7 +32,6 @@ SCHEMAS = {
     "counts": "high bigint, low bigint, n_docs bigint, keeper bigint",
     "filters": "shard int, content binary",
 }
-SETTINGS_FILE = "_settings.json"
 # A shard with more lines to look up than this, or than half a task's even share, has them dealt among copies of its
 # filter.
 PROBES_PER_GROUP = 250_000
@@ -102,19 +100,12 @@ class LineIndex:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LineIndex:
         """The index that ``save`` wrote."""
-        settings = filesystem.read_json(spark, f"{path}/{SETTINGS_FILE}")
-        if settings is None:
-            raise InvalidArgument(f"{path} holds no complete line index")
-        tables = {name: spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in SCHEMAS.items()}
+        settings, tables = load_tables(spark, path, **SCHEMAS)
         return cls(LineRules(**settings), **tables)
 
     def save(self, path: str) -> None:
         """Write the index to a new folder."""
-        spark = self.counts.sparkSession
-        filesystem.require_absent(spark, path)
-        for name in SCHEMAS:
-            getattr(self, name).write.parquet(f"{path}/{name}")
-        filesystem.write_json(spark, f"{path}/{SETTINGS_FILE}", asdict(self.rules))
+        save_tables(path, asdict(self.rules), references=self.references, counts=self.counts, filters=self.filters)
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """Add documents. Rows of one id are one document, so adding a document again changes nothing."""

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument, require_whole_number
 from cohortlab.llm.batches import Layout
+from cohortlab.llm.frames import load_tables, save_tables
 from cohortlab.runtime import materialize
 
 BLOCKS = Layout(block=pa.int64(), ids=pa.binary(), codes=pa.binary(), cells=pa.binary(), vectors=pa.binary())
@@ -58,6 +59,17 @@ class VectorIndex:
         blocks = by_block.applyInArrow(lambda block: _approximate(block, 2**bits), BLOCKS.spark)
         return cls(materialize(blocks), n_blocks, block_rows, max_k)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorIndex:
+        """The index that ``save`` wrote."""
+        settings, tables = load_tables(spark, path, blocks=BLOCKS.spark.toDDL())
+        return cls(**tables, **settings)
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder."""
+        settings = {"n_blocks": self.n_blocks, "block_rows": self.block_rows, "max_k": self.max_k}
+        save_tables(path, settings, blocks=self.blocks)
+
     def search(
         self, queries: DataFrame, k: int = 20, *, metric: str = "inner_product", skip_own: bool = True
     ) -> DataFrame:

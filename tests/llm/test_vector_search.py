@@ -46,3 +46,11 @@ def test_fewer_vectors_than_k_are_all_returned(spark, rows):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 20, "inner_product")
     with pytest.raises(InvalidArgument):
         index.search(table, 21)
+
+
+def test_a_saved_index_can_be_searched_again(spark, tmp_path):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [-1.0, 5.0])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    VectorIndex.build(vectors, 1).save(str(tmp_path / "index"))
+    found = VectorIndex.load(spark, str(tmp_path / "index")).search(vectors, 1)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 2.0), (2, 1, 3, 3.0), (3, 1, 2, 3.0)]
