@@ -4,25 +4,29 @@ Each language has a tree of byte contexts. A byte is coded in the longest contex
 costs an escape, whose weight is its number of distinct bytes, and rules those bytes out for the shorter ones. The
 statistics are frozen while a text is coded, and the language that codes the whole text in the fewest bits wins.
 
-A *gram* is a context and its next byte as one little-endian number, so a shift by 8 bits drops the oldest byte.
+A *gram* is a context and its next byte as one little-endian number, so a shift by 8 bits drops the oldest byte. The
+contexts of under two bytes are a tree's *trunk*, and all that end in the same two bytes are a *branch*. Coding a gram
+takes only the trunk and one branch, each of at most 65,792 grams per language at the default order. So trees that are
+too large for a task are never pruned, but dealt out by branch.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab import joins
 from cohortlab.errors import InvalidArgument, require_whole_number
 from cohortlab.functions.arrays import computed_once
-from cohortlab.llm.batches import Layout, eight_bytes_at, packed, rows_of, runs, values_of
-from cohortlab.llm.frames import spare_name, utf8
+from cohortlab.llm.batches import BATCH_BYTES, Layout, eight_bytes_at, packed, rows_of, runs, values_of
+from cohortlab.llm.frames import load_tables, save_tables, shuffle_partitions, spare_name, utf8
 from cohortlab.runtime import materialize, spread
 
 UNDETERMINED = "und"
@@ -30,9 +34,20 @@ LETTER = r"\p{L}"
 # No UTF-8 text has this byte, so it stands for what comes before the start.
 BEFORE_START = b"\xff"
 MAX_ORDER = 6
+BRANCH_DEPTH = 2
+ABOVE_ALL_GRAMS = 2**63 - 1
 GRAMS_AT_ONCE = 2**20
 COUNTS = Layout(lang=pa.string(), gram=pa.int64(), n=pa.int64())
 PREDICTION = Layout(lang=pa.string(), score=pa.float64(), bits=pa.float64())
+# A list of bits has an element for each language.
+LENGTHS = Layout(gram=pa.int64(), bits=pa.list_(pa.float64()))
+PIECES = Layout(
+    digest=pa.binary(),
+    piece_no=pa.int32(),
+    bits=pa.list_(pa.float64()),
+    gram=pa.list_(pa.int64()),
+    n=pa.list_(pa.int64()),
+)
 
 
 class ContextTree:
@@ -68,19 +83,16 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree of up to ``order`` bytes for each language."""
+    """A context tree of up to ``order`` bytes for each of ``languages``, as the ``counts`` of all its grams."""
 
     order: int
-    trees: Mapping[str, ContextTree]
+    languages: Sequence[str]
+    n_branch_grams: int
+    counts: DataFrame
 
     @classmethod
-    def train(cls, docs: DataFrame, *, order: int = 3, max_entries: int = 1_000_000) -> LanguageModel:
-        """Count every gram of every ``text`` that has a ``lang``. Repeated rows count again.
-
-        The trees go to every task, so they hold at most ``max_entries`` grams together. If there are more, the rarest
-        are pruned, and their bytes are coded in shorter contexts.
-        """
-        require_whole_number("max_entries", max_entries, 1)
+    def train(cls, docs: DataFrame, *, order: int = 3) -> LanguageModel:
+        """Count every gram of every ``text`` that has a ``lang``. Repeated rows count again."""
         if order not in range(MAX_ORDER + 1):
             raise InvalidArgument(f"order must be from 0 to {MAX_ORDER}, not {order!r}")
         texts = spread(docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), utf8("text")))
@@ -89,26 +101,85 @@ class LanguageModel:
         shortened = longest.withColumn("depth", F.explode(F.lit(list(range(order + 1)))))
         shortened = shortened.withColumn("gram", F.expr(f"shiftright(gram, 8 * ({order} - depth))"))
         counts = materialize(shortened.groupBy("lang", "depth", "gram").agg(F.sum("n").alias("n")))
-        entries = counts.where(F.col("n") >= _least_count(counts, max_entries)).toArrow()
-        entries = entries.sort_by([(name, "ascending") for name in ("lang", "depth", "gram")])
-        langs, *columns = (column.to_numpy() for column in entries.columns)
-        trees = {langs[start]: ContextTree(*(c[start:end] for c in columns)) for start, end in zip(*runs(langs))}
-        return cls(order, trees)
-
-    def predict(self, text: Column | str) -> Column:
-        """A struct of the best ``lang``, its posterior ``score`` under equal priors, and the text's ``bits`` in it.
+        in_branches = F.count_if(F.col("depth") >= BRANCH_DEPTH)
+        return cls(order, *counts.agg(F.sort_array(F.collect_set("lang")), in_branches).first(), counts)
 
-        Ties go to the first language by name. A null text or one without a letter is ``und`` with score 0, and so is
-        every text if nothing was learned.
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that ``save`` wrote."""
+        settings, tables = load_tables(spark, path, counts="lang string, depth int, gram bigint, n bigint")
+        return cls(**settings, **tables)
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        settings = {"order": self.order, "languages": self.languages, "n_branch_grams": self.n_branch_grams}
+        save_tables(path, settings, counts=self.counts)
+
+    def identify(self, docs: DataFrame, into: str = "prediction") -> DataFrame:
+        """Every row with a struct ``into``: the best ``lang``, its posterior ``score``, and the text's ``bits`` in it.
+
+        Priors are equal, and ties go to the first language by name. A null text or one without a letter is ``und`` with
+        score 0, and so is every text if nothing was learned. The trees go to every task if they are small enough to
+        broadcast; their size changes only the plan.
         """
-        trees, order = self.trees, self.order
+        text = utf8(F.when(F.col("text").rlike(LETTER), F.col("text")))
+        if not joins.can_broadcast(self.n_branch_grams):
+            return self._identify_by_branch(docs, text, into)
+        trees, order = _trees(self.counts.toArrow()), self.order
 
         @F.arrow_udf(PREDICTION.spark)
         def identify_language(texts: pa.Array) -> pa.Array:
             return _predict(texts, trees, order)
 
-        text = F.col(text) if isinstance(text, str) else text
-        return identify_language(utf8(F.when(text.rlike(LETTER), text)))
+        return docs.withColumn(into, computed_once(identify_language(text)))
+
+    def _identify_by_branch(self, docs: DataFrame, text: Column, into: str) -> DataFrame:
+        """Tasks hold the code lengths of the most frequent grams, and only the others are looked up by a join."""
+        order, languages = self.order, self.languages
+        trunk = self.counts.where(F.col("depth") < BRANCH_DEPTH).toArrow()
+        totals = materialize(self.counts.where(F.col("depth") == order).groupBy("gram").agg(F.sum("n").alias("n")))
+        frequent = totals.where(F.col("n") >= _least_count(totals, joins.BROADCAST_ROWS // len(languages)))
+        held = self._code_lengths(frequent, trunk).toArrow().sort_by("gram")
+
+        digest = F.unhex(F.sha2(text, 256)).alias("digest")
+        pieces = docs.select(digest, text).mapInArrow(
+            lambda batches: _code_frequent_grams(batches, held, len(languages), order), PIECES.spark
+        )
+        pieces = materialize(pieces.dropDuplicates(["digest", "piece_no"]))
+        rare = pieces.select("digest", F.inline(F.arrays_zip("gram", "n")))
+        rare = joins.join_salted(rare, self._code_lengths(rare, trunk), ["gram"], spread_by=["digest"])
+        terms = rare.select("digest", "bits", "n").union(pieces.select("digest", "bits", F.lit(1)))
+        sums = F.array(*(F.sum(F.col("bits")[place] * F.col("n")) for place in range(len(languages))))
+        coded = terms.groupBy("digest").agg(sums.alias("bits"))
+
+        @F.arrow_udf(PREDICTION.spark)
+        def choose_language(bits: pa.Array) -> pa.Array:
+            known, lengths = bits.is_valid().to_numpy(zero_copy_only=False), np.zeros((len(bits), len(languages)))
+            lengths[known] = pc.list_flatten(bits).to_numpy().reshape(-1, len(languages))
+            return _choose(lengths.T, known, languages)
+
+        rows = docs.drop(into).select(F.struct("*").alias("row"), digest)
+        rows = joins.join_salted(rows, coded, ["digest"], spread_by=["row.doc_id"], how="left")
+        return rows.select("row.*", computed_once(choose_language("bits")).alias(into))
+
+    def _code_lengths(self, grams: DataFrame, trunk: pa.Table) -> DataFrame:
+        """The ``bits`` of each distinct ``gram`` in every language, worked out where its branch lies."""
+        order = self.order
+        n_shards = max(shuffle_partitions(grams.sparkSession), self.n_branch_grams // GRAMS_AT_ONCE)
+        branch = F.expr(f"shiftright(gram, 8 * (depth - {BRANCH_DEPTH})) & {_mask(BRANCH_DEPTH)}")
+        sides = (
+            self.counts.where(F.col("depth") >= BRANCH_DEPTH),
+            grams.select("gram").distinct().withColumn("depth", F.lit(order)),
+        )
+        sides = (side.withColumn("shard", F.pmod(F.xxhash64(branch), F.lit(n_shards))) for side in sides)
+        branches, asked = (side.toDF(*side.columns).groupBy("shard") for side in sides)
+
+        def code(entries: pa.Table, wanted: pa.Table) -> pa.Table:
+            trees = _trees(pa.concat_tables([trunk, entries.select(trunk.column_names).cast(trunk.schema)]))
+            own = np.sort(wanted["gram"].to_numpy())
+            return LENGTHS.table(own, list(np.stack([tree.code_lengths(own, order) for tree in trees.values()], 1)))
+
+        return branches.cogroup(asked).applyInArrow(code, LENGTHS.spark)
 
 
 def keep_languages(
@@ -119,15 +190,22 @@ def keep_languages(
     By default every learned language is wanted. Null texts and those without a letter always go. A model that has
     learned nothing has no ground to reject any others, unless ``languages`` are named.
     """
-    if not model.trees and languages is None:
+    if not model.languages and languages is None:
         return docs.where(F.col("text").rlike(LETTER))
     helper = spare_name(docs, "prediction")
-    judged = docs.withColumn(helper, computed_once(model.predict("text")))
+    judged = model.identify(docs, helper)
     lang = F.col(helper)["lang"]
-    is_wanted = lang.isin(list(model.trees if languages is None else languages)) & (lang != UNDETERMINED)
+    is_wanted = lang.isin(list(model.languages if languages is None else languages)) & (lang != UNDETERMINED)
     return judged.where(is_wanted & (F.col(helper)["score"] >= min_score)).drop(helper)
 
 
+def _trees(entries: pa.Table) -> dict[str, ContextTree]:
+    """A tree for each language, in order of name, from rows of the counts."""
+    entries = entries.sort_by([(name, "ascending") for name in ("lang", "depth", "gram")])
+    langs, *columns = (column.to_numpy() for column in entries.columns)
+    return {langs[start]: ContextTree(*(c[start:end] for c in columns)) for start, end in zip(*runs(langs))}
+
+
 def _predict(texts: pa.Array, trees: Mapping[str, ContextTree], order: int) -> pa.Array:
     bits = np.zeros((max(1, len(trees)), len(texts)))
     for rows, starts, grams in _grams(values_of(texts), order):
@@ -137,13 +215,37 @@ def _predict(texts: pa.Array, trees: Mapping[str, ContextTree], order: int) -> p
         for totals, tree in zip(bits, trees.values()):
             lengths[in_order] = tree.code_lengths(distinct[in_order], order)
             np.add.at(totals, rows, np.add.reduceat(lengths.take(places), starts))
-    known = (pc.binary_length(texts).to_numpy() > 0) & bool(trees)
+    return _choose(bits, (pc.binary_length(texts).to_numpy() > 0) & bool(trees), list(trees))
+
+
+def _choose(bits: np.ndarray, known: np.ndarray, languages: Sequence[str]) -> pa.Array:
+    """Predictions from code lengths, which have a row per language and a column per text."""
     fewest = bits.min(axis=0)
-    langs = pa.array([*trees, UNDETERMINED]).take(np.where(known, bits.argmin(axis=0), len(trees)))
+    langs = pa.array([*languages, UNDETERMINED]).take(np.where(known, bits.argmin(axis=0), len(languages)))
     scores = known / np.exp2(fewest - bits).sum(axis=0)
     return PREDICTION.batch(langs, scores, pa.array(fewest, mask=~known)).to_struct_array()
 
 
+def _code_frequent_grams(
+    batches: Iterable[pa.RecordBatch], held: pa.Table, n_languages: int, order: int
+) -> Iterator[pa.RecordBatch]:
+    """For each piece of a text, the bits of its grams that are ``held``, and its other grams with their counts."""
+    frequent = np.append(held["gram"].to_numpy(), ABOVE_ALL_GRAMS)
+    lengths = pc.list_flatten(held["bits"]).to_numpy().reshape(-1, n_languages)
+
+    def pieces() -> Iterator[tuple]:
+        for digest, text in rows_of(batches):
+            for piece_no, (_, _, grams) in enumerate(_grams([text], order)):
+                distinct, counts = np.unique(grams, return_counts=True)
+                places = frequent.searchsorted(distinct)
+                is_held = frequent[places] == distinct
+                bits = (counts[is_held, None] * lengths[places[is_held]]).sum(axis=0)
+                yield digest, piece_no, bits, distinct[~is_held], counts[~is_held]
+
+    for group in packed(pieces(), lambda piece: 16 * (len(piece[-1]) + n_languages), BATCH_BYTES):
+        yield PIECES.batch(*zip(*group))
+
+
 def _mask(n_bytes: int) -> int:
     return 2 ** (8 * n_bytes) - 1
 

@@ -91,7 +91,7 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that learned from the three quarters that are not held out."""
     docs = table(spark, folder, "documents")
     model = LanguageModel.train(docs.where(~is_held_out()))
-    judged = spread(docs.select("doc_id", "text")).withColumn("best", model.predict("text"))
+    judged = model.identify(spread(docs.select("doc_id", "text")), "best")
     return judged.select("doc_id", is_held_out().alias("held_out"), F.col("best.lang").alias("lang_pred"), "best.score")
 
 

@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
+from cohortlab import joins
 from cohortlab.llm import language
 from cohortlab.llm.language import LanguageModel, keep_languages
 from cohortlab.runtime import small_table
-from tests.llm.corpora import SYLLABLES, documents, has_clashes_unchanged, prose, with_clashes
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, has_clashes_unchanged, prose, with_clashes
 
 SCHEMA = "text string, lang string"
 TRAINING = [(prose(random.Random(seed), 60, lang), lang) for lang in SYLLABLES for seed in range(8)]
@@ -44,7 +45,7 @@ def model(spark):
 
 def test_code_lengths_and_scores_equal_a_textbook_coder(spark, model):
     texts = ["e", "kaki schung", "Zebra 日本語\x00", *(prose(random.Random(99), 15, lang) for lang in SYLLABLES)]
-    for text, best in documents(spark, enumerate(texts)).select("text", model.predict("text")).collect():
+    for text, best in model.identify(documents(spark, enumerate(texts)), "best").select("text", "best").collect():
         bits = {lang: code_length(text, lang) for lang in SYLLABLES}
         assert best.lang == min(bits, key=bits.get) and best.bits == pytest.approx(min(bits.values()))
         assert best.score == pytest.approx(1 / sum(2 ** (best.bits - other) for other in bits.values()))
@@ -53,31 +54,47 @@ def test_code_lengths_and_scores_equal_a_textbook_coder(spark, model):
 def test_a_long_text_costs_the_same_however_it_is_cut(model, monkeypatch):
     text = prose(random.Random(5), 400, "cc")
     monkeypatch.setattr(language, "GRAMS_AT_ONCE", 100)
-    best = language._predict(pa.array([b"", text.encode()]), model.trees, model.order).to_pylist()
+    trees = language._trees(model.counts.toArrow())
+    best = language._predict(pa.array([b"", text.encode()]), trees, model.order).to_pylist()
     assert best[1]["bits"] == pytest.approx(code_length(text, "cc"))
 
 
 def test_texts_without_letters_and_unwanted_languages_go(spark, model):
     rng = random.Random(50)
     docs = documents(spark, enumerate([None, "", "12 + 3 ²!", prose(rng, 9, "aa"), prose(rng, 300_000, "bb")]))
-    rejected = docs.where("doc_id < 3").select(model.predict("text")).collect()
+    rejected = model.identify(docs.where("doc_id < 3")).select("prediction").collect()
     assert [tuple(row[0]) for row in rejected] == [("und", 0.0, None)] * 3
     kept = keep_languages(docs, model).collect()
     assert sorted(row.doc_id for row in kept) == [3, 4] and has_clashes_unchanged(kept)
     assert [row.doc_id for row in keep_languages(docs, model, ["aa"]).collect()] == [3]
 
 
-def test_pruned_trees_keep_their_bound_and_still_tell_languages_apart(spark):
-    pruned = LanguageModel.train(small_table(spark, TRAINING, SCHEMA), order=5, max_entries=300)
-    assert sum(len(level[0]) for tree in pruned.trees.values() for level in tree._levels) <= 300
-    rows = [(prose(random.Random(seed), 8, lang), lang) for lang in SYLLABLES for seed in range(20, 40)]
-    held_out = small_table(spark, rows, SCHEMA)
-    assert held_out.where(pruned.predict("text")["lang"] != held_out.lang).count() == 0
+@pytest.mark.parametrize(("order", "broadcast_rows"), [(3, 0), (5, 300)])
+def test_trees_too_large_for_a_task_give_the_same_code_lengths(spark, monkeypatch, order, broadcast_rows):
+    large = LanguageModel.train(small_table(spark, TRAINING, SCHEMA), order=order)
+    langs = {prose(random.Random(seed), 8, lang): lang for lang in SYLLABLES for seed in range(20, 40)}
+    rows = list(enumerate([*langs, *ODD_TEXTS, prose(random.Random(1), 400, "cc")]))
+    docs = documents(spark, [*rows, *rows[-3:], (None, "kaki"), (0, "schung")])
+    expected = {row.text: row.best for row in large.identify(docs, "best").collect()}
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(language, "GRAMS_AT_ONCE", 1000)
+    found = large.identify(docs, "best").collect()
+    assert large.n_branch_grams > broadcast_rows and len(found) == len(rows) + 5 and has_clashes_unchanged(found)
+    for best, wanted in ((row.best, expected[row.text]) for row in found):
+        assert (best.lang, best.bits is None) == (wanted.lang, wanted.bits is None)
+        assert (best.score, best.bits or 0) == pytest.approx((wanted.score, wanted.bits or 0), rel=1e-9)
+    assert all(row.best.lang == langs[row.text] for row in found if row.text in langs)
+
+
+def test_a_saved_model_predicts_alike(spark, model, tmp_path):
+    model.save(str(tmp_path / "model"))
+    docs, loaded = documents(spark, [(1, "kaki schung")]), LanguageModel.load(spark, str(tmp_path / "model"))
+    assert loaded.identify(docs).collect() == model.identify(docs).collect()
 
 
 def test_nothing_learned_leaves_every_text_undetermined(spark):
     untrained = LanguageModel.train(small_table(spark, [], SCHEMA))
-    assert documents(spark, [(1, "some text")]).select(untrained.predict("text")["lang"]).first()[0] == "und"
+    assert untrained.identify(documents(spark, [(1, "some text")])).first().prediction.lang == "und"
     assert [row.doc_id for row in keep_languages(documents(spark, [(1, "a"), (2, "1")]), untrained).collect()] == [1]
 
 
