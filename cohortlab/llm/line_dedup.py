@@ -131,7 +131,11 @@ class LineIndex:
         becomes empty. Every row with an id is returned, with its other columns. If ``report`` is given, a column of
         that name holds ``n_lines`` before dropping and ``n_dropped``. The documents need not be in the index.
         """
-        suspects = materialize(self._passing_filters(materialize(self._references_of(docs))))
+        return self._without_repeats(docs, materialize(self._references_of(docs)), report)
+
+    def _without_repeats(self, docs: DataFrame, references: DataFrame, report: str | None) -> DataFrame:
+        """``dedup``, given the documents' stored references."""
+        suspects = materialize(self._passing_filters(references))
         confirmed = join_salted(suspects, self._repeated(self.counts), KEY, spread_by=["doc_id"])
         helper, rules = spare_name(docs, "unwanted"), self.rules
         losers = confirmed.where("doc_id != keeper").groupBy("doc_id")
@@ -184,7 +188,8 @@ class LineIndex:
 
 def dedup_lines(docs: DataFrame, *, min_chars: int = 20, min_docs: int = 3, report: str | None = None) -> DataFrame:
     """Index the documents and drop their repeated lines; see ``LineIndex.dedup``."""
-    return LineIndex.empty(docs.sparkSession, min_chars=min_chars, min_docs=min_docs).insert(docs).dedup(docs, report)
+    index = LineIndex.empty(docs.sparkSession, min_chars=min_chars, min_docs=min_docs).insert(docs)
+    return index._without_repeats(docs, index.references, report)
 
 
 def _build_filter(members: pa.Table) -> pa.Table:
