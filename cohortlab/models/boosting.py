@@ -43,8 +43,14 @@ class Classifier:
     def train(cls, examples: Examples, n_trees: int = DEFAULT_TREES, slots: Slots | None = None) -> Classifier:
         """Fit ``n_trees`` trees on all examples. Every feature is continuous."""
         require_whole_number("the number of trees", n_trees, 1)
+        return cls.fit(fitting_rows(examples), n_trees, slots)
+
+    @classmethod
+    def fit(cls, rows: DataFrame, n_trees: int, slots: Slots | None = None) -> Classifier:
+        """Fit ``n_trees`` trees on rows that ``fitting_rows`` has prepared."""
+        require_whole_number("the number of trees", n_trees, 1)
         estimator = GBTClassifier(featuresCol=VECTOR, weightCol=WEIGHT, maxIter=n_trees, seed=DEFAULT_SEED, **BOOSTING)
-        return cls(estimator.fit(fitting_rows(examples)), slots)
+        return cls(estimator.fit(rows), slots)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:

@@ -27,11 +27,12 @@ def as_vector() -> Column:
     return array_to_vector(zero_filled(F.expr("if(size(features) = 0, array(0D), features)"))).alias(VECTOR)
 
 
-def fitting_rows(examples: Examples) -> DataFrame:
+def fitting_rows(examples: Examples, *splits: str) -> DataFrame:
     """The distinct examples with ``label``, vector and their number of copies as weight, materialized.
 
     Placement and order depend on the values alone. So a fit sees the same rows in the same order however the input
-    was stored, and gives the same model, and a large group of copies burdens no task.
+    was stored, and gives the same model, and a large group of copies burdens no task. The columns ``splits`` are kept,
+    so that several fits can each filter their own rows from one result.
     """
     n_examples = examples.frame.count()
     if not n_examples:
@@ -40,8 +41,8 @@ def fitting_rows(examples: Examples) -> DataFrame:
     parallelism = examples.frame.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(parallelism, math.ceil(n_values / MIN_VALUES_PER_TASK))
     n_tasks = max(n_tasks, math.ceil(n_values / MAX_VALUES_PER_TASK))
-    distinct = examples.frame.groupBy("label", zero_filled("features").alias("features")).count()
+    distinct = examples.frame.groupBy("label", zero_filled("features").alias("features"), *splits).count()
     # Single precision hides the last bits, which vary with the order in which a score's terms were added.
     placed = distinct.withColumn("place", F.expr("xxhash64(label, CAST(features AS array<float>))"))
-    arranged = placed.repartition(n_tasks, "place").sortWithinPartitions("place", "label", "features")
-    return materialize(arranged.select("label", as_vector(), F.expr(f"double(count) AS {WEIGHT}")))
+    arranged = placed.repartition(n_tasks, "place").sortWithinPartitions("place", "label", "features", *splits)
+    return materialize(arranged.select("label", as_vector(), F.expr(f"double(count) AS {WEIGHT}"), *splits))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortlab.errors import EmptyFold, NotEnoughData, require_whole_number
 from cohortlab.functions.study import CASE, CONTROL, fold_of
 from cohortlab.models.boosting import Classifier
+from cohortlab.models.fitting import fitting_rows
 from cohortlab.operators.scoring import cluster_sets
 from cohortlab.operators.strata import fold_moments, rank_per_training_split
 from cohortlab.operators.vectors import has_a_score, narrowed, stored_examples
@@ -59,9 +60,10 @@ def _predict_splits(spark: SparkSession, predict: Callable[[Split], DataFrame],
 def held_out_predictions(folded: Examples, n_folds: int, n_trees: int) -> DataFrame:
     """Every example with the prediction of a model trained on the other folds only."""
     require_filled_folds(folded.frame, n_folds)
+    rows = fitting_rows(folded, "fold")
 
     def predict(fold: int) -> DataFrame:
-        classifier = Classifier.train(folded.where(F.expr(f"fold != {fold}")), n_trees)
+        classifier = Classifier.fit(rows.where(f"fold != {fold}"), n_trees)
         return classifier.predict(folded.frame.where(f"fold = {fold}"))
 
     return _predict_splits(folded.frame.sparkSession, predict, range(n_folds))

@@ -1,11 +1,13 @@
 """The queries that fit models: exact where they count or sum, and near an independent fit where they predict."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from cohortlab.jobs import workflows
-from cohortlab.models import fitting
+from cohortlab.models import fitting, validation
 from cohortlab.models.boosting import Classifier
 from cohortlab.plans import arrivals, common_sql, modelling
 from cohortlab.plans.common_sql import CATALOGUE, LABELED
@@ -125,6 +127,16 @@ def test_held_out_predictions_come_from_the_other_folds(answer, examples):
         assert_agrees(rows, boosted_predictions(examples[~inside], examples[inside], 10).groupby("line_text").first())
 
 
+def test_folds_share_one_preparation_and_fit_as_they_would_alone(spark, odd_study):
+    training = TrainingFiles.read(spark, Study(spark, odd_study).table("training_lines")).examples
+    folded = validation.with_folds(training, "line_text", 3)
+    with patch.object(fitting, "materialize", wraps=fitting.materialize) as prepared:
+        together = validation.held_out_predictions(folded, 3, 10).where("fold = 0")
+    alone = Classifier.train(folded.where(folded.frame.fold != 0), 10).predict(folded.frame.where("fold = 0"))
+    found, expected = (dict(rows.select("line_text", "case_probability").collect()) for rows in (together, alone))
+    assert prepared.call_count == 1 and found == pytest.approx(expected)
+
+
 def test_cross_validation_counts_the_held_out_predictions(answer, examples):
     rows, predictions = answer("cross_validate_model").set_index("fold"), answer("held_out_predictions")
     right = predictions[predictions.prediction == predictions.label].groupby("fold").n_lines.sum()
