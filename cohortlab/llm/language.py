@@ -12,6 +12,7 @@ too large for a task are never pruned, but dealt out by branch.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -37,6 +38,8 @@ MAX_ORDER = 6
 BRANCH_DEPTH = 2
 ABOVE_ALL_GRAMS = 2**63 - 1
 GRAMS_AT_ONCE = 2**20
+# A text may take this many bits beyond its limit, so that a word or two are not rejected for one rare letter.
+SPARE_BITS = 64
 COUNTS = Layout(lang=pa.string(), gram=pa.int64(), n=pa.int64())
 PREDICTION = Layout(lang=pa.string(), score=pa.float64(), bits=pa.float64())
 # A list of bits has an element for each language.
@@ -183,10 +186,18 @@ class LanguageModel:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Iterable[str] | None = None, *, min_score: float = 0.5
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Iterable[str] | None = None,
+    *,
+    min_score: float = 0.5,
+    max_bits_per_byte: float = math.inf,
 ) -> DataFrame:
     """The rows, with all their columns, whose text is in one of ``languages`` with a score of at least ``min_score``.
 
+    Scores only compare the learned languages, so a text in any other can score 1. To reject such texts, give
+    ``max_bits_per_byte``; at 8, a text goes if even its best language codes it longer than its plain bytes.
+
     By default every learned language is wanted. Null texts and those without a letter always go. A model that has
     learned nothing has no ground to reject any others, unless ``languages`` are named.
     """
@@ -196,7 +207,8 @@ def keep_languages(
     judged = model.identify(docs, helper)
     lang = F.col(helper)["lang"]
     is_wanted = lang.isin(list(model.languages if languages is None else languages)) & (lang != UNDETERMINED)
-    return judged.where(is_wanted & (F.col(helper)["score"] >= min_score)).drop(helper)
+    is_familiar = F.col(helper)["bits"] <= F.octet_length("text") * float(max_bits_per_byte) + SPARE_BITS
+    return judged.where(is_wanted & is_familiar & (F.col(helper)["score"] >= min_score)).drop(helper)
 
 
 def _trees(entries: pa.Table) -> dict[str, ContextTree]:

@@ -69,6 +69,13 @@ def test_texts_without_letters_and_unwanted_languages_go(spark, model):
     assert [row.doc_id for row in keep_languages(docs, model, ["aa"]).collect()] == [3]
 
 
+def test_a_limit_on_code_length_rejects_languages_that_were_never_learned(spark, model):
+    texts = ["Zo", *(prose(random.Random(60), 30, lang) for lang in SYLLABLES), "日本語の文" * 9, "ελληνικά " * 9]
+    docs = documents(spark, enumerate(texts))
+    assert keep_languages(docs, model).count() == len(texts)
+    assert sorted(row.doc_id for row in keep_languages(docs, model, max_bits_per_byte=8).collect()) == [0, 1, 2, 3]
+
+
 @pytest.mark.parametrize(("order", "broadcast_rows"), [(3, 0), (5, 300)])
 def test_trees_too_large_for_a_task_give_the_same_code_lengths(spark, monkeypatch, order, broadcast_rows):
     large = LanguageModel.train(small_table(spark, TRAINING, SCHEMA), order=order)
