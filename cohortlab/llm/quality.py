@@ -13,12 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument, require_whole_number
 from cohortlab.llm.batches import GOLDEN, Layout, eight_bytes_at, packed, runs, scrambled, values_of
-from cohortlab.llm.frames import utf8
+from cohortlab.llm.frames import load_tables, save_tables, utf8
 from cohortlab.runtime import spread
 
 # Kinds of bytes, one bit each. A word's shape is the union of its bytes' kinds.
@@ -187,6 +187,26 @@ class QualityModel:
         weights = np.round(weights / max(1, weights[-1]), 9)
         return cls(labels, weights[:-2], float(weights[-2]))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, labellers: Sequence[Labeller] = LABELLERS) -> QualityModel:
+        """The model that ``save`` wrote. Labellers are code and are not saved, so give those that taught it."""
+        settings, tables = load_tables(spark, path, weights="feature bigint, weight double")
+        if settings["labellers"] != [labeller.name for labeller in labellers]:
+            raise InvalidArgument(f"{path} was taught by the labellers {settings['labellers']}")
+        labels = LabelModel(labellers, settings["good_share"], np.array(settings["accuracies"]))
+        return cls(labels, tables["weights"].toArrow().sort_by("feature")["weight"].to_numpy(), settings["intercept"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later deliveries are scored on the same scale."""
+        settings = {
+            "labellers": [labeller.name for labeller in self.labels.labellers],
+            "good_share": self.labels.good_share,
+            "accuracies": self.labels.accuracies.tolist(),
+            "intercept": self.intercept,
+        }
+        weights = pa.table({"feature": np.arange(len(self.weights)), "weight": self.weights})
+        save_tables(path, settings, weights=spark.createDataFrame(weights))
+
     def score(self, text: Column | str) -> Column:
         """The probability that a text is good; 0 if it is null or has no words."""
         weights, intercept = self.weights, self.intercept

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from cohortlab.errors import InvalidArgument
 from cohortlab.llm.quality import ABSTAIN, LABELLERS, LabelModel, QualityModel, Words
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose
 
@@ -50,6 +51,17 @@ def test_the_scorer_separates_held_out_texts(spark):
     assert all(0 <= score <= 1 and (score == 0 or text.strip()) for _, text, score in scores)
 
 
+def test_a_saved_model_scores_alike(spark, tmp_path):
+    docs, path = documents(spark, labelled_texts(3, 40), 1), str(tmp_path / "model")
+    model = QualityModel.train(docs, n_bits=10)
+    model.save(spark, path)
+    loaded = QualityModel.load(spark, path)
+    assert all(before == after for before, after in docs.select(model.score("text"), loaded.score("text")).collect())
+    assert np.array_equal(loaded.labels.accuracies, model.labels.accuracies)
+    with pytest.raises(InvalidArgument, match="labellers"):
+        QualityModel.load(spark, path, LABELLERS[:3])
+
+
 def test_without_examples_every_text_scores_one_half(spark):
     model = QualityModel.train(documents(spark, []))
     assert documents(spark, [(1, "a few words")]).select(model.score("text")).first()[0] == 0.5
