@@ -7,6 +7,9 @@ Items are partitioned by size, and each partition has its own length of MinHash
 one or two more than its largest item may miss. A document that contains the item must therefore have some of the
 sketch, so no match is lost. A document's own sketch is every hash up to the greatest that occurs in the sketches of the
 partitions small enough to fit in it. Candidates are then verified on the shingles themselves.
+
+Benchmarks repeat themselves, which would multiply the hits. So items with equal *sets* of shingles are searched for
+once, and a sketch takes the stock phrases of a template only after all of its item's other shingles.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ LETTERS_AND_DIGITS = r"[\p{L}\p{M}\p{N}]+"
 SIZE_RATIO = 1.5
 # A candidate has at least this many of a sketch's hashes, so one stock phrase does not make a candidate.
 MIN_HITS = 2
+# A shingle that more distinct items than this share is a stock phrase.
+STOCK_ITEMS = 16
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -37,34 +42,48 @@ def find_contamination(docs: DataFrame, items: DataFrame, *, width: int = 5, thr
     ``containment``. Null texts and those of fewer than ``width`` words have no shingles and match nothing. Rows of one
     id are one document or item, and rows without id are left out.
     """
+    sets = _shingle_sets(items, width)
+    found = _contained_sets(docs, sets, width, threshold)
+    pairs = join_lookup(found, sets.drop("shingles"), ["set_id"], max_rows=sets.count(), spread_by=["doc_id"])
+    return pairs.select("doc_id", "item_id", "n_shingles", "n_shared", "containment")
+
+
+def decontaminate(docs: DataFrame, items: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows, with all their columns, of the documents in which ``find_contamination`` finds no item."""
+    found = materialize(_contained_sets(docs, _shingle_sets(items, width), width, threshold).select("doc_id"))
+    return _matching(identified(docs), found, "left_anti")
+
+
+def _shingle_sets(items: DataFrame, width: int) -> DataFrame:
+    """Each ``item_id`` with its distinct ``shingles`` and their digest, the ``set_id``."""
     require_whole_number("width", width, 1)
+    listed = items.where("item_id IS NOT NULL").select("item_id", F.explode(_shingles(width, _with_hash)).alias("each"))
+    sets = listed.distinct().groupBy("item_id").agg(F.sort_array(F.collect_list("each")).alias("shingles"))
+    return materialize(sets.withColumn("set_id", F.unhex(F.sha2(F.array_join("shingles.shingle", "\n"), 256))))
+
+
+def _contained_sets(docs: DataFrame, sets: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The result of ``find_contamination`` with a ``set_id`` in place of all its items."""
     if not 0 < threshold <= 1:
         raise InvalidArgument(f"threshold must be above 0 and at most 1, not {threshold!r}")
     texts = identified(docs).select("doc_id", "text")
-    shingles = items.where(F.col("item_id").isNotNull()).select("item_id", F.inline(_shingles(width, _with_hash)))
-    shingles = materialize(shingles.distinct())
+    shingles = materialize(sets.dropDuplicates(["set_id"]).select("set_id", F.inline("shingles")))
     n_item_shingles, n_bytes = shingles.selectExpr("count(*)", "sum(octet_length(shingle))").first()
-    candidates = materialize(_candidates(texts, _sketches(shingles, threshold), width))
+    candidates = materialize(_candidates(texts, _sketches(shingles, n_item_shingles, threshold), width))
 
     if can_broadcast_bytes(n_bytes or 0):
-        wanted = join_lookup(candidates, shingles, ["item_id"], max_rows=n_item_shingles, spread_by=["doc_id"])
+        wanted = join_lookup(candidates, shingles, ["set_id"], max_rows=n_item_shingles, spread_by=["doc_id"])
     else:
-        wanted = join_salted(candidates, shingles, ["item_id"], spread_by=["doc_id"])
+        wanted = join_salted(candidates, shingles, ["set_id"], spread_by=["doc_id"])
     held = _matching(texts, candidates, "left_semi").select("doc_id", F.inline(_shingles(width, _with_hash)))
     if can_broadcast(n_item_shingles):
         held = held.join(F.broadcast(shingles.select("hash")), "hash", "left_semi")
     shared = wanted.join(held.select("doc_id", "shingle").distinct(), ["doc_id", "shingle"], "left_semi")
-    counted = shared.groupBy("doc_id", "item_id", "n_shingles").agg(F.count("*").alias("n_shared"))
+    counted = shared.groupBy("doc_id", "set_id", "n_shingles").agg(F.count("*").alias("n_shared"))
     measured = counted.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
     return measured.where(F.col("containment") >= threshold)
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, *, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows, with all their columns, of the documents in which ``find_contamination`` finds no item."""
-    found = materialize(find_contamination(docs, items, width=width, threshold=threshold).select("doc_id"))
-    return _matching(identified(docs), found, "left_anti")
-
-
 def _matching(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Filter documents by a stored list of ids, without moving any text if the list is short."""
     ids = found.select("doc_id").distinct()
@@ -85,20 +104,23 @@ def _with_hash(*words: Column) -> Column:
     return F.struct(F.concat_ws(" ", *words).alias("shingle"), F.xxhash64(*words).alias("hash"))
 
 
-def _sketches(shingles: DataFrame, threshold: float) -> DataFrame:
-    """One row per hash of each item's sketch, with the item's partition and the hits that a candidate needs."""
+def _sketches(shingles: DataFrame, n_rows: int, threshold: float) -> DataFrame:
+    """One row per hash of each set's sketch, with the set's partition and the hits that a candidate needs."""
 
     def needed(n_shingles: Column) -> Column:
         return F.ceil(n_shingles * threshold - 1e-9)
 
-    by_item = shingles.groupBy("item_id").agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
+    stock = shingles.groupBy("hash").agg(F.count("*").alias("n_sets")).where(F.col("n_sets") > STOCK_ITEMS)
+    marked = join_lookup(shingles, stock, ["hash"], max_rows=n_rows // STOCK_ITEMS, spread_by=["set_id"], how="left")
+    # The other shingles have a null count, which sorts first.
+    by_set = marked.groupBy("set_id").agg(F.expr("sort_array(collect_list(struct(n_sets, hash))).hash AS hashes"))
     size = F.size("hashes").cast("long")
     partition = F.floor(F.log(SIZE_RATIO, size))
     largest = F.floor(F.pow(F.lit(SIZE_RATIO), partition + 1))
     length = F.least(size, largest - needed(largest) + MIN_HITS)
     return materialize(
-        by_item.select(
-            "item_id",
+        by_set.select(
+            "set_id",
             partition.alias("partition"),
             size.alias("n_shingles"),
             needed(size).alias("min_shared"),
@@ -109,7 +131,7 @@ def _sketches(shingles: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
-    """The ``doc_id`` and ``item_id`` whose sketches share enough hashes."""
+    """The ``doc_id`` and ``set_id`` whose sketches share enough hashes."""
     partitions = sketches.groupBy("partition").agg(F.min("min_shared"), F.max("hash"), F.count("*")).collect()
     ceilings = [F.when(F.size("hashes") >= min_shared, ceiling) for _, min_shared, ceiling, _ in partitions]
     no_ceiling = F.lit(None).cast("long")
@@ -118,5 +140,5 @@ def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     sketched = hashed.select("doc_id", "ceiling", F.explode_outer("hashes").alias("hash")).where("hash <= ceiling")
     n_hashes = sum(n_rows for *_, n_rows in partitions)
     hits = join_lookup(sketched, sketches, ["hash"], max_rows=n_hashes, spread_by=["doc_id"])
-    pairs = hits.groupBy("doc_id", "item_id", "n_shingles", "min_hits").agg(F.size(F.collect_set("slot")).alias("hits"))
-    return pairs.where("hits >= min_hits").select("doc_id", "item_id", "n_shingles")
+    pairs = hits.groupBy("doc_id", "set_id", "n_shingles", "min_hits").agg(F.size(F.collect_set("slot")).alias("hits"))
+    return pairs.where("hits >= min_hits").select("doc_id", "set_id", "n_shingles")

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from cohortlab.llm import decontamination
 from cohortlab.llm.decontamination import decontaminate, find_contamination
 from cohortlab.runtime import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, has_clashes_unchanged, prose
@@ -46,6 +47,24 @@ def test_found_pairs_equal_brute_force(spark, request, plan):
     assert any(row[4] == 0.8 for row in expected)
 
 
+def test_a_shared_template_and_copied_items_add_no_candidates(spark, monkeypatch):
+    rng = random.Random(1)
+    template = prose(rng, 25)
+    questions = [f"{template} {prose(rng, 25)}" for _ in range(40)]
+    items = list(enumerate(questions + questions[:1] * 30))
+    rows = list(enumerate([questions[0], *(f"{template} {prose(rng, 60)}" for _ in range(50))]))
+    counts, candidates = [], decontamination._candidates
+
+    def counted(*arguments):
+        counts.append((pairs := candidates(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_candidates", counted)
+    found = find_contamination(documents(spark, rows), small_table(spark, items, ITEMS_SCHEMA)).collect()
+    assert sorted(row[:2] for row in found) == [(0, item_id) for item_id in (0, *range(40, 70))]
+    assert counts == [1]
+
+
 def test_only_contaminated_documents_go(spark):
     item = "which made-up answer belongs to this made-up question"
     docs = documents(spark, [(1, f"Quiz: {item}?"), (2, "which made-up answer belongs elsewhere"), (3, None)])
