@@ -54,6 +54,8 @@ ORIGIN = np.dtype([("doc_id", np.int64), ("block", np.int64), ("shift", np.int64
 PLACE_BYTES = 512
 # A run of one byte or word is induced one step at a time, so longer stretches are sent in parts.
 STRETCH_WINDOWS = 128
+# A shard holds back at most this many stretches of a route while it waits to see whether they need sorting.
+MAX_WAITING = 1024
 NO_ANCHOR = np.uint64(2**64 - 1)
 NO_ROUTE = -1
 SEPARATOR, FIRST_BYTE = 1, 2
@@ -225,17 +227,17 @@ class _Finder:
         text, owners, origins = Tape(self.space, np.int16), Tape(self.space, np.int32), Tape(self.space, ORIGIN)
 
         def load_all_but_copies() -> Iterator[tuple[int, int, int]]:
-            for content, equals in groupby(rows_of(batches), itemgetter(1)):
-                first_id = None
-                for _, _, doc_id, block, start, n_bytes in equals:
-                    first_id = doc_id if first_id is None else first_id
-                    if content is None or doc_id > first_id:
-                        yield block, start, n_bytes
-                    else:
-                        owners.append(np.full(n_bytes + 1, origins.length, np.int32))
-                        origins.append([(doc_id, block, start - text.length, text.length + n_bytes)])
-                        text.append(np.frombuffer(content, np.uint8) + np.int16(FIRST_BYTE))
-                        text.append([SEPARATOR])
+            for group in packed(_sifted(rows_of(batches)), itemgetter(5), self.space.step):
+                yield from (stretch[3:] for stretch in group if stretch[1] is None)
+                if originals := [stretch for stretch in group if stretch[1] is not None]:
+                    _, contents, doc_ids, blocks, starts, sizes = zip(*originals)
+                    slots = np.add(sizes, 1)
+                    ends = text.length + np.cumsum(slots) - 1
+                    symbols = np.frombuffer(b" ".join([*contents, b""]), np.uint8) + np.int16(FIRST_BYTE)
+                    symbols[ends - text.length] = SEPARATOR
+                    owners.append((origins.length + np.arange(len(slots))).repeat(slots))
+                    origins.append(np.rec.fromarrays([doc_ids, blocks, starts - (ends - sizes), ends], ORIGIN))
+                    text.append(symbols)
 
         yield from SPANS.batches(load_all_but_copies())
         if origins.length:
@@ -291,6 +293,29 @@ def _combined(stretches: Iterable[Stretch]) -> Iterator[Stretch]:
         yield block + start, None, doc_id, block, start, end - start
 
 
+def _sifted(stretches: Iterable[Stretch]) -> Iterator[Stretch]:
+    """A shard's stretches, with the text taken from every copy of a smaller id's stretch.
+
+    If the remaining stretches of a route all have one id, none can repeat another, and they are left out.
+    """
+    for route, in_route in groupby(stretches, itemgetter(0)):
+        waiting: list[Stretch] = []
+        needs_sorting = False
+        for text, equals in groupby(in_route, itemgetter(1)):
+            least_id = None
+            for stretch in equals:
+                doc_id = stretch[2]
+                least_id = doc_id if least_id is None else least_id
+                if text is None or doc_id > least_id:
+                    yield route, None, *stretch[2:]
+                    continue
+                waiting.append(stretch)
+                needs_sorting = needs_sorting or doc_id != waiting[0][2] or len(waiting) > MAX_WAITING
+                if needs_sorting:
+                    yield from waiting
+                    waiting.clear()
+
+
 def _route_shared_anchors(bucket: pa.Table) -> pa.Table:
     """For each block, those of its anchors in one bucket that several documents have, with their routes."""
     bucket = bucket.sort_by("block")

@@ -102,5 +102,16 @@ def test_a_passage_in_every_document_is_spread_over_the_shards(spark, monkeypatc
     assert max(loads) < sum(loads) / 8
 
 
+def test_only_routes_with_originals_of_several_ids_are_sorted(monkeypatch):
+    rows = [(1, b"aa", 5), (1, b"aa", 6), (1, b"bb", 5), (2, b"cc", 5), (2, b"cd", 5), (2, b"dd", 7), (3, None, 8)]
+
+    def sifted():
+        return [stretch[:3] for stretch in substring_dedup._sifted((*row, 0, 0, 2) for row in rows)]
+
+    assert sifted() == [(1, None, 6), *rows[3:]]
+    monkeypatch.setattr(substring_dedup, "MAX_WAITING", 1)
+    assert sifted() == [(1, None, 6), rows[0], *rows[2:]]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
