@@ -8,7 +8,7 @@ cannot be repeated should reach none:
 2. The blocks exchange their distinct anchors. An anchor that several documents have gets a *route*: the place where it
    was first seen. The anchors along a copied passage thus share a route.
 3. Blocks cut out *stretches*, the runs of windows with one route, and send them to the route's shard. A route with too
-   much text is dealt out window by window instead.
+   much text first loses its equal stretches, and the rest is dealt out window by window.
 4. Each shard builds its suffix array by external induced sorting and reports the windows that a smaller id has too.
 """
 
@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.errors import require_whole_number
-from cohortlab.joins import join_lookup
+from cohortlab.joins import join_lookup, join_salted
 from cohortlab.llm.batches import GOLDEN, Layout, eight_bytes_at, numbers_in, packed, rows_of, runs, scrambled
-from cohortlab.llm.frames import identified, stored, utf8
+from cohortlab.llm.frames import identified, shuffle_partitions, stored, utf8
 from cohortlab.llm.induced_sorting import suffix_array
 from cohortlab.llm.spilling import STEP, Tape, Workspace
 from cohortlab.runtime import materialize, spread
@@ -56,6 +56,8 @@ PLACE_BYTES = 512
 STRETCH_WINDOWS = 128
 # A shard holds back at most this many stretches of a route while it waits to see whether they need sorting.
 MAX_WAITING = 1024
+# However small the corpus, a route of no more bytes than this is not worth splitting for the sake of even tasks.
+SMALL_ROUTE_BYTES = 2**17
 NO_ANCHOR = np.uint64(2**64 - 1)
 NO_ROUTE = -1
 SEPARATOR, FIRST_BYTE = 1, 2
@@ -102,20 +104,34 @@ def remove_repeats(
 
 
 def _into_shards(stretches: DataFrame, finder: _Finder, shard_bytes: int) -> DataFrame:
-    """One partition per shard. Routes whose distinct stretches would overfill a shard are split into windows."""
-    distinct = stretches.select("route", F.xxhash64("text"), F.length("text").alias("size")).dropna().distinct()
-    loads = materialize(distinct.groupBy("route").agg(F.sum("size").alias("size")))
-    is_hot = F.col("size") > shard_bytes // 2
+    """One partition per shard. Routes of over half a shard, or twice a task's even share, are split into windows."""
+    spark = stretches.sparkSession
+    sized = stretches.select("route", F.xxhash64("text").alias("hash"), F.length("text").alias("size")).dropna()
+    by_route = sized.groupBy(sized.columns).count().groupBy("route")
+    loads = materialize(by_route.agg(F.sum("size").alias("size"), F.expr("sum(size * count) AS with_copies")))
+    even_share = (loads.agg(F.sum("with_copies")).first()[0] or 0) // shuffle_partitions(spark)
+    is_hot = F.col("with_copies") > min(shard_bytes // 2, max(2 * even_share, SMALL_ROUTE_BYTES))
     after_split = F.when(is_hot, F.col("size") * finder.min_bytes / 2).otherwise(F.col("size"))
     total, n_hot = loads.agg(F.sum(after_split), F.count_if(is_hot)).first()
     if n_hot:
         hot = loads.where(is_hot).select("route", F.lit(True).alias("is_hot"))
         marked = join_lookup(stretches, hot, ["route"], max_rows=n_hot, spread_by=["block"], how="left")
         to_split = F.col("is_hot").isNotNull() & F.col("text").isNotNull()
-        windows = marked.where(to_split).drop("is_hot").mapInArrow(finder.split, STRETCHES.spark)
-        stretches = marked.where(~to_split).drop("is_hot").union(windows)
-    cores = stretches.sparkSession.sparkContext.defaultParallelism
-    return stretches.repartition(max(cores, math.ceil((total or 0) / shard_bytes)), "route")
+        crowded = materialize(_combined_across_blocks(marked.where(to_split)))
+        windows = crowded.where("text IS NOT NULL").mapInArrow(finder.split, STRETCHES.spark)
+        stretches = marked.where(~to_split).drop("is_hot").union(crowded.where("text IS NULL")).union(windows)
+    n_shards = max(spark.sparkContext.defaultParallelism, math.ceil((total or 0) / shard_bytes))
+    return stretches.repartition(n_shards, "route")
+
+
+def _combined_across_blocks(stretches: DataFrame) -> DataFrame:
+    """Of equal stretches, only those of the smallest id keep their text and route. No task gets all the copies."""
+    least_ids = stretches.groupBy("text").agg(F.min("doc_id").alias("least_id"))
+    is_original = F.col("doc_id") == F.col("least_id")
+    route = F.when(is_original, F.col("route")).otherwise(F.xxhash64("block", "start"))
+    compared = join_salted(stretches, least_ids, ["text"], spread_by=["block"])
+    combined = compared.withColumns({"route": route, "text": F.when(is_original, F.col("text"))})
+    return combined.select(STRETCHES.arrow.names)
 
 
 def _pack(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

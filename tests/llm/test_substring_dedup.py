@@ -86,22 +86,35 @@ def test_removed_bytes_equal_brute_force(spark, min_bytes, sizes):
     assert collected(remove_repeats(documents(spark, rows), min_bytes, **sizes)) == brute_force(rows, min_bytes)
 
 
-def test_a_passage_in_every_document_is_spread_over_the_shards(spark, monkeypatch):
-    rng = random.Random(1)
-    passage = prose(rng, 30)[:70]
-    rows = [(doc_id, prose(rng, 6) + passage + prose(rng, 6)) for doc_id in range(150)]
-    loads, into_shards = [], substring_dedup._into_shards
+@pytest.fixture
+def loads(monkeypatch):
+    """Receives the bytes of text that each shard gets."""
+    found, into_shards = [], substring_dedup._into_shards
 
     def measured(*arguments):
         shards = into_shards(*arguments)
-        loads.extend(row[1] for row in shards.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text"))).collect())
+        sizes = shards.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")))
+        found.extend(size or 0 for _, size in sizes.collect())
         return shards
 
     monkeypatch.setattr(substring_dedup, "_into_shards", measured)
+    return found
+
+
+def test_a_passage_in_every_document_is_spread_over_the_shards(spark, loads):
+    rng = random.Random(1)
+    passage = prose(rng, 30)[:70]
+    rows = [(doc_id, prose(rng, 6) + passage + prose(rng, 6)) for doc_id in range(150)]
     assert collected(remove_repeats(documents(spark, rows), shard_bytes=20_000)) == brute_force(rows, 50)
     assert max(loads) < sum(loads) / 8
 
 
+def test_a_copy_in_every_block_does_not_overfill_a_shard(spark, loads):
+    rows = list(enumerate([prose(random.Random(2), 40)[:100]] * 200))
+    assert collected(remove_repeats(documents(spark, rows), block_bytes=100, shard_bytes=4000)) == brute_force(rows, 50)
+    assert max(loads) < 4000
+
+
 def test_only_routes_with_originals_of_several_ids_are_sorted(monkeypatch):
     rows = [(1, b"aa", 5), (1, b"aa", 6), (1, b"bb", 5), (2, b"cc", 5), (2, b"cd", 5), (2, b"dd", 7), (3, None, 8)]
 
