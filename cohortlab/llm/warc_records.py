@@ -6,12 +6,14 @@ import gzip
 import re
 import struct
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO
 
 END_OF_HEAD = b"\r\n\r\n"
 MAX_HEAD_BYTES = 2**26
 READ_BYTES = 2**12
+SEARCH_BYTES = 2**18
 # A gzip header whose extra field "sl", for skip length, gives the member's size and that of its content.
 MEMBER_HEADER = "<16sII"
 MEMBER_HEADER_BYTES = struct.calcsize(MEMBER_HEADER)
@@ -66,17 +68,48 @@ def _join_chunks(body: bytes) -> bytes:
 
 
 class RecordStream:
-    """Steps through the records of a file. After each ``read_head``, either read or skip the record's block."""
+    """Steps through the records of a file from ``start``. After each header, read or skip the record's block."""
 
-    def __init__(self, file: BinaryIO, size: int) -> None:
+    def __init__(self, file: BinaryIO, size: int, start: int = 0) -> None:
         self._file, self._size = file, size
         self._is_zipped = file.read(2) == MEMBER_PREFIX[:2]
-        file.seek(0)
+        file.seek(start)
         self._buffer = bytearray()
         self._inflater = None
+        self._member_start, self._n_unpacked = start, 0
         # Where the current gzip member ends and how much of its content is still packed, if it tells.
         self._member_end, self._still_packed = 0, None
 
+    def heads(self, end: int) -> Iterator[dict[str, str]]:
+        """The header of every record before the first whose ``next_offset`` is at least ``end``."""
+        while (offset := self.next_offset()) is None or offset < min(end, self._size):
+            yield self.read_head()
+
+    def next_offset(self) -> int | None:
+        """Where the next record starts, or else the file's size. None if the record starts inside a gzip member."""
+        while not (rest := self._buffer.lstrip(b"\r\n")):
+            self._buffer.clear()
+            if not self._fill(1024):
+                return self._size
+        self._buffer = rest
+        if not self._is_zipped:
+            return self._file.tell() - len(rest)
+        return self._member_start if self._n_unpacked == len(rest) else None
+
+    def find_record(self, start: int, end: int) -> int | None:
+        """Move to the first offset in a range at which a header can be read. That may be inside a payload."""
+        marker = MEMBER_PREFIX[:3] if self._is_zipped else b"WARC/"
+        for first in range(start, min(end, self._size), SEARCH_BYTES):
+            self._file.seek(first)
+            searched = self._file.read(min(SEARCH_BYTES, end - first) + len(marker) - 1)
+            for offset in (first + match.start() for match in re.finditer(re.escape(marker), searched)):
+                with suppress(CorruptArchive):
+                    self._restart(offset)
+                    if self.read_head():
+                        self._restart(offset)
+                        return offset
+        return None
+
     def read_head(self) -> dict[str, str] | None:
         """The next record's header fields; None at the end of the file."""
         while True:
@@ -115,6 +148,10 @@ class RecordStream:
                 raise CorruptArchive("the file ends inside a record")
         del self._buffer[:length]
 
+    def _restart(self, offset: int) -> None:
+        self._buffer.clear()
+        self._jump(offset)
+
     def _jump(self, offset: int) -> None:
         if offset > self._size:
             raise CorruptArchive("the file ends inside a record")
@@ -135,6 +172,7 @@ class RecordStream:
                 if not packed:
                     break
                 self._inflater, self._still_packed = zlib.decompressobj(wbits=31), None
+                self._member_start, self._n_unpacked = start, 0
                 if len(packed) >= MEMBER_HEADER_BYTES and packed[3] & 4 and packed[10:16] == MEMBER_PREFIX[10:]:
                     _, member_size, self._still_packed = struct.unpack_from(MEMBER_HEADER, packed)
                     self._member_end = start + max(member_size, MEMBER_HEADER_BYTES)
@@ -144,6 +182,7 @@ class RecordStream:
                 data = self._inflater.decompress(packed, wanted)
             except zlib.error as error:
                 raise CorruptArchive(str(error)) from error
+            self._n_unpacked += len(data)
             if self._still_packed is not None:
                 self._still_packed -= len(data)
             if self._inflater.eof:

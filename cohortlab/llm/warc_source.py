@@ -1,29 +1,29 @@
 """A Spark data source for web archives: ``*.warc`` and ``*.warc.gz`` files on any file system that PyArrow opens.
 
-Reading plans partitions of whole files and takes over the filters on header columns. It parses a record's header first,
-and passes over the block undecoded unless the record is wanted.
+Reading plans partitions of files, or of pieces of very large ones, and takes over the filters on header columns. It
+parses a record's header first, and passes over the block undecoded unless the record is wanted.
 """
 
 from __future__ import annotations
 
-import io
 import json
 import operator
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab import filesystem
+from cohortlab.errors import require_whole_number
 from cohortlab.llm.batches import Layout, packed, rows_of
+from cohortlab.llm.warc_files import BUFFER_BYTES, FILE_START, find_cuts, list_archives, open_archive
 from cohortlab.llm.warc_records import CorruptArchive, RecordStream, decode_http, encode_record
 from cohortlab.task_files import locate
 
@@ -47,8 +47,6 @@ COMPARISONS = {
     ds.StringContains: operator.contains,
     ds.In: lambda value, choices: value in choices or (None if None in choices else False),
 }
-SUFFIXES = (".warc", ".warc.gz")
-BUFFER_BYTES = 2**18
 
 
 def read_warc(
@@ -68,12 +66,18 @@ def read_warc(
     An HTTP message's payload is its decoded body. Without ``payloads`` no block is decoded, and they are null. A
     corrupt file is an error, or with ``ignore_corrupt`` gives the records before the damage.
 
+    A file that would keep one task busy long after the others is read in pieces of about ``partition_bytes``, with the
+    same rows. Finding its cuts takes a Spark job now. A damaged payload that is ignored then ends only its own piece.
+
     Only conditions on header columns that are given here reach the reader. Spark 4.1 applies the filters last pushed
     into a Python source to all its later scans, so filters added to the result are kept from being pushed.
     """
+    require_whole_number("partition_bytes", partition_bytes, 1)
     register(spark)
+    location = filesystem.qualified(spark, path)
     records = spark.read.format(WarcSource.name()).load(
-        filesystem.qualified(spark, path),
+        location,
+        cuts=json.dumps(find_cuts(spark, location, partition_bytes)),
         header_columns=json.dumps(dict(header_columns or {})),
         payloads=payloads,
         ignore_corrupt=ignore_corrupt,
@@ -125,6 +129,16 @@ class WarcSource(ds.DataSource):
         return WarcWriter(self.options)
 
 
+class _Piece(NamedTuple):
+    """The records between two offsets of a file of ``size`` bytes."""
+
+    path: str
+    size: int
+    start: int
+    end: int
+    records_before: int
+
+
 class WarcReader(ds.DataSourceReader):
     """Plans and reads one scan."""
 
@@ -148,19 +162,19 @@ class WarcReader(ds.DataSourceReader):
         return [condition for condition in filters if not self._is_on_header(condition)]
 
     def partitions(self) -> Sequence[ds.InputPartition]:
-        """Groups of whole files. A payload may itself look like records, so no file can safely be entered midway."""
-        system, root = locate(self._options["path"])
-        found = [system.get_file_info(root)]
-        if not found[0].is_file:
-            listed = system.get_file_info(fs.FileSelector(root, recursive=True))
-            found = [each for each in listed if each.is_file and each.base_name.endswith(SUFFIXES)]
-        files = sorted(((each.size, each.path) for each in found), reverse=True)
+        """Groups of pieces. A file is one piece unless the option ``cuts`` tells where it can be entered midway."""
+        files, cuts = list_archives(self._options["path"]), json.loads(self._options.get("cuts", "{}"))
+        pieces = []
+        for size, path in files:
+            starts, records_before = zip(*cuts.get(path, [FILE_START]))
+            pieces += (_Piece(path, size, *bounds) for bounds in zip(starts, [*starts[1:], size], records_before))
         even_share = sum(size for size, _ in files) // int(self._options.get("min_partitions", 1))
         limit = min(int(self._options.get("partition_bytes", 2**27)), even_share // 2)
-        return [ds.InputPartition(group) for group in list(packed(files, operator.itemgetter(0), limit)) or [[]]]
+        groups = list(packed(pieces, lambda piece: piece.end - piece.start, limit))
+        return [ds.InputPartition(group) for group in groups or [[]]]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
-        return self.layout.batches(chain.from_iterable(self._read_file(*file) for file in partition.value))
+        return self.layout.batches(chain.from_iterable(map(self._read_piece, partition.value)))
 
     def _is_on_header(self, condition: ds.Filter) -> bool:
         if isinstance(condition, ds.Not):
@@ -168,18 +182,17 @@ class WarcReader(ds.DataSourceReader):
         is_known = type(condition) in (*COMPARISONS, ds.IsNull, ds.IsNotNull, ds.EqualNullSafe)
         return is_known and ".".join(condition.attribute) in (*self._fields, "content_length")
 
-    def _read_file(self, size: int, path: str) -> Iterator[tuple]:
-        system, _ = locate(self._options["path"])
-        with io.BufferedReader(system.open_input_file(path), BUFFER_BYTES) as file:
+    def _read_piece(self, piece: _Piece) -> Iterator[tuple]:
+        with open_archive(self._options["path"], piece.path, piece.size, piece.start) as stream:
             try:
-                yield from self._read_records(RecordStream(file, size), path)
+                yield from self._read_records(stream, piece)
             except CorruptArchive as error:
                 if self._options.get("ignore_corrupt", "false").lower() != "true":
-                    raise CorruptArchive(f"{path}: {error}") from error
+                    raise CorruptArchive(f"{piece.path}: {error}") from error
 
-    def _read_records(self, stream: RecordStream, path: str) -> Iterator[tuple]:
+    def _read_records(self, stream: RecordStream, piece: _Piece) -> Iterator[tuple]:
         wants_payloads = self._options.get("payloads", "true").lower() == "true"
-        for record_no, headers in enumerate(iter(stream.read_head, None), 1):
+        for record_no, headers in enumerate(stream.heads(piece.end), piece.records_before + 1):
             row: dict[str, Any] = {column: headers.get(field) for column, field in self._fields.items()}
             row["content_length"] = length = int(headers["content-length"])
             is_wanted = all(_holds(condition, row) for condition in self._filters)
@@ -191,7 +204,7 @@ class WarcReader(ds.DataSourceReader):
             else:
                 stream.skip_block(length)
             if is_wanted:
-                yield *row.values(), list(headers.items()), status, payload, path, record_no
+                yield *row.values(), list(headers.items()), status, payload, piece.path, record_no
 
 
 @dataclass

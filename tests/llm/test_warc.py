@@ -110,6 +110,33 @@ def test_corrupt_files_are_errors_unless_ignored_and_drafts_are_never_read(spark
         read_warc(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_dominant_file_is_read_in_pieces_even_if_its_payloads_are_archives(spark, tmp_path, layout):
+    rng, inner = random.Random(1), encode_record({"No": "inner"}, b"not a record of this file", 3) * 40
+    blocks = [rng.choice([inner, gzip.decompress(inner), b"", rng.randbytes(3000)]) for _ in range(40)]
+    blocks.insert(9, rng.randbytes(50_000))
+    # Level 0 leaves the inner records visible among the file's bytes.
+    members = [encode_record({"No": str(no)}, block, 0) for no, block in enumerate(blocks)]
+    plain = list(map(gzip.decompress, members))
+    parts = {
+        "members with lengths": members,
+        "members without": [gzip.compress(b"".join(plain[at : at + 2]), 0) for at in range(0, len(plain), 2)],
+        "one member": [gzip.compress(b"".join(plain), 0)],
+        "plain": plain,
+    }
+    (tmp_path / "large.warc").write_bytes(b"".join(parts[layout]))
+    records = read_warc(spark, str(tmp_path), partition_bytes=20_000)
+    rows = sorted(records.select("record_no", "payload", F.spark_partition_id()).collect())
+    assert [row[:2] for row in rows] == list(enumerate(blocks, 1))
+    n_tasks = len({row[2] for row in rows})
+    assert n_tasks == 1 if layout == "one member" else n_tasks > 2
+
+
+def test_a_dominant_file_that_is_cut_short_gives_the_records_before_the_damage(spark, tmp_path):
+    (tmp_path / "cut.warc").write_bytes((LAYOUTS["plain"] * 4)[:-40_000])
+    assert read_warc(spark, str(tmp_path), ignore_corrupt=True, partition_bytes=60_000).count() == 17
+
+
 def test_pages_survive_a_round_trip(spark, tmp_path):
     htmls = [*ODD_TEXTS, None, *["é" * 50] * 3, *["a" * 99] * 2, LIKE_A_RECORD * 4]
     htmls += [prose(random.Random(0), 200_000)] * 2
