@@ -22,8 +22,8 @@ from cohortlab.runtime import build_session, spread
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that fit no learned language better than all others together."""
-    return keep_languages(spread(docs), LanguageModel.train(docs.where(~is_held_out())))
+    """Drop the documents that have no letter, that no learned language compresses, or that none fits clearly best."""
+    return keep_languages(spread(docs), LanguageModel.train(docs.where(~is_held_out())), max_bits_per_byte=8)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
