@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, fields
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -29,6 +30,8 @@ from cohortlab.llm.batches import Layout, rows_of
 from cohortlab.llm.frames import with_prefix_sums
 from cohortlab.runtime import materialize, spread
 
+Flatten = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple]]
+
 BEGIN = "<s>"
 ASSISTANT = "assistant"
 MARKERS = {"system": ("[SYSTEM]", "[/SYSTEM]"), "user": ("[INST]", "[/INST]"), ASSISTANT: ("[ANSWER]", "</s>")}
@@ -39,22 +42,24 @@ TURN_STRINGS = (BEGIN, ROLE, ROLE_END, TURN_END, *(marker for pair in MARKERS.va
 CONTROL_STRINGS = (*TURN_STRINGS, *PLACEHOLDERS.values())
 # About what the markers add to a turn's length.
 MARKER_CHARS = 16
+# A task sorts this much text in memory, and formats it in a few seconds.
+CHARS_PER_TASK = 2**25
 
 _TO_ESCAPE = re.compile("|".join(rf"{re.escape(text[0])}\\*{re.escape(text[1:])}" for text in CONTROL_STRINGS))
 _ESCAPED = re.compile("|".join(rf"{re.escape(text[0])}\\+{re.escape(text[1:])}" for text in CONTROL_STRINGS))
 _TURN_STRING = re.compile(f"({'|'.join(map(re.escape, TURN_STRINGS))})")
 
-# The pattern that cuts text into pieces for byte-level BPE vocabularies.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern that cuts text into pieces for byte-level BPE vocabularies. The group changes no match, but lets the
+# tokenizer try all choices without look-ahead at once, instead of backtracking through them.
+PIECES = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 # The tokenizer overflows its stack on huge pieces, so long texts go to it in parts that end before a space if they can.
 _TOKENIZER_PART = re.compile(r".{1,8192}(?:\Z|(?<=\S)(?= ))|.{8192}", re.DOTALL)
 
 PARTS_TYPE = "array<struct<kind string, text string, uri string, width int, height int, seconds double, pages int>>"
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-ATTACHMENTS = pa.list_(
-    pa.struct({"kind": pa.string(), "uri": pa.string(), "start": pa.int64(), "n_tokens": pa.int64()})
-)
+ATTACHMENT_FIELDS = {"kind": pa.string(), "uri": pa.string(), "start": pa.int64(), "n_tokens": pa.int64()}
+ATTACHMENTS = pa.list_(pa.struct(ATTACHMENT_FIELDS))
 TURNS = Layout(
     conv_id=pa.int64(),
     turn=pa.int64(),
@@ -189,6 +194,7 @@ def format_conversations(
     assistant's texts, the ``attachments`` in order, and ``n_tokens`` with every placeholder expanded and one token per
     marker. Offsets count code points. A conversation is one row with a null ``segment_no``. One of over
     ``segment_chars`` is cut between turns into rows of about that size, whose numbers rise from 0, by as many tasks.
+    A filter on whether ``segment_no`` is null spares the work on the other kind of rows.
 
     Turns go by ``turn``, nulls last, then by role and body; repeated rows are repeated turns. Null roles and contents
     are empty, null parts are skipped, and a part of unknown kind is a document if it has a URI and else a text. Rows
@@ -197,24 +203,35 @@ def format_conversations(
     require_whole_number("segment_chars", segment_chars, 1)
     ranks = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)).read_bytes()
     numbers = (F.col(name).cast("long") for name in ("conv_id", "turn"))
-    rows = turns.where(F.col("conv_id").isNotNull()).select(*numbers, F.coalesce("role", F.lit("")), content)
-    flat = spread(rows).mapInArrow(lambda batches: TURNS.batches(_flatten(batches, ranks, costs)), TURNS.spark)
-    sizes = rows.groupBy("conv_id").agg(F.sum(_turn_chars(content)).alias("n_chars"))
-    long = materialize(sizes.where(F.col("n_chars") > segment_chars).select("conv_id"))
-    segment = ["conv_id", "segment_no"]
-    numbered = _with_segment_numbers(flat, long, segment_chars).repartition(*segment)
-    ordered = numbered.sortWithinPartitions(*segment, *_turn_order()).select(*segment, *flat.columns[2:])
-    return ordered.mapInArrow(lambda batches: SEGMENTS.batches(_assemble(batches)), SEGMENTS.spark)
+    role = F.coalesce("role", F.lit("")).alias("role")
+    rows = turns.where(F.col("conv_id").isNotNull()).select(*numbers, role, F.col(content).alias("content"))
+    sizes = rows.groupBy("conv_id").agg(F.sum(_turn_chars("content")).alias("n_chars"))
+    # All short conversations add up to one row without id.
+    long_id = F.when(F.col("n_chars") > segment_chars, F.col("conv_id")).alias("conv_id")
+    sizes = materialize(sizes.groupBy(long_id).agg(F.sum("n_chars").alias("n_chars")))
+    n_long, short_chars = sizes.selectExpr("count(conv_id)", "sum(n_chars) FILTER (WHERE conv_id IS NULL)").first()
+    flatten = partial(_flatten, ranks=ranks, costs=costs)
+    if not n_long:
+        return _format_whole(rows, flatten, short_chars or 0)
+    long = sizes.select("conv_id").dropna()
+    short_rows, long_rows = (
+        join_lookup(rows, long, ["conv_id"], max_rows=n_long, spread_by=["turn", "content"], how=how)
+        for how in ("left_anti", "left_semi")
+    )
+    whole = _format_whole(short_rows, flatten, short_chars or 0)
+    return whole.union(_format_in_segments(long_rows, flatten, n_long, segment_chars))
 
 
 def escape(text: str) -> str:
     """The text in a form that holds no control string."""
+    if "<" not in text and "[" not in text:
+        return text
     return _TO_ESCAPE.sub(lambda match: f"{match[0][0]}\\{match[0][1:]}", text)
 
 
 def unescape(text: str) -> str:
     """The inverse of ``escape``."""
-    return _ESCAPED.sub(lambda match: match[0][0] + match[0][2:], text)
+    return _ESCAPED.sub(lambda match: match[0][0] + match[0][2:], text) if "\\" in text else text
 
 
 def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
@@ -234,21 +251,30 @@ def _turn_order() -> list[Column | str]:
     return [F.asc_nulls_last("turn"), "role", "body", "attachments"]
 
 
-def _with_segment_numbers(turns: DataFrame, long: DataFrame, segment_chars: int) -> DataFrame:
-    """Number the turns of the ``long`` conversations by the characters that come before them."""
-    n_long = long.count()
+def _format_whole(rows: DataFrame, flatten: Flatten, n_chars: int) -> DataFrame:
+    """One row per conversation, from one shuffle and one pass over turns of ``n_chars`` characters in all."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * max(1, math.ceil(n_chars / (cores * CHARS_PER_TASK)))
+    ordered = rows.repartition(n_tasks, "conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role")
+    whole = ordered.mapInArrow(lambda batches: SEGMENTS.batches(_assemble(_uncut(flatten(batches)))), SEGMENTS.spark)
+    # As a constant, the column lets Spark drop this whole branch under a filter for segments.
+    return whole.withColumn("segment_no", F.lit(None).cast("long"))
 
-    def per_conversation(rows: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-        return join_lookup(rows, facts, ["conv_id"], max_rows=n_long, spread_by=["turn", "body"], how=how)
 
-    whole = turns.withColumn("segment_no", F.lit(None).cast("long"))
-    if not n_long:
-        return whole
-    to_cut = materialize(per_conversation(turns, long, "left_semi").withColumn("row", F.monotonically_increasing_id()))
+def _format_in_segments(rows: DataFrame, flatten: Flatten, n_conversations: int, segment_chars: int) -> DataFrame:
+    """One row per segment. A turn's segment follows from the characters that come before it in its conversation."""
+    turns = spread(rows).mapInArrow(lambda batches: TURNS.batches(flatten(batches)), TURNS.spark)
+    to_cut = materialize(turns.withColumn("row", F.monotonically_increasing_id()))
     placed = with_prefix_sums(to_cut, ["conv_id", *_turn_order(), "row"], {"start": _turn_chars("body")})
-    placed = per_conversation(placed, placed.groupBy("conv_id").agg(F.min("start").alias("first")), "inner")
-    cut = placed.selectExpr(*turns.columns, f"(start - first) div {segment_chars}")
-    return per_conversation(whole, long, "left_anti").union(cut)
+    firsts = placed.groupBy("conv_id").agg(F.min("start").alias("first"))
+    placed = join_lookup(placed, firsts, ["conv_id"], max_rows=n_conversations, spread_by=["turn", "body"])
+    segment = ["conv_id", "segment_no"]
+    numbered = placed.selectExpr(*turns.columns, f"(start - first) div {segment_chars} AS segment_no")
+    ordered = numbered.repartition(*segment).sortWithinPartitions(*segment, *_turn_order())
+    needed = ordered.select(*segment, *turns.columns[2:])
+    cut = needed.mapInArrow(lambda batches: SEGMENTS.batches(_assemble(rows_of(batches))), SEGMENTS.spark)
+    # Known never to be null, the column lets Spark drop this whole branch under a filter for uncut conversations.
+    return cut.withColumn("segment_no", F.coalesce("segment_no", F.lit(0)))
 
 
 def _size(value: float | None) -> float:
@@ -273,11 +299,25 @@ def _flatten(batches: Iterable[pa.RecordBatch], ranks: bytes, costs: TokenCosts)
             part.accept(visitor)
         body, attachments, n_tokens = visitor.finish()
         n_marker_tokens = 2 if role in MARKERS else 3 + count_tokens(escape(role))
-        yield conv_id, turn, role, body, attachments, n_tokens + n_marker_tokens
+        named = [dict(zip(ATTACHMENT_FIELDS, attachment)) for attachment in attachments]
+        yield conv_id, turn, role, body, named, n_tokens + n_marker_tokens
+
+
+def _uncut(turns: Iterable[tuple]) -> Iterator[tuple]:
+    """Put a null segment number in place of each turn's number, and order the turns that tie in number and role."""
+    for _, tied in groupby(turns, itemgetter(0, 1, 2)):
+        for conv_id, _, role, body, attachments, n_tokens in sorted(tied, key=_content_order):
+            yield conv_id, None, role, body, attachments, n_tokens
+
+
+def _content_order(turn: tuple) -> tuple:
+    """A key that orders bodies and attachments as Spark does: by code point, with a null URI first."""
+    _, _, _, body, attachments, _ = turn
+    return body, [(each["uri"] is not None, each["uri"], each["n_tokens"]) for each in attachments]
 
 
-def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for (conv_id, segment_no), turns in groupby(rows_of(batches), itemgetter(0, 1)):
+def _assemble(ordered: Iterable[tuple]) -> Iterator[tuple]:
+    for (conv_id, segment_no), turns in groupby(ordered, itemgetter(0, 1)):
         beginning = "" if segment_no else BEGIN
         n_chars, n_tokens, marked, loss_spans, attached = len(beginning), int(bool(beginning)), [], [], []
         for _, _, role, body, attachments, turn_tokens in turns:

@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cohortlab.llm import chat
 from cohortlab.llm.chat import CONTROL_STRINGS, PARTS_TYPE, escape, format_conversations, read_turns, unescape
 from cohortlab.runtime import small_table
 from tests.llm.corpora import ODD_TEXTS, with_clashes
@@ -72,5 +73,47 @@ def test_a_huge_conversation_is_cut_into_bounded_segments_by_many_tasks(spark, f
     assert [text for row in segments for text in masked(row)] == [row[3] for row in rows[1::2]]
 
 
+def test_each_turn_is_formatted_once_when_whole_and_cut_conversations_are_read_apart(spark, monkeypatch):
+    def counted(name):
+        step, n_rows = getattr(chat, name), spark.sparkContext.accumulator(0)
+
+        def counting(*args, **kwargs):
+            for row in step(*args, **kwargs):
+                n_rows.add(1)
+                yield row
+
+        monkeypatch.setattr(chat, name, counting)
+        return n_rows
+
+    flattened, assembled = counted("_flatten"), counted("_assemble")
+    rows = [(min(number, 50), number, "user", f"turn {number}") for number in range(200)]
+    formatted = format_conversations(small_table(spark, rows, SCHEMA), segment_chars=1000)
+    whole, cut = (formatted.where(f"segment_no IS {kind}").collect() for kind in ("NULL", "NOT NULL"))
+    assert (len(whole), sum(row.n_turns for row in cut)) == (50, 150)
+    assert (flattened.value, assembled.value) == (200, len(whole) + len(cut))
+
+
+def test_tied_turns_have_one_order_in_whole_and_cut_conversations(spark):
+    texts = ["", "<s!", "<s>", "Z", "a", "\uffee", "\U0001f600"]
+    images = [(None, 1), (None, 700), ("", 1), ("a.png", 1), ("a.png", 700), ("b.png", 1)]
+    parts = [{"kind": "text", "text": text} for text in texts]
+    parts += [{"kind": "image", "uri": uri, "width": width} for uri, width in images]
+    rows = [(1, None, "user", [part]) for part in reversed(parts)]
+    table = small_table(spark, rows, f"conv_id bigint, turn bigint, role string, parts {PARTS_TYPE}")
+    (whole,) = format_conversations(table, "parts").collect()
+    cut = format_conversations(table, "parts", segment_chars=40).orderBy("segment_no").collect()
+    assert len(cut) > 1 and whole.text == "".join(row.text for row in cut)
+    expected = [(uri, 576 if width == 1 else 3 * 576) for uri, width in images]
+    for formatted in ([whole], cut):
+        assert [(each.uri, each.n_tokens) for row in formatted for each in row.attachments] == expected
+
+
+def test_tasks_multiply_with_the_text_whatever_the_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(chat, "CHARS_PER_TASK", 10_000)
+    cores = spark.sparkContext.defaultParallelism
+    table = spark.range(200 * cores).selectExpr("id AS conv_id", "0 AS turn", "'user' AS role", "space(80) AS text")
+    assert format_conversations(table).select(F.spark_partition_id()).distinct().count() == 2 * cores
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(small_table(spark, [], SCHEMA)).collect() == []
