@@ -1,7 +1,9 @@
 """Scores, t-scores and ranks, on rows that can be checked by hand and by the properties they must have."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +75,31 @@ def test_scores_do_not_depend_on_how_a_task_divides_its_work(spark, odd_study, m
     assert_same_rows(found.toArrow(), run_sql(preparation_sql.CLUSTER_SCORES, odd_study))
 
 
+def sums_and_peak_bytes(headers, lines):
+    """The sums of gene g over one batch of pairs of header id and values, and the most memory that they took."""
+    header_ids, values = zip(*lines)
+    batch = pa.record_batch({"header_id": header_ids, "header_text": pa.nulls(len(lines), "string"), "values": values})
+    index = kernels.index_sets(pa.table({"set_id": ["1"], "gene_id": ["g"]}), ["1"], 0)
+    tracemalloc.start()
+    try:
+        summed = kernels.sum_sets([batch], index, headers, ["sums"])
+        sums = [total for part in summed for total in part["sums"].flatten().to_pylist()]
+        return sums, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("ones", [lambda n: ",".join("1" * n), lambda n: [1.0] * n], ids=["text", "doubles"])
+def test_memory_does_not_grow_with_a_run_of_wide_lines_among_narrow_ones(monkeypatch, ones):
+    monkeypatch.setattr(kernels, "PIECE_BYTES", 100_000)
+    headers, peaks = {"narrow": "g", "wide": ",".join("g" * 5000)}, []
+    for n_wide in (20, 200):
+        sums, peak = sums_and_peak_bytes(headers, [("wide", ones(5000))] * n_wide + [("narrow", ones(1))] * 9000)
+        assert sums == [5000] * n_wide + [1] * 9000
+        peaks.append(peak)
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_a_repeated_line_adds_again(score):
     assert score({"one.csv": MATRIX, "two.csv": "PATIENT_ID,dx,103,103\na1,5,10,100\na1,5,10,100"})["9"]["a1"] == 221
 
