@@ -2,8 +2,10 @@
 
 import random
 import tracemalloc
+from unittest.mock import patch
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +102,30 @@ def test_memory_does_not_grow_with_a_run_of_wide_lines_among_narrow_ones(monkeyp
     assert peaks[1] < 1.5 * peaks[0]
 
 
+@pytest.mark.parametrize("ones", [",".join("1" * 500), [1.0] * 500], ids=["text", "doubles"])
+def test_memory_does_not_grow_with_the_cells_of_a_piece(monkeypatch, ones):
+    monkeypatch.setattr(kernels, "SLICE_TERMS", 20_000)
+    peaks = []
+    for n_lines in (90, 900):
+        sums, peak = sums_and_peak_bytes({"only": ",".join("g" * 500)}, [("only", ones)] * n_lines)
+        assert sums == [500] * n_lines
+        peaks.append(peak)
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_memory_does_not_grow_with_wide_headers_over_short_lines(monkeypatch):
+    monkeypatch.setattr(kernels, "PIECE_BYTES", 100_000)
+    largest_splits = []
+    for n_files in (20, 200):
+        headers = {str(number): f"g,{number}" + ",x" * 5000 for number in range(n_files)}
+        # Arrow's memory is not traced, so the text that is split at once stands in for it.
+        with patch.object(pc, "split_pattern", wraps=pc.split_pattern) as split:
+            sums, _ = sums_and_peak_bytes(headers, [(number, f"{number},7") for number in headers] * 2)
+        assert sums == [*range(n_files)] * 2
+        largest_splits.append(max(call.args[0].nbytes for call in split.call_args_list))
+    assert largest_splits[1] < 1.5 * largest_splits[0]
+
+
 def test_a_repeated_line_adds_again(score):
     assert score({"one.csv": MATRIX, "two.csv": "PATIENT_ID,dx,103,103\na1,5,10,100\na1,5,10,100"})["9"]["a1"] == 221
 
