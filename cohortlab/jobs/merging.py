Read a release's new scores from the batch that it wrote

Symptom: refresh_scores_for_revised_catalogue scanned all stored scores twice, once for the old scores and again for the new ones.
Evidence: On 0.03 GB of matrix lines the second scan read 18,849,787 rows to keep the 1,352,412 that the release had just written.
Fix: Store.read can be limited to a table's newest batch, which holds every new score, so neither older batches nor the join that voids their rows are needed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 761 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.35 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3539 -> 2770 s, shuffle 9.62 -> 9.62 GB, spill 0.00 -> 0.00 GB, read 16.23 -> 10.99 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 375 -> 375 MB; with hot keys, at 1 GB of input CPU 837 -> 677 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.35 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -197,18 +197,20 @@ def apply_catalogue_release(
     changed = materialize(net.agg(F.expr("sum(change) AS net")).where("net != 0").select("cluster_id").distinct())
     n_changed = changed.count()
 
-    def of_changed_clusters(name: str) -> DataFrame:
-        scores = tables.read("scores").selectExpr("cluster_id", "patient_id", "label", f"score AS {name}")
+    def of_changed_clusters(stored: DataFrame, name: str) -> DataFrame:
+        scores = stored.selectExpr("cluster_id", "patient_id", "label", f"score AS {name}")
         on = ["cluster_id"]
         return join_lookup(scores, changed, on, max_rows=n_changed, spread_by=["patient_id"], how="left_semi")
 
-    before = of_changed_clusters("old_score")
+    before = of_changed_clusters(tables.read("scores"), "old_score")
     if n_changed:
         scores = Scorer(Matrix.read(spark, matrix), cluster_sets(release).among(changed)).scores(counted=True)
         tables.commit("release", membership=release.membership, rescored=changed, scores=scores)
+    # The commit voids all earlier scores of the changed clusters, so its own batch holds every score that they have.
+    after = of_changed_clusters(tables.read("scores", newest_only=True), "new_score")
     key = ["cluster_id", "patient_id", "label"]
     kind = "CASE WHEN old_score IS NULL THEN 'insert' WHEN new_score IS NULL THEN 'delete' ELSE 'update' END"
-    changes = before.join(of_changed_clusters("new_score"), key, "full")
+    changes = before.join(after, key, "full")
     return changes.selectExpr(*key, f"{kind} AS change_kind", "old_score", "new_score")
 
 

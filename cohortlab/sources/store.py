@@ -132,10 +132,14 @@ class Store:
         emptied = replace(self._manifest(), batches={table: [] for table in self.tables})
         self._write(emptied, {table: self.read(table) for table in self.tables})
 
-    def read(self, table: str) -> DataFrame:
-        """A table's current rows. The frame keeps showing these rows after later commits."""
+    def read(self, table: str, *, newest_only: bool = False) -> DataFrame:
+        """A table's current rows. The frame keeps showing these rows after later commits.
+
+        With ``newest_only``, just its newest batch is read. Right after a commit to the table, that is what it wrote.
+        """
         manifest = self._manifest()
-        return self._current(table, manifest, manifest.batches[table], self._scan).select(*self.tables[table].columns)
+        batches = manifest.batches[table][-1:] if newest_only else manifest.batches[table]
+        return self._current(table, manifest, batches, self._scan).select(*self.tables[table].columns)
 
     def find(self, table: str, wanted: DataFrame, n_wanted: int | None = None) -> DataFrame:
         """The current rows that match a row of ``wanted`` in its columns, which must be part of any key.

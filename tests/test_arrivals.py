@@ -270,6 +270,26 @@ def test_a_release_leaves_the_scores_of_a_fresh_run(spark, study, store):
     assert_states(Store.open(spark, store).read("scores"), fresh, study)
 
 
+def test_each_release_reports_its_changes_to_the_stored_scores(spark, store):
+    # Made-up lines: a repeated patient, an id in both classes, bad and empty cells, no id, and no text at all.
+    texts = ["PATIENT_ID,dx,a,b", "p,4,1,2", "p,4,1,2", "p,1,5,NA", "q,1,,7", ",4,9", "", None]
+    lines = line_table(spark, {"f": texts})
+
+    def apply(*clusters):
+        return rows_of(merging.apply_catalogue_release(spark, lines, line_table(spark, {"c": clusters}), store))
+
+    assert len(apply("1,x,Human,x,a", "2,x,Human,x,b")) == 4
+    assert apply("1,x,Human,x,b", "2,x,Human,x,b") == [
+        ("1", "p", 0, "delete", 5, None),
+        ("1", "p", 1, "update", 2, 4),
+        ("1", "q", 0, "insert", None, 7),
+    ]
+    assert apply("1,x,Human,x,b") == [("2", "p", 1, "delete", 4, None), ("2", "q", 0, "delete", 7, None)]
+    Store.open(spark, store).compact()
+    assert apply("1,x,Human,x,b") == []
+    assert apply("1,x,Human,x,b;b") == [("1", "p", 1, "update", 4, 8), ("1", "q", 0, "update", 7, 14)]
+
+
 def test_history_continues_with_the_missing_months(spark, study, store):
     inputs = (spark, study.path("labeled_lines"), study.catalogue.lines, store)
     early = merging.extend_ranking_history(*inputs, through_month="2024-02")

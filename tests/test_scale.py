@@ -2,10 +2,12 @@
 
 import random
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from cohortlab.errors import InvalidArgument
@@ -20,7 +22,8 @@ from cohortlab.plans import quality, ranking
 from cohortlab.runtime import scratch_folder, shared_folder, small_table
 from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.matrix import Matrix
-from tests.studies import CATALOGUE, SELECTION, line_table
+from tests.comparison import rows_of
+from tests.studies import CATALOGUE, MATRIX, SELECTION, line_table
 
 
 @pytest.fixture
@@ -150,6 +153,21 @@ def test_jobs_scan_a_matrix_no_more_often_than_they_must(spark, tmp_path, job, m
     assert n_read.value <= max_scans * 900
 
 
+def test_a_release_scans_each_batch_of_stored_scores_once(spark, tmp_path, monkeypatch):
+    lines, store = line_table(spark, MATRIX), str(tmp_path / "store")
+    merging.apply_catalogue_release(spark, lines, line_table(spark, CATALOGUE), store)
+    scanned, parquet = Counter(), DataFrameReader.parquet
+
+    def counting(reader, *paths, **options):
+        scanned.update(path for path in paths if "/membership/" not in path)
+        return parquet(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
+    changes = merging.apply_catalogue_release(spark, lines, line_table(spark, f"{CATALOGUE}\n12,x,Human,x,106"), store)
+    assert rows_of(changes.select("cluster_id", "old_score", "new_score")) == [("12", 7, 16)] * 6
+    assert list(scanned.values()) == [1, 1]
+
+
 @pytest.mark.parametrize(("way", "max_copies"), [("spark", 0), ("huge_matrix", 100)])
 def test_a_header_does_not_travel_with_every_line(request, spark, way, max_copies):
     request.getfixturevalue(way)
