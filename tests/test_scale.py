@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from cohortlab.errors import InvalidArgument
 from cohortlab.jobs import loading, merging, steps
 from cohortlab.joins import join_lookup
-from cohortlab.operators import distributions, products
+from cohortlab.operators import distributions, products, scoring
 from cohortlab.operators.graphs import connected_components, greedy_exclusions
 from cohortlab.operators.ordering import SortedTable
-from cohortlab.operators.scoring import cluster_t_scores
+from cohortlab.operators.scoring import cluster_sets, cluster_t_scores
 from cohortlab.operators.significance import shuffled_cases
 from cohortlab.plans import quality, ranking
 from cohortlab.runtime import scratch_folder, shared_folder, small_table
 from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.matrix import Matrix
+from cohortlab.sources.records import class_readings
 from tests.comparison import rows_of
 from tests.studies import CATALOGUE, MATRIX, SELECTION, line_table
 
@@ -71,6 +72,26 @@ def test_readings_are_pruned_and_their_scores_never_shuffled(spark, sample_study
     assert not re.search(r"measured_at|hashpartitioning\(patient_id[^)]*cluster_id|Python|Arrow", plan)
 
 
+def test_dropping_second_deliveries_takes_no_shuffle_of_its_own(spark, sample_study, executed_plan):
+    plan = executed_plan(ranking.rank_clusters_from_readings(spark, sample_study), "formatted")
+    assert shuffles_of(plan, "patient_id") == 2
+
+
+def test_a_dominant_patients_readings_are_spread_and_count_once(spark, fixed_partitions, monkeypatch):
+    fresh = []
+    monkeypatch.setattr(scoring, "class_readings", lambda *given: fresh.append(class_readings(*given)) or fresh[-1])
+    readings = spark.range(90_000).selectExpr(
+        "id AS reading_id",
+        "if(id % 3 = 0, 'QC-POOL', string(id div 30)) AS patient_id",
+        "'4' AS diagnosis",
+        "'103' AS gene_id",
+        "0.5D AS expr_value",
+    )
+    scores = scoring.score_assay(readings.union(readings), cluster_sets(Catalogue(line_table(spark, CATALOGUE))))
+    assert rows_of(scores.groupBy("score", "n_values").count()) == [(10, 20, 3000), (15_000, 30_000, 1)]
+    assert len(fresh) == 2 and all(largest_task_share(part) < 0.2 for part in fresh)
+
+
 def test_a_cell_is_parsed_once(spark, sample_study, executed_plan):
     plan = executed_plan(quality.audit_catalogue(spark, sample_study))
     assert sum("try_cast(cell_text" in operator for operator in plan.splitlines()) == 1
