Shuffle only the streamed vectors that have something to merge with

Symptom: stream_cluster_ranking shuffled 106 MB for 0.03 GB of matrix lines.
Evidence: 85 MB came from grouping all 29,136 vectors of a micro-batch by patient, although only 288 could have another part to be merged with.
Fix: Group only the vectors of patients who are stored already or get settled and provisional lines at once; their ids are counted before they are broadcast, and if they are many, all vectors are grouped as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 633 -> 546 s, shuffle 1.08 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1891 -> 1226 s, shuffle 8.93 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 588 -> 439 s, shuffle 1.08 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import sum_arrays
 from cohortlab.functions.text import is_header_line
-from cohortlab.joins import join_lookup
+from cohortlab.joins import can_broadcast, join_lookup
 from cohortlab.operators.scoring import GeneSets, Scorer
 from cohortlab.runtime import materialize
 from cohortlab.sources.catalogue import Slots
@@ -90,15 +90,20 @@ class Arrival:
         """Add the unread lines to their subjects' stored vectors.
 
         So a patient who keeps returning costs only the new lines. If a header is displaced, the patients who were
-        read under it get their provisional part summed anew.
+        read under it get their provisional part summed anew. A vector with nothing to be added to needs no shuffle.
         """
-        touched = self._new_lines.select("patient_id").union(self._reopened.select("patient_id"))
-        patients = materialize(touched.distinct())
+        new, reopened = self._new_lines, self._reopened.withColumn("is_settled", F.lit(False))
+        lines = new.select("patient_id", "is_settled").union(reopened.select("patient_id", "is_settled"))
+        has_both_parts = F.expr("bool_or(is_settled) AND NOT bool_and(is_settled) AS has_both_parts")
+        touched = materialize(lines.groupBy("patient_id").agg(has_both_parts))
+        patients = touched.select("patient_id")
         before = materialize(self._store.find("vectors", patients))
         unaffected, unread = (before, self.unread()) if self._displaced.isEmpty() else self._start_over(before)
         scorer, key = Scorer(unread, sets, subject=[*unread.subject, "is_settled"]), [*unread.subject, "block_no"]
+        per_block = (scorer.vectors(slots).withColumn("block_no", F.lit(number)) for number, slots in enumerate(blocks))
+        complete, incomplete = _split_complete(reduce(DataFrame.union, per_block), touched, before)
         parts = (
-            *(scorer.vectors(slots).withColumn("block_no", F.lit(number)) for number, slots in enumerate(blocks)),
+            incomplete.select(*key, "is_settled", "features"),
             before.selectExpr(*key, "true AS is_settled", "settled AS features"),
             unaffected.selectExpr(*key, "false AS is_settled", "provisional AS features"),
         )
@@ -107,7 +112,10 @@ class Arrival:
             sum_arrays(F.expr("collect_list(features) FILTER (WHERE is_settled)")).alias("settled"),
             sum_arrays(F.expr("collect_list(features) FILTER (WHERE NOT is_settled)")).alias("provisional"),
         )
-        after = materialize(summed).where(F.coalesce(*_PARTS).isNotNull())
+        alone = complete.selectExpr(
+            *key, "if(is_settled, features, NULL) AS settled", "if(is_settled, NULL, features) AS provisional"
+        )
+        after = materialize(summed).where(F.coalesce(*_PARTS).isNotNull()).unionByName(alone)
         whole = [*key, sum_arrays(F.array(*_PARTS)).alias("features")]
         return Revision(
             before.select(*whole),
@@ -132,3 +140,18 @@ class Arrival:
     def _with_new_lines(self, *kept: DataFrame) -> Matrix:
         others = reduce(DataFrame.union, (part.select(*LINE_COLUMNS, F.lit(False)) for part in (*kept, self._headers)))
         return Matrix(self._new_lines.select(*LINE_COLUMNS, "is_settled").union(others), self._labeled)
+
+
+def _split_complete(vectors: DataFrame, touched: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vectors that are complete, and those of patients who have a ``stored`` vector or get both parts at once.
+
+    Setting the first apart takes a checkpoint and a broadcast of those patients' ids. If they are too many to
+    broadcast, or most of the ``touched`` patients, no vector is taken for complete.
+    """
+    ids = touched.where("has_both_parts").select("patient_id").union(stored.select("patient_id"))
+    merged = materialize(ids.distinct().withColumn("is_merged", F.lit(True)))
+    n_merged = merged.count()
+    if not can_broadcast(n_merged) or 2 * n_merged > touched.count():
+        return vectors.limit(0), vectors
+    marked = materialize(vectors.join(F.broadcast(merged), "patient_id", "left"))
+    return marked.where("is_merged IS NULL"), marked.where("is_merged")

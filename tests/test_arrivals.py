@@ -10,13 +10,15 @@ from pyspark.errors import StreamingQueryException
 
 from cohortlab.errors import InvalidArgument, SlotMismatch
 from cohortlab.jobs import loading, merging, steps, workflows
+from cohortlab.operators.scoring import cluster_sets
 from cohortlab.plans import arrivals_sql, preparation_sql
 from cohortlab.plans.common_sql import FOLDERS, LABELED, UNLABELED, catalogue, scores
-from cohortlab.runtime import small_table
+from cohortlab.runtime import materialize, small_table
+from cohortlab.sources.catalogue import Catalogue
 from cohortlab.sources.lines import DELIVERED_LINES_SCHEMA, LINES_SCHEMA
 from cohortlab.sources.store import Store
 from cohortlab.sources.study import SCHEMAS, Study
-from cohortlab.streaming import matrices, parts, readings, source
+from cohortlab.streaming import arrival, matrices, parts, readings, source
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.studies import CATALOGUE, MATRIX, NEW_YEAR, SELECTION, line_table, numbered, odd_tables, write_table
 
@@ -204,6 +206,47 @@ def test_a_displaced_header_leaves_a_patients_settled_lines_counted_once(spark,
         assert sum(vector.settled + (vector.provisional or [])) == expected
 
 
+@pytest.fixture
+def deliver_lines(spark, store):
+    """Add lines to a store of vectors that has a block for each of two clusters, and return all its vectors."""
+    tables = Store(spark, store, arrival.vector_tables("patient_id string, label int"))
+    sets = cluster_sets(Catalogue(line_table(spark, "1,x,Human,x,a\n2,x,Human,x,b")))
+
+    def deliver(files):
+        arrived = arrival.Arrival(tables, line_table(spark, files), labeled=True)
+        tables.commit("lines", **arrived.rows, **arrived.revise(sets, [("1",), ("2",)]).rows)
+        return rows_of(tables.read("vectors"))
+
+    return deliver
+
+
+def test_only_patients_with_something_to_add_up_are_grouped(deliver_lines, monkeypatch):
+    deliver_lines({"first": "PATIENT_ID,dx,a\nback,4,1"})
+    computed = []
+    monkeypatch.setattr(arrival, "materialize", lambda frame: computed.append(materialize(frame)) or computed[-1])
+    texts = ["PATIENT_ID,dx,a", "back,4,2", "twice,1,3", "twice,1,3", *(f"new {number},4,5" for number in range(20))]
+    assert len(deliver_lines({"second": texts})) == 22
+    grouped = [frame for frame in computed if "settled" in frame.columns][-1]
+    assert rows_of(grouped.select("patient_id", "settled")) == [("back", [3])]
+
+
+@pytest.mark.parametrize("way", ["spark", "huge_matrix", "nothing_broadcast"])
+def test_vectors_of_new_stored_and_repeated_patients(request, deliver_lines, way):
+    request.getfixturevalue(way)
+    # Made-up lines: bad and empty cells, no id, no text, an id in both classes, and a header that is not on line 1.
+    deliver_lines({"first": ["PATIENT_ID,dx,a,b", "back,4,1,", "blank,4,NA,", ",4,9,9", "", None]})
+    sure = "PATIENT_ID,dx,a,b\nback,4,,2\nblank,4,0,\nboth,4,3,\nboth,1,4,\nsplit,1,5,\nbad,1,NaN"
+    assert deliver_lines({"sure": sure, "unsure": "split,1,6\nlone,4,7\nPATIENT_ID,dx,a", "headless": "lone,4,9"}) == [
+        ("back", 1, 0, [1], None),
+        ("back", 1, 1, [2], None),
+        ("blank", 1, 0, [0], None),
+        ("both", 0, 0, [4], None),
+        ("both", 1, 0, [3], None),
+        ("lone", 1, 0, None, [7]),
+        ("split", 0, 0, [5], [6]),
+    ]
+
+
 def test_streamed_scores(spark, study, store, stream_roughly):
     job = partial(readings.stream_cluster_scores, spark, catalogue=study.catalogue, store=store)
     tables = stream_roughly("gene_readings", job)
